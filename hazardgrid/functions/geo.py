@@ -30,6 +30,17 @@ def on_globe(place: Position) -> Column:
     return F.coalesce(in_box(place, Box(-90.0, 90.0, -180.0, 180.0)), F.lit(False))
 
 
+def checked_location(lat: float | str, lng: float | str) -> tuple[float, float]:
+    """A location given as a parameter; a ``ValueError`` if it is unreadable or off the globe."""
+    try:
+        location = float(lat), float(lng)
+    except (TypeError, ValueError):
+        raise ValueError(f"latitude and longitude must be numbers, not {lat!r}, {lng!r}") from None
+    if not (abs(location[0]) <= 90 and abs(location[1]) <= 180):
+        raise ValueError(f"{lat}, {lng} is not a position on the globe")
+    return location
+
+
 def round_to(value: Column, decimals: int) -> Column:
     """Round half up in plain doubles, several times faster than the decimal-based ``round``."""
     scale = 10.0**decimals

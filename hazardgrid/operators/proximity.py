@@ -29,7 +29,7 @@ NEAREST_COLUMNS = {
 
 _CIRCLE = ["lat", "lng", "radius_km"]
 
-# Beyond this radius a search costs more than the shuffle that lets equal requests share one.
+# From this radius on, a search costs more than the shuffle that lets equal requests share one.
 _SHARED_SEARCH_KM = 10.0
 
 
@@ -39,7 +39,7 @@ def distance_to(cells: DataFrame, lat: float, lng: float) -> DataFrame:
     Raises:
         ValueError: if a coordinate is missing, unreadable or not on the globe.
     """
-    lat, lng = _checked_location(lat, lng)
+    lat, lng = geo.checked_location(lat, lng)
     distance = geo.distance_km((F.lit(lat), F.lit(lng)), geo.position("grid_"))
     return cells.withColumn("distance_km", distance)
 
@@ -52,7 +52,7 @@ def cells_within(
     Raises:
         ValueError: if a coordinate is missing, unreadable or not on the globe.
     """
-    lat, lng = _checked_location(lat, lng)
+    lat, lng = geo.checked_location(lat, lng)
     radius_km = DEFAULT_RADIUS_KM if radius_km is None else radius_km
     if math.isnan(radius_km):
         grid = grid.limit(0)
@@ -80,7 +80,7 @@ def location_risk(points: DataFrame, index: CellIndex) -> DataFrame:
     with score 0, and one whose position is not on the globe is ``INVALID`` with a null score.
     """
     points = _with_default_radius(points)
-    wide = F.col("radius_km") > _SHARED_SEARCH_KM
+    wide = F.col("radius_km").between(_SHARED_SEARCH_KM, math.inf)
     shared = wide & geo.on_globe(geo.position())
     own_answers = _summarise_circles(spread(points.where(~shared), "point_id"), index)
     circles = spread(points.where(shared).select(*_CIRCLE).distinct(), *_CIRCLE)
@@ -148,13 +148,3 @@ def _summarise_circles(circles: DataFrame, index: CellIndex) -> DataFrame:
 
 def _with_default_radius(points: DataFrame) -> DataFrame:
     return points.withColumn("radius_km", F.coalesce("radius_km", F.lit(DEFAULT_RADIUS_KM)))
-
-
-def _checked_location(lat: float, lng: float) -> tuple[float, float]:
-    try:
-        location = float(lat), float(lng)
-    except (TypeError, ValueError):
-        raise ValueError(f"latitude and longitude must be numbers, not {lat!r}, {lng!r}") from None
-    if not (abs(location[0]) <= 90 and abs(location[1]) <= 180):
-        raise ValueError(f"{lat}, {lng} is not a position on the globe")
-    return location

@@ -19,13 +19,18 @@ _HOTSPOT_DEFAULTS = {
 }
 
 
+def busiest_first() -> list[Column]:
+    """The order in which cities are stored and shown."""
+    return [F.desc("total_accidents"), F.asc("city")]
+
+
 def city_stats(accidents: DataFrame) -> DataFrame:
     """Casualties and mean speed limit per city, most accidents first."""
     return (
         accidents.where(F.col("city").isNotNull())
         .groupBy("city")
         .agg(*measures.casualties("total_"), measures.avg_speed_limit())
-        .orderBy(*_busiest_first())
+        .orderBy(*busiest_first())
     )
 
 
@@ -52,7 +57,7 @@ def top_causes(causes: DataFrame, top: int = 30) -> DataFrame:
 
 def top_cities(cities: DataFrame, top: int = 10) -> DataFrame:
     """The rows of ``city_stats`` with the most accidents, numbered by ``city_rank``."""
-    return _top_list(cities, _busiest_first(), top, "city_rank")
+    return _top_list(cities, busiest_first(), top, "city_rank")
 
 
 def riskiest_cells(grid: DataFrame, top: int = 10) -> DataFrame:
@@ -111,10 +116,6 @@ def run_report(grid: DataFrame, raw_records: int) -> DataFrame:
     return _beside(riskiest_cells(grid), run_totals(grid, raw_records))
 
 
-def _busiest_first() -> list[Column]:
-    return [F.desc("total_accidents"), F.asc("city")]
-
-
 def _summary_figures() -> list[Column]:
     return [
         F.count("*").alias("total_grid_cells"),

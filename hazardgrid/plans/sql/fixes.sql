@@ -6,7 +6,8 @@ WITH placed AS (
         round(round(lat / 1e-2) * 1e-2, 6) AS grid_lat,
         round(round(lng / 1e-2) * 1e-2, 6) AS grid_lng
     FROM fleet_pings
-    WHERE lat BETWEEN 21.5 AND 26.5 AND lng BETWEEN 119 AND 122.5
+    -- Parquet statistics leave NaN out, and DuckDB skips range tests that they seem to settle.
+    WHERE isfinite(lat + lng) AND lat BETWEEN 21.5 AND 26.5 AND lng BETWEEN 119 AND 122.5
 ),
 scored AS (
     SELECT placed.*, coalesce(risk_score, 0) AS score, avg_speed_limit

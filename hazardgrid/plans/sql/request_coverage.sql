@@ -7,7 +7,7 @@ WITH demand AS (
         count(*) FILTER (risk_level = 'NO_DATA') AS no_data_requests,
         count(*) FILTER (risk_level = 'HIGH') AS high_requests
     FROM query_points JOIN radius_summary USING (point_id)
-    WHERE lat BETWEEN 21.5 AND 26.5 AND lng BETWEEN 119 AND 122.5
+    WHERE isfinite(lat + lng) AND lat BETWEEN 21.5 AND 26.5 AND lng BETWEEN 119 AND 122.5
     GROUP BY ALL
 )
 SELECT
