@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 HOUR = 3600
 DAY = 24 * HOUR
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def duration(seconds: float) -> Column:
     """A fixed interval, exact to the microsecond."""
@@ -14,7 +16,12 @@ def duration(seconds: float) -> Column:
 
 def epoch_second(timestamp: Column) -> Column:
     """Whole seconds since the start of 1970 on the same wall clock."""
-    return (timestamp - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
+    return (timestamp - F.expr(_EPOCH)).cast("long")
+
+
+def from_epoch_second(second: Column) -> Column:
+    """The timestamp with the given ``epoch_second``."""
+    return F.expr(_EPOCH) + second.cast("interval second")
 
 
 def period_of(timestamp: Column, seconds: int) -> Column:

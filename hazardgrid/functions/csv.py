@@ -6,17 +6,12 @@ from pyspark.sql import functions as F
 _FIELD = r'((?:"[^"]*+")*+[^,]*+),'
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a line, quotes still on. Lines without quotes take a plain split."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+def csv_fields(line: Column) -> Column:
+    """The untrimmed fields of a line. Lines without quotes, nearly all, take a plain split."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, ","))
 
 
-def field_value(raw_field: Column) -> Column:
-    """The text of one raw field, untrimmed. An empty field is null, quoted or not."""
-    inner = F.regexp_replace(raw_field, r'^"|"\z', "")
-    return (
-        F.when(raw_field.isin("", '""'), None)
-        .when(raw_field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(raw_field)
-    )
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardgrid.config import RESOLUTION, SERVICE_AREA, Box
@@ -107,29 +107,32 @@ def within_km(start: Position, end: Position, reach_km: float, area: Box = SERVI
 class Tiling:
     """Join keys for finding the positions within ``reach_km`` of each other.
 
-    One side of the join takes ``tile`` and the other explodes ``tiles_in_reach``. Every close pair
-    then meets under exactly one key.
+    One side of the join takes ``tile`` and the other goes through ``probes``. Every close pair
+    then meets under exactly one key. A tile is ``width`` reaches wide, at least two: wider tiles
+    mean fewer copies of each row, and more pairs to test.
     """
 
     reach_km: float
+    width: float = 2.0
     area: Box = SERVICE_AREA
 
     def tile(self, place: Position) -> Column:
         """The key of the tile that holds the position."""
-        return self._key(place, shift=0.0)
-
-    def tiles_in_reach(self, place: Position) -> Column:
-        """The keys of the four tiles that together hold everything in reach of the position."""
-        south_west = self._key(place, shift=-0.5)
-        return F.array(*(south_west + step for step in (0, 1, 2**32, 2**32 + 1)))
-
-    def _key(self, place: Position, shift: float) -> Column:
-        row, column = (
-            F.floor(coordinate / (2 * reach) + shift)
-            for coordinate, reach in zip(place, reach_in_degrees(self.reach_km, self.area))
-        )
+        row, column = (F.floor(tiles) for tiles in self._in_tiles(place))
         return row * 2**32 + column
 
+    def probes(self, rows: DataFrame, place: Position) -> DataFrame:
+        """Repeat rows for each ``tile``, at most four, that holds anything in reach of them."""
+        for name, tiles in zip(("_row", "_column"), self._in_tiles(place)):
+            span = F.sequence(F.floor(tiles - 1 / self.width), F.floor(tiles + 1 / self.width))
+            rows = rows.withColumn(name, F.explode(span))
+        tile = F.col("_row") * 2**32 + F.col("_column")
+        return rows.withColumn("tile", tile).drop("_row", "_column")
+
+    def _in_tiles(self, place: Position) -> list[Column]:
+        reaches = reach_in_degrees(self.reach_km, self.area)
+        return [coordinate / (self.width * reach) for coordinate, reach in zip(place, reaches)]
+
 
 def _haversine(degrees: Column) -> Column:
     return F.pow(F.sin(F.radians(degrees) / 2), 2)

@@ -8,15 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_NUMBER = r"^ *[+-]?[0-9]+(\.[0-9]*)? *\z"
-_DECIMAL_NUMBER = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
-_DATE = r"^(?!0000)[0-9]{8}\z"
-_TIME = r"^([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
+_WHOLE_NUMBER = r"^ *[+-]?[0-9]++\.?[0-9]* *\z"
+_DECIMAL_CHARACTERS = r"^[0-9.eE+ -]+\z"
+_DATE_AND_TIME = r"^(?!0000)[0-9]{8} [0-9]{4}[0-5][0-9]\z"
 
 # Police wording: "死亡1;受傷2" is one dead and two injured; a unit starts with its county or city.
 DEAD = "死亡"
 INJURED = "受傷"
-_CITY = r"(?s)^(.{2,3}[縣市])"
+_CITY_ENDINGS = ("縣", "市")
 
 
 def is_blank(text: Column) -> Column:
@@ -31,7 +30,7 @@ def whole_number(text: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """A decimal number as a double. Unlike a cast, this refuses ``NaN``, ``25d`` and hex."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
 
 
 def hour_of(time_text: Column) -> Column:
@@ -41,12 +40,17 @@ def hour_of(time_text: Column) -> Column:
 
 def casualty_count(casualty_text: Column, label: str) -> Column:
     """The first number that directly follows ``label``, which is ``DEAD`` or ``INJURED``."""
-    return _first_group(casualty_text, f"{label}([0-9]+)").try_cast("int")
+    digits = F.regexp_extract(casualty_text, f"{label}([0-9]+)", 1)
+    return F.nullif(digits, F.lit("")).try_cast("int")
 
 
 def city_of(police_unit: Column) -> Column:
-    """The county or city with which the name of a police unit starts."""
-    return _first_group(police_unit, _CITY)
+    """The county or city, of four characters or else three, with which a unit's name starts."""
+    names = (
+        F.when(F.substring(police_unit, n, 1).isin(*_CITY_ENDINGS), F.substring(police_unit, 1, n))
+        for n in (4, 3)
+    )
+    return F.coalesce(*names)
 
 
 def timestamp_of(date_text: Column, time_text: Column) -> Column:
@@ -60,7 +64,7 @@ def timestamp_of(date_text: Column, time_text: Column) -> Column:
         F.substring(time_text, 5, 2),
     ]
     return F.when(
-        date_text.rlike(_DATE) & time_text.rlike(_TIME),
+        F.concat(date_text, F.lit(" "), time_text).rlike(_DATE_AND_TIME),
         F.try_make_timestamp_ntz(*(part.try_cast("int") for part in parts)),
     )
 
@@ -68,11 +72,7 @@ def timestamp_of(date_text: Column, time_text: Column) -> Column:
 def fingerprint(names: Sequence[str]) -> Column:
     """A SHA-256 digest of text columns, so that long records can be matched on 32 bytes.
 
-    The lengths go in first, which tells null from empty text and fixes where each value ends.
+    A hash of the lengths goes in first, which tells null from empty text and where each value ends.
     """
-    lengths = [F.coalesce(F.octet_length(name), F.lit(-1)).cast("string") for name in names]
-    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *names), 256))
-
-
-def _first_group(text: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    lengths = [F.coalesce(F.octet_length(name), F.lit(-1)) for name in names]
+    return F.unhex(F.sha2(F.concat_ws(",", F.xxhash64(*lengths).cast("string"), *names), 256))

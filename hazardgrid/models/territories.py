@@ -5,7 +5,7 @@ cover the area without gaps, so any future address has exactly one.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +15,7 @@ from hazardgrid.config import RESOLUTION, SERVICE_AREA
 from hazardgrid.functions import geo, measures
 from hazardgrid.operators.cleaning import assign_cells, filter_bounds
 from hazardgrid.operators.surfaces import smoothed_risk_surface
-from hazardgrid.runtime import materialize, small_table
+from hazardgrid.runtime import broadcast_if_small, materialize, small_table
 from hazardgrid.schemas import CELL, INT, schema_of
 
 
@@ -90,13 +90,15 @@ def rating_territories(
     )
 
 
-def _within(book: DataFrame, rectangles: Iterable[_Rectangle]) -> DataFrame:
+def _within(book: DataFrame, rectangles: Sequence[_Rectangle]) -> DataFrame:
     """Add to each cell the bounds of its rectangle, and its number from 1 as ``territory_id``."""
     numbered = [(number, *area) for number, area in enumerate(rectangles, 1)]
     strips = small_table(book.sparkSession, numbered, _RECTANGLES).withColumn(
         "row", F.explode(F.sequence("south", "north"))
     )
-    return book.join(strips, "row").where(F.col("column").between(F.col("west"), F.col("east")))
+    size = sum(area.north - area.south + 1 for area in rectangles)
+    inside = F.col("column").between(F.col("west"), F.col("east"))
+    return book.join(broadcast_if_small(strips, size), "row").where(inside)
 
 
 def _best_cuts(book: DataFrame, min_policies: int, max_aspect: float) -> dict[int, tuple]:
@@ -122,6 +124,7 @@ def _best_cuts(book: DataFrame, min_policies: int, max_aspect: float) -> dict[in
     gain = contrast * contrast * policies * other_policies / (policies + other_policies)
     cuts = (
         book.select("territory_id", "policies", "risk", F.inline(directions))
+        .repartition("territory_id")
         .groupBy("territory_id", "between_rows", "line", "aspect_before", "aspect_after")
         .agg(*measures.sums("policies", "risk"))
         .withColumns({"gain": gain, "smaller_side": F.least(policies, other_policies)})

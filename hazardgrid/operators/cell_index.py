@@ -61,13 +61,12 @@ class CellIndex:
         lat_reach, lng_reach = F.col("_lat_reach"), F.col("_lng_reach")
         middle = (self.columns[0] + self.columns[-1]) / 2 * self.resolution
         facing_lng = lng + 360 * F.rint((middle - lng) / 360)
-        explode = F.explode if how == "inner" else F.explode_outer
         probes = (
             points.withColumn("_lat_reach", _latitude_reach(radius_km))
             .withColumn("_lng_reach", self._longitude_reach(lat, lat_reach))
             .withColumn("_columns", self._span(facing_lng, lng_reach, self.columns))
-            .withColumn("_row", explode(self._span(lat, lat_reach, self.rows)))
-            .withColumn("_column", explode("_columns"))
+            .withColumn("_row", F.explode_outer(self._span(lat, lat_reach, self.rows)))
+            .withColumn("_column", F.explode_outer("_columns"))
             .withColumn("_probe", F.col("_row") * len(self.columns) + F.col("_column"))
             .select(*points.columns, "_probe")
         )

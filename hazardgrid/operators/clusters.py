@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from hazardgrid.functions import clock, geo
 from hazardgrid.operators.cleaning import timed
 from hazardgrid.operators.linkage import Linkage
-from hazardgrid.runtime import join_summary, materialize, spread
+from hazardgrid.runtime import join_large, join_summary, materialize
 
 _POSITION = ["lat", "lng"]
 
+# All accidents at one position form a site, which takes their lowest record id.
+_SITE = ["event_id", *_POSITION, "accidents"]
+
 
 def same_accident_reports(
     accidents: DataFrame, reach_km: float = 0.1, reach_seconds: int = 300
@@ -21,21 +24,21 @@ def same_accident_reports(
     """
     linkage = Linkage(reach_km, reach_seconds, same=("vehicle_type", "party_age"))
     second = clock.epoch_second(F.col("occurred_at")).alias("second")
-    site = F.struct(second, *_POSITION, "occurred_at", *linkage.same)
-    reports = materialize(timed(accidents).select("record_id", site.alias("site")))
-    sites = materialize(_sites(reports, ["site"]).select("*", "site.*"))
-    members = materialize(linkage.group(sites).select("site", "site_id", "accidents", "component"))
-    groups = (
-        members.groupBy("component")
-        .agg(
-            F.min("site_id").alias("group_id"),
-            F.sum("accidents").alias("group_size"),
-            F.min("site.occurred_at").alias("first_occurred_at"),
+    reports = materialize(
+        timed(accidents).select(
+            F.col("record_id").alias("event_id"), second, *_POSITION, *linkage.same
         )
-        .where(F.col("group_size") > 1)
     )
-    return reports.join(join_summary(members, groups, ["component"]), "site").select(
-        "record_id", "group_id", "group_size", "first_occurred_at"
+    groups = linkage.group_bins(reports).where(F.col("group_size") > 1)
+    return (
+        reports.withColumn("bin", linkage.bin())
+        .join(groups, "bin")
+        .select(
+            F.col("event_id").alias("record_id"),
+            "group_id",
+            "group_size",
+            clock.from_epoch_second(F.col("first_second")).alias("first_occurred_at"),
+        )
     )
 
 
@@ -50,45 +53,43 @@ def accident_clusters(
     """
     linkage = Linkage(reach_km)
     reports = materialize(accidents.select("record_id", *_POSITION))
-    sites = materialize(_with_crowding(_sites(reports, _POSITION), linkage, min_accidents))
+    sites = materialize(_sites(reports, linkage, min_accidents))
     neighbours = materialize(_neighbours_of_sparse_sites(sites, reach_km))
-    is_core = F.col("crowded") | (F.col("in_reach") >= min_accidents)
-    in_reach = neighbours.groupBy("site_id").agg(F.sum("neighbour_accidents").alias("in_reach"))
-    cores = materialize(
-        sites.join(in_reach, "site_id", "left").where(is_core).select("site_id", *_POSITION)
+    sparse_cores = (
+        neighbours.groupBy(*_SITE)
+        .agg(F.sum("neighbour_accidents").alias("in_reach"))
+        .where(F.col("in_reach") >= min_accidents)
     )
-
-    linked = materialize(linkage.group(cores).select("site_id", "component"))
-    names = linked.groupBy("component").agg(F.min("site_id").alias("cluster_id"))
-    clustered = materialize(join_summary(linked, names, ["component"]).drop("component"))
-    offers = neighbours.join(clustered.withColumnRenamed("site_id", "neighbour_id"), "neighbour_id")
-    members = materialize(
-        clustered.withColumn("core", F.lit(True))
-        .unionByName(offers.select("site_id", "cluster_id", F.lit(False).alias("core")))
-        .groupBy("site_id")
-        .agg(F.min("cluster_id").alias("cluster_id"), F.max("core").alias("core"))
-        .join(sites, "site_id")
+    cores = materialize(sites.where("crowded").select(*_SITE).union(sparse_cores.select(*_SITE)))
+    clustered = materialize(
+        join_large(cores.withColumn("bin", linkage.bin()), linkage.group_bins(cores), ["bin"])
+        .select(*_SITE, F.col("group_id").alias("cluster_id"))
+    )
+    labels = clustered.select(F.col("event_id").alias("neighbour_id"), "cluster_id")
+    borders = (
+        join_large(neighbours, cores, ["event_id"], "left_anti")
+        .transform(join_large, labels, ["neighbour_id"])
+        .groupBy(*_SITE)
+        .agg(F.min("cluster_id").alias("cluster_id"), F.lit("border").alias("role"))
     )
+    members = clustered.withColumn("role", F.lit("core")).union(materialize(borders))
     sizes = members.groupBy("cluster_id").agg(F.sum("accidents").alias("cluster_size"))
-    role = F.when(F.col("core"), "core").when(~F.col("core"), "border").otherwise("noise")
-    return reports.join(join_summary(members, sizes, ["cluster_id"]), _POSITION, "left").select(
-        "record_id", role.alias("role"), "cluster_id", "cluster_size"
+    return (
+        join_large(reports, join_summary(members, sizes, ["cluster_id"]), _POSITION, "left")
+        .select("record_id", "role", "cluster_id", "cluster_size")
+        .fillna("noise")
     )
 
 
-def _sites(reports: DataFrame, keys: list[str]) -> DataFrame:
-    """Reports that are alike, as one site that is named by their lowest record id."""
-    return reports.groupBy(*keys).agg(
-        F.min("record_id").alias("site_id"), F.count("*").alias("accidents")
+def _sites(reports: DataFrame, linkage: Linkage, min_accidents: int) -> DataFrame:
+    """The distinct positions. One is ``crowded`` if its own bin has enough to make it core."""
+    sites = reports.groupBy(*_POSITION).agg(
+        F.min("record_id").alias("event_id"), F.count("*").alias("accidents")
     )
-
-
-def _with_crowding(sites: DataFrame, linkage: Linkage, min_accidents: int) -> DataFrame:
-    """Mark as ``crowded`` the sites that are core by the accidents of their own bin alone."""
-    keys = {f"bin_{axis}": F.floor(F.col(axis) / linkage.bin_side()) for axis in _POSITION}
-    binned = sites.withColumns(keys)
-    bins = binned.groupBy(*keys).agg((F.sum("accidents") >= min_accidents).alias("crowded"))
-    return join_summary(binned, bins, list(keys)).drop(*keys)
+    bins = reports.groupBy(linkage.bin().alias("bin")).agg(
+        (F.count("*") >= min_accidents).alias("crowded")
+    )
+    return join_summary(sites.withColumn("bin", linkage.bin()), bins, ["bin"]).drop("bin")
 
 
 def _neighbours_of_sparse_sites(sites: DataFrame, reach_km: float) -> DataFrame:
@@ -98,15 +99,11 @@ def _neighbours_of_sparse_sites(sites: DataFrame, reach_km: float) -> DataFrame:
     """
     tiling = geo.Tiling(reach_km)
     here, there = geo.position(), geo.position("neighbour_")
-    probes = sites.where(~F.col("crowded")).select(
-        "site_id", *here, F.explode(tiling.tiles_in_reach(here)).alias("tile")
-    )
-    filed = sites.select(tiling.tile(here), "site_id", *here, "accidents").toDF(
+    filed = sites.select(tiling.tile(here), *_SITE).toDF(
         "tile", "neighbour_id", "neighbour_lat", "neighbour_lng", "neighbour_accidents"
     )
     return (
-        spread(probes, "tile")
-        .join(filed, "tile")
+        join_large(tiling.probes(sites.where(~F.col("crowded")), here), filed, ["tile"])
         .where(geo.within_km(here, there, reach_km))
-        .select("site_id", "neighbour_id", "neighbour_accidents")
+        .select(*_SITE, "neighbour_id", "neighbour_accidents")
     )

@@ -6,8 +6,10 @@ their bounding boxes nearly always settle that; the undecided ones are split int
 asked again. The answer is exact.
 """
 
+import itertools
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,140 +18,173 @@ from pyspark.sql import functions as F
 
 from hazardgrid.functions import geo
 from hazardgrid.operators.components import with_component
-from hazardgrid.runtime import join_summary, materialize, spread
+from hazardgrid.runtime import join_large, join_summary, materialize
 
 _AXES = ("lat", "lng", "second")
+_BOUNDS = [f"{bound}_{axis}" for bound in ("witness", "low", "high") for axis in _AXES]
 
-# Two boxes are compared site by site once that takes no more than this many comparisons.
+# Two boxes are compared event by event once that takes no more than this many comparisons.
 _MAX_COMPARISONS = 4096
 
+# Each split cuts a box into this many parts along every axis. After the last one, a box is so small
+# that doubles can tell only a few positions in it apart.
+_PARTS_PER_SPLIT = 2
+_MAX_SPLITS = 32
+
 
 @dataclass(frozen=True)
 class Linkage:
     """Events are linked if they agree in ``same`` and are close enough in place and time.
 
-    Null agrees with null. Without ``reach_seconds``, time plays no part.
+    Events have a unique long ``event_id``, ``lat``, ``lng``, the ``same`` columns and, if there is
+    a ``reach_seconds``, a whole ``second``. Null agrees with null.
     """
 
     reach_km: float
     reach_seconds: int | None = None
     same: Sequence[str] = ()
+    max_comparisons: int = _MAX_COMPARISONS
 
-    def bin_side(self) -> float:
-        """The side, in degrees, of a square whose diagonal is within reach at any latitude."""
-        return 0.9999 * self.reach_km / geo.KM_PER_DEGREE / math.sqrt(2)
+    def bin(self) -> Column:
+        """The key of an event's bin."""
+        return self._box_key(splits=0)
 
-    def group(self, sites: DataFrame, max_comparisons: int = _MAX_COMPARISONS) -> DataFrame:
-        """Add a ``component`` that is equal for sites joined by a chain of links.
+    def group_bins(self, events: DataFrame) -> DataFrame:
+        """One row per occupied ``bin``, with figures about the group that chains of links put it in.
 
-        Sites have a unique long ``site_id``, ``lat``, ``lng``, the ``same`` columns and, if time
-        matters, ``second``. No two sites may agree in all of these but the id.
+        They are ``group_id``, the group's lowest event id, ``group_size`` and ``first_second``.
         """
-        timed = sites if self.reach_seconds is not None else sites.withColumn("second", F.lit(0))
-        bins = materialize(self._boxes(timed, self._box_key(0), self._box_key(0)))
-        pairs, links, depth = self._neighbouring(bins), [], 0
-        while True:
+        bins = materialize(self._boxes(events, self.bin().alias("box")))
+        links = reduce(DataFrame.union, self._links(events, bins))
+        labelled = materialize(
+            with_component(bins.select("box", "id", "events", "low_second"), "id", links)
+        )
+        groups = labelled.groupBy("component").agg(
+            F.min("id").alias("group_id"),
+            F.sum("events").alias("group_size"),
+            F.min("low_second").alias("first_second"),
+        )
+        members = labelled.select(F.col("box").alias("bin"), "component")
+        return join_summary(members, groups, ["component"]).drop("component")
+
+    def _links(self, events: DataFrame, bins: DataFrame) -> Iterator[DataFrame]:
+        """The linked pairs of bins, ``src`` and ``dst``, as each level of splitting finds them."""
+        pairs = self._neighbouring(bins)
+        for splits in itertools.count():
             pairs = materialize(self._compare(pairs))
-            links.append(pairs.where("linked").select("src", "dst"))
-            undecided = pairs.where(F.col("comparisons") > 1).join(
-                links[-1].distinct(), ["src", "dst"], "left_anti"
-            )
+            linked = pairs.where("linked").select("src", "dst")
+            linked = linked.distinct() if splits else linked
+            yield linked
+            undecided = pairs.where(~F.col("linked"))
+            if splits:
+                undecided = join_large(undecided, linked, ["src", "dst"], "left_anti")
             most = undecided.agg(F.max("comparisons")).first()[0]
             if most is None:
-                break
-            if most <= max_comparisons:
-                last = self._compare(self._refined(undecided, timed, depth, F.col("site_id")))
-                links.append(last.where("linked").select("src", "dst").distinct())
-                break
-            pairs = self._refined(undecided, timed, depth, self._box_key(depth + 1))
-            depth += 1
-
-        labels = with_component(
-            bins.select("key", "witness.site_id"), "site_id", reduce(DataFrame.union, links)
-        )
-        keyed = timed.withColumn("key", self._box_key(0))
-        return join_summary(keyed, labels.drop("site_id"), ["key"]).select(
-            *sites.columns, "component"
-        )
+                return
+            is_last = most <= self.max_comparisons or splits == _MAX_SPLITS
+            part = F.struct(*self._axes()) if is_last else self._box_key(splits + 1)
+            pairs = self._split(undecided, events, self._box_key(splits), part)
+            if is_last:
+                yield self._compare(pairs).select("src", "dst").distinct()
+                return
 
     @property
     def _seconds(self) -> int:
         return self.reach_seconds or 0
 
-    def _box_key(self, depth: int) -> Column:
-        """A site's box after its bin has been halved ``depth`` times along each axis."""
-        sides = (self.bin_side(), self.bin_side(), self._seconds + 1)
-        steps = (F.floor(F.col(axis) / side * 2**depth) for axis, side in zip(_AXES, sides))
-        return F.struct(*(step.alias(axis) for step, axis in zip(steps, _AXES)), *self.same)
-
-    def _boxes(self, sites: DataFrame, parent: Column, key: Column) -> DataFrame:
-        """Per box: its number of sites, one of them as a witness, and their bounds."""
-        witness = (F.min_by(axis, "site_id").alias(axis) for axis in _AXES)
-        return sites.groupBy(parent.alias("parent"), key.alias("key")).agg(
-            F.count("*").alias("sites"),
-            F.struct(F.min("site_id").alias("site_id"), *witness).alias("witness"),
-            F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
-            F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
+    def _axes(self) -> list[Column]:
+        second = F.lit(0) if self.reach_seconds is None else F.col("second")
+        return [*geo.position(), second]
+
+    def _box_key(self, splits: int) -> Column:
+        # A bin's diagonal is within reach at any latitude.
+        degrees = 0.9999 * self.reach_km / geo.KM_PER_DEGREE / math.sqrt(2)
+        steps = (
+            F.floor(value / side * _PARTS_PER_SPLIT**splits).alias(axis)
+            for axis, value, side in zip(_AXES, self._axes(), (degrees, degrees, self._seconds + 1))
+        )
+        return F.struct(*steps, *self.same)
+
+    def _boxes(self, events: DataFrame, *keys: Column | str) -> DataFrame:
+        """Per box: its events' number and bounds, and the one with the lowest id as a witness."""
+        aggregates = (lambda value: F.min_by(value, "event_id"), F.min, F.max)
+        bounds = (aggregate(value) for aggregate in aggregates for value in self._axes())
+        return events.groupBy(*keys).agg(
+            F.min("event_id").alias("id"),
+            F.count("*").alias("events"),
+            *(bound.alias(name) for bound, name in zip(bounds, _BOUNDS)),
         )
 
     def _neighbouring(self, bins: DataFrame) -> DataFrame:
-        """Pairs of bins ``a`` and ``b`` that may be linked. A tile holds a fixed number of bins."""
+        """Pairs of bins, ``a_`` and ``b_``, that share a tile. A tile has room for only so many."""
         # The low corners of linked bins are less than a reach and a bin apart on every axis.
-        tiling = geo.Tiling(self.reach_km * (1 + 1 / math.sqrt(2)))
-        corner, second = geo.position("low."), F.col("low.second")
+        width = 2 if self.reach_seconds is None else 8
+        tiling = geo.Tiling(self.reach_km * (1 + 1 / math.sqrt(2)), width)
         slack, period = 2 * self._seconds, 16 * (self._seconds + 1)
-        kind = F.struct(F.lit(0), *(f"key.{name}" for name in self.same)).alias("kind")
-        box, keys = F.struct(*bins.columns), ["tile", "period", "kind"]
-        probes = bins.withColumn("tile", F.explode(tiling.tiles_in_reach(corner))).select(
-            "tile",
-            F.explode(
-                F.sequence(F.floor((second - slack) / period), F.floor((second + slack) / period))
-            ).alias("period"),
-            kind,
-            box.alias("a"),
+        a, b = (
+            _side(bins, side).withColumn(
+                "kind", F.struct(F.lit(0), *(f"{side}_box.{name}" for name in self.same))
+            )
+            for side in "ab"
+        )
+        periods = F.sequence(*(F.floor((F.col("a_low_second") + d) / period) for d in (-slack, slack)))
+        probes = tiling.probes(a, geo.position("a_low_")).withColumn("period", F.explode(periods))
+        filed = b.withColumns(
+            {
+                "tile": tiling.tile(geo.position("b_low_")),
+                "period": F.floor(F.col("b_low_second") / period),
+            }
         )
-        filed = bins.select(
-            tiling.tile(corner).alias("tile"),
-            F.floor(second / period).alias("period"),
-            kind,
-            box.alias("b"),
+        return (
+            join_large(probes, filed, ["tile", "period", "kind"])
+            .withColumnsRenamed({"a_id": "src", "b_id": "dst"})
+            .where(F.col("src") < F.col("dst"))
         )
-        src, dst = F.col("a.witness.site_id"), F.col("b.witness.site_id")
-        pairs = spread(probes, *keys).join(filed, keys).where(src < dst)
-        return pairs.select(src.alias("src"), dst.alias("dst"), "a", "b")
 
-    def _refined(self, pairs: DataFrame, sites: DataFrame, depth: int, key: Column) -> DataFrame:
+    def _split(self, pairs: DataFrame, events: DataFrame, whole: Column, part: Column) -> DataFrame:
         """Replace each pair of boxes by the pairs of their parts."""
-        open_boxes = pairs.select(F.explode(F.array("a_key", "b_key")).alias("parent")).distinct()
-        inside = join_summary(
-            sites.withColumn("parent", self._box_key(depth)), open_boxes, ["parent"], "left_semi"
-        )
-        parts = materialize(self._boxes(inside, F.col("parent"), key))
-        for side in ("a", "b"):
-            part = parts.select(F.col("parent").alias(f"{side}_key"), F.struct("*").alias(side))
-            pairs = spread(pairs, f"{side}_key").join(part, f"{side}_key")
+        open_boxes = pairs.select(F.explode(F.array("a_whole", "b_whole")).alias("whole")).distinct()
+        inside = join_summary(events.withColumn("whole", whole), open_boxes, ["whole"], "left_semi")
+        parts = materialize(self._boxes(inside, "whole", part.alias("box")))
+        for side in "ab":
+            pairs = join_large(pairs, _side(parts, side), [f"{side}_whole"])
         return pairs
 
     def _compare(self, pairs: DataFrame) -> DataFrame:
-        """Drop the pairs of boxes that are out of reach, and test the witnesses of the others."""
+        """Keep the pairs of boxes whose witnesses are ``linked``, and those that are still open."""
         lat_gap, lng_gap, time_gap = (
             F.greatest(
-                F.col(f"a.low.{axis}") - F.col(f"b.high.{axis}"),
-                F.col(f"b.low.{axis}") - F.col(f"a.high.{axis}"),
+                F.col(f"a_low_{axis}") - F.col(f"b_high_{axis}"),
+                F.col(f"b_low_{axis}") - F.col(f"a_high_{axis}"),
                 F.lit(0),
             )
             for axis in _AXES
         )
-        edges = (F.abs(f"{side}.{edge}.lat") for side in "ab" for edge in ("low", "high"))
+        edges = (F.abs(f"{side}_{edge}_lat") for side in "ab" for edge in ("low", "high"))
         least_km = geo.least_distance_km(lat_gap, lng_gap, F.greatest(*edges))
-        linked = geo.within_km(
-            geo.position("a.witness."), geo.position("b.witness."), self.reach_km
-        ) & (F.abs(F.col("a.witness.second") - F.col("b.witness.second")) <= self._seconds)
-        return pairs.where((time_gap <= self._seconds) & (least_km <= self.reach_km)).select(
-            "src",
-            "dst",
-            F.col("a.key").alias("a_key"),
-            F.col("b.key").alias("b_key"),
-            (F.col("a.sites").cast("double") * F.col("b.sites")).alias("comparisons"),
-            linked.alias("linked"),
+        lat_reach, lng_reach = geo.reach_in_degrees(self.reach_km)
+        witness_km = geo.distance_km(geo.position("a_witness_"), geo.position("b_witness_"))
+        witness_seconds = F.abs(F.col("a_witness_second") - F.col("b_witness_second"))
+        linked = (witness_seconds <= self._seconds) & (witness_km <= self.reach_km)
+        return (
+            pairs.where((lat_gap <= lat_reach) & (lng_gap <= lng_reach) & (time_gap <= self._seconds))
+            .where(least_km <= self.reach_km)
+            .select(
+                "src",
+                "dst",
+                F.col("a_box").alias("a_whole"),
+                F.col("b_box").alias("b_whole"),
+                (_distinct_events_at_most("a") * _distinct_events_at_most("b")).alias("comparisons"),
+                linked.alias("linked"),
+            )
+            .where((F.col("comparisons") > 1) | F.col("linked"))
         )
+
+
+def _side(boxes: DataFrame, side: str) -> DataFrame:
+    return boxes.toDF(*(f"{side}_{name}" for name in boxes.columns))
+
+
+def _distinct_events_at_most(side: str) -> Column:
+    alike = (F.col(f"{side}_low_{axis}") == F.col(f"{side}_high_{axis}") for axis in _AXES)
+    return F.when(reduce(operator.and_, alike), 1.0).otherwise(F.col(f"{side}_events"))

@@ -2,16 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import geo
 from hazardgrid.operators.cell_index import CellIndex, nearness
-from hazardgrid.operators.cleaning import assign_cells
 from hazardgrid.runtime import broadcast_if_small, materialize, spread
 from hazardgrid.schemas import CELL
 
-_HOME = ["home_lat", "home_lng"]
+_HOME = ["home_row", "home_column"]
 
 # Each block of cells divides into this many blocks along either side.
 _BRANCHING = 4
@@ -27,7 +26,8 @@ def nearest_cells(points: DataFrame, index: CellIndex, count: int = 3) -> DataFr
     that is certain to hold the answer for any point of the square. Points only rank that list.
     """
     valid = points.where(geo.on_globe(geo.position())).select("point_id", "lat", "lng")
-    homed = assign_cells(valid, index.resolution).withColumnsRenamed(dict(zip(CELL, _HOME)))
+    numbers = (geo.cell_number(coordinate, index.resolution) for coordinate in geo.position())
+    homed = valid.withColumns(dict(zip(_HOME, numbers)))
     shortlists = materialize(_shortlists(homed.select(*_HOME).distinct(), index, count))
     rank = F.row_number().over(Window.partitionBy("point_id").orderBy(nearness()))
     return (
@@ -56,44 +56,50 @@ def _shortlists(homes: DataFrame, index: CellIndex, count: int) -> DataFrame:
     limit = F.min(F.when(F.col("cells_so_far") >= count, F.col("furthest"))).over(per_home)
 
     sides = [1]
-    while sides[0] * _BRANCHING < max(len(index.rows), len(index.columns)):
+    while sides[0] * _BRANCHING * 2 < max(len(index.rows), len(index.columns)):
         sides.insert(0, sides[0] * _BRANCHING)
     blocks = broadcast_if_small(materialize(_blocks(index, sides)), index.size * len(sides))
 
-    candidates = spread(homes, *_HOME).withColumns(
-        {"side": F.lit(sides[0] * _BRANCHING), "slot": F.lit(0)}
-    )
+    top_side, width = sides[0] * _BRANCHING, len(index.columns)
+    quarters = [
+        _block_id(top_side, row * width + column)
+        for row in range(0, len(index.rows), top_side)
+        for column in range(0, width, top_side)
+    ]
+    home = tuple(geo.cell_centre(F.col(name), index.resolution) for name in _HOME)
+    to_block = geo.distance_km(home, geo.position("block_"))
+    candidates = spread(homes, *_HOME).withColumn("block", F.explode(F.lit(quarters)))
     for _ in sides:
         candidates = (
-            candidates.toDF(*_HOME, "parent_side", "parent_slot")
-            .join(blocks, ["parent_side", "parent_slot"])
-            .withColumn("distance", geo.distance_km(geo.position("home_"), geo.position("block_")))
+            candidates.withColumnRenamed("block", "parent")
+            .join(blocks, "parent")
+            .withColumn("distance", to_block)
             .withColumn("furthest", distance + reach)
             .withColumn("cells_so_far", F.sum("cells").over(closest_first))
             .withColumn("limit", F.coalesce(limit, F.lit(math.inf)))
             .where(distance - reach <= F.col("limit") + square_diagonal)
-            .select(*_HOME, "side", "slot")
+            .select(*_HOME, "block")
         )
-    return candidates.groupBy(*_HOME).agg(F.collect_list("slot").alias("slots"))
+    return candidates.groupBy(*_HOME).agg(F.collect_list("block").alias("slots"))
+
+
+def _block_id(side: Column | int, south_west_slot: Column | int) -> Column | int:
+    """A number for each block; that of a single cell is its slot."""
+    return (side - 1) * 2**32 + south_west_slot
 
 
 def _blocks(index: CellIndex, sides: list[int]) -> DataFrame:
-    """The occupied blocks of each side length, named by the slot of their south-west corner."""
+    """The occupied blocks of each side length, with a circle that holds all their cells."""
     width, side = len(index.columns), F.col("side")
     row, column = F.floor(F.col("slot") / width), F.col("slot") % width
 
-    def corner(length):
-        return (row - row % length) * width + (column - column % length)
+    def enclosing(length: Column) -> Column:
+        return _block_id(length, (row - row % length) * width + (column - column % length))
 
     south, north, west, east = (edge(name) for name in CELL for edge in (F.min, F.max))
     return (
-        index.cells.withColumn("side", F.explode(F.lit(sides)))
-        .groupBy(
-            (side * _BRANCHING).alias("parent_side"),
-            corner(side * _BRANCHING).alias("parent_slot"),
-            side,
-            corner(side).alias("slot"),
-        )
+        index.cells.withColumn("side", F.explode(F.lit(sides).cast("array<long>")))
+        .groupBy(enclosing(side * _BRANCHING).alias("parent"), enclosing(side).alias("block"))
         .agg(
             F.count("*").alias("cells"),
             ((south + north) / 2).alias("block_lat"),

@@ -7,7 +7,7 @@ from hazardgrid.config import PLAUSIBLE, SERVICE_AREA
 from hazardgrid.functions import geo, measures, scoring, text
 from hazardgrid.operators.cleaning import cast_fields, clean_accidents, first_party, is_first_party
 from hazardgrid.operators.ranking import medians
-from hazardgrid.runtime import join_summary, materialize
+from hazardgrid.runtime import join_summary, materialize, with_costly_columns
 from hazardgrid.schemas import CELL, TEXT_FIELDS
 from hazardgrid.sources import deliveries
 
@@ -54,7 +54,7 @@ def with_defect(records: DataFrame) -> DataFrame:
         .when(~well_formed_order, "bad_party_order")
     )
     numbers = {f"_{name}": text.decimal_number(F.col(name)) for name in ("lat", "lng")}
-    return records.withColumns(numbers).withColumn("reason", reason).drop(*numbers)
+    return with_costly_columns(records, numbers).withColumn("reason", reason).drop(*numbers)
 
 
 def field_quality(records: DataFrame) -> DataFrame:

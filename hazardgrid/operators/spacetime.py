@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazardgrid.functions import clock, geo, measures
 from hazardgrid.operators.cleaning import timed
-from hazardgrid.runtime import join_summary, materialize, spread
+from hazardgrid.runtime import join_large, join_summary, materialize
 
 # For this long after it happened, an accident may still block or endanger the road.
 FRESH_ACCIDENT_SECONDS = 1800
@@ -30,15 +30,13 @@ def join_earlier_accidents(
     keys = ["tile", "period"]
     occurred_at = F.col("occurred_at")
     periods = F.sequence(*(clock.period_of(end, period_seconds) for end in occurred))
-    probes = rows.withColumn("tile", F.explode(tiling.tiles_in_reach(geo.position())))
-    probes = probes.withColumn("period", F.explode(periods))
+    probes = tiling.probes(rows, geo.position()).withColumn("period", F.explode(periods))
     filed = accidents.withColumns(
         {"tile": tiling.tile(geo.position()), "period": clock.period_of(occurred_at, period_seconds)}
     ).withColumnsRenamed({"lat": "accident_lat", "lng": "accident_lng"})
     here, there = geo.position(), geo.position("accident_")
     return (
-        spread(probes, *keys)
-        .join(filed, keys)
+        join_large(probes, filed, keys)
         .where(occurred_at.between(*occurred) & geo.within_km(here, there, reach_km))
         .withColumn("distance_km", geo.distance_km(here, there))
         .drop(*keys)

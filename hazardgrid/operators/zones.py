@@ -2,25 +2,26 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.config import SERVICE_AREA, Box
 from hazardgrid.functions import geo, measures
-from hazardgrid.runtime import broadcast_if_small, materialize
+from hazardgrid.runtime import broadcast_if_small, materialize, spread
 
-_TILE_DEGREES = 0.02
+_TILE_DEGREES = 0.01
 _ZONE_TOTALS = ["accidents", "deaths", "injuries", "risk_score_raw"]
 
 
 def with_zones(rows: DataFrame, zones: DataFrame, area: Box = SERVICE_AREA) -> DataFrame:
     """Add ``zone_ids``, the zones that contain each row; the rows must lie inside ``area``.
 
-    Each row is joined to its tile, which lists for every zone there just the edges at the tile's
-    latitude. The row then counts how many of those few edges pass to its east.
+    Each row is joined to its tile, and most tiles lie wholly inside their zones. For a zone whose
+    border crosses it, the tile lists the few edges at its latitude, and the row counts how many of
+    them pass to its east.
     """
     tiles = materialize(_tiles(zones, area))
-    edges = tiles.agg(measures.total(F.size(F.flatten("zones.edges")))).first()[0]
+    size = tiles.agg(measures.total("size")).first()[0]
     lat, lng = geo.position()
 
     def crossed(edge: Column) -> Column:
@@ -32,11 +33,13 @@ def with_zones(rows: DataFrame, zones: DataFrame, area: Box = SERVICE_AREA) -> D
             & (lng < south["lng"] + progress * (north["lng"] - south["lng"]))
         )
 
-    containing = F.filter("zones", lambda zone: F.size(F.filter(zone["edges"], crossed)) % 2 == 1)
-    zone_ids = F.coalesce(containing["zone_id"], F.array())
+    def contains_row(zone: Column) -> Column:
+        return zone["edges"].isNull() | (F.size(F.filter(zone["edges"], crossed)) % 2 == 1)
+
+    zone_ids = F.coalesce(F.filter("zones", contains_row)["zone_id"], F.array())
     return (
         rows.withColumns({"band": _tile_number(lat), "tile": _tile_number(lng)})
-        .join(broadcast_if_small(tiles, edges), ["band", "tile"], "left")
+        .join(broadcast_if_small(tiles, size), ["band", "tile"], "left")
         .select(*rows.columns, zone_ids.alias("zone_ids"))
     )
 
@@ -67,7 +70,7 @@ def zone_risk(accidents: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _tiles(zones: DataFrame, area: Box) -> DataFrame:
-    """Per tile of the area, the ``zones`` that may cover it, each with its edges in that band."""
+    """Per tile of the area, its ``zones``; their ``edges`` are null if they cover all of it."""
     ring = F.col("ring")
     corners = F.filter(
         "boundary", lambda at: (F.abs(at["lat"]) < math.inf) & (F.abs(at["lng"]) < math.inf)
@@ -77,24 +80,30 @@ def _tiles(zones: DataFrame, area: Box) -> DataFrame:
         ends = corner, F.get(ring, (index + 1) % F.size(ring))
         return F.struct(F.least(*ends).alias("south"), F.greatest(*ends).alias("north"))
 
-    bands = _tile_range(F.col("edge.south.lat"), F.col("edge.north.lat"), area.south, area.north)
-    longitudes = "edge.south.lng", "edge.north.lng"
+    south, north = F.col("edge.south.lat"), F.col("edge.north.lat")
+    west, east = (end("edge.south.lng", "edge.north.lng") for end in (F.least, F.greatest))
+    zone_west = F.min(west).over(Window.partitionBy("zone_id", "band"))
+    middle = (F.col("band") + 0.5) * _TILE_DEGREES
+    on_border = F.bool_or(_tile_number(west) <= F.col("tile"))
     return (
-        zones.select("zone_id", corners.alias("ring"))
+        spread(zones, "zone_id")
+        .select("zone_id", corners.alias("ring"))
         .where(F.size(ring) >= 3)
         .select("zone_id", F.explode(F.transform(ring, edge_from)).alias("edge"))
-        .withColumn("band", F.explode(bands))
-        .groupBy("zone_id", "band")
+        .withColumn("band", F.explode(_tile_range(south, north, area.south, area.north)))
+        .withColumn("zone_west", zone_west)
+        .withColumn("tile", F.explode(_tile_range(F.col("zone_west"), east, area.west, area.east)))
+        .groupBy("zone_id", "band", "tile")
         .agg(
-            F.collect_list("edge").alias("edges"),
-            F.min(F.least(*longitudes)).alias("west"),
-            F.max(F.greatest(*longitudes)).alias("east"),
-        )
-        .withColumn(
-            "tile", F.explode(_tile_range(F.col("west"), F.col("east"), area.west, area.east))
+            F.when(on_border, F.collect_list("edge")).alias("edges"),
+            F.count_if((south <= middle) & (middle < north)).alias("crossings"),
         )
+        .where(F.col("edges").isNotNull() | (F.col("crossings") % 2 == 1))
         .groupBy("band", "tile")
-        .agg(F.collect_list(F.struct("zone_id", "edges")).alias("zones"))
+        .agg(
+            F.collect_list(F.struct("zone_id", "edges")).alias("zones"),
+            (F.count("*") + measures.total(F.array_size("edges"))).alias("size"),
+        )
     )
 
 

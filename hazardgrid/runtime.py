@@ -81,14 +81,25 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def join_large(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that both grow with the data, by a sort that can spill and split hot keys.
+
+    Spark's size estimates ignore ``explode``, so left to itself it may broadcast a huge side.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of a step whose cost is far above the size of its input.
 
-    The explicit count stops adaptive execution from merging the still small partitions, and later
-    grouping by the same keys needs no further shuffle.
+    Asking for more partitions than the session's own number stops Spark from dropping the step as
+    redundant and from merging the still small partitions. Later grouping by the same keys needs no
+    further shuffle.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(2 * partitions, *keys)
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

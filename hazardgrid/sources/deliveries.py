@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardgrid.config import DELIVERY_HEADERS, DELIVERY_PREFIX, DELIVERY_SUFFIX
-from hazardgrid.functions.csv import field_value, raw_fields
+from hazardgrid.functions.csv import csv_fields
 from hazardgrid.functions.measures import total
 from hazardgrid.functions.text import is_blank
 from hazardgrid.runtime import broadcast_if_small, materialize
@@ -91,7 +91,7 @@ def file_layouts(lines: DataFrame, file_format: DeliveryFormat = POLICE_FORMAT)
             F.min_by(F.struct("line_no", "line_text"), "line_no").alias("header"),
             F.count_if(~is_blank(F.col("line_text"))).alias("filled_lines"),
         )
-        .withColumn("names", F.transform(raw_fields(header), field_value))
+        .withColumn("names", csv_fields(header))
         .withColumn("positions", F.array(*positions))
         .select(
             "file_name",
@@ -108,18 +108,17 @@ def split_lines(
     lines: DataFrame, layouts: DataFrame, file_format: DeliveryFormat = POLICE_FORMAT
 ) -> DataFrame:
     """The data lines of the files in ``layouts``, with their width and their named fields."""
-    raw = {
-        name: F.get("fields", F.get("positions", index) - 1)
+    values = {
+        name: F.nullif(F.get("fields", F.get("positions", index) - 1), F.lit(""))
         for index, name in enumerate(file_format.headers)
     }
     return (
         lines.where(~is_blank(F.col("line_text")))
         .join(broadcast_if_small(layouts), "file_name")
         .where(F.col("line_no") > F.col("header_line"))
-        .withColumn("fields", raw_fields(F.col("line_text")))
-        .withColumns({"line_fields": F.size("fields"), **raw})
-        .withColumns({name: field_value(F.col(name)) for name in raw})
-        .select("file_name", "status", "header_fields", "line_fields", *raw)
+        .withColumn("fields", csv_fields(F.col("line_text")))
+        .withColumns({"line_fields": F.size("fields"), **values})
+        .select("file_name", "status", "header_fields", "line_fields", *values)
     )
 
 
