@@ -3,8 +3,8 @@ import os
 import pytest
 
 from hazardgrid.runtime import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +37,19 @@ def sample_dir():
 def large_sample_dir():
     """Tables with some 70,000 accidents, enough to judge the models."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def awkward_rows():
+    """Rows for every table, full of ties, borders, copies and unreadable text."""
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward_rows):
+    return data_folder(tmp_path_factory.mktemp("awkward"), **awkward_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("empty"))
