@@ -1 +1,10 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Column expressions that many operators share, all made of Spark's built-in functions.
+
+The longer ones take column names and are written as one piece of SQL. Every ``Column`` operator is
+a call into the JVM, and hundreds of those would take longer than a small query itself.
+"""
+
+
+def double(value: float) -> str:
+    """SQL for a double. A bare ``0.01`` would be a decimal, which divides and rounds otherwise."""
+    return f"double('{float(value)!r}')"

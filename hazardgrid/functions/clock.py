@@ -9,36 +9,36 @@ DAY = 24 * HOUR
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def duration(seconds: float) -> Column:
-    """A fixed interval, exact to the microsecond."""
-    return F.expr(f"INTERVAL '{seconds:.6f}' SECOND")
+def interval(seconds: float) -> str:
+    """SQL for a fixed length of time, exact to the microsecond."""
+    return f"INTERVAL '{seconds:.6f}' SECOND"
 
 
-def epoch_second(timestamp: Column) -> Column:
+def epoch_second(timestamp: str) -> Column:
     """Whole seconds since the start of 1970 on the same wall clock."""
-    return (timestamp - F.expr(_EPOCH)).cast("long")
+    return F.expr(f"bigint({timestamp} - {_EPOCH})")
 
 
-def from_epoch_second(second: Column) -> Column:
+def from_epoch_second(second: str) -> Column:
     """The timestamp with the given ``epoch_second``."""
-    return F.expr(_EPOCH) + second.cast("interval second")
+    return F.expr(f"{_EPOCH} + CAST({second} AS INTERVAL SECOND)")
 
 
-def period_of(timestamp: Column, seconds: int) -> Column:
+def period_of(timestamp: str, seconds: int) -> Column:
     """The number of the period of the given length in which a timestamp falls."""
-    return F.floor(epoch_second(timestamp) / seconds)
+    return F.expr(f"floor(bigint({timestamp} - {_EPOCH}) / {seconds})")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """Fractional seconds from ``start`` to ``end``."""
-    return (end - start).cast("decimal(18,6)").cast("double")
+    return F.expr(f"(({end} - {start}) DIV {interval(1e-6)}) / 1e6")
 
 
 def day_of(timestamp: str) -> Column:
-    """The date of a timestamp column."""
-    return F.col(timestamp).cast("date")
+    """The date of a timestamp."""
+    return F.expr(f"date({timestamp})")
 
 
-def month_starts(first_day: Column, last_day: Column) -> Column:
+def month_starts(first_day: str, last_day: str) -> Column:
     """The first day of every month that a range of dates touches."""
-    return F.sequence(F.trunc(first_day, "month"), last_day, F.expr("INTERVAL 1 MONTH"))
+    return F.expr(f"sequence(trunc({first_day}, 'month'), {last_day}, INTERVAL 1 MONTH)")

@@ -3,15 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'((?:"[^"]*+")*+[^,]*+),'
+_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: str) -> Column:
     """The untrimmed fields of a line. Lines without quotes, nearly all, take a plain split."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, ","))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    fields = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}', 1)"
+    unquoted = r"""replace(regexp_replace(field, r'^"|"\z', ''), '""', '"')"""
+    return F.expr(f"""
+        CASE WHEN contains({line}, '"')
+            THEN transform({fields}, field -> if(startswith(field, '"'), {unquoted}, field))
+            ELSE split({line}, ',')
+        END""")

@@ -2,32 +2,35 @@
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardgrid.config import RESOLUTION, SERVICE_AREA, Box
+from hazardgrid.functions import double
 
 EARTH_RADIUS_KM = 6371.0
 KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 
-Position = tuple[Column, Column]
+_GLOBE = Box(south=-90, north=90, west=-180, east=180)
 
 
-def position(prefix: str = "") -> Position:
-    """The columns ``<prefix>lat`` and ``<prefix>lng``."""
-    return F.col(f"{prefix}lat"), F.col(f"{prefix}lng")
+class Position(NamedTuple):
+    """The names of a latitude and a longitude column."""
 
+    lat: str
+    lng: str
 
-def in_box(place: Position, box: Box = SERVICE_AREA) -> Column:
-    """Whether a position lies in the box. Never true for a null or NaN coordinate."""
-    lat, lng = place
-    return lat.between(box.south, box.north) & lng.between(box.west, box.east)
 
+def position(prefix: str) -> Position:
+    """The columns ``<prefix>lat`` and ``<prefix>lng``."""
+    return Position(f"{prefix}lat", f"{prefix}lng")
 
-def on_globe(place: Position) -> Column:
-    """Whether a position is a real place on earth; never null."""
-    return F.coalesce(in_box(place, Box(-90.0, 90.0, -180.0, 180.0)), F.lit(False))
+
+# A row's own position, and the centre of its cell.
+HERE = position("")
+CENTRE = position("grid_")
 
 
 def checked_location(lat: float | str, lng: float | str) -> tuple[float, float]:
@@ -41,68 +44,88 @@ def checked_location(lat: float | str, lng: float | str) -> tuple[float, float]:
     return location
 
 
-def round_to(value: Column, decimals: int) -> Column:
+def in_box(place: Position = HERE, box: Box = SERVICE_AREA) -> Column:
+    """Whether a position lies in the box. Never true for a null or NaN coordinate."""
+    return F.expr(f"""
+        {place.lat} >= {double(box.south)} AND {place.lat} <= {double(box.north)}
+        AND {place.lng} >= {double(box.west)} AND {place.lng} <= {double(box.east)}""")
+
+
+def on_globe(place: Position = HERE) -> Column:
+    """Whether a position is a real place on earth; never null."""
+    return in_box(place, _GLOBE).eqNullSafe(True)
+
+
+def round_to(value: str, decimals: int) -> Column:
     """Round half up in plain doubles, several times faster than the decimal-based ``round``."""
-    scale = 10.0**decimals
-    return F.floor(value * scale + 0.5) / scale
+    return F.expr(f"floor(({value}) * 1e{decimals} + 0.5D) / 1e{decimals}")
 
 
-def cell_number(coordinate: Column, resolution: Column | float = RESOLUTION) -> Column:
+def cell_number(coordinate: str, resolution: float = RESOLUTION) -> Column:
     """The row or column of the cell with the nearest centre.
 
     The division is part of the rule: 119.195 / 0.01 falls just short of a half and goes down.
     """
-    return F.floor(coordinate / resolution + 0.5)
+    return F.expr(_cell_number(coordinate, double(resolution)))
 
 
-def cell_centre(number: Column, resolution: Column | float = RESOLUTION) -> Column:
+def cell_centre(number: str, resolution: float = RESOLUTION) -> Column:
     """The coordinate at the centre of a row or column of cells."""
-    return round_to(number * resolution, 6)
+    return round_to(f"{number} * {double(resolution)}", 6)
+
+
+def snap(coordinate: str, resolution: float | str = RESOLUTION) -> Column:
+    """The ``cell_centre`` of a coordinate's ``cell_number``. The resolution may name a column."""
+    side = resolution if isinstance(resolution, str) else double(resolution)
+    return round_to(f"{_cell_number(coordinate, side)} * {side}", 6)
+
+
+def cell_id(place: Position = HERE, resolution: float = RESOLUTION) -> Column:
+    """A position's cell as one long, which Spark sorts and partitions better than two doubles."""
+    return _packed(*(_cell_number(coordinate, double(resolution)) for coordinate in place))
 
 
 def distance_km(start: Position, end: Position) -> Column:
     """The haversine distance between two positions."""
-    (start_lat, start_lng), (end_lat, end_lng) = start, end
-    narrowing = F.cos(F.radians(start_lat)) * F.cos(F.radians(end_lat))
-    chord = F.sqrt(_haversine(end_lat - start_lat) + narrowing * _haversine(end_lng - start_lng))
-    # Between antipodes the half chord can exceed 1 in its last bit, which has no arc sine.
-    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(chord), chord * (math.pi / 2))
+    sine = f"sqrt({_haversine(start, end)})"
+    # Between antipodes the sine can exceed 1 in its last bit, and then has no arc sine.
+    return F.expr(f"{double(2 * EARTH_RADIUS_KM)} * nanvl(asin({sine}), {sine} * pi() / 2)")
+
+
+def within_km(start: Position, end: Position, reach_km: float, area: Box = SERVICE_AREA) -> Column:
+    """Whether two positions of the area are close. Far pairs are spared the trigonometry."""
+    lat_reach, lng_reach = map(double, reach_in_degrees(reach_km, area))
+    return F.expr(f"""
+        pow(({end.lat} - {start.lat}) / {lat_reach}, 2)
+            + pow(({end.lng} - {start.lng}) / {lng_reach}, 2) <= 1
+        AND {_haversine(start, end)} <= {double(_haversine_of(reach_km))}""")
 
 
-def least_distance_km(lat_gap: Column, lng_gap: Column, furthest_lat: Column) -> Column:
-    """A lower bound on the distance of two positions that are at least so many degrees apart.
+def may_be_within_km(lat_gap: str, lng_gap: str, furthest_lat: str, reach_km: float) -> Column:
+    """Whether two positions that are at least so many degrees apart can still be in reach.
 
     ``furthest_lat`` is as far from the equator as either of them can be.
     """
-    narrowing = F.pow(F.cos(F.radians(furthest_lat)), 2)
-    chord = F.sqrt(_haversine(lat_gap) + narrowing * _haversine(lng_gap))
-    return 2 * EARTH_RADIUS_KM * (1 - 1e-12) * chord
+    return F.expr(f"""
+        pow(sin(radians({lat_gap}) / 2), 2)
+            + pow(cos(radians({furthest_lat})) * sin(radians({lng_gap}) / 2), 2)
+        <= {double(_haversine_of(reach_km) * (1 + 1e-12))}""")
 
 
-def millimetres(distance: Column) -> Column:
+def millimetres(distance: str) -> Column:
     """A distance in km as whole millimetres, so that last-bit noise cannot decide a tie."""
-    return F.floor(distance * 1e6 + 0.5)
+    return F.expr(f"floor({distance} * 1e6 + 0.5D)")
 
 
 def reach_in_degrees(reach_km: float, area: Box = SERVICE_AREA) -> tuple[float, float]:
     """Upper bounds on the latitude and longitude that ``reach_km`` spans anywhere in the area."""
     lat_reach = reach_km / KM_PER_DEGREE * 1.0001
     furthest_lat = max(abs(area.south), abs(area.north)) + lat_reach
-    if not 0 < lat_reach <= furthest_lat < 90:
-        raise ValueError(f"a reach of {reach_km} km must be positive and stay clear of the poles")
+    if not 0 < lat_reach <= 1 or furthest_lat >= 90:
+        raise ValueError(f"the reach must be above 0 and at most 111 km, not {reach_km}")
     return lat_reach, lat_reach / math.cos(math.radians(furthest_lat))
 
 
-def within_km(start: Position, end: Position, reach_km: float, area: Box = SERVICE_AREA) -> Column:
-    """Whether two positions of the area are close. A rectangle spares most pairs the haversine."""
-    lat_reach, lng_reach = reach_in_degrees(reach_km, area)
-    return (
-        (F.abs(start[0] - end[0]) <= lat_reach)
-        & (F.abs(start[1] - end[1]) <= lng_reach)
-        & (distance_km(start, end) <= reach_km)
-    )
-
-
 @dataclass(frozen=True)
 class Tiling:
     """Join keys for finding the positions within ``reach_km`` of each other.
@@ -116,23 +139,38 @@ class Tiling:
     width: float = 2.0
     area: Box = SERVICE_AREA
 
-    def tile(self, place: Position) -> Column:
+    def tile(self, place: Position = HERE) -> Column:
         """The key of the tile that holds the position."""
-        row, column = (F.floor(tiles) for tiles in self._in_tiles(place))
-        return row * 2**32 + column
+        row, column = self._in_tiles(place)
+        return _packed(f"floor({row})", f"floor({column})")
 
-    def probes(self, rows: DataFrame, place: Position) -> DataFrame:
+    def probes(self, rows: DataFrame, place: Position = HERE) -> DataFrame:
         """Repeat rows for each ``tile``, at most four, that holds anything in reach of them."""
+        reach = double(1 / self.width)
         for name, tiles in zip(("_row", "_column"), self._in_tiles(place)):
-            span = F.sequence(F.floor(tiles - 1 / self.width), F.floor(tiles + 1 / self.width))
-            rows = rows.withColumn(name, F.explode(span))
-        tile = F.col("_row") * 2**32 + F.col("_column")
-        return rows.withColumn("tile", tile).drop("_row", "_column")
+            span = f"sequence(floor({tiles} - {reach}), floor({tiles} + {reach}))"
+            rows = rows.selectExpr("*", f"explode({span}) AS {name}")
+        return rows.withColumn("tile", _packed("_row", "_column")).drop("_row", "_column")
 
-    def _in_tiles(self, place: Position) -> list[Column]:
+    def _in_tiles(self, place: Position) -> list[str]:
         reaches = reach_in_degrees(self.reach_km, self.area)
-        return [coordinate / (self.width * reach) for coordinate, reach in zip(place, reaches)]
+        return [f"{name} / {double(self.width * reach)}" for name, reach in zip(place, reaches)]
+
+
+def _packed(row: str, column: str) -> Column:
+    return F.expr(f"shiftleft({row}, 32) + {column}")
+
+
+def _cell_number(coordinate: str, side: str) -> str:
+    return f"floor({coordinate} / {side} + 0.5D)"
+
+
+def _haversine(start: Position, end: Position) -> str:
+    """The squared sine of half the angle between two positions."""
+    across_rows = f"pow(sin(radians({end.lat} - {start.lat}) / 2), 2)"
+    along_rows = f"pow(sin(radians({end.lng} - {start.lng}) / 2), 2)"
+    return f"{across_rows} + cos(radians({start.lat})) * cos(radians({end.lat})) * {along_rows}"
 
 
-def _haversine(degrees: Column) -> Column:
-    return F.pow(F.sin(F.radians(degrees) / 2), 2)
+def _haversine_of(kilometres: float) -> float:
+    return math.sin(kilometres / EARTH_RADIUS_KM / 2) ** 2

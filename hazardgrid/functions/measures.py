@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hazardgrid.config import DAYPARTS, FATAL_CLASS, INJURY_CLASS, INTERSECTION, RAIN
-from hazardgrid.functions.scoring import accident_harm, is_fatal, tenths
+from hazardgrid.functions.scoring import accident_harm, is_fatal
 
 
 def total(value: Column | str) -> Column:
@@ -14,18 +14,19 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def sums(*names: str) -> list[Column]:
-    """The total of each column, under the column's own name."""
-    return [total(name).alias(name) for name in names]
+def sums(*names: str, prefix: str = "") -> list[Column]:
+    """The ``total`` of each column, under the column's own name."""
+    return [F.expr(f"coalesce(sum({name}), 0) AS {prefix}{name}") for name in names]
+
+
+def counts(**conditions: str) -> list[Column]:
+    """Under each name, the number of rows that meet its SQL condition."""
+    return [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
 
 
 def casualties(prefix: str = "") -> list[Column]:
     """``accidents``, ``deaths`` and ``injuries``, each with the given prefix."""
-    return [
-        F.count("*").alias(f"{prefix}accidents"),
-        total("deaths").alias(f"{prefix}deaths"),
-        total("injuries").alias(f"{prefix}injuries"),
-    ]
+    return [F.expr(f"count(*) AS {prefix}accidents"), *sums("deaths", "injuries", prefix=prefix)]
 
 
 def fatal_counts() -> list[Column]:
@@ -40,53 +41,74 @@ def harm() -> Column:
 
 def severity_counts() -> list[Column]:
     """Accidents filed as fatal and as injury accidents. Other classes count in neither."""
-    return [
-        F.count_if(F.col("severity_class") == FATAL_CLASS).alias("a1_fatal_count"),
-        F.count_if(F.col("severity_class") == INJURY_CLASS).alias("a2_injury_count"),
-    ]
+    return counts(
+        a1_fatal_count=f"severity_class = '{FATAL_CLASS}'",
+        a2_injury_count=f"severity_class = '{INJURY_CLASS}'",
+    )
 
 
 def daypart_counts() -> list[Column]:
     """Accidents in each part of the day. Missing and impossible hours count in none."""
-    hour = F.col("hour")
-    return [
-        F.count_if(hour.between(*hours)).alias(f"{name}_count") for name, hours in DAYPARTS.items()
-    ]
+    conditions = {
+        f"{name}_count": f"hour >= {first} AND hour <= {last}"
+        for name, (first, last) in DAYPARTS.items()
+    }
+    return counts(**conditions)
 
 
 def condition_counts() -> list[Column]:
     """Accidents in rain and accidents at intersections."""
-    return [
-        F.count_if(F.col("weather") == RAIN).alias("rainy_count"),
-        F.count_if(F.col("road_type") == INTERSECTION).alias("intersection_count"),
-    ]
+    return counts(
+        rainy_count=f"weather = '{RAIN}'", intersection_count=f"road_type = '{INTERSECTION}'"
+    )
 
 
 def sample_cause() -> Column:
     """One of the group's causes: the first by code point, so that reruns agree."""
-    return F.min("cause").alias("sample_cause")
+    return F.expr("min(cause) AS sample_cause")
 
 
 def avg_speed_limit() -> Column:
     """The mean of the readable speed limits."""
-    return F.avg("speed_limit").alias("avg_speed_limit")
+    return F.expr("avg(speed_limit) AS avg_speed_limit")
+
+
+def speed_limit_parts() -> list[Column]:
+    """The sum and the number of the readable speed limits, for groups that are merged later."""
+    return [F.expr("sum(speed_limit) AS limit_sum"), F.expr("count(speed_limit) AS limits")]
+
+
+def merged_speed_limit() -> Column:
+    """The ``avg_speed_limit`` of several groups together, from their ``speed_limit_parts``."""
+    return F.expr("try_divide(sum(limit_sum), sum(limits)) AS avg_speed_limit")
 
 
 def active_months() -> Column:
     """The distinct months in numeric order, as text such as ``2,10``."""
-    months = F.sort_array(F.collect_set("month")).cast("array<string>")
-    return F.concat_ws(",", months).alias("active_months_str")
+    months = "CAST(sort_array(collect_set(month)) AS ARRAY<STRING>)"
+    return F.expr(f"concat_ws(',', {months}) AS active_months_str")
+
+
+def cell_profile() -> list[Column]:
+    """What the published grid tells about a cell besides its casualties and scores."""
+    return [
+        *severity_counts(),
+        *daypart_counts(),
+        *condition_counts(),
+        sample_cause(),
+        avg_speed_limit(),
+        active_months(),
+    ]
 
 
-def mean_score(score: Column, decimals: int) -> Column:
-    """The mean of published scores, rounded half up in exact integer arithmetic.
+def mean_score(tenths: str, cells: str, decimals: int) -> Column:
+    """The mean score of rows that each hold the summed ``tenths`` of so many ``cells``.
 
-    Such means often land exactly on a half, where a floating-point sum would let the order of the
-    rows decide the last digit.
+    It is rounded half up in integer arithmetic. Such means often land exactly on a half, where a
+    floating-point sum would let the order of the rows decide the last digit.
     """
-    units = F.sum(tenths(score)) * 10 ** (decimals - 1)
-    count = F.nullif(F.count(score), F.lit(0))
-    return F.call_function("div", 2 * units + count, 2 * count) / 10**decimals
+    units, count = f"sum({tenths}) * {10 ** (decimals - 1)}", f"nullif(sum({cells}), 0)"
+    return F.expr(f"((2 * {units} + {count}) DIV (2 * {count})) / {10**decimals}")
 
 
 def quantiles(value: Column, levels: Mapping[str, float], accuracy: int) -> list[Column]:

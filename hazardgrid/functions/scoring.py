@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hazardgrid.config import DAYPARTS, STANDARD_LEVELS, STANDARD_WEIGHTS, Levels, Weights
+from hazardgrid.functions import double
 
 HIGH = "HIGH"
 MEDIUM = "MEDIUM"
@@ -14,47 +15,56 @@ INVALID = "INVALID"
 
 def raw_score(weights: Weights = STANDARD_WEIGHTS) -> Column:
     """The weighted harm of a row that carries the three ``total_`` columns."""
-    return (
-        weights.deaths * F.col("total_deaths")
-        + weights.injuries * F.col("total_injuries")
-        + weights.accidents * F.col("total_accidents")
-    )
+    return _weighted(weights, "total_deaths", "total_injuries", "total_accidents")
 
 
 def accident_harm(weights: Weights = STANDARD_WEIGHTS) -> Column:
     """What one accident adds to the raw score of any group that holds it."""
-    return (
-        weights.deaths * F.col("deaths").cast("long")
-        + weights.injuries * F.col("injuries").cast("long")
-        + weights.accidents
-    )
+    return _weighted(weights, "bigint(deaths)", "bigint(injuries)", "1")
 
 
 def is_fatal() -> Column:
     """Whether somebody died in an accident, whatever class it was filed under."""
-    return F.col("deaths") > 0
+    return F.expr("deaths > 0")
 
 
-def percent_of(value: Column, largest: Column) -> Column:
+def percent_of(value: str, largest: str) -> Column:
     """``value`` as an unrounded percentage of ``largest``, or 0 unless that is positive."""
-    return F.when(largest > 0, F.try_divide(value, largest) * 100).otherwise(0.0)
+    return F.expr(f"if({largest} > 0, try_divide({value}, {largest}) * 100, 0D)")
 
 
-def relative_score(raw: Column, largest: Column) -> Column:
+def relative_score(raw: str, largest: str) -> Column:
     """A raw score on the published scale: 0 to 100 with one decimal."""
     return F.round(percent_of(raw, largest), 1)
 
 
-def risk_level(score: Column, levels: Levels = STANDARD_LEVELS) -> Column:
-    """HIGH, MEDIUM or LOW for a published score."""
-    return F.when(score >= levels.high, HIGH).when(score >= levels.medium, MEDIUM).otherwise(LOW)
+def risk_level(score: str, levels: Levels = STANDARD_LEVELS) -> Column:
+    """HIGH, MEDIUM or LOW for a published score, and NO_DATA without one."""
+    return F.expr(f"""
+        CASE
+            WHEN {score} IS NULL THEN '{NO_DATA}'
+            WHEN {score} < {double(levels.medium)} THEN '{LOW}'
+            WHEN {score} < {double(levels.high)} THEN '{MEDIUM}'
+            ELSE '{HIGH}'
+        END""")
 
 
-def tenths(score: Column) -> Column:
+def tenths(score: str) -> Column:
     """A published score as a whole number, whose sums do not depend on the order of adding."""
-    return F.floor(score * 10 + 0.5)
+    return F.expr(f"floor({score} * 10 + 0.5D)")
 
 
-def daypart(hour: Column) -> Column:
+def daypart(hour: str) -> Column:
     """The name of the part of the day; null for a missing or impossible hour."""
-    return F.coalesce(*(F.when(hour.between(*hours), name) for name, hours in DAYPARTS.items()))
+    cases = " ".join(
+        f"WHEN {hour} >= {first} AND {hour} <= {last} THEN '{name}'"
+        for name, (first, last) in DAYPARTS.items()
+    )
+    return F.expr(f"CASE {cases} END")
+
+
+def _weighted(weights: Weights, deaths: str, injuries: str, accidents: str) -> Column:
+    return F.expr(
+        f"{weights.deaths} * {deaths} + {weights.injuries} * {injuries}"
+        f" + {weights.accidents} * {accidents}"
+    )

@@ -15,58 +15,55 @@ _DATE_AND_TIME = r"^(?!0000)[0-9]{8} [0-9]{4}[0-5][0-9]\z"
 # Police wording: "死亡1;受傷2" is one dead and two injured; a unit starts with its county or city.
 DEAD = "死亡"
 INJURED = "受傷"
-_CITY_ENDINGS = ("縣", "市")
+_COUNTY = "縣"
+_CITY = "市"
 
 
-def is_blank(text: Column) -> Column:
+def is_blank(text: str) -> Column:
     """Whether the text is null, empty or only spaces."""
-    return text.isNull() | (F.trim(text) == "")
+    return F.expr(f"{text} IS NULL OR trim({text}) = ''")
 
 
-def whole_number(text: Column) -> Column:
+def whole_number(text: str) -> Column:
     """Optionally signed ASCII digits as an int, with any fraction cut off."""
-    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("int"))
+    digits = f"substring_index({text}, '.', 1)"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN try_cast({digits} AS INT) END")
 
 
-def decimal_number(text: Column) -> Column:
+def decimal_number(text: str) -> Column:
     """A decimal number as a double. Unlike a cast, this refuses ``NaN``, ``25d`` and hex."""
-    return F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
+    return F.expr(
+        f"CASE WHEN {text} RLIKE r'{_DECIMAL_CHARACTERS}' THEN try_cast({text} AS DOUBLE) END"
+    )
 
 
-def hour_of(time_text: Column) -> Column:
+def hour_of(time_text: str) -> Column:
     """The first two characters of an HHMMSS time as a number, not checked for range."""
-    return whole_number(F.substring(time_text, 1, 2))
+    return whole_number(f"left({time_text}, 2)")
 
 
-def casualty_count(casualty_text: Column, label: str) -> Column:
+def casualty_count(casualty_text: str, label: str) -> Column:
     """The first number that directly follows ``label``, which is ``DEAD`` or ``INJURED``."""
-    digits = F.regexp_extract(casualty_text, f"{label}([0-9]+)", 1)
-    return F.nullif(digits, F.lit("")).try_cast("int")
+    digits = f"regexp_extract({casualty_text}, '{label}([0-9]+)', 1)"
+    return F.expr(f"try_cast(nullif({digits}, '') AS INT)")
 
 
-def city_of(police_unit: Column) -> Column:
+def city_of(police_unit: str) -> Column:
     """The county or city, of four characters or else three, with which a unit's name starts."""
-    names = (
-        F.when(F.substring(police_unit, n, 1).isin(*_CITY_ENDINGS), F.substring(police_unit, 1, n))
-        for n in (4, 3)
-    )
-    return F.coalesce(*names)
+    return F.expr(f"""
+        CASE
+            WHEN substr({police_unit}, 4, 1) IN ('{_COUNTY}', '{_CITY}') THEN left({police_unit}, 4)
+            WHEN substr({police_unit}, 3, 1) IN ('{_COUNTY}', '{_CITY}') THEN left({police_unit}, 3)
+        END""")
 
 
-def timestamp_of(date_text: Column, time_text: Column) -> Column:
+def timestamp_of(date: str, time: str) -> Column:
     """The wall-clock time given by an exact, valid YYYYMMDD and HHMMSS."""
-    parts = [
-        F.substring(date_text, 1, 4),
-        F.substring(date_text, 5, 2),
-        F.substring(date_text, 7, 2),
-        F.substring(time_text, 1, 2),
-        F.substring(time_text, 3, 2),
-        F.substring(time_text, 5, 2),
-    ]
-    return F.when(
-        F.concat(date_text, F.lit(" "), time_text).rlike(_DATE_AND_TIME),
-        F.try_make_timestamp_ntz(*(part.try_cast("int") for part in parts)),
-    )
+    return F.expr(f"""
+        CASE WHEN concat({date}, ' ', {time}) RLIKE r'{_DATE_AND_TIME}' THEN try_make_timestamp_ntz(
+            int(substr({date}, 1, 4)), int(substr({date}, 5, 2)), int(substr({date}, 7, 2)),
+            int(substr({time}, 1, 2)), int(substr({time}, 3, 2)), int(substr({time}, 5, 2))
+        ) END""")
 
 
 def fingerprint(names: Sequence[str]) -> Column:
@@ -74,5 +71,6 @@ def fingerprint(names: Sequence[str]) -> Column:
 
     A hash of the lengths goes in first, which tells null from empty text and where each value ends.
     """
-    lengths = [F.coalesce(F.octet_length(name), F.lit(-1)) for name in names]
-    return F.unhex(F.sha2(F.concat_ws(",", F.xxhash64(*lengths).cast("string"), *names), 256))
+    lengths = ", ".join(f"coalesce(octet_length({name}), -1)" for name in names)
+    values = ", ".join(names)
+    return F.expr(f"unhex(sha2(concat_ws(',', string(xxhash64({lengths})), {values}), 256))")

@@ -1,50 +1,40 @@
 """A stored record table that takes amendments, and the grid that follows it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardgrid.operators import amendments as amending
 from hazardgrid.operators.grid import SCORES, score_cells
+from hazardgrid.runtime import materialize_with
 from hazardgrid.schemas import CELL, INPUT_TABLES, REQUIRED_FIELDS, RISK_GRID, columns_of
 from hazardgrid.sources.batches import BatchTable
 
 _AMENDMENTS = INPUT_TABLES["record_amendments"]
-_RECORDS = columns_of(INPUT_TABLES["party_records"], "record_id", *REQUIRED_FIELDS)
+_RECORDS = columns_of(_AMENDMENTS, "record_id", *REQUIRED_FIELDS, "amendment_id")
 _GRID = columns_of(RISK_GRID, *CELL, *amending.ADDITIVE_MEASURES, *SCORES)
 
 
 class RecordStore:
-    """Party records in a folder, at version 0 when loaded and one higher after every merge.
+    """Versions of some party records: 0 as delivered, and one higher after every effective merge.
 
-    A merge stores just the amendments that change something, deletes included, so it costs the same
-    however many records there are, and an older upsert that arrives late cannot revive a record.
-    Versions appear whole or not at all.
+    The ``delivered`` records stay where they are and must not change while the folder is in use. A
+    merge stores just the amendments that decide something, so it costs the same however many
+    records there are. Deletes are kept too, so an older upsert that arrives late cannot revive a
+    record. Everything stored appears whole or not at all.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._loaded = BatchTable(spark, f"{folder}/records", _RECORDS)
+    def __init__(self, delivered: DataFrame, folder: str) -> None:
+        spark = delivered.sparkSession
+        self._delivered = delivered
         self._applied = BatchTable(spark, f"{folder}/applied", _AMENDMENTS)
         self._set_aside = BatchTable(spark, f"{folder}/set_aside", _AMENDMENTS)
+        self._tables = BatchTable(spark, f"{folder}/records", _RECORDS)
         self._grids = BatchTable(spark, f"{folder}/grid", _GRID)
 
-    def load(self, records: DataFrame) -> None:
-        """Store the records that amendments start from, unless that has been done already."""
-        if not self._loaded.numbers():
-            self._loaded.write(records, 0)
-
     def version(self) -> int:
-        """The number of completed merges."""
+        """The number of completed merges that changed something."""
         return max(self._applied.numbers(), default=0)
 
-    def records(self, version: int | None = None) -> DataFrame:
-        """The records as they are now, or as they were at an earlier version."""
-        applied = self._applied.read(last=self.version() if version is None else version)
-        return amending.merge_amendments(self._loaded.read(), applied)
-
-    def set_aside(self) -> DataFrame:
-        """The amendments of unknown kinds, each once, for somebody to look at."""
-        return self._set_aside.read()
-
     def merge(self, amendments: DataFrame) -> None:
         """Apply amendments. Their order, their batching and any repeats make no difference."""
         unknown = amendments.where(~amending.is_applicable()).distinct()
@@ -53,25 +43,44 @@ class RecordStore:
         known = self._applied.read()
         concerned = known.join(amendments.select("record_id").distinct(), "record_id", "left_semi")
         deciding = amending.deciding_amendments(amendments.unionByName(concerned))
-        self._applied.write(deciding.join(known, "amendment_id", "left_anti"), self.version() + 1)
+        new, figures = materialize_with(
+            deciding.join(known, "amendment_id", "left_anti"), amendments="count(*)"
+        )
+        if figures["amendments"]:
+            self._applied.write(new, self.version() + 1)
 
-    def update_grid(self) -> DataFrame:
-        """Bring the stored grid up to the current version, and return it.
+    def set_aside(self) -> DataFrame:
+        """The amendments of unknown kinds, each once, for somebody to look at."""
+        return self._set_aside.read()
 
-        Only the records amended since the grid's own version are parsed: their old contribution is
-        taken off and their new one added. All cells are then scored again.
+    def table(self) -> DataFrame:
+        """The stored table of the current records, which is written first if it is behind."""
+        version = self.version()
+        if version in self._tables.numbers():
+            return self._tables.batch(version)
+        return self._tables.write(self._records(version), version)
+
+    def grid(self, version: int | None = None) -> DataFrame:
+        """The stored grid of the current or an earlier version, written first if it is missing.
+
+        It is derived from the last grid before it. Only the records amended since then are parsed:
+        their old contribution is taken off and their new one added. All cells are scored again.
         """
-        version, stored = self.version(), max(self._grids.numbers(), default=None)
+        version = self.version() if version is None else version
+        stored = max((each for each in self._grids.numbers() if each <= version), default=None)
         if stored == version:
             return self._grids.batch(version)
         if stored is None:
-            cells = amending.additive_cells(self.records(version))
+            cells = amending.additive_cells(self._records(version))
         else:
             since = self._applied.read(first=stored + 1, last=version)
             changes = amending.deciding_amendments(since)
             cells = amending.adjust_cells(
                 self._grids.batch(stored),
-                removed=self.records(stored).join(since, "record_id", "left_semi"),
+                removed=self._records(stored).join(since, "record_id", "left_semi"),
                 added=changes.where(F.col("change_kind") == amending.UPSERT),
             )
         return self._grids.write(score_cells(cells), version)
+
+    def _records(self, version: int) -> DataFrame:
+        return amending.merge_amendments(self._delivered, self._applied.read(last=version))

@@ -1,33 +1,22 @@
 """The full refresh: from raw records to the published grid and its three summary tables."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from hazardgrid.functions import measures
 from hazardgrid.operators import summaries
 from hazardgrid.operators.cleaning import clean_accidents
-from hazardgrid.operators.grid import risk_grid
-from hazardgrid.runtime import materialize
+from hazardgrid.operators.grid import risk_grid, score_cells
+from hazardgrid.runtime import concurrently
 from hazardgrid.schemas import CELL
 from hazardgrid.sources import deliveries, results
 
 logger = logging.getLogger(__name__)
 
-_PUBLISHED_FROM = [
-    *CELL,
-    "deaths",
-    "injuries",
-    "severity_class",
-    "hour",
-    "month",
-    "weather",
-    "road_type",
-    "speed_limit",
-    "cause",
-    "city",
-]
 _CITIES_IN_REPORT = 25
 
 
@@ -57,13 +46,20 @@ def refresh(
 
 
 def publish(delivery: deliveries.Delivery, results_dir: str) -> RunTotals:
-    """Replace all five outputs in ``results_dir``. The records are parsed only once."""
-    accidents = materialize(clean_accidents(delivery.records).select(*_PUBLISHED_FROM))
+    """Replace all five outputs in ``results_dir``.
 
-    grid = publish_grid(accidents, results_dir)
-    results.CITIES_CSV.write(summaries.city_stats(accidents), results_dir)
-    results.HOURS_CSV.write(summaries.hourly_stats(accidents), results_dir)
-    results.CAUSES_CSV.write(summaries.top_causes(summaries.cause_stats(accidents)), results_dir)
+    One pass over the records yields all the totals, before any published table is touched.
+    """
+    cells, tally = summaries.cells_and_tally(
+        clean_accidents(delivery.records), ["city", "hour", "cause"], *measures.cell_profile()
+    )
+    grid = score_cells(cells)
+    summary_tables = {
+        results.CITIES_CSV: tally.cities(),
+        results.HOURS_CSV: tally.hours(),
+        results.CAUSES_CSV: summaries.top_causes(tally.causes()),
+    }
+    _write(grid, summary_tables, results_dir)
 
     totals = RunTotals(*summaries.run_totals(grid, delivery.record_count).first())
     logger.info("published %s to %s", totals, results_dir)
@@ -71,10 +67,9 @@ def publish(delivery: deliveries.Delivery, results_dir: str) -> RunTotals:
 
 
 def publish_grid(accidents: DataFrame, results_dir: str) -> DataFrame:
-    """Replace the grid in both its formats, and return it."""
+    """Replace only the grid, in both its formats, and return it."""
     grid = risk_grid(accidents)
-    for output in (results.GRID_PARQUET, results.GRID_CSV):
-        output.write(grid.sortWithinPartitions(*CELL), results_dir)
+    _write(grid, {}, results_dir)
     return grid
 
 
@@ -88,3 +83,10 @@ def log_top_lists(grid: DataFrame, cities: DataFrame) -> None:
     }
     for title, top_list in top_lists.items():
         logger.info("%s:\n%s", title, top_list.toPandas().to_string(index=False))
+
+
+def _write(grid: DataFrame, others: Mapping[results.Output, DataFrame], results_dir: str) -> None:
+    in_order = grid.sortWithinPartitions(*CELL)
+    tables = {results.GRID_PARQUET: in_order, results.GRID_CSV: in_order, **others}
+    writes = [partial(output.write, table, results_dir) for output, table in tables.items()]
+    concurrently(grid.sparkSession, writes)

@@ -38,7 +38,7 @@ class Tariff:
 
 def rated_policies(policies: DataFrame, grid: DataFrame) -> DataFrame:
     """The policies that give cover, with ``covered_days`` and their ``cell_risk_score``, or 0."""
-    located = geo.in_box(geo.position())
+    located = geo.in_box()
     cells = assign_cells(policies.where(covered_days() > 0))
     return with_cell_values(cells, grid, "risk_score").select(
         *policies.columns,

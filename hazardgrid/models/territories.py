@@ -8,14 +8,14 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.config import RESOLUTION, SERVICE_AREA
-from hazardgrid.functions import geo, measures
+from hazardgrid.functions import double, geo, measures
 from hazardgrid.operators.cleaning import assign_cells, filter_bounds
 from hazardgrid.operators.surfaces import smoothed_risk_surface
-from hazardgrid.runtime import broadcast_if_small, materialize, small_table
+from hazardgrid.runtime import broadcast_if_small, lookup_table, materialize_with, small_table
 from hazardgrid.schemas import CELL, INT, schema_of
 
 
@@ -35,6 +35,7 @@ class _Rectangle(NamedTuple):
 
 
 _RECTANGLES = schema_of(territory_id=INT, **dict.fromkeys(_Rectangle._fields, INT))
+_BOUNDS = {"south": "min_lat", "north": "max_lat", "west": "min_lng", "east": "max_lng"}
 
 
 def rating_territories(
@@ -51,87 +52,109 @@ def rating_territories(
     as wide, and both keep ``min_policies`` and their share of a book of ``max_territories``.
     ``relativity`` is the territory's mean risk over that of the whole book.
     """
-    homes = assign_cells(filter_bounds(policies)).groupBy(*CELL).agg(F.count("*").alias("policies"))
-    risk, weight = F.col("smoothed_score"), F.col("policies")
-    book = materialize(
-        homes.join(smoothed_risk_surface(cells), CELL, "full")
-        .fillna(0)
-        .select(
-            geo.cell_number(F.col("grid_lat")).alias("row"),
-            geo.cell_number(F.col("grid_lng")).alias("column"),
-            weight,
-            "risk_score_raw",
-            (weight * risk).alias("risk"),
-            (weight * risk * risk).alias("squared_risk"),
-        )
+    book, whole = materialize_with(
+        _book(policies, cells), policies="coalesce(sum(policies), 0)", risk="coalesce(sum(risk), 0)"
     )
-    all_policies, all_risk = book.agg(*measures.sums("policies", "risk")).first()
-    min_policies = max(min_policies, math.ceil(all_policies / max_territories))
+    min_policies = max(min_policies, math.ceil(whole["policies"] / max_territories))
 
     edges = (getattr(SERVICE_AREA, side) for side in _Rectangle._fields)
     finished, pending = [], [_Rectangle(*(round(edge / RESOLUTION) for edge in edges))]
     while pending:
-        cuts = _best_cuts(_within(book.where(weight > 0), pending), min_policies, max_aspect)
+        cuts = _best_cuts(_within(book.where("policies > 0"), pending), min_policies, max_aspect)
         finished += [area for number, area in enumerate(pending, 1) if number not in cuts]
         pending = [part for number, cut in cuts.items() for part in pending[number - 1].cut(*cut)]
 
-    mean = F.try_divide(F.sum("risk"), F.sum(weight))
-    variance = F.try_divide(F.sum("squared_risk"), F.sum(weight)) - mean * mean
-    bounds = zip(_Rectangle._fields, ("min_lat", "max_lat", "min_lng", "max_lng"))
+    mean = "try_divide(risk, policies)"
     return (
         _within(book, sorted(finished))
-        .groupBy("territory_id", *(geo.cell_centre(F.col(side)).alias(n) for side, n in bounds))
-        .agg(
-            *measures.sums("policies", "risk_score_raw"),
-            mean.alias("mean_location_risk"),
-            F.sqrt(F.abs(variance)).alias("location_risk_deviation"),
-            F.try_divide(mean * all_policies, F.lit(all_risk)).alias("relativity"),
+        .groupBy("territory_id", *(geo.cell_centre(side).alias(n) for side, n in _BOUNDS.items()))
+        .agg(*measures.sums("policies", "risk_score_raw", "risk", "squared_risk"))
+        .selectExpr(
+            "* EXCEPT (risk, squared_risk)",
+            f"{mean} AS mean_location_risk",
+            f"sqrt(abs(try_divide(squared_risk, policies) - pow({mean}, 2))) AS risk_deviation",
+            f"try_divide({mean} * {whole['policies']}, {double(whole['risk'])}) AS relativity",
+        )
+    )
+
+
+def with_territory(policies: DataFrame, territories: DataFrame) -> DataFrame:
+    """Add the ``territory_id`` and ``relativity`` of each address in the service area."""
+    rows, columns = (
+        F.sequence(geo.cell_number(f"min_{axis}"), geo.cell_number(f"max_{axis}"))
+        for axis in geo.HERE
+    )
+    cells = (
+        territories.withColumn("row", F.explode(rows))
+        .withColumn("column", F.explode(columns))
+        .select("row", "column", "territory_id", "relativity")
+    )
+    row, column = (F.when(geo.in_box(), geo.cell_number(axis)) for axis in geo.HERE)
+    return (
+        policies.withColumns({"row": row, "column": column})
+        .join(lookup_table(cells), ["row", "column"], "left")
+        .drop("row", "column")
+    )
+
+
+def _book(policies: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per ``row`` and ``column``: the policies, the sums of their risk, and the cell's own harm."""
+    homes = assign_cells(filter_bounds(policies)).groupBy(*CELL).agg(F.count("*").alias("policies"))
+    return (
+        homes.join(smoothed_risk_surface(cells), CELL, "full")
+        .fillna(0)
+        .select(
+            geo.cell_number("grid_lat").alias("row"),
+            geo.cell_number("grid_lng").alias("column"),
+            "policies",
+            "risk_score_raw",
+            F.expr("policies * smoothed_score AS risk"),
+            F.expr("policies * pow(smoothed_score, 2) AS squared_risk"),
         )
     )
 
 
 def _within(book: DataFrame, rectangles: Sequence[_Rectangle]) -> DataFrame:
     """Add to each cell the bounds of its rectangle, and its number from 1 as ``territory_id``."""
+    strips = _strips(book.sparkSession, rectangles)
+    return book.join(strips, "row").where("column BETWEEN west AND east")
+
+
+def _strips(spark: SparkSession, rectangles: Sequence[_Rectangle]) -> DataFrame:
     numbered = [(number, *area) for number, area in enumerate(rectangles, 1)]
-    strips = small_table(book.sparkSession, numbered, _RECTANGLES).withColumn(
-        "row", F.explode(F.sequence("south", "north"))
+    strips = small_table(spark, numbered, _RECTANGLES).selectExpr(
+        "*", "explode(sequence(south, north)) AS row"
     )
-    size = sum(area.north - area.south + 1 for area in rectangles)
-    inside = F.col("column").between(F.col("west"), F.col("east"))
-    return book.join(broadcast_if_small(strips, size), "row").where(inside)
+    return broadcast_if_small(strips, sum(area.north - area.south + 1 for area in rectangles))
 
 
 def _best_cuts(book: DataFrame, min_policies: int, max_aspect: float) -> dict[int, tuple]:
     """The allowed cut that removes the most variance, for each rectangle that has one."""
-    south, north, west, east = map(F.col, _Rectangle._fields)
-
-    def direction(between_rows: bool, line: str, first: Column, last: Column, breadth: Column):
-        return F.struct(
-            F.lit(between_rows).alias("between_rows"),
-            F.col(line).alias("line"),
-            ((F.col(line) - first + 1) / breadth).alias("aspect_before"),
-            ((last - F.col(line)) / breadth).alias("aspect_after"),
-        )
-
-    directions = F.array(
-        direction(True, "row", south, north, east - west + 1),
-        direction(False, "column", west, east, north - south + 1),
-    )
+    both_directions = """
+        stack(2,
+            true, row, (row - south + 1) / width, (north - row) / width,
+            false, column, (column - west + 1) / height, (east - column) / height
+        ) AS (between_rows, line, aspect_before, aspect_after)"""
+    contrast = "try_divide(risk_before, before) - try_divide(risk_after, after)"
     whole = Window.partitionBy("territory_id", "between_rows")
-    policies, risk = (F.sum(name).over(whole.orderBy("line")) for name in ("policies", "risk"))
-    other_policies = F.sum("policies").over(whole) - policies
-    contrast = risk / policies - F.try_divide(F.sum("risk").over(whole) - risk, other_policies)
-    gain = contrast * contrast * policies * other_policies / (policies + other_policies)
+    up_to_line = whole.orderBy("line")
+    sides = {}
+    for prefix, value in (("", "policies"), ("risk_", "risk")):
+        sides[f"{prefix}before"] = F.sum(value).over(up_to_line)
+        sides[f"{prefix}after"] = F.sum(value).over(whole) - sides[f"{prefix}before"]
     cuts = (
-        book.select("territory_id", "policies", "risk", F.inline(directions))
+        book.selectExpr("*", "north - south + 1 AS height", "east - west + 1 AS width")
+        .selectExpr("territory_id", "policies", "risk", both_directions)
         .repartition("territory_id")
         .groupBy("territory_id", "between_rows", "line", "aspect_before", "aspect_after")
         .agg(*measures.sums("policies", "risk"))
-        .withColumns({"gain": gain, "smaller_side": F.least(policies, other_policies)})
-        .where((F.col("smaller_side") >= min_policies) & (F.col("gain") > 1e-9))
-        .where(F.col("aspect_before").between(1 / max_aspect, max_aspect))
-        .where(F.col("aspect_after").between(1 / max_aspect, max_aspect))
+        .withColumns(sides)
+        .where(f"least(before, after) >= {min_policies}")
+        .where(f"least(aspect_before, aspect_after) * {double(max_aspect)} >= 1")
+        .where(f"greatest(aspect_before, aspect_after) <= {double(max_aspect)}")
+        .selectExpr("*", f"float(pow({contrast}, 2) * before * after / (before + after)) AS gain")
+        .where("gain > 1e-9")
         .groupBy("territory_id")
-        .agg(F.max(F.struct(F.col("gain").cast("float"), "between_rows", "line")).alias("best"))
+        .agg(F.expr("max(struct(gain, between_rows, line)) AS best"))
     )
     return {row.territory_id: (row.best.between_rows, row.best.line) for row in cuts.collect()}

@@ -1,13 +1,14 @@
 """Accidents broken down by their circumstances."""
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardgrid.functions import measures, scoring
-from hazardgrid.runtime import materialize, spread
+from hazardgrid.functions import double, measures, scoring
+from hazardgrid.runtime import materialize_with, spread
 
 RULE_FIELDS = (
     "collision_type",
@@ -21,6 +22,7 @@ RULE_FIELDS = (
 )
 
 _CUBE_DIMENSIONS = ["city", "daypart", "weather", "road_type"]
+_FATAL_COUNTS = ["accidents", "fatal_accidents"]
 _MATRIX_BLOCKS = 64
 
 
@@ -31,18 +33,14 @@ def condition_cube(accidents: DataFrame) -> DataFrame:
     from an unknown value. The cube is taken of the finest totals, not of the accidents.
     """
     return (
-        accidents.withColumn("daypart", scoring.daypart(F.col("hour")))
+        accidents.withColumn("daypart", scoring.daypart("hour"))
         .groupBy(*_CUBE_DIMENSIONS)
-        .agg(
-            *measures.casualties(),
-            F.sum("speed_limit").alias("limit_sum"),
-            F.count("speed_limit").alias("limits"),
-        )
+        .agg(*measures.casualties(), *measures.speed_limit_parts())
         .cube(*_CUBE_DIMENSIONS)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
             *measures.sums("accidents", "deaths", "injuries"),
-            F.try_divide(F.sum("limit_sum"), F.sum("limits")).alias("avg_speed_limit"),
+            measures.merged_speed_limit(),
         )
         .select(
             "rolled_up", *_CUBE_DIMENSIONS, "accidents", "deaths", "injuries", "avg_speed_limit"
@@ -56,11 +54,9 @@ def city_cause_lift(accidents: DataFrame) -> DataFrame:
     Pairs that never occur are part of the table. They are laid out from its two margins, one block
     of causes at a time, so the work is that of the result and not of the accidents.
     """
-    observed = materialize(
-        accidents.groupBy("city", "cause")
-        .agg(*measures.casualties())
-        .dropna(subset=["city", "cause"])
-        .drop("injuries")
+    observed, figures = materialize_with(
+        accidents.groupBy("city", "cause").agg(*measures.casualties()).dropna(),
+        accidents="sum(accidents)",
     )
     cities = (
         observed.groupBy("city")
@@ -72,12 +68,11 @@ def city_cause_lift(accidents: DataFrame) -> DataFrame:
         .agg(F.sum("accidents").alias("of_cause"))
         .withColumn("block", F.pmod(F.hash("cause"), F.lit(_MATRIX_BLOCKS)))
     )
-    everywhere = observed.agg(F.sum("accidents")).scalar()
     return (
         cities.join(causes, "block")
         .join(observed, ["city", "cause"], "left")
         .fillna(0, ["accidents", "deaths"])
-        .withColumn("expected", F.col("in_city") * F.col("of_cause") / everywhere)
+        .withColumn("expected", F.col("in_city") * F.col("of_cause") / F.lit(figures["accidents"]))
         .withColumn("lift", F.col("accidents") / F.col("expected"))
         .select("city", "cause", "accidents", "deaths", "expected", "lift")
     )
@@ -92,27 +87,44 @@ def fatal_condition_rules(
 ) -> DataFrame:
     """Every common combination of circumstances under which accidents are far more often fatal.
 
-    An accident has one value per field, so its item sets are the cells of a cube over the fields.
-    The cube is taken of the distinct combinations, whose number does not grow with the accidents.
-    The thresholds are fractions and are compared exactly.
+    Equal accidents are counted together first. The thresholds are fractions and are compared
+    exactly.
     """
-    counts = ["accidents", "fatal_accidents"]
-    combinations = materialize(accidents.groupBy(*fields).agg(*measures.fatal_counts()))
-    all_held, all_fatal = map(F.lit, combinations.agg(*measures.sums(*counts)).first())
-    held, fatal = (F.col(name).cast("decimal(19,0)") for name in counts)
-    is_common = held * min_support.denominator >= all_held.cast("long") * min_support.numerator
-    is_deadly = fatal * all_held * min_lift.denominator >= held * all_fatal * min_lift.numerator
-    fatal_share = F.col("fatal_accidents") / F.col("accidents")
-    lift = F.try_divide(fatal_share, F.try_divide(all_fatal, all_held))
-
-    item_count = len(fields) - F.bit_count(F.grouping_id())
+    combinations, overall = materialize_with(
+        accidents.groupBy(*fields).agg(*measures.fatal_counts()),
+        accidents="greatest(sum(accidents), 1)",
+        fatal_accidents="greatest(sum(fatal_accidents), 1)",
+    )
+    fatal_share = Fraction(overall["fatal_accidents"], overall["accidents"])
+    deadly = min_lift * fatal_share
     items = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in fields)))
-    is_item_set = (F.col("item_count") > 0) & (F.size(items) == F.col("item_count"))
     return (
-        spread(combinations, *fields)
-        .cube(*fields)
-        .agg(item_count.alias("item_count"), *measures.sums(*counts))
-        .where((fatal >= min_fatal) & is_common & is_deadly & is_item_set)
-        .withColumns({"conditions": F.array_join(items, " & "), "lift": lift})
-        .select("conditions", "item_count", *counts, "lift")
+        _item_sets(combinations, fields)
+        .where(f"accidents >= {math.ceil(min_support * overall['accidents'])}")
+        .where(f"fatal_accidents >= {min_fatal}")
+        .where(f"fatal_accidents * {deadly.denominator}BD >= accidents * {deadly.numerator}BD")
+        .withColumn("items", items)
+        .where("size(items) > 0")
+        .selectExpr(
+            "array_join(items, ' & ') AS conditions",
+            "size(items) AS item_count",
+            *_FATAL_COUNTS,
+            f"fatal_accidents / accidents / {double(fatal_share)} AS lift",
+        )
     )
+
+
+def _item_sets(combinations: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The counts for every subset of the fields' values, with null for the fields left out.
+
+    Half of the fields are left out at a time and the results summed in between, which handles far
+    fewer rows than all subsets of each combination would be.
+    """
+    item_sets = combinations
+    for half in (fields[::2], fields[1::2]):
+        item_sets = spread(item_sets, *fields)
+        for name in half:
+            kept_and_not = f"explode(if({name} IS NULL, array({name}), array({name}, NULL)))"
+            item_sets = item_sets.withColumn(name, F.expr(kept_and_not))
+        item_sets = item_sets.groupBy(*fields).agg(*measures.sums(*_FATAL_COUNTS))
+    return item_sets

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardgrid.functions import clock, measures
+from hazardgrid.functions import clock, geo, measures
 from hazardgrid.schemas import CELL, DOUBLE, LONG, TIME, schema_of
 
 BURST_GAP_SECONDS = clock.HOUR
@@ -21,12 +21,11 @@ BURSTS = schema_of(
 
 def burst_pieces(accidents: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
     """Timed accidents summed per cell and period. A period is too short to hold a pause."""
-    occurred_at = F.col("occurred_at")
     return (
-        accidents.groupBy(*CELL, clock.period_of(occurred_at, gap_seconds))
+        accidents.groupBy(*CELL, clock.period_of("occurred_at", gap_seconds))
         .agg(
-            F.min(occurred_at).alias("started_at"),
-            F.max(occurred_at).alias("ended_at"),
+            F.min("occurred_at").alias("started_at"),
+            F.max("occurred_at").alias("ended_at"),
             *measures.casualties(),
         )
         .select(*BURSTS.names)
@@ -35,16 +34,18 @@ def burst_pieces(accidents: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) ->
 
 def merge_bursts(pieces: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
     """Join a cell's pieces or bursts that overlap or are at most ``gap_seconds`` apart."""
-    in_time = Window.partitionBy(*CELL).orderBy("started_at")
+    in_time = Window.partitionBy("cell").orderBy("started_at")
     ended_before = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    pauses = F.expr(f"count_if(started_at > ended_before + {clock.interval(gap_seconds)})")
     return (
-        pieces.withColumn("paused", F.col("started_at") > ended_before + clock.duration(gap_seconds))
-        .withColumn("burst", F.count_if("paused").over(in_time))
-        .groupBy(*CELL, "burst")
+        pieces.withColumn("cell", geo.cell_id(geo.CENTRE))
+        .withColumn("ended_before", ended_before)
+        .withColumn("burst", pauses.over(in_time))
+        .groupBy("cell", "burst", *CELL)
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             *measures.sums("accidents", "deaths", "injuries"),
         )
-        .drop("burst")
+        .drop("cell", "burst")
     )

@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardgrid.config import RESOLUTION
-from hazardgrid.functions import geo
+from hazardgrid.functions import double, geo
 from hazardgrid.runtime import broadcast_if_small
+from hazardgrid.schemas import CELL
 
 # Covers the rounding of cell centres to six decimals when a circle is bounded by a rectangle.
 _MARGIN_DEGREES = 1e-6
 
+# Covers ties at the millimetre, and the rounding in distances of nearly half the globe.
+_MARGIN_KM = 1e-3
+
 # Half the globe is under 2**35 millimetres, which leaves 28 bits of a long for the slot.
 _MAX_SLOTS = 2**28
 
@@ -34,22 +38,38 @@ class CellIndex:
     @classmethod
     def of(cls, grid: DataFrame, resolution: float = RESOLUTION) -> "CellIndex":
         """Index a grid that was built at the given resolution."""
-        centre = geo.position("grid_")
-        row, column = (geo.cell_number(coordinate, resolution) for coordinate in centre)
-        drift = F.greatest(
-            F.abs(row * resolution - centre[0]), F.abs(column * resolution - centre[1])
-        )
+        row, column = (geo.cell_number(name, resolution) for name in CELL)
+        drift = F.greatest(*(F.abs(geo.snap(name, resolution) - F.col(name)) for name in CELL))
         figures = grid.agg(
             F.count("*"), F.max(drift), F.min(row), F.max(row), F.min(column), F.max(column)
         )
         size, most_drift, south, north, west, east = (value or 0 for value in figures.first())
-        if most_drift > _MARGIN_DEGREES:
+        if most_drift > _MARGIN_DEGREES / 2:
             raise ValueError(f"the grid was not built at a resolution of {resolution} degrees")
         rows, columns = range(south, north + 1), range(west, east + 1)
         if len(rows) * len(columns) > _MAX_SLOTS:
             raise ValueError(f"the grid spans more than {_MAX_SLOTS} cells; use larger cells")
-        cells = grid.withColumn("slot", (row - south) * len(columns) + (column - west))
-        return cls(cells, size, rows, columns, resolution)
+        return cls(_with_slot(grid, rows, columns, resolution), size, rows, columns, resolution)
+
+    def blocks(self, side: int, *aggregates: Column) -> "CellIndex":
+        """An index of squares of an odd number of cells a side, with aggregates of their cells."""
+        resolution = side * self.resolution
+        rows, columns = (
+            range(round(extent[0] / side), round(extent[-1] / side) + 1)
+            for extent in (self.rows, self.columns)
+        )
+        centre = (geo.snap(name, resolution).alias(name) for name in CELL)
+        blocks = _with_slot(self.cells.groupBy(*centre).agg(*aggregates), rows, columns, resolution)
+        return CellIndex(blocks, self.size, rows, columns, resolution)
+
+    @property
+    def half_diagonal_km(self) -> float:
+        """No position in a cell is further than this from its centre."""
+        return self.resolution * geo.KM_PER_DEGREE / math.sqrt(2) + _MARGIN_KM
+
+    def lookup(self) -> DataFrame:
+        """The cells, ready to be joined on ``slot``."""
+        return broadcast_if_small(self.cells, self.size)
 
     def within(self, points: DataFrame, radius_km: Column, how: str = "inner") -> DataFrame:
         """Join rows with ``lat`` and ``lng`` to the cells whose centre is in their radius.
@@ -57,54 +77,55 @@ class CellIndex:
         The result has the columns of both sides and ``distance_km``. With ``how="left"`` every
         point is kept, and rows with a null ``slot`` stand for places where nothing was found.
         """
-        lat, lng = geo.position()
-        lat_reach, lng_reach = F.col("_lat_reach"), F.col("_lng_reach")
-        middle = (self.columns[0] + self.columns[-1]) / 2 * self.resolution
-        facing_lng = lng + 360 * F.rint((middle - lng) / 360)
-        probes = (
-            points.withColumn("_lat_reach", _latitude_reach(radius_km))
-            .withColumn("_lng_reach", self._longitude_reach(lat, lat_reach))
-            .withColumn("_columns", self._span(facing_lng, lng_reach, self.columns))
-            .withColumn("_row", F.explode_outer(self._span(lat, lat_reach, self.rows)))
-            .withColumn("_column", F.explode_outer("_columns"))
-            .withColumn("_probe", F.col("_row") * len(self.columns) + F.col("_column"))
-            .select(*points.columns, "_probe")
-        )
-        distance = geo.distance_km((lat, lng), geo.position("grid_"))
-        match = (F.col("_probe") == F.col("slot")) & (distance <= radius_km)
+        distance = geo.distance_km(geo.HERE, geo.CENTRE)
         return (
-            probes.join(broadcast_if_small(self.cells, self.size), match, how)
+            self._probes(points, radius_km)
+            .join(self.lookup(), F.expr("_probe = slot") & (distance <= radius_km), how)
             .withColumn("distance_km", distance)
             .drop("_probe")
         )
 
-    def _longitude_reach(self, lat: Column, lat_reach: Column) -> Column:
-        """Half the width of a circle: everything once it nears a pole or could wrap around."""
-        half_width = F.degrees(
-            F.asin(F.try_divide(F.sin(F.radians(lat_reach)), F.cos(F.radians(lat))))
-        )
-        wraps = len(self.columns) * self.resolution >= 180
-        return F.when((F.abs(lat) + lat_reach >= 89.9) | F.lit(wraps), 360.0).otherwise(half_width)
-
-    def _span(self, centre: Column, reach: Column, extent: range) -> Column:
-        """The rows or columns in reach, counted from the grid's edge; null if there are none."""
-        first = F.greatest(F.ceil((centre - reach) / self.resolution), F.lit(extent[0]))
-        last = F.least(F.floor((centre + reach) / self.resolution), F.lit(extent[-1]))
-        return F.when(
-            reach.isNotNull() & (first <= last), F.sequence(first - extent[0], last - extent[0])
+    def _probes(self, points: DataFrame, radius_km: Column) -> DataFrame:
+        """Repeat each point for every slot under its circle's rectangle, and at least once."""
+        searchable = geo.on_globe() & radius_km.between(0.0, math.inf)
+        half_height = F.least(radius_km / geo.KM_PER_DEGREE, F.lit(180.0)) + _MARGIN_DEGREES
+        # A circle spans all longitudes once it nears a pole or can meet the grid from both sides.
+        grid_width = len(self.columns) * self.resolution
+        half_width = f"""
+            CASE WHEN abs(lat) + _half_height >= 89.9 OR {double(grid_width)} >= 180
+                THEN 360
+                ELSE degrees(asin(try_divide(sin(radians(_half_height)), cos(radians(lat)))))
+            END"""
+        middle = (self.columns[0] + self.columns[-1]) / 2 * self.resolution
+        facing_lng = f"lng + 360 * rint(({double(middle)} - lng) / 360)"
+        rows = self._span("lat", "_half_height", self.rows)
+        columns = self._span(facing_lng, "_half_width", self.columns)
+        return (
+            points.withColumn("_half_height", F.when(searchable, half_height))
+            .selectExpr("*", f"{half_width} AS _half_width")
+            .selectExpr("*", f"{columns} AS _columns")
+            .selectExpr("*", f"explode_outer({rows}) AS _row")
+            .selectExpr("*", "explode_outer(if(_row IS NULL, NULL, _columns)) AS _column")
+            .selectExpr("*", f"_row * {len(self.columns)} + _column AS _probe")
+            .drop("_half_height", "_half_width", "_columns", "_row", "_column")
         )
 
+    def _span(self, centre: str, reach: str, extent: range) -> str:
+        """SQL for the rows or columns in reach, counted from the grid's edge; null if none is."""
+        side = double(self.resolution)
+        first = f"greatest(ceil(({centre} - {reach}) / {side}) - {extent[0]}, 0)"
+        last = f"least(floor(({centre} + {reach}) / {side}) - {extent[0]}, {len(extent) - 1})"
+        return f"if({reach} IS NOT NULL AND {first} <= {last}, sequence({first}, {last}), NULL)"
+
 
 def nearness() -> Column:
     """Orders matched cells by distance to the millimetre, then south to north, then west to east.
 
     It is a single long, so that picking the nearest cell stays a hash aggregation.
     """
-    return geo.millimetres(F.col("distance_km")) * _MAX_SLOTS + F.col("slot")
+    return geo.millimetres("distance_km") * _MAX_SLOTS + F.col("slot")
 
 
-def _latitude_reach(radius_km: Column) -> Column:
-    """Half the height of a point's circle in degrees; null if the point can match nothing."""
-    searchable = geo.on_globe(geo.position()) & radius_km.between(0.0, math.inf)
-    degrees = F.least(radius_km / geo.KM_PER_DEGREE, F.lit(180.0))
-    return F.when(searchable, degrees + _MARGIN_DEGREES)
+def _with_slot(cells: DataFrame, rows: range, columns: range, resolution: float) -> DataFrame:
+    row, column = (geo.cell_number(name, resolution) for name in CELL)
+    return cells.withColumn("slot", (row - rows[0]) * len(columns) + (column - columns[0]))

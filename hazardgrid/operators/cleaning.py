@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from hazardgrid.config import PLAUSIBLE, RESOLUTION, SERVICE_AREA, Box
 from hazardgrid.functions import geo, text
 from hazardgrid.runtime import with_costly_columns
-from hazardgrid.schemas import CELL
 
 
 def is_first_party() -> Column:
     """Whether a record is that of an accident's first party; never null."""
-    return F.col("party_order").eqNullSafe("1")
+    return F.expr("party_order <=> '1'")
 
 
 def plausible(name: str) -> Column:
     """A cleaned number, or null where it is not believable, such as an age of -1 or 150."""
-    return F.when(F.col(name).between(*PLAUSIBLE[name]), F.col(name))
+    lowest, highest = PLAUSIBLE[name]
+    return F.expr(f"if({name} >= {lowest} AND {name} <= {highest}, {name}, NULL)")
 
 
 def first_party(records: DataFrame) -> DataFrame:
@@ -30,33 +30,32 @@ def first_party(records: DataFrame) -> DataFrame:
 
 def cast_fields(records: DataFrame) -> DataFrame:
     """Read the coordinates as doubles, and the speed limit, age and ``month`` as ints."""
-    coordinates = {name: text.decimal_number(F.col(name)) for name in ("lat", "lng")}
+    coordinates = {name: text.decimal_number(name) for name in geo.HERE}
     return with_costly_columns(records, coordinates).withColumns(
         {
-            "speed_limit": text.whole_number(F.col("speed_limit")),
-            "party_age": text.whole_number(F.col("party_age")),
-            "month": text.whole_number(F.col("month_text")),
+            "speed_limit": text.whole_number("speed_limit"),
+            "party_age": text.whole_number("party_age"),
+            "month": text.whole_number("month_text"),
         }
     )
 
 
 def filter_bounds(rows: DataFrame, box: Box = SERVICE_AREA) -> DataFrame:
     """Keep the rows whose numeric ``lat`` and ``lng`` lie in the box."""
-    return rows.where(geo.in_box(geo.position(), box))
+    return rows.where(geo.in_box(geo.HERE, box))
 
 
 def extract_hour(records: DataFrame) -> DataFrame:
     """Add ``hour``. An unpadded ``83000`` gives 83, which shows up in the hourly table."""
-    return records.withColumn("hour", text.hour_of(F.col("time_text")))
+    return records.withColumn("hour", text.hour_of("time_text"))
 
 
 def parse_casualties(records: DataFrame) -> DataFrame:
     """Add ``deaths`` and ``injuries``, null where the text does not state them."""
-    casualty_text = F.col("casualty_text")
     return records.withColumns(
         {
-            "deaths": text.casualty_count(casualty_text, text.DEAD),
-            "injuries": text.casualty_count(casualty_text, text.INJURED),
+            "deaths": text.casualty_count("casualty_text", text.DEAD),
+            "injuries": text.casualty_count("casualty_text", text.INJURED),
         }
     )
 
@@ -66,24 +65,21 @@ def fill_casualties(records: DataFrame) -> DataFrame:
     return records.fillna(0, ["deaths", "injuries"])
 
 
-def assign_cells(rows: DataFrame, resolution: Column | float = RESOLUTION) -> DataFrame:
+def assign_cells(rows: DataFrame, resolution: float | str = RESOLUTION) -> DataFrame:
     """Add ``grid_lat`` and ``grid_lng``, the centre of the cell that holds each row."""
     return rows.withColumns(
-        {
-            name: geo.cell_centre(geo.cell_number(coordinate, resolution), resolution)
-            for name, coordinate in zip(CELL, geo.position())
-        }
+        {"grid_lat": geo.snap("lat", resolution), "grid_lng": geo.snap("lng", resolution)}
     )
 
 
 def extract_city(records: DataFrame) -> DataFrame:
     """Add ``city``, taken from the police unit; null for units that belong to no city."""
-    return records.withColumn("city", text.city_of(F.col("police_unit")))
+    return records.withColumn("city", text.city_of("police_unit"))
 
 
 def extract_time(records: DataFrame) -> DataFrame:
     """Add ``occurred_at``, null unless both the date and the time are well formed."""
-    occurred_at = text.timestamp_of(F.col("date_text"), F.col("time_text"))
+    occurred_at = text.timestamp_of("date_text", "time_text")
     return with_costly_columns(records, {"occurred_at": occurred_at})
 
 

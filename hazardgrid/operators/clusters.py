@@ -1,17 +1,23 @@
 """Groups of accidents found from their exact positions, regardless of cell borders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import clock, geo
 from hazardgrid.operators.cleaning import timed
 from hazardgrid.operators.linkage import Linkage
-from hazardgrid.runtime import join_large, join_summary, materialize
+from hazardgrid.runtime import (
+    broadcast_if_small,
+    join_large,
+    lookup_table,
+    materialize,
+    materialize_with,
+)
 
-_POSITION = ["lat", "lng"]
+_NEIGHBOUR = geo.position("neighbour_")
 
 # All accidents at one position form a site, which takes their lowest record id.
-_SITE = ["event_id", *_POSITION, "accidents"]
+_SITE = ["event_id", *geo.HERE, "accidents"]
 
 
 def same_accident_reports(
@@ -23,22 +29,23 @@ def same_accident_reports(
     age. A group is everything joined by chains of links, and is named by its lowest record id.
     """
     linkage = Linkage(reach_km, reach_seconds, same=("vehicle_type", "party_age"))
-    second = clock.epoch_second(F.col("occurred_at")).alias("second")
     reports = materialize(
-        timed(accidents).select(
-            F.col("record_id").alias("event_id"), second, *_POSITION, *linkage.same
-        )
+        timed(accidents)
+        .withColumn("second", clock.epoch_second("occurred_at"))
+        .selectExpr("record_id AS event_id", "second", *geo.HERE, *linkage.same)
+    )
+    bins = linkage.group_bins(reports, first_second="min(second)")
+    bins, figures = materialize_with(bins.where("is_linked OR events > 1"), bins="count(*)")
+    groups = bins.groupBy("component").agg(
+        F.min("id").alias("group_id"),
+        F.sum("events").alias("group_size"),
+        clock.from_epoch_second("min(first_second)").alias("first_occurred_at"),
     )
-    groups = linkage.group_bins(reports).where(F.col("group_size") > 1)
+    members = bins.select("bin", "component").join(lookup_table(groups), "component")
     return (
         reports.withColumn("bin", linkage.bin())
-        .join(groups, "bin")
-        .select(
-            F.col("event_id").alias("record_id"),
-            "group_id",
-            "group_size",
-            clock.from_epoch_second(F.col("first_second")).alias("first_occurred_at"),
-        )
+        .join(broadcast_if_small(members, figures["bins"]), "bin")
+        .selectExpr("event_id AS record_id", "group_id", "group_size", "first_occurred_at")
     )
 
 
@@ -52,58 +59,78 @@ def accident_clusters(
     a border accident between clusters joins the lowest.
     """
     linkage = Linkage(reach_km)
-    reports = materialize(accidents.select("record_id", *_POSITION))
-    sites = materialize(_sites(reports, linkage, min_accidents))
-    neighbours = materialize(_neighbours_of_sparse_sites(sites, reach_km))
-    sparse_cores = (
-        neighbours.groupBy(*_SITE)
-        .agg(F.sum("neighbour_accidents").alias("in_reach"))
-        .where(F.col("in_reach") >= min_accidents)
-    )
-    cores = materialize(sites.where("crowded").select(*_SITE).union(sparse_cores.select(*_SITE)))
-    clustered = materialize(
-        join_large(cores.withColumn("bin", linkage.bin()), linkage.group_bins(cores), ["bin"])
-        .select(*_SITE, F.col("group_id").alias("cluster_id"))
+    reports = accidents.select("record_id", *geo.HERE)
+    sites = materialize(
+        reports.groupBy(*geo.HERE).agg(
+            F.min("record_id").alias("event_id"), F.count("*").alias("accidents")
+        )
     )
-    labels = clustered.select(F.col("event_id").alias("neighbour_id"), "cluster_id")
-    borders = (
-        join_large(neighbours, cores, ["event_id"], "left_anti")
-        .transform(join_large, labels, ["neighbour_id"])
-        .groupBy(*_SITE)
-        .agg(F.min("cluster_id").alias("cluster_id"), F.lit("border").alias("role"))
+    fringe, figures = materialize_with(_fringe(sites, linkage, min_accidents), sites="count(*)")
+    not_core = broadcast_if_small(fringe.select("event_id"), figures["sites"])
+
+    cores = sites.join(not_core, "event_id", "left_anti")
+    bins = materialize(linkage.group_bins(cores, accidents="sum(accidents)"))
+    names = lookup_table(bins.groupBy("component").agg(F.min("id").alias("cluster_id")))
+    core_bins = bins.join(names, "component").select("bin", "cluster_id", "accidents")
+
+    nearest_clusters = (
+        fringe.selectExpr("event_id", "inline(neighbours)")
+        .where("neighbour_id != event_id")
+        .join(not_core.toDF("neighbour_id"), "neighbour_id", "left_anti")
+        .withColumn("bin", linkage.bin(_NEIGHBOUR))
+        .join(core_bins, "bin")
+        .groupBy("event_id")
+        .agg(F.min("cluster_id").alias("cluster_id"))
     )
-    members = clustered.withColumn("role", F.lit("core")).union(materialize(borders))
+    outer = materialize(fringe.select(*_SITE).join(nearest_clusters, "event_id", "left"))
+
+    members = core_bins.unionByName(outer, allowMissingColumns=True)
     sizes = members.groupBy("cluster_id").agg(F.sum("accidents").alias("cluster_size"))
+    roles = outer.selectExpr(
+        *geo.HERE, "if(cluster_id IS NULL, 'noise', 'border') AS role", "cluster_id AS border_of"
+    )
     return (
-        join_large(reports, join_summary(members, sizes, ["cluster_id"]), _POSITION, "left")
-        .select("record_id", "role", "cluster_id", "cluster_size")
-        .fillna("noise")
+        reports.join(broadcast_if_small(roles, figures["sites"]), list(geo.HERE), "left")
+        .withColumn("bin", linkage.bin())
+        .join(core_bins, "bin", "left")
+        .withColumn("cluster_id", F.expr("if(role IS NULL, cluster_id, border_of)"))
+        .join(lookup_table(sizes), "cluster_id", "left")
+        .selectExpr("record_id", "coalesce(role, 'core') AS role", "cluster_id", "cluster_size")
     )
 
 
-def _sites(reports: DataFrame, linkage: Linkage, min_accidents: int) -> DataFrame:
-    """The distinct positions. One is ``crowded`` if its own bin has enough to make it core."""
-    sites = reports.groupBy(*_POSITION).agg(
-        F.min("record_id").alias("event_id"), F.count("*").alias("accidents")
+def _fringe(sites: DataFrame, linkage: Linkage, min_accidents: int) -> DataFrame:
+    """The sites that are not core, each with its few ``neighbours``, itself included.
+
+    A site is core at once if its own bin holds enough accidents. Only the other sites look around,
+    and as a bin holds only a few of those, every site meets a bounded number of them.
+    """
+    tiling = geo.Tiling(linkage.reach_km, width=3)
+    binned = sites.withColumn("bin", linkage.bin())
+    sparse = _small_groups(binned, "bin", "accidents", min_accidents)
+    neighbours = sites.select(tiling.tile(), *_SITE).toDF(
+        "tile", "neighbour_id", *_NEIGHBOUR, "neighbour_accidents"
     )
-    bins = reports.groupBy(linkage.bin().alias("bin")).agg(
-        (F.count("*") >= min_accidents).alias("crowded")
+    return (
+        join_large(neighbours, tiling.probes(sparse.select(*_SITE)), ["tile"])
+        .where(geo.within_km(geo.HERE, _NEIGHBOUR, linkage.reach_km))
+        .transform(_small_groups, "event_id", "neighbour_accidents", min_accidents)
+        .groupBy(*_SITE)
+        .agg(F.collect_list(F.struct("neighbour_id", *_NEIGHBOUR)).alias("neighbours"))
     )
-    return join_summary(sites.withColumn("bin", linkage.bin()), bins, ["bin"]).drop("bin")
 
 
-def _neighbours_of_sparse_sites(sites: DataFrame, reach_km: float) -> DataFrame:
-    """Pair the sites that are not crowded with all sites in reach, themselves included.
+def _small_groups(rows: DataFrame, key: str, weight: str, limit: int) -> DataFrame:
+    """All rows of the groups whose weights, of 1 or more each, add up to less than ``limit``.
 
-    A bin holds only a few such sites, so each site is paired with a bounded number of them.
+    Any ``limit`` rows prove that a group is not small. Spark drops the others before the shuffle,
+    so a large group never gathers in one task.
     """
-    tiling = geo.Tiling(reach_km)
-    here, there = geo.position(), geo.position("neighbour_")
-    filed = sites.select(tiling.tile(here), *_SITE).toDF(
-        "tile", "neighbour_id", "neighbour_lat", "neighbour_lng", "neighbour_accidents"
-    )
+    group = Window.partitionBy(key)
     return (
-        join_large(tiling.probes(sites.where(~F.col("crowded")), here), filed, ["tile"])
-        .where(geo.within_km(here, there, reach_km))
-        .select(*_SITE, "neighbour_id", "neighbour_accidents")
+        rows.withColumn("_number", F.row_number().over(group.orderBy(weight)))
+        .where(f"_number <= {limit}")
+        .withColumn("_weight", F.sum(weight).over(group))
+        .where(f"_weight < {limit}")
+        .drop("_number", "_weight")
     )

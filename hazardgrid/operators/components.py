@@ -1,7 +1,7 @@
 """Connected components of a graph of any size and diameter."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,52 +9,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardgrid.operators.kernels import component_roots
-from hazardgrid.runtime import materialize
+from hazardgrid.runtime import lookup_table, materialize, materialize_with
 
 # A task holds its edges in a few arrays of longs, about 100 MB in all at this size.
 EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, near: Sequence[str] = (), edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """The ``component`` of each ``node`` on an edge between the long columns ``src`` and ``dst``.
 
     A component is named by one of its nodes. Each task merges what its share of the edges connects.
     Groups from different tasks that have a node in common form a smaller graph, which is contracted
-    in the same way until no edge is left. Shares are ranges of edges, so a hub is split as well.
+    in the same way until no edge is left.
+
+    Shares are ranges of edges, so a hub is split as well. If the ``near`` columns put edges that
+    share nodes close together, as a coordinate does, nearly all the work is done in the first pass.
     """
-    levels = []
-    edges = materialize(edges.select("src", "dst"))
-    while (size := edges.count()) or not levels:
-        tasks = max(1, math.ceil(size / edges_per_task))
-        groups = materialize(_merge_in_tasks(edges.repartitionByRange(tasks, "src", "dst")))
-        if tasks == 1:
-            levels.append(groups)
-            break
-        leader = F.min_by("component", F.xxhash64("component"))
-        labels = materialize(groups.groupBy("node").agg(leader.alias("component")))
-        levels.append(labels)
-        edges = materialize(
-            groups.toDF("node", "src")
-            .join(labels.toDF("node", "dst"), "node")
-            .where(F.col("src") != F.col("dst"))
-            .select("src", "dst")
-            .distinct()
-        )
-
-    labels = levels.pop()
-    for finer in reversed(levels):
-        labels = materialize(
-            finer.join(labels.toDF("component", "merged"), "component", "left").select(
-                "node", F.coalesce("merged", "component").alias("component")
-            )
-        )
-    return labels
-
-
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add the ``component`` of each row's ``node``. A node on no edge is its own component."""
-    labels = connected_components(edges).withColumnRenamed("node", node)
-    return rows.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
+    order = [*near, "src", "dst"]
+    edges, figures = materialize_with(edges.select(*order), edges="count(*)")
+    tasks = math.ceil(figures["edges"] / edges_per_task)
+    if tasks == 0:
+        return edges.selectExpr("src AS node", "dst AS component").limit(0)
+    if tasks == 1:
+        return lookup_table(_merge_in_tasks(edges.coalesce(1)))
+
+    groups = materialize(_merge_in_tasks(edges.repartitionByRange(tasks, *order)))
+    leader = F.expr("min_by(component, xxhash64(component)) AS component")
+    labels = materialize(groups.groupBy("node").agg(leader))
+    between_groups = (
+        groups.toDF("node", "src")
+        .join(labels.toDF("node", "dst"), "node")
+        .where("src != dst")
+        .select("src", "dst")
+        .distinct()
+    )
+    merged = connected_components(between_groups, edges_per_task=edges_per_task)
+    return lookup_table(relabel(labels, "component", merged))
+
+
+def relabel(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
+    """Replace each row's ``node`` by its component. A node on no edge is its own component."""
+    return (
+        rows.join(components.toDF(node, "_component"), node, "left")
+        .withColumn(node, F.coalesce("_component", node))
+        .select(*rows.columns)
+    )
 
 
 def _merge_in_tasks(edges: DataFrame) -> DataFrame:
@@ -74,5 +75,5 @@ def _merge_in_tasks(edges: DataFrame) -> DataFrame:
         roots = component_roots(len(nodes), *numbers.reshape(2, -1))
         yield pa.record_batch({"node": nodes, "component": nodes[roots]})
 
-    hashed = edges.select("src", "dst", F.xxhash64("src"), F.xxhash64("dst"))
+    hashed = edges.selectExpr("src", "dst", "xxhash64(src)", "xxhash64(dst)")
     return hashed.mapInArrow(merge, "node long, component long")

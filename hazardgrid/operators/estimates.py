@@ -1,16 +1,16 @@
 """Sketches, samples and measures of uncertainty."""
 
+import math
 from fractions import Fraction
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import clock, measures, scoring
 from hazardgrid.operators.cleaning import in_calendar, timed
 from hazardgrid.operators.kernels import poisson_bootstrap
-from hazardgrid.operators.ranking import first_per_group
-from hazardgrid.runtime import materialize, spread
+from hazardgrid.runtime import lookup_table, materialize, materialize_with, spread
 from hazardgrid.schemas import CELL
 
 # 2**14 registers give distinct counts a standard error of about 0.8%.
@@ -19,7 +19,7 @@ _SKETCH_BITS = 14
 
 def approx_report_delays(accidents: DataFrame) -> DataFrame:
     """Per city, quantiles of the hours from an accident to its report, within 0.02% in rank."""
-    hours = clock.seconds_between(F.col("occurred_at"), F.col("received_at")) / clock.HOUR
+    hours = clock.seconds_between("occurred_at", "received_at") / clock.HOUR
     levels = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
     return (
         timed(accidents)
@@ -32,19 +32,18 @@ def approx_distinct_places(accidents: DataFrame) -> DataFrame:
     """Estimated distinct accident places per city and month, per city, and overall.
 
     One sketch is built per city and month. The wider rows, with null for what they leave out, merge
-    those sketches instead of reading the accidents again.
+    those sketches instead of reading the accidents again. The overall row is always there.
     """
-    place = F.nullif(F.col("place_text"), F.lit(""))
-    return (
-        in_calendar(accidents.where(F.col("city").isNotNull()))
+    sketch = F.expr(f"hll_sketch_agg(nullif(place_text, ''), {_SKETCH_BITS}) AS sketch")
+    sketches = materialize(
+        in_calendar(accidents.where("city IS NOT NULL"))
         .groupBy("city", "month")
-        .agg(F.count("*").alias("accidents"), F.hll_sketch_agg(place, _SKETCH_BITS).alias("sketch"))
-        .rollup("city", "month")
-        .agg(
-            *measures.sums("accidents"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("places"),
-        )
+        .agg(F.count("*").alias("accidents"), sketch)
     )
+    places = F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS places")
+    figures = [*measures.sums("accidents"), places]
+    by_city = sketches.groupingSets([["city", "month"], ["city"]], "city", "month").agg(*figures)
+    return by_city.unionByName(sketches.agg(*figures), allowMissingColumns=True)
 
 
 def frequent_places(accidents: DataFrame, min_share: Fraction = Fraction(5, 10_000)) -> DataFrame:
@@ -53,28 +52,32 @@ def frequent_places(accidents: DataFrame, min_share: Fraction = Fraction(5, 10_0
     The counts are exact. A frequent-items sketch fine enough for so small a share would ship
     nearly as many counters per task as the partial counts do.
     """
-    places = materialize(
-        accidents.where(F.col("place_text") != "")
-        .groupBy("place_text")
-        .agg(F.count("*").alias("accidents"))
+    named = accidents.where("place_text != ''").groupBy("place_text")
+    places, figures = materialize_with(
+        named.agg(F.count("*").alias("accidents")), accidents="coalesce(sum(accidents), 0)"
     )
-    named = places.agg(F.sum("accidents")).scalar()
-    return places.where(F.col("accidents") * min_share.denominator >= named * min_share.numerator)
+    return places.where(F.col("accidents") >= math.ceil(min_share * figures["accidents"]))
 
 
 def audit_sample(accidents: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """A simple random sample of ``size`` accidents per city and outcome, with sampling weights.
 
-    The draw goes by a hash of the record id, so it does not depend on the order of the rows.
+    Each accident draws a ticket from a hash of its record id, so the order of the rows does not
+    matter, and the lowest tickets win. Only tickets low enough to stand a chance are sorted: a few
+    times ``size`` per stratum, which are too few in less than one draw in 10**30.
     """
     stratum = F.struct("city", scoring.is_fatal().alias("fatal"))
     members = materialize(accidents.select("record_id", stratum.alias("stratum")))
-    lottery = [F.xxhash64(F.lit(seed), "record_id"), "record_id"]
-    drawn = first_per_group(members, ["stratum"], lottery, size, salt=F.col("record_id"))
-    strata = members.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
-    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return drawn.join(strata, "stratum").select(
-        "record_id", "stratum.*", "stratum_size", weight.alias("weight")
+    strata = lookup_table(members.groupBy("stratum").agg(F.count("*").alias("stratum_size")))
+    place = F.row_number().over(Window.partitionBy("stratum").orderBy("ticket", "record_id"))
+    weight = f"stratum_size / least(stratum_size, {size}) AS weight"
+    return (
+        members.join(strata, "stratum")
+        .withColumn("ticket", F.expr(f"xxhash64({seed}, record_id) / pow(2, 64) + 0.5D"))
+        .where(f"ticket * stratum_size <= {2 * size + 100}")
+        .withColumn("place", place)
+        .where(F.col("place") <= size)
+        .selectExpr("record_id", "stratum.*", "stratum_size", weight)
     )
 
 
@@ -90,8 +93,8 @@ def cell_score_intervals(
 
     @F.pandas_udf("array<double>")
     def interval(harms: pd.Series, counts: pd.Series) -> pd.Series:
-        histograms = zip(harms, counts)
-        return pd.Series([poisson_bootstrap(*each, levels, replicates, seed) for each in histograms])
+        cells = zip(harms, counts)
+        return pd.Series([poisson_bootstrap(*cell, levels, replicates, seed) for cell in cells])
 
     cells = (
         accidents.groupBy(*CELL, scoring.accident_harm().alias("harm"))

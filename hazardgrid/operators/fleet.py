@@ -4,16 +4,16 @@ A *fix* is a ping inside the service area, counted once however often it was sen
 are ordered by its own clock, then by ping id, whenever they arrived.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardgrid.config import DAYPARTS, STANDARD_LEVELS
-from hazardgrid.functions import clock, geo, measures
+from hazardgrid.functions import clock, double, geo, measures
 from hazardgrid.operators.cleaning import assign_cells, filter_bounds
 from hazardgrid.operators.grid import with_cell_values
 from hazardgrid.operators.ranking import with_standing
-from hazardgrid.operators.tracks import summarise_runs, with_previous_fix
-from hazardgrid.runtime import materialize
+from hazardgrid.operators.tracks import Measure, summarise_runs, with_previous_fix
+from hazardgrid.runtime import materialize, materialize_with
 from hazardgrid.schemas import CELL, DOUBLE, LONG, TIME, schema_of
 
 VISITS = schema_of(
@@ -38,51 +38,47 @@ def fleet_trips(fixes: DataFrame, grid: DataFrame, max_speed_kmh: float = 200) -
     A leg takes the score of the cell where it starts. Legs that take no time or are faster than
     ``max_speed_kmh`` are positioning errors and count in no sum.
     """
-    length, seconds, score = F.col("leg_km"), F.col("leg_seconds"), F.col("previous_risk_score")
-    legs = with_previous_fix(_scored(fixes, grid), "lat", "lng", "risk_score").withColumns(
-        {
-            "leg_km": geo.distance_km(geo.position("previous_"), geo.position()),
-            "leg_seconds": clock.seconds_between(F.col("previous_pinged_at"), F.col("pinged_at")),
-        }
+    speed = f"try_divide(leg_km * {clock.HOUR}, leg_seconds)"
+    legs = (
+        with_previous_fix(_scored(fixes, grid), "lat", "lng", "risk_score")
+        .withColumn("leg_km", geo.distance_km(geo.position("previous_"), geo.HERE))
+        .withColumn("leg_seconds", clock.seconds_between("previous_pinged_at", "pinged_at"))
+        .withColumn("is_leg", F.expr(f"continues_trip AND {speed} <= {double(max_speed_kmh)}"))
     )
-    speed = F.try_divide(length * clock.HOUR, seconds)
-    believable = F.col("continues_trip") & (speed <= max_speed_kmh)
+    is_risky_leg = f"is_leg AND {_is_risky('previous_risk_score')}"
     return summarise_runs(
         legs,
-        ~F.col("continues_trip"),
-        {
-            "started_at": (F.min, F.col("pinged_at")),
-            "ended_at": (F.max, F.col("pinged_at")),
-            "fixes": (F.sum, F.lit(1)),
-            "max_risk_score": (F.max, F.col("risk_score")),
-            "distance_km": (measures.total, F.when(believable, length)),
-            "risk_km": (measures.total, F.when(believable, length * score / 100)),
-            "risky_seconds": (measures.total, F.when(believable & _is_risky(score), seconds)),
+        starts="NOT continues_trip",
+        measures={
+            "started_at": Measure("min", "pinged_at"),
+            "ended_at": Measure("max", "pinged_at"),
+            "fixes": Measure("sum", "1"),
+            "max_risk_score": Measure("max", "risk_score"),
+            "distance_km": Measure("sum", "if(is_leg, leg_km, 0)"),
+            "risk_km": Measure("sum", "if(is_leg, leg_km * previous_risk_score / 100, 0)"),
+            "risky_seconds": Measure("sum", f"if({is_risky_leg}, leg_seconds, 0)"),
         },
     )
 
 
 def risky_area_visits(fixes: DataFrame, grid: DataFrame) -> DataFrame:
     """One row per unbroken stay of a trip in cells of medium or high risk."""
-    steps = with_previous_fix(_scored(fixes, grid), "risk_score")
-    stays = F.col("continues_trip") & _is_risky(F.col("previous_risk_score"))
-    place_in_track = F.struct("pinged_at", "ping_id")
     visits = summarise_runs(
-        steps.where(_is_risky(F.col("risk_score"))),
-        ~stays,
-        {
-            "first": (F.min, place_in_track),
-            "last": (F.max, place_in_track),
-            "fixes": (F.sum, F.lit(1)),
-            "max_risk_score": (F.max, F.col("risk_score")),
+        with_previous_fix(_scored(fixes, grid), "risk_score").where(_is_risky("risk_score")),
+        starts=f"NOT (continues_trip AND {_is_risky('previous_risk_score')})",
+        measures={
+            "entry": Measure("min", "struct(pinged_at, ping_id)"),
+            "exit": Measure("max", "struct(pinged_at, ping_id)"),
+            "fixes": Measure("sum", "1"),
+            "max_risk_score": Measure("max", "risk_score"),
         },
     )
-    return visits.select(
+    return visits.selectExpr(
         "vehicle_id",
-        F.col("first.ping_id").alias("first_ping_id"),
-        F.col("first.pinged_at").alias("entered_at"),
-        F.col("last.ping_id").alias("last_ping_id"),
-        F.col("last.pinged_at").alias("last_seen_at"),
+        "entry.ping_id AS first_ping_id",
+        "entry.pinged_at AS entered_at",
+        "exit.ping_id AS last_ping_id",
+        "exit.pinged_at AS last_seen_at",
         "fixes",
         "max_risk_score",
     )
@@ -90,38 +86,39 @@ def risky_area_visits(fixes: DataFrame, grid: DataFrame) -> DataFrame:
 
 def vehicle_scorecard(fixes: DataFrame, grid: DataFrame) -> DataFrame:
     """Each vehicle's habits, ranked in its fleet by how often it speeds through risky cells."""
-    speed = F.col("speed_kmh")
-    risky = _is_risky(F.col("risk_score"))
-    speeding = (speed > F.col("avg_speed_limit")) & (speed < float("inf"))
+    first_hour, last_hour = DAYPARTS["night"]
+    speeding = "speed_kmh > avg_speed_limit AND speed_kmh < double('inf')"
+    habits = measures.counts(
+        night_fixes=f"hour(pinged_at) BETWEEN {first_hour} AND {last_hour}",
+        risky_fixes=_is_risky("risk_score"),
+        speeding_fixes=speeding,
+        risky_speeding_fixes=f"{_is_risky('risk_score')} AND {speeding}",
+    )
     vehicles = materialize(
         with_cell_values(fixes, grid, "risk_score", "avg_speed_limit")
         .groupBy("fleet_id", "vehicle_id")
-        .agg(
-            F.count("*").alias("fixes"),
-            F.count_if(F.hour("pinged_at").between(*DAYPARTS["night"])).alias("night_fixes"),
-            F.count_if(risky).alias("risky_fixes"),
-            F.count_if(speeding).alias("speeding_fixes"),
-            F.count_if(risky & speeding).alias("risky_speeding_fixes"),
-        )
+        .agg(F.count("*").alias("fixes"), *habits)
     )
-    rated = vehicles.withColumn("ratio", F.col("risky_speeding_fixes") / F.col("fixes"))
-    ranked = with_standing(rated, "ratio", F.floor(F.col("ratio") * 4096), by=["fleet_id"])
-    return ranked.select(*vehicles.columns, (F.col("rows_above") + 1).alias("fleet_rank"))
+    rated = vehicles.withColumn("ratio", F.expr("risky_speeding_fixes / fixes"))
+    ranked = with_standing(rated, "ratio", F.expr("floor(ratio * 4096)"), by=["fleet_id"])
+    return ranked.selectExpr(*vehicles.columns, "rows_above + 1 AS fleet_rank")
 
 
 def exposure_adjusted_risk(fixes: DataFrame, cells: DataFrame) -> DataFrame:
     """Each cell's harm per pass of a fleet vehicle, relative to that of all travelled cells."""
-    same_cell = F.struct(*CELL) == F.struct(*(F.col(f"previous_{n}").alias(n) for n in CELL))
+    same_cell = "grid_lat = previous_grid_lat AND grid_lng = previous_grid_lng"
     traffic = (
         with_previous_fix(fixes, *CELL)
-        .where(~(F.col("continues_trip") & same_cell))
+        .where(f"NOT (continues_trip AND {same_cell})")
         .groupBy(*CELL)
         .agg(F.count("*").alias("passes"), F.count_distinct("vehicle_id").alias("vehicles"))
     )
-    raw, passes = F.col("risk_score_raw"), F.col("passes")
-    exposure = materialize(traffic.join(cells.select(*CELL, raw), CELL, "full").fillna(0))
-    usual = exposure.where(passes > 0).agg(F.sum(raw) / F.sum(passes)).scalar()
-    return exposure.withColumn("relative_risk", F.try_divide(F.try_divide(raw, passes), usual))
+    exposure, figures = materialize_with(
+        traffic.join(cells.select(*CELL, "risk_score_raw"), CELL, "full").fillna(0),
+        usual="try_divide(sum(if(passes > 0, risk_score_raw, 0)), sum(passes))",
+    )
+    per_pass = F.try_divide("risk_score_raw", "passes")
+    return exposure.withColumn("relative_risk", F.try_divide(per_pass, F.lit(figures["usual"])))
 
 
 def approx_cell_speeds(fixes: DataFrame, grid: DataFrame, max_speed_kmh: float = 200) -> DataFrame:
@@ -144,5 +141,5 @@ def _scored(fixes: DataFrame, grid: DataFrame) -> DataFrame:
     return with_cell_values(fixes, grid, "risk_score").fillna(0.0, ["risk_score"])
 
 
-def _is_risky(score: Column) -> Column:
-    return score >= STANDARD_LEVELS.medium
+def _is_risky(score: str) -> str:
+    return f"{score} >= {double(STANDARD_LEVELS.medium)}"

@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardgrid.config import RESOLUTION, STANDARD_LEVELS, STANDARD_WEIGHTS, Levels, Weights
-from hazardgrid.functions import geo, measures, scoring
-from hazardgrid.runtime import broadcast_if_small, materialize
+from hazardgrid.functions import double, geo, measures, scoring
+from hazardgrid.runtime import broadcast_if_small, materialize, materialize_with
 from hazardgrid.schemas import CELL, RISK_GRID
 
 TOTALS = ["total_accidents", "total_deaths", "total_injuries"]
 SCORES = ["risk_score_raw", "risk_score", "risk_level"]
 
+NEAR = geo.position("near_")
+
 
 def cell_totals(accidents: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
     """Accidents, deaths, injuries and any ``extra`` measures per ``by`` group and cell."""
@@ -33,22 +35,22 @@ def with_largest(cells: DataFrame, value: str, by: Sequence[str] = ()) -> DataFr
 
     The cells are materialised first, so the accidents behind them are read only once.
     """
-    cells = materialize(cells)
-    largest = cells.groupBy(*by).agg(F.max(value).alias("largest"))
     if by:
-        return cells.join(largest, list(by))
-    return cells.withColumn("largest", F.lit(largest.first().largest or 0))
+        cells = materialize(cells)
+        return cells.join(cells.groupBy(*by).agg(F.max(value).alias("largest")), list(by))
+    cells, figures = materialize_with(cells, largest=f"max({value})")
+    return cells.withColumn("largest", F.lit(figures["largest"] or 0))
 
 
 def normalize_score(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``risk_score``, which is 100 for the worst cell overall or in each ``by`` group."""
-    score = scoring.relative_score(F.col("risk_score_raw"), F.col("largest"))
+    score = scoring.relative_score("risk_score_raw", "largest")
     return with_largest(cells, "risk_score_raw", by).withColumn("risk_score", score).drop("largest")
 
 
 def classify_risk(rows: DataFrame, levels: Levels = STANDARD_LEVELS) -> DataFrame:
     """Add the ``risk_level`` of each row's ``risk_score``."""
-    return rows.withColumn("risk_level", scoring.risk_level(F.col("risk_score"), levels))
+    return rows.withColumn("risk_level", scoring.risk_level("risk_score", levels))
 
 
 def score_cells(
@@ -67,15 +69,7 @@ def score_cells(
 
 def cell_profiles(accidents: DataFrame) -> DataFrame:
     """All measures of the published grid, not yet scored."""
-    return cell_totals(
-        accidents,
-        *measures.severity_counts(),
-        *measures.daypart_counts(),
-        *measures.condition_counts(),
-        measures.sample_cause(),
-        measures.avg_speed_limit(),
-        measures.active_months(),
-    )
+    return cell_totals(accidents, *measures.cell_profile())
 
 
 def risk_grid(
@@ -91,43 +85,49 @@ def with_cell_values(rows: DataFrame, grid: DataFrame, *columns: str) -> DataFra
     return rows.join(broadcast_if_small(grid.select(*CELL, *columns)), CELL, "left")
 
 
-def surroundings(
-    cells: DataFrame, rows: int = 1, columns: int = 1, resolution: float = RESOLUTION
-) -> DataFrame:
-    """Repeat each cell for every centre ``near_lat``, ``near_lng`` around it, its own included.
+def surroundings(cells: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
+    """Repeat each cell for its own centre and the eight around it, as ``near_lat``, ``near_lng``.
 
     Grouping the result by that centre gathers each neighbourhood without a join.
     """
-    for axis, steps in (("lat", rows), ("lng", columns)):
-        own = geo.cell_number(F.col(f"grid_{axis}"), resolution)
-        near = f"near_{axis}"
-        cells = cells.withColumn(near, F.explode(F.sequence(own - steps, own + steps)))
-        cells = cells.withColumn(near, geo.cell_centre(F.col(near), resolution))
-    return cells
+    return _centres_around(cells, geo.CENTRE, (1.5 * resolution, 1.5 * resolution), resolution)
 
 
 def surroundings_within(
-    cells: DataFrame, reach_km: float, resolution: float = RESOLUTION
+    rows: DataFrame,
+    reach_km: float,
+    place: geo.Position = geo.CENTRE,
+    resolution: float = RESOLUTION,
 ) -> DataFrame:
-    """``surroundings`` for the centres at most ``reach_km`` away, with their ``distance_km``."""
-    rows, columns = (int(reach / resolution) for reach in geo.reach_in_degrees(reach_km))
+    """Like ``surroundings``, for the centres in reach of a place, with their ``distance_km``."""
     return (
-        surroundings(cells, rows, columns, resolution)
-        .withColumn("distance_km", geo.distance_km(geo.position("grid_"), geo.position("near_")))
-        .where(F.col("distance_km") <= reach_km)
+        _centres_around(rows, place, geo.reach_in_degrees(reach_km), resolution)
+        .where(geo.within_km(place, NEAR, reach_km))
+        .withColumn("distance_km", geo.distance_km(place, NEAR))
     )
 
 
 def near_cell() -> list[Column]:
     """The centre that ``surroundings`` adds, under the names of a cell key."""
-    return [coordinate.alias(name) for name, coordinate in zip(CELL, geo.position("near_"))]
+    return [F.expr("near_lat AS grid_lat"), F.expr("near_lng AS grid_lng")]
 
 
 def is_own_cell() -> Column:
     """Whether a row of ``surroundings`` pairs a cell with itself."""
-    return (F.col("near_lat") == F.col("grid_lat")) & (F.col("near_lng") == F.col("grid_lng"))
+    return F.expr("near_lat = grid_lat AND near_lng = grid_lng")
 
 
 def worst_first(score: str) -> list[Column]:
     """The order of cells by a score, with ties going south, then west."""
     return [F.desc(score), *(F.asc(name) for name in CELL)]
+
+
+def _centres_around(
+    rows: DataFrame, place: geo.Position, degrees: tuple[float, float], resolution: float
+) -> DataFrame:
+    """Repeat rows for each cell centre within so many degrees of latitude and of longitude."""
+    side = double(resolution)
+    for near, own, reach in zip(NEAR, place, map(double, degrees)):
+        numbers = f"sequence(ceil(({own} - {reach}) / {side}), floor(({own} + {reach}) / {side}))"
+        rows = rows.selectExpr("*", f"explode({numbers}) AS {near}")
+    return rows.withColumns({near: geo.cell_centre(near, resolution) for near in NEAR})

@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.config import DEFAULT_RADIUS_KM
-from hazardgrid.functions import clock, geo, measures
+from hazardgrid.functions import clock, geo, measures, scoring
 from hazardgrid.operators.cell_index import CellIndex
-from hazardgrid.operators.cleaning import timed
-from hazardgrid.operators.proximity import location_risk
-from hazardgrid.operators.ranking import magnitude, with_standing
-from hazardgrid.runtime import materialize
-from hazardgrid.schemas import CELL
+from hazardgrid.operators.cleaning import filter_bounds, timed
+from hazardgrid.operators.grid import NEAR, surroundings_within
+from hazardgrid.operators.proximity import with_risk_level
+from hazardgrid.operators.ranking import magnitude, sum_between, with_standing
+from hazardgrid.runtime import join_large, materialize
 
-_PRIOR = {"prior_accidents": "accidents", "prior_raw_score": "risk_score_raw"}
+_PRIOR = ["prior_accidents", "prior_raw_score"]
 
 
 def covered_days() -> Column:
@@ -26,43 +26,22 @@ def policy_risk_rating(
     """The harm around each policy in the ``days`` before it began, and where that puts it.
 
     ``insurer_percentile`` is the percentage of the insurer's located policies with less harm.
-    Policies outside the service area get nulls. Policies meet rolling totals per cell and day, never
-    single accidents.
+    Policies outside the service area get nulls. Policies meet rolling totals per cell and day,
+    never single accidents.
     """
-    daily = materialize(
-        timed(accidents)
-        .groupBy(*CELL, F.unix_date(clock.day_of("occurred_at")).alias("day"))
-        .agg(F.count("*").alias("accidents"), measures.harm())
-    )
-    index = CellIndex.of(materialize(daily.select(*CELL).distinct()))
-    homes = policies.select(
-        "policy_id", "insurer", "lat", "lng", F.unix_date("start_date").alias("day")
-    )
-    located = geo.in_box(geo.position())
-    nearby = materialize(
-        index.within(homes, F.when(located, radius_km), "left").select(
-            "policy_id", "insurer", located.alias("located"), *CELL, "day"
-        )
-    )
-    before = Window.partitionBy(*CELL).orderBy("day").rangeBetween(-days, -1)
-    rolling = (
-        nearby.select(*CELL, "day")
-        .dropna()
-        .distinct()
-        .unionByName(daily, allowMissingColumns=True)
-        .withColumns({name: F.sum(source).over(before) for name, source in _PRIOR.items()})
-        .where(F.col("accidents").isNull())
+    policy = ["policy_id", "insurer"]
+    nearby = surroundings_within(filter_bounds(policies), radius_km, geo.HERE).select(
+        *policy, geo.cell_id(NEAR).alias("cell"), F.unix_date("start_date").alias("day")
     )
+    totals = _prior_totals(nearby.select("cell", "day"), accidents, days)
+    found = join_large(nearby, totals, ["cell", "day"]).select(*policy, *_PRIOR)
+    none_yet = policies.select(*policy, *(F.when(geo.in_box(), 0).alias(name) for name in _PRIOR))
     rated = materialize(
-        nearby.join(rolling, [*CELL, "day"], "left")
-        .groupBy("policy_id", "insurer", "located")
-        .agg(*(F.when(F.col("located"), measures.total(name)).alias(name) for name in _PRIOR))
-    )
-    ranked = with_standing(
-        rated, "prior_raw_score", magnitude(F.col("prior_raw_score")), by=["insurer"]
+        none_yet.union(found).groupBy(*policy).agg(*(F.sum(name).alias(name) for name in _PRIOR))
     )
-    percentile = 100 * F.col("rows_below") / F.col("rows_total")
-    return ranked.select("policy_id", "insurer", *_PRIOR, percentile.alias("insurer_percentile"))
+    ranked = with_standing(rated, "prior_raw_score", magnitude("prior_raw_score"), by=["insurer"])
+    percentile = "100 * rows_below / rows_total AS insurer_percentile"
+    return ranked.selectExpr(*policy, *_PRIOR, percentile)
 
 
 def portfolio_exposure(policies: DataFrame, index: CellIndex) -> DataFrame:
@@ -71,28 +50,40 @@ def portfolio_exposure(policies: DataFrame, index: CellIndex) -> DataFrame:
     Policies with the same term are summed before the term is spread over its months.
     """
     term = ["insurer", "start_date", "end_date"]
-    homes = policies.where(covered_days() > 0).select(
-        F.col("policy_id").alias("point_id"),
-        "lat",
-        "lng",
-        F.lit(DEFAULT_RADIUS_KM).alias("radius_km"),
-        *term,
-        "premium",
+    months = clock.month_starts("start_date", "date_sub(end_date, 1)")
+    days = F.expr(
+        "datediff(least(end_date, add_months(month_start, 1)), greatest(start_date, month_start))"
     )
-    month, end = F.col("month_start"), F.col("end_date")
-    days = F.datediff(F.least(end, F.add_months(month, 1)), F.greatest("start_date", month))
-    premium = measures.total(F.col("premium").cast("double"))
     return (
-        location_risk(homes, index)
+        policies.where(covered_days() > 0)
+        .select("policy_id", *geo.HERE, *term, "premium")
+        .transform(with_risk_level, "policy_id", index)
         .groupBy(*term, "risk_level")
-        .agg(F.count("*").alias("policies"), premium.alias("premium"))
-        .withColumn(
-            "month_start", F.explode(clock.month_starts(F.col("start_date"), F.date_sub(end, 1)))
-        )
-        .groupBy("insurer", month, "risk_level")
+        .agg(F.expr("count(*) AS policies"), F.expr("sum(coalesce(premium, 0D)) AS premium"))
+        .withColumn("month_start", F.explode(months))
+        .groupBy("insurer", "month_start", "risk_level")
         .agg(
             F.sum("policies").alias("policies"),
             F.sum(F.col("policies") * days).alias("covered_days"),
             F.sum(F.col("premium") * days / covered_days()).alias("earned_premium"),
         )
     )
+
+
+def _prior_totals(wanted: DataFrame, accidents: DataFrame, days: int) -> DataFrame:
+    """The harm in the ``days`` before each wanted ``cell`` and ``day``, where there was any."""
+    happened = timed(accidents).select(
+        geo.cell_id().alias("cell"),
+        F.unix_date(clock.day_of("occurred_at")).alias("day"),
+        F.lit(1).alias("prior_accidents"),
+        scoring.accident_harm().alias("prior_raw_score"),
+    )
+    calendar = Window.partitionBy("cell").orderBy("day")
+    return (
+        wanted.withColumn("is_wanted", F.lit(True))
+        .unionByName(happened, allowMissingColumns=True)
+        .groupBy("cell", "day")
+        .agg(*measures.sums(*_PRIOR), F.max("is_wanted").alias("is_wanted"))
+        .withColumns({name: sum_between(name, calendar, -days, -1) for name in _PRIOR})
+        .where("is_wanted AND prior_accidents > 0")
+    )

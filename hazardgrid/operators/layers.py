@@ -41,7 +41,7 @@ def risk_pyramid(
     Cells of different sizes do not nest, so each level is built from the accidents' own positions.
     """
     levels = accidents.withColumn("resolution", F.explode(F.lit(list(resolutions))))
-    cells = cell_totals(assign_cells(levels, F.col("resolution")), by=["resolution"])
+    cells = cell_totals(assign_cells(levels, "resolution"), by=["resolution"])
     return score_cells(cells, by=["resolution"])
 
 
@@ -52,7 +52,7 @@ def condition_risk_grids(accidents: DataFrame) -> DataFrame:
     """
     memberships = F.array(
         F.lit(_EVERY_ACCIDENT),
-        scoring.daypart(F.col("hour")),
+        scoring.daypart("hour"),
         F.when(F.col("weather") == RAIN, "rain"),
         F.when(F.col("road_type") == INTERSECTION, "intersection"),
     )
@@ -71,7 +71,7 @@ def condition_risk_grids(accidents: DataFrame) -> DataFrame:
     return (
         with_cell_values(cells.where(layer != _EVERY_ACCIDENT), whole, "in_cell")
         .join(layers, "layer")
-        .withColumn("risk_score", scoring.relative_score(F.col("risk_score_raw"), F.col("largest")))
+        .withColumn("risk_score", scoring.relative_score("risk_score_raw", "largest"))
         .transform(classify_risk)
         .withColumn("lift", (count / F.col("in_cell")) / (F.col("in_layer") / everywhere))
         .select("layer", *CELL, "accidents", *SCORES, "lift")
@@ -93,7 +93,8 @@ def city_hotspots(accidents: DataFrame, top: int = 10) -> DataFrame:
         shares.where(F.col("city").isNotNull())
         .withColumn("cell_rank", F.row_number().over(in_city))
         .where(F.col("cell_rank") <= top)
-        .withColumn("city_score", scoring.relative_score(raw, F.first(raw).over(in_city)))
+        .withColumn("largest", F.first(raw).over(in_city))
+        .withColumn("city_score", scoring.relative_score("risk_score_raw", "largest"))
     )
     return with_cell_values(worst, grid, "risk_score").select(
         "city", "cell_rank", *CELL, "accidents", raw, "city_score", "risk_score"
@@ -127,7 +128,7 @@ def cell_percentiles(grid: DataFrame) -> DataFrame:
     }
     percentile = 100 * (F.col("rows_below") + F.col("rows")) / F.col("rows_total")
     return (
-        with_standing(grid, "risk_score_raw", magnitude(raw), weights=weights)
+        with_standing(grid, "risk_score_raw", magnitude("risk_score_raw"), weights=weights)
         .withColumns({"risk_rank": F.col("rows_above") + 1, "percentile": percentile, **shares})
         .select(*CELL, raw, "risk_rank", "percentile", *shares)
     )
@@ -144,13 +145,13 @@ def rescore_with_weights(
     weighted = cells.select(
         *CELL, *(scoring.raw_score(weights).alias(name) for name, weights in schemes.items())
     )
-    raw, rank = F.col("risk_score_raw"), F.col("risk_rank")
+    rank = F.col("risk_rank")
     scored = normalize_score(
         weighted.unpivot(CELL, list(schemes), "scheme", "risk_score_raw"), by=["scheme"]
     )
     standard_rank = F.max(F.when(F.col("scheme") == STANDARD_SCHEME, rank))
     return (
-        with_standing(scored, "risk_score_raw", magnitude(raw), by=["scheme"])
+        with_standing(scored, "risk_score_raw", magnitude("risk_score_raw"), by=["scheme"])
         .transform(classify_risk)
         .withColumn("risk_rank", F.col("rows_above") + 1)
         .withColumn("rank_gain", standard_rank.over(Window.partitionBy(*CELL)) - rank)

@@ -1,34 +1,31 @@
 """Single-linkage grouping of events, without ever listing the pairs inside a crowd.
 
 Place and time are cut into *bins* so small that all events of a bin are linked to each other. What
-remains is whether two neighbouring bins hold a linked pair. For crowded bins one witness pair or
-their bounding boxes nearly always settle that; the undecided ones are split into finer boxes and
-asked again. The answer is exact.
+remains is whether two neighbouring bins hold a linked pair. One witness event from each, or their
+bounding boxes, nearly always settle that. Open pairs matter only if no chain of settled links joins
+them anyway; those few are split into finer boxes and asked again. The answer is exact.
 """
 
 import itertools
 import math
-import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardgrid.functions import geo
-from hazardgrid.operators.components import with_component
-from hazardgrid.runtime import join_large, join_summary, materialize
-
-_AXES = ("lat", "lng", "second")
-_BOUNDS = [f"{bound}_{axis}" for bound in ("witness", "low", "high") for axis in _AXES]
-
-# Two boxes are compared event by event once that takes no more than this many comparisons.
-_MAX_COMPARISONS = 4096
-
-# Each split cuts a box into this many parts along every axis. After the last one, a box is so small
-# that doubles can tell only a few positions in it apart.
-_PARTS_PER_SPLIT = 2
+from hazardgrid.functions import double, geo
+from hazardgrid.operators.components import connected_components, relabel
+from hazardgrid.runtime import (
+    broadcast_if_small,
+    join_large,
+    lookup_table,
+    materialize,
+    materialize_with,
+)
+
+# Each split halves a box along every axis. After this many, a box is so small that doubles can
+# tell only a few positions in it apart.
 _MAX_SPLITS = 32
 
 
@@ -37,154 +34,160 @@ class Linkage:
     """Events are linked if they agree in ``same`` and are close enough in place and time.
 
     Events have a unique long ``event_id``, ``lat``, ``lng``, the ``same`` columns and, if there is
-    a ``reach_seconds``, a whole ``second``. Null agrees with null.
+    a ``reach_seconds``, a whole ``second``. Null agrees with null. Two boxes are compared event by
+    event only once that takes no more than ``max_comparisons``.
     """
 
     reach_km: float
     reach_seconds: int | None = None
     same: Sequence[str] = ()
-    max_comparisons: int = _MAX_COMPARISONS
+    max_comparisons: int = 4096
 
-    def bin(self) -> Column:
+    def bin(self, place: geo.Position = geo.HERE) -> Column:
         """The key of an event's bin."""
-        return self._box_key(splits=0)
+        return self._box_key(0, place)
 
-    def group_bins(self, events: DataFrame) -> DataFrame:
-        """One row per occupied ``bin``, with figures about the group that chains of links put it in.
+    def group_bins(self, events: DataFrame, **figures: str) -> DataFrame:
+        """One row per occupied ``bin``, with the ``component`` that chains of links put it in.
 
-        They are ``group_id``, the group's lowest event id, ``group_size`` and ``first_second``.
+        A row also has the bin's number of ``events``, their lowest ``id``, whether it ``is_linked``
+        to another bin, and the named SQL aggregates in ``figures``.
         """
-        bins = materialize(self._boxes(events, self.bin().alias("box")))
-        links = reduce(DataFrame.union, self._links(events, bins))
-        labelled = materialize(
-            with_component(bins.select("box", "id", "events", "low_second"), "id", links)
-        )
-        groups = labelled.groupBy("component").agg(
-            F.min("id").alias("group_id"),
-            F.sum("events").alias("group_size"),
-            F.min("low_second").alias("first_second"),
-        )
-        members = labelled.select(F.col("box").alias("bin"), "component")
-        return join_summary(members, groups, ["component"]).drop("component")
+        extra = [F.expr(f"{aggregate} AS {name}") for name, aggregate in figures.items()]
+        bins = materialize(events.groupBy(self.bin().alias("box")).agg(*self._outline(), *extra))
+        pairs = materialize(self._compare(self._neighbouring(bins)))
+        witnessed = connected_components(pairs.where("linked"), near=["lat"])
 
-    def _links(self, events: DataFrame, bins: DataFrame) -> Iterator[DataFrame]:
-        """The linked pairs of bins, ``src`` and ``dst``, as each level of splitting finds them."""
-        pairs = self._neighbouring(bins)
-        for splits in itertools.count():
-            pairs = materialize(self._compare(pairs))
-            linked = pairs.where("linked").select("src", "dst")
-            linked = linked.distinct() if splits else linked
-            yield linked
-            undecided = pairs.where(~F.col("linked"))
-            if splits:
-                undecided = join_large(undecided, linked, ["src", "dst"], "left_anti")
-            most = undecided.agg(F.max("comparisons")).first()[0]
-            if most is None:
-                return
-            is_last = most <= self.max_comparisons or splits == _MAX_SPLITS
-            part = F.struct(*self._axes()) if is_last else self._box_key(splits + 1)
-            pairs = self._split(undecided, events, self._box_key(splits), part)
-            if is_last:
-                yield self._compare(pairs).select("src", "dst").distinct()
-                return
+        still_open = pairs.where("NOT linked")
+        for end in ("src", "dst"):
+            still_open = relabel(still_open, end, witnessed)
+        settled = connected_components(self._settle(still_open.where("src != dst"), events))
 
-    @property
-    def _seconds(self) -> int:
-        return self.reach_seconds or 0
+        return (
+            bins.join(witnessed.toDF("id", "witnessed"), "id", "left")
+            .withColumn("node", F.coalesce("witnessed", "id"))
+            .join(settled, "node", "left")
+            .selectExpr(
+                "box AS bin",
+                "coalesce(component, node) AS component",
+                "coalesce(component, witnessed) IS NOT NULL AS is_linked",
+                "events",
+                "id",
+                *figures,
+            )
+        )
 
-    def _axes(self) -> list[Column]:
-        second = F.lit(0) if self.reach_seconds is None else F.col("second")
-        return [*geo.position(), second]
+    @property
+    def _axes(self) -> list[str]:
+        return [*geo.HERE] if self.reach_seconds is None else [*geo.HERE, "second"]
 
-    def _box_key(self, splits: int) -> Column:
+    def _box_key(self, splits: int, place: geo.Position = geo.HERE) -> Column:
         # A bin's diagonal is within reach at any latitude.
-        degrees = 0.9999 * self.reach_km / geo.KM_PER_DEGREE / math.sqrt(2)
-        steps = (
-            F.floor(value / side * _PARTS_PER_SPLIT**splits).alias(axis)
-            for axis, value, side in zip(_AXES, self._axes(), (degrees, degrees, self._seconds + 1))
-        )
-        return F.struct(*steps, *self.same)
-
-    def _boxes(self, events: DataFrame, *keys: Column | str) -> DataFrame:
-        """Per box: its events' number and bounds, and the one with the lowest id as a witness."""
-        aggregates = (lambda value: F.min_by(value, "event_id"), F.min, F.max)
-        bounds = (aggregate(value) for aggregate in aggregates for value in self._axes())
-        return events.groupBy(*keys).agg(
-            F.min("event_id").alias("id"),
-            F.count("*").alias("events"),
-            *(bound.alias(name) for bound, name in zip(bounds, _BOUNDS)),
-        )
+        degrees = double(0.9999 * self.reach_km / geo.KM_PER_DEGREE / math.sqrt(2))
+        in_bins = {"lat": f"{place.lat} / {degrees}", "lng": f"{place.lng} / {degrees}"}
+        if self.reach_seconds is not None:
+            in_bins["second"] = f"second / {self.reach_seconds + 1}"
+        steps = [f"floor({value} * {2**splits}) AS {axis}" for axis, value in in_bins.items()]
+        return F.expr(f"struct({', '.join([*steps, *self.same])})")
+
+    def _outline(self) -> list[Column]:
+        """What is kept of a box's events: their number, their bounds, and one as a witness."""
+        outline = ["min(event_id) AS id", "count(*) AS events"]
+        for axis in self._axes:
+            outline += [
+                f"min({axis}) AS low_{axis}",
+                f"max({axis}) AS high_{axis}",
+                f"min_by({axis}, event_id) AS witness_{axis}",
+            ]
+        return [F.expr(aggregate) for aggregate in outline]
 
     def _neighbouring(self, bins: DataFrame) -> DataFrame:
         """Pairs of bins, ``a_`` and ``b_``, that share a tile. A tile has room for only so many."""
-        # The low corners of linked bins are less than a reach and a bin apart on every axis.
-        width = 2 if self.reach_seconds is None else 8
-        tiling = geo.Tiling(self.reach_km * (1 + 1 / math.sqrt(2)), width)
-        slack, period = 2 * self._seconds, 16 * (self._seconds + 1)
-        a, b = (
-            _side(bins, side).withColumn(
-                "kind", F.struct(F.lit(0), *(f"{side}_box.{name}" for name in self.same))
-            )
-            for side in "ab"
-        )
-        periods = F.sequence(*(F.floor((F.col("a_low_second") + d) / period) for d in (-slack, slack)))
-        probes = tiling.probes(a, geo.position("a_low_")).withColumn("period", F.explode(periods))
-        filed = b.withColumns(
-            {
-                "tile": tiling.tile(geo.position("b_low_")),
-                "period": F.floor(F.col("b_low_second") / period),
-            }
+        # The low corners of linked bins are less than a reach and a bin apart on every axis. Bins
+        # that are also cut by time lie far apart, so their tiles and periods can be wide.
+        corner_km = self.reach_km * (1 + 1 / math.sqrt(2))
+        if self.reach_seconds is None:
+            tiling, periods, period = geo.Tiling(corner_km), "array(0L)", "0L"
+        else:
+            slack, length = 2 * self.reach_seconds, 32 * (self.reach_seconds + 1)
+            first, last = (f"floor((a_low_second {sign} {slack}) / {length})" for sign in "-+")
+            tiling, periods = geo.Tiling(corner_km, width=12), f"sequence({first}, {last})"
+            period = f"floor(b_low_second / {length})"
+        a_kind, b_kind = ([f"{side}_box.{name}" for name in self.same] for side in "ab")
+        probes = (
+            tiling.probes(_side(bins, "a"), geo.position("a_low_"))
+            .selectExpr("*", f"explode({periods}) AS period")
+            .withColumn("key", F.xxhash64("tile", "period", *a_kind))
         )
+        key = F.xxhash64(tiling.tile(geo.position("b_low_")), F.expr(period), *b_kind)
+        conditions = ["a_id < b_id", *(f"{a} <=> {b}" for a, b in zip(a_kind, b_kind))]
         return (
-            join_large(probes, filed, ["tile", "period", "kind"])
+            join_large(probes, _side(bins, "b").withColumn("key", key), ["key"])
+            .where(" AND ".join(conditions))
             .withColumnsRenamed({"a_id": "src", "b_id": "dst"})
-            .where(F.col("src") < F.col("dst"))
         )
 
-    def _split(self, pairs: DataFrame, events: DataFrame, whole: Column, part: Column) -> DataFrame:
-        """Replace each pair of boxes by the pairs of their parts."""
-        open_boxes = pairs.select(F.explode(F.array("a_whole", "b_whole")).alias("whole")).distinct()
-        inside = join_summary(events.withColumn("whole", whole), open_boxes, ["whole"], "left_semi")
-        parts = materialize(self._boxes(inside, "whole", part.alias("box")))
-        for side in "ab":
-            pairs = join_large(pairs, _side(parts, side), [f"{side}_whole"])
-        return pairs
-
     def _compare(self, pairs: DataFrame) -> DataFrame:
         """Keep the pairs of boxes whose witnesses are ``linked``, and those that are still open."""
-        lat_gap, lng_gap, time_gap = (
-            F.greatest(
-                F.col(f"a_low_{axis}") - F.col(f"b_high_{axis}"),
-                F.col(f"b_low_{axis}") - F.col(f"a_high_{axis}"),
-                F.lit(0),
-            )
-            for axis in _AXES
-        )
-        edges = (F.abs(f"{side}_{edge}_lat") for side in "ab" for edge in ("low", "high"))
-        least_km = geo.least_distance_km(lat_gap, lng_gap, F.greatest(*edges))
-        lat_reach, lng_reach = geo.reach_in_degrees(self.reach_km)
-        witness_km = geo.distance_km(geo.position("a_witness_"), geo.position("b_witness_"))
-        witness_seconds = F.abs(F.col("a_witness_second") - F.col("b_witness_second"))
-        linked = (witness_seconds <= self._seconds) & (witness_km <= self.reach_km)
+        reaches = [*geo.reach_in_degrees(self.reach_km), self.reach_seconds]
+        for axis, reach in zip(self._axes, reaches):
+            pairs = pairs.where(f"{_gap(axis)} <= {double(reach)}")
+        furthest_lat = "greatest(a_high_lat, b_high_lat, -a_low_lat, -b_low_lat)"
+        witnesses = geo.position("a_witness_"), geo.position("b_witness_")
+        linked = geo.within_km(*witnesses, self.reach_km)
+        if self.reach_seconds is not None:
+            linked &= F.expr(f"abs(a_witness_second - b_witness_second) <= {self.reach_seconds}")
         return (
-            pairs.where((lat_gap <= lat_reach) & (lng_gap <= lng_reach) & (time_gap <= self._seconds))
-            .where(least_km <= self.reach_km)
-            .select(
+            pairs.where(geo.may_be_within_km(_gap("lat"), _gap("lng"), furthest_lat, self.reach_km))
+            .withColumn("linked", linked)
+            .selectExpr(
                 "src",
                 "dst",
-                F.col("a_box").alias("a_whole"),
-                F.col("b_box").alias("b_whole"),
-                (_distinct_events_at_most("a") * _distinct_events_at_most("b")).alias("comparisons"),
-                linked.alias("linked"),
+                "linked",
+                "a_low_lat AS lat",
+                "if(linked, NULL, a_box) AS a_whole",
+                "if(linked, NULL, b_box) AS b_whole",
+                f"{self._most_positions('a')} * {self._most_positions('b')} AS comparisons",
             )
-            .where((F.col("comparisons") > 1) | F.col("linked"))
+            .where("comparisons > 1 OR linked")
         )
 
+    def _most_positions(self, side: str) -> str:
+        alike = " AND ".join(f"{side}_low_{axis} = {side}_high_{axis}" for axis in self._axes)
+        return f"if({alike}, 1D, {side}_events)"
+
+    def _settle(self, pairs: DataFrame, events: DataFrame) -> DataFrame:
+        """The ``src`` and ``dst`` of the open pairs of bins that do hold two linked events."""
+        ends = ["src", "dst"]
+        links = pairs.select(*ends).limit(0)
+        for splits in itertools.count():
+            pairs, figures = materialize_with(pairs, pairs="count(*)", most="max(comparisons)")
+            if not figures["pairs"]:
+                return links
+            is_last = figures["most"] <= self.max_comparisons or splits == _MAX_SPLITS
+            part = F.struct(*self._axes) if is_last else self._box_key(splits + 1)
+
+            boxes = pairs.selectExpr("explode(array(a_whole, b_whole)) AS whole")
+            events = materialize(
+                events.withColumn("whole", self._box_key(splits)).join(
+                    broadcast_if_small(boxes, 2 * figures["pairs"]), "whole", "left_semi"
+                )
+            )
+            parts = lookup_table(events.groupBy("whole", part.alias("box")).agg(*self._outline()))
+            for side in "ab":
+                pairs = pairs.join(_side(parts, side), f"{side}_whole")
+            if is_last:
+                return links.union(self._compare(pairs).select(*ends).distinct())
+
+            pairs = materialize(self._compare(pairs))
+            found = lookup_table(pairs.where("linked").select(*ends).distinct())
+            links = links.union(found)
+            pairs = pairs.where("NOT linked").join(found, ends, "left_anti")
+
 
 def _side(boxes: DataFrame, side: str) -> DataFrame:
     return boxes.toDF(*(f"{side}_{name}" for name in boxes.columns))
 
 
-def _distinct_events_at_most(side: str) -> Column:
-    alike = (F.col(f"{side}_low_{axis}") == F.col(f"{side}_high_{axis}") for axis in _AXES)
-    return F.when(reduce(operator.and_, alike), 1.0).otherwise(F.col(f"{side}_events"))
+def _gap(axis: str) -> str:
+    return f"greatest(a_low_{axis} - b_high_{axis}, b_low_{axis} - a_high_{axis}, 0)"

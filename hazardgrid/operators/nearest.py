@@ -1,19 +1,18 @@
 """The nearest cells to each location, however far away they are."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardgrid.functions import geo
+from hazardgrid.functions import double, geo
 from hazardgrid.operators.cell_index import CellIndex, nearness
-from hazardgrid.runtime import broadcast_if_small, materialize, spread
+from hazardgrid.runtime import lookup_table, spread, with_costly_columns
 from hazardgrid.schemas import CELL
 
-_HOME = ["home_row", "home_column"]
+# A point's ``home`` is the cell-sized square it lies in, whether or not the grid has that cell.
+_HOME = geo.position("home_")
 
 # Each block of cells divides into this many blocks along either side.
-_BRANCHING = 4
+_BRANCHING = 3
 
 # Keeps cells that tie at the millimetre, with room for rounding in near-antipodal distances.
 _TIE_MARGIN_KM = 1e-3
@@ -25,20 +24,24 @@ def nearest_cells(points: DataFrame, index: CellIndex, count: int = 3) -> DataFr
     The search runs once per occupied cell-sized square, not once per point, and leaves a short list
     that is certain to hold the answer for any point of the square. Points only rank that list.
     """
-    valid = points.where(geo.on_globe(geo.position())).select("point_id", "lat", "lng")
-    numbers = (geo.cell_number(coordinate, index.resolution) for coordinate in geo.position())
-    homed = valid.withColumns(dict(zip(_HOME, numbers)))
-    shortlists = materialize(_shortlists(homed.select(*_HOME).distinct(), index, count))
+    home = {name: geo.snap(source, index.resolution) for name, source in zip(_HOME, geo.HERE)}
+    home["home"] = geo.cell_id(geo.HERE, index.resolution)
+    homed = points.where(geo.on_globe()).select("point_id", *geo.HERE).withColumns(home)
+    shortlists = _shortlists(homed.select("home", *_HOME).distinct(), index, count)
+    # The cells that are enough for the centre of the square are at most this far from the point.
+    enough = F.col("enough_km") + geo.distance_km(geo.HERE, _HOME) + _TIE_MARGIN_KM
     rank = F.row_number().over(Window.partitionBy("point_id").orderBy(nearness()))
     return (
         spread(homed, "point_id")
-        .join(broadcast_if_small(shortlists), _HOME)
+        .join(lookup_table(shortlists, size="sum(1 + size(slots) DIV 20)"), "home")
+        .withColumn("enough_km", enough)
         .withColumn("slot", F.explode("slots"))
-        .join(broadcast_if_small(index.cells, index.size), "slot")
-        .withColumn("distance_km", geo.distance_km(geo.position(), geo.position("grid_")))
+        .join(index.lookup(), "slot")
+        .transform(with_costly_columns, {"distance_km": geo.distance_km(geo.HERE, geo.CENTRE)})
+        .where("distance_km <= enough_km")
         .withColumn("nearness_rank", rank)
         .where(F.col("nearness_rank") <= count)
-        .withColumn("distance_km", geo.round_to(F.col("distance_km"), 3))
+        .withColumn("distance_km", geo.round_to("distance_km", 3))
         .select("point_id", "nearness_rank", *CELL, "distance_km", "risk_score")
     )
 
@@ -46,64 +49,65 @@ def nearest_cells(points: DataFrame, index: CellIndex, count: int = 3) -> DataFr
 def _shortlists(homes: DataFrame, index: CellIndex, count: int) -> DataFrame:
     """The ``slots`` worth measuring from each square, by descent through ever smaller blocks.
 
-    At each level the nearest blocks that together hold ``count`` cells set a limit, and blocks that
-    lie wholly beyond it are dropped. All levels run in the same partitioning.
+    At each level, the nearest blocks that together hold ``count`` cells lie within ``enough_km``,
+    and blocks wholly beyond that are dropped. All levels run in the same partitioning.
     """
-    square_diagonal = math.sqrt(2) * index.resolution * geo.KM_PER_DEGREE + _TIE_MARGIN_KM
-    distance, reach = F.col("distance"), F.col("reach")
-    per_home = Window.partitionBy(*_HOME)
-    closest_first = per_home.orderBy("furthest").rowsBetween(Window.unboundedPreceding, 0)
-    limit = F.min(F.when(F.col("cells_so_far") >= count, F.col("furthest"))).over(per_home)
-
     sides = [1]
     while sides[0] * _BRANCHING * 2 < max(len(index.rows), len(index.columns)):
         sides.insert(0, sides[0] * _BRANCHING)
-    blocks = broadcast_if_small(materialize(_blocks(index, sides)), index.size * len(sides))
-
-    top_side, width = sides[0] * _BRANCHING, len(index.columns)
-    quarters = [
-        _block_id(top_side, row * width + column)
-        for row in range(0, len(index.rows), top_side)
-        for column in range(0, width, top_side)
-    ]
-    home = tuple(geo.cell_centre(F.col(name), index.resolution) for name in _HOME)
-    to_block = geo.distance_km(home, geo.position("block_"))
-    candidates = spread(homes, *_HOME).withColumn("block", F.explode(F.lit(quarters)))
+    blocks = lookup_table(_blocks(index, sides))
+
+    per_home = Window.partitionBy("home")
+    distance = geo.distance_km(_HOME, geo.position("block_"))
+    cells_so_far = F.sum("cells").over(per_home.orderBy(F.expr("distance + reach")))
+    enough = F.expr(f"min(if(cells_so_far >= {count}, distance + reach, double('inf')))")
+    quarters = _covering_blocks(index, sides[0] * _BRANCHING)
+    candidates = spread(homes, "home").withColumn("block", F.explode(F.lit(quarters)))
     for _ in sides:
         candidates = (
-            candidates.withColumnRenamed("block", "parent")
+            candidates.selectExpr("home", *_HOME, "block AS parent")
             .join(blocks, "parent")
-            .withColumn("distance", to_block)
-            .withColumn("furthest", distance + reach)
-            .withColumn("cells_so_far", F.sum("cells").over(closest_first))
-            .withColumn("limit", F.coalesce(limit, F.lit(math.inf)))
-            .where(distance - reach <= F.col("limit") + square_diagonal)
-            .select(*_HOME, "block")
+            .withColumn("distance", distance)
+            .withColumn("cells_so_far", cells_so_far)
+            .withColumn("enough_km", enough.over(per_home))
+            .where(f"distance - reach <= enough_km + {double(2 * index.half_diagonal_km)}")
         )
-    return candidates.groupBy(*_HOME).agg(F.collect_list("block").alias("slots"))
+    return candidates.groupBy("home").agg(
+        F.max("enough_km").alias("enough_km"), F.collect_list("block").alias("slots")
+    )
 
 
-def _block_id(side: Column | int, south_west_slot: Column | int) -> Column | int:
-    """A number for each block; that of a single cell is its slot."""
-    return (side - 1) * 2**32 + south_west_slot
+def _covering_blocks(index: CellIndex, side: int) -> list[int]:
+    """The ids of all blocks of one side length, occupied or not."""
+    width = len(index.columns)
+    return [
+        ((side - 1) << 32) + row * width + column
+        for row in range(0, len(index.rows), side)
+        for column in range(0, width, side)
+    ]
 
 
 def _blocks(index: CellIndex, sides: list[int]) -> DataFrame:
-    """The occupied blocks of each side length, with a circle that holds all their cells."""
-    width, side = len(index.columns), F.col("side")
-    row, column = F.floor(F.col("slot") / width), F.col("slot") % width
+    """The occupied blocks of each side length, with a circle that holds all their cells.
+
+    A block's id is made of its side and its south-west slot, so that of a single cell is its slot.
+    """
+    width = len(index.columns)
 
-    def enclosing(length: Column) -> Column:
-        return _block_id(length, (row - row % length) * width + (column - column % length))
+    def block_id(side: str) -> str:
+        south_west_slot = f"slot - (slot DIV {width}) % {side} * {width} - slot % {width} % {side}"
+        return f"shiftleft({side} - 1L, 32) + {south_west_slot}"
 
-    south, north, west, east = (edge(name) for name in CELL for edge in (F.min, F.max))
+    diagonal = "hypot(max(grid_lat) - min(grid_lat), max(grid_lng) - min(grid_lng))"
     return (
-        index.cells.withColumn("side", F.explode(F.lit(sides).cast("array<long>")))
-        .groupBy(enclosing(side * _BRANCHING).alias("parent"), enclosing(side).alias("block"))
+        index.cells.withColumn("side", F.explode(F.lit(sides)))
+        .withColumn("parent_side", F.col("side") * _BRANCHING)
+        .selectExpr(*CELL, f"{block_id('parent_side')} AS parent", f"{block_id('side')} AS block")
+        .groupBy("parent", "block")
         .agg(
-            F.count("*").alias("cells"),
-            ((south + north) / 2).alias("block_lat"),
-            ((west + east) / 2).alias("block_lng"),
-            (F.hypot(north - south, east - west) / 2 * geo.KM_PER_DEGREE).alias("reach"),
+            F.expr("count(*) AS cells"),
+            F.expr("(min(grid_lat) + max(grid_lat)) / 2 AS block_lat"),
+            F.expr("(min(grid_lng) + max(grid_lng)) / 2 AS block_lng"),
+            F.expr(f"{diagonal} / 2 * {double(geo.KM_PER_DEGREE)} AS reach"),
         )
     )

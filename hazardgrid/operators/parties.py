@@ -81,7 +81,7 @@ def _cases(records: DataFrame) -> GroupedData:
         {
             "lat_text": F.col("lat"),
             "lng_text": F.col("lng"),
-            "party_number": whole_number(F.col("party_order")),
+            "party_number": whole_number("party_order"),
         }
     )
     return located_parties(keyed).groupBy(*_CASE)

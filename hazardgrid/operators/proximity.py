@@ -4,18 +4,20 @@ A cell counts whole or not at all, by the distance to its centre. Requests are r
 ``point_id``, ``lat``, ``lng`` and ``radius_km``.
 """
 
+import dataclasses
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.config import DEFAULT_RADIUS_KM
-from hazardgrid.functions import geo, measures, scoring
+from hazardgrid.functions import double, geo, measures, scoring
 from hazardgrid.operators.cell_index import CellIndex, nearness
 from hazardgrid.operators.cleaning import assign_cells, filter_bounds
 from hazardgrid.operators.grid import TOTALS, with_cell_values
 from hazardgrid.operators.ranking import number_rows
-from hazardgrid.runtime import join_summary, spread
+from hazardgrid.runtime import join_large, spread
 from hazardgrid.schemas import CELL, RISK_ANSWER
 
 SUMMARY_COLUMNS = ["risk_score", "max_risk_score", "risk_level", *TOTALS, "cells_in_radius"]
@@ -29,8 +31,12 @@ NEAREST_COLUMNS = {
 
 _CIRCLE = ["lat", "lng", "radius_km"]
 
-# From this radius on, a search costs more than the shuffle that lets equal requests share one.
-_SHARED_SEARCH_KM = 10.0
+# A circle wider than this covers so many cells that it is searched by blocks of them.
+_WIDE_KM = 15.0
+_BLOCK_SIDE = 9
+
+# Equal wide requests share a search, in this many groups so that no task gets all of them.
+_SALTS = 1024
 
 
 def distance_to(cells: DataFrame, lat: float, lng: float) -> DataFrame:
@@ -39,9 +45,8 @@ def distance_to(cells: DataFrame, lat: float, lng: float) -> DataFrame:
     Raises:
         ValueError: if a coordinate is missing, unreadable or not on the globe.
     """
-    lat, lng = geo.checked_location(lat, lng)
-    distance = geo.distance_km((F.lit(lat), F.lit(lng)), geo.position("grid_"))
-    return cells.withColumn("distance_km", distance)
+    location = geo.Position(*map(double, geo.checked_location(lat, lng)))
+    return cells.withColumn("distance_km", geo.distance_km(location, geo.CENTRE))
 
 
 def cells_within(
@@ -60,7 +65,7 @@ def cells_within(
     reach = radius_km / geo.KM_PER_DEGREE + 1e-9
     band = grid.where(F.col("grid_lat").between(lat - reach, lat + reach))
     nearby = distance_to(band, lat, lng).where(F.col("distance_km") <= radius_km)
-    distance = geo.millimetres(F.col("distance_km"))
+    distance = geo.millimetres("distance_km")
     ranked = number_rows(nearby, [distance, *CELL], F.floor(distance / 1e6), "nearness_rank")
     return ranked.orderBy("nearness_rank")
 
@@ -78,24 +83,21 @@ def location_risk(points: DataFrame, index: CellIndex) -> DataFrame:
 
     The score is the unweighted mean of the cells' scores. A request without cells is ``NO_DATA``
     with score 0, and one whose position is not on the globe is ``INVALID`` with a null score.
+
+    The requests are shuffled once. Their cells are summed in the task that finds them.
     """
-    points = _with_default_radius(points)
-    wide = F.col("radius_km").between(_SHARED_SEARCH_KM, math.inf)
-    shared = wide & geo.on_globe(geo.position())
-    own_answers = _summarise_circles(spread(points.where(~shared), "point_id"), index)
-    circles = spread(points.where(shared).select(*_CIRCLE).distinct(), *_CIRCLE)
-    shared_answers = join_summary(points.where(shared), _summarise_circles(circles, index), _CIRCLE)
-    answers = own_answers.unionByName(shared_answers)
-
-    valid, mean = geo.on_globe(geo.position()), F.col("risk_score")
-    level = F.when(mean.isNull(), scoring.NO_DATA).otherwise(scoring.risk_level(mean))
-    return answers.withColumns(
-        {
-            "risk_score": F.when(valid, F.coalesce(mean, F.lit(0.0))),
-            "risk_level": F.when(valid, level).otherwise(scoring.INVALID),
-            "nearest_distance_km": geo.round_to(F.col("nearest_distance_km"), 3),
-        }
-    ).select(*points.columns, *RISK_ANSWER.names)
+    points, parts = _with_default_radius(points), _as_parts(index)
+    is_wide = F.col("radius_km").between(_WIDE_KM, math.inf)
+    narrow = _search_cell_by_cell(points.where(~is_wide), parts, F.col("radius_km"))
+    wide = _search_by_blocks(points.where(is_wide), parts)
+    return _as_answers(narrow.unionByName(wide)).select(*points.columns, *RISK_ANSWER.names)
+
+
+def with_risk_level(rows: DataFrame, key: str, index: CellIndex) -> DataFrame:
+    """Add the ``risk_level`` that a request with the default radius gets at each row's position."""
+    radius = F.lit(DEFAULT_RADIUS_KM)
+    answers = _as_answers(_search_cell_by_cell(rows, _as_parts(index), radius, key))
+    return answers.select(*rows.columns, "risk_level")
 
 
 def radius_summary(points: DataFrame, index: CellIndex) -> DataFrame:
@@ -105,46 +107,95 @@ def radius_summary(points: DataFrame, index: CellIndex) -> DataFrame:
 
 def nearest_cell(points: DataFrame, index: CellIndex) -> DataFrame:
     """The nearest cell inside the radius, for the requests that have one."""
-    answers = location_risk(points, index).where(F.col("cells_in_radius") > 0)
+    answers = location_risk(points, index).where("cells_in_radius > 0")
     return answers.select("point_id", *NEAREST_COLUMNS)
 
 
 def request_coverage(points: DataFrame, index: CellIndex) -> DataFrame:
     """Per cell of the service area: its requests, and how many got NO_DATA or HIGH."""
     answers = location_risk(filter_bounds(points.select("point_id", *_CIRCLE)), index)
-    level = F.col("risk_level")
-    demand = (
-        assign_cells(answers, index.resolution)
-        .groupBy(*CELL)
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(level == scoring.NO_DATA).alias("no_data_requests"),
-            F.count_if(level == scoring.HIGH).alias("high_requests"),
-        )
-        .withColumn("no_data_share", F.col("no_data_requests") / F.col("requests"))
+    levels = measures.counts(
+        no_data_requests=f"risk_level = '{scoring.NO_DATA}'",
+        high_requests=f"risk_level = '{scoring.HIGH}'",
     )
     return (
-        with_cell_values(demand, index.cells, "total_accidents")
+        assign_cells(answers, index.resolution)
+        .groupBy(*CELL)
+        .agg(F.count("*").alias("requests"), *levels)
+        .withColumn("no_data_share", F.expr("no_data_requests / requests"))
+        .transform(with_cell_values, index.cells, "total_accidents")
         .withColumnRenamed("total_accidents", "cell_accidents")
         .fillna(0, ["cell_accidents"])
     )
 
 
-def _summarise_circles(circles: DataFrame, index: CellIndex) -> DataFrame:
-    """Reduce the cells of each distinct row in the task that found them; no pair is shuffled."""
+def _with_default_radius(points: DataFrame) -> DataFrame:
+    return points.withColumn("radius_km", F.coalesce("radius_km", F.lit(DEFAULT_RADIUS_KM)))
+
+
+def _as_parts(index: CellIndex) -> CellIndex:
+    """The cells as *parts*: rows of figures that add up, whether of one cell or of many."""
+    tenths, one = scoring.tenths("risk_score").alias("tenths"), F.expr("1L AS cells")
+    parts = index.cells.select(*CELL, "slot", *TOTALS, "risk_score", tenths, one)
+    return dataclasses.replace(index, cells=parts)
+
+
+def _search_cell_by_cell(
+    points: DataFrame, parts: CellIndex, radius_km: Column, key: str = "point_id"
+) -> DataFrame:
+    return _add_up(parts.within(spread(points, key), radius_km, "left"), points.columns)
+
+
+def _search_by_blocks(points: DataFrame, parts: CellIndex) -> DataFrame:
+    """Count a block as one part, unless it is on the circle's edge or may hold the nearest cell."""
+    # A whole block takes the place of its first cell, which is in the circle if the block is.
+    figures = {name: f"min_by({name}, slot)" for name in (*CELL, "slot")}
+    figures |= {name: f"sum({name})" for name in (*TOTALS, "tenths", "cells")}
+    figures["risk_score"] = "max(risk_score)"
+    whole = ", ".join(f"{figure} AS {name}" for name, figure in figures.items())
+    blocks = parts.blocks(
+        _BLOCK_SIDE,
+        F.expr(f"array(struct({whole})) AS whole"),
+        F.expr(f"collect_list(struct({', '.join(figures)})) AS one_by_one"),
+    )
+
+    search = F.concat_ws(",", *_CIRCLE, F.expr(f"pmod(hash(point_id), {_SALTS})"))
+    points = spread(points.withColumn("search", search), "search")
+    slack = double(blocks.half_diagonal_km)
+    is_whole = f"distance_km + {slack} <= radius_km AND distance_km - {slack} > closest + {slack}"
+    found = (
+        blocks.within(points.select("search", *_CIRCLE).distinct(), F.expr(f"radius_km + {slack}"))
+        .withColumn("closest", F.min("distance_km").over(Window.partitionBy("search")))
+        .selectExpr("search", *_CIRCLE, f"inline(if({is_whole}, whole, one_by_one))")
+        .withColumn("distance_km", geo.distance_km(geo.HERE, geo.CENTRE))
+        .where("distance_km <= radius_km")
+    )
+    answers = join_large(points, _add_up(found, ["search"]), ["search"], "left").drop("search")
+    return answers.fillna(0, [*TOTALS, "cells_in_radius"])
+
+
+def _add_up(found: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Reduce the parts that were found for each search to one row."""
+    nearest = (f"min_by({source}, nearness) AS {name}" for name, source in NEAREST_COLUMNS.items())
     return (
-        index.within(circles, F.col("radius_km"), "left")
-        .withColumn("nearness", nearness())
-        .groupBy(*circles.columns)
+        found.withColumn("nearness", nearness())
+        .groupBy(*by)
         .agg(
-            measures.mean_score(F.col("risk_score"), decimals=1).alias("risk_score"),
+            measures.mean_score("tenths", "cells", decimals=1).alias("risk_score"),
             F.max("risk_score").alias("max_risk_score"),
             *measures.sums(*TOTALS),
-            F.count("slot").alias("cells_in_radius"),
-            *(F.min_by(source, "nearness").alias(name) for name, source in NEAREST_COLUMNS.items()),
+            measures.total("cells").alias("cells_in_radius"),
+            *map(F.expr, nearest),
         )
     )
 
 
-def _with_default_radius(points: DataFrame) -> DataFrame:
-    return points.withColumn("radius_km", F.coalesce("radius_km", F.lit(DEFAULT_RADIUS_KM)))
+def _as_answers(sums: DataFrame) -> DataFrame:
+    valid, level = geo.on_globe(), scoring.risk_level("risk_score")
+    return sums.withColumns(
+        {
+            "risk_score": F.when(valid, F.expr("coalesce(risk_score, 0)")),
+            "risk_level": F.when(valid, level).otherwise(scoring.INVALID),
+            "nearest_distance_km": geo.round_to("nearest_distance_km", 3),
+        }
+    )

@@ -7,7 +7,14 @@ from hazardgrid.config import PLAUSIBLE, SERVICE_AREA
 from hazardgrid.functions import geo, measures, scoring, text
 from hazardgrid.operators.cleaning import cast_fields, clean_accidents, first_party, is_first_party
 from hazardgrid.operators.ranking import medians
-from hazardgrid.runtime import join_summary, materialize, with_costly_columns
+from hazardgrid.runtime import (
+    broadcast_if_small,
+    join_summary,
+    lookup_table,
+    materialize,
+    materialize_with,
+    with_costly_columns,
+)
 from hazardgrid.schemas import CELL, TEXT_FIELDS
 from hazardgrid.sources import deliveries
 
@@ -27,11 +34,12 @@ def delivery_audit(
     lines: DataFrame, file_format: deliveries.DeliveryFormat = deliveries.POLICE_FORMAT
 ) -> DataFrame:
     """Per delivered file: whether it would be read, its malformed lines and its accidents."""
-    layouts = deliveries.file_layouts(lines, file_format)
+    layouts, found = materialize_with(deliveries.file_layouts(lines, file_format), files="count(*)")
+    lookup = broadcast_if_small(layouts, found["files"])
     surplus = F.col("line_fields") - F.col("header_fields")
-    usable = (F.col("status") == deliveries.READ) & is_first_party() & geo.in_box(geo.position())
+    usable = (F.col("status") == deliveries.READ) & is_first_party() & geo.in_box()
     counts = (
-        cast_fields(deliveries.split_lines(lines, layouts, file_format))
+        cast_fields(deliveries.split_lines(lines, lookup, file_format))
         .groupBy("file_name")
         .agg(
             F.count_if(surplus < 0).alias("short_lines"),
@@ -45,21 +53,20 @@ def delivery_audit(
 
 def with_defect(records: DataFrame) -> DataFrame:
     """Add ``reason``, the first defect of a raw record, or null if it is sound."""
-    lat, lng = geo.position("_")
     well_formed_order = F.coalesce(F.col("party_order").rlike(r"^[1-9][0-9]*\z"), F.lit(False))
     reason = (
-        F.when(text.is_blank(F.col("lat")) | text.is_blank(F.col("lng")), "no_coordinates")
-        .when(lat.isNull() | lng.isNull(), "bad_coordinates")
-        .when(~geo.in_box((lat, lng)), "outside_box")
+        F.when(text.is_blank("lat") | text.is_blank("lng"), "no_coordinates")
+        .when(F.expr("_lat IS NULL OR _lng IS NULL"), "bad_coordinates")
+        .when(~geo.in_box(geo.position("_")), "outside_box")
         .when(~well_formed_order, "bad_party_order")
     )
-    numbers = {f"_{name}": text.decimal_number(F.col(name)) for name in ("lat", "lng")}
+    numbers = {f"_{name}": text.decimal_number(name) for name in geo.HERE}
     return with_costly_columns(records, numbers).withColumn("reason", reason).drop(*numbers)
 
 
 def field_quality(records: DataFrame) -> DataFrame:
     """Per source file and numeric field: the missing, unreadable, implausible and good values."""
-    numbers = {f"_{name}": read(F.col(name)) for name, (read, _, _) in _NUMERIC_FIELDS.items()}
+    numbers = {f"_{name}": read(name) for name, (read, _, _) in _NUMERIC_FIELDS.items()}
     verdicts = [_verdict(name, low, high) for name, (_, low, high) in _NUMERIC_FIELDS.items()]
     return (
         records.withColumns(numbers)
@@ -103,25 +110,25 @@ def repeated_accidents(records: DataFrame) -> DataFrame:
 def recover_coordinates(records: DataFrame, max_span: float = 0.02) -> DataFrame:
     """A position, where one can be found, for each accident that cleaning drops.
 
-    The ``method`` is ``swapped`` if exchanging the axes lands in the service area, else ``place`` if
-    the clean accidents with the same place text lie within ``max_span`` degrees of each other, in
-    which case their median is used, else ``none``.
+    The ``method`` is ``swapped`` if exchanging the axes lands in the service area, else ``place``
+    if the clean accidents with the same place text lie within ``max_span`` degrees of each other,
+    in which case their median is used, else ``none``.
     """
-    lat, lng = geo.position()
     reports = materialize(
         cast_fields(first_party(records)).select("record_id", "lat", "lng", "place_text")
     )
-    located = F.coalesce(geo.in_box((lat, lng)), F.lit(False))
+    located = geo.in_box().eqNullSafe(True)
     lost = reports.where(~located)
     wanted = lost.select("place_text").where(F.col("place_text") != "").distinct()
-    evidence = join_summary(reports.where(located), wanted, ["place_text"], "left_semi")
+    size = "sum(1 + octet_length(place_text) DIV 100)"
+    evidence = reports.where(located).join(lookup_table(wanted, size), "place_text", "left_semi")
 
-    swapped, placed = geo.in_box((lng, lat)), F.col("place_lat").isNotNull()
+    swapped, placed = geo.in_box(geo.Position("lng", "lat")), F.col("place_lat").isNotNull()
     return join_summary(lost, _place_centres(evidence, max_span), ["place_text"], "left").select(
         "record_id",
         F.when(swapped, "swapped").when(placed, "place").otherwise("none").alias("method"),
-        F.when(swapped, lng).otherwise(F.col("place_lat")).alias("lat"),
-        F.when(swapped, lat).otherwise(F.col("place_lng")).alias("lng"),
+        F.when(swapped, F.col("lng")).otherwise(F.col("place_lat")).alias("lat"),
+        F.when(swapped, F.col("lat")).otherwise(F.col("place_lng")).alias("lng"),
     )
 
 
@@ -129,7 +136,7 @@ def _verdict(name: str, low: float, high: float) -> Column:
     """A field's place in ``_VERDICTS``, given its text and the number read from it."""
     number = F.col(f"_{name}")
     return (
-        F.when(text.is_blank(F.col(name)), 0)
+        F.when(text.is_blank(name), 0)
         .when(number.isNull(), 1)
         .when(~number.between(low, high), 2)
         .otherwise(3)

@@ -7,17 +7,15 @@ never decrease along the order, and grouping columns must not be null.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import measures
 
-_TOP_LIST_SALTS = 256
 
-
-def magnitude(value: Column) -> Column:
+def magnitude(value: str) -> Column:
     """Buckets for non-negative values of unknown range, each about 1.5% wide."""
-    return F.floor(F.log1p(value) * 64)
+    return F.expr(f"floor(log1p({value}) * 64)")
 
 
 def distribution(
@@ -39,12 +37,8 @@ def distribution(
         .withColumn("_bucket", bucket)
     )
     running = _running_totals(histogram, [value], by, list(weights))
-    return running.withColumns(
-        {
-            f"{name}_above": F.col(f"{name}_total") - F.col(f"{name}_below") - F.col(name)
-            for name in weights
-        }
-    )
+    above = (f"{name}_total - {name}_below - {name} AS {name}_above" for name in weights)
+    return running.selectExpr("*", *above)
 
 
 def with_standing(
@@ -82,18 +76,17 @@ def number_rows(
     return _running_totals(counted, order, (), ["_one"]).select(*rows.columns, number.alias(name))
 
 
-def first_per_group(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, salt: Column
-) -> DataFrame:
-    """The first ``count`` rows of each group. Null is a group like any other here.
+def sum_between(value: str, ordered: WindowSpec, first: int, last: int) -> Column:
+    """The sum over ``rangeBetween(first, last)``, or 0, as the difference of two running sums.
 
-    Each group is first split by ``salt``, so only the leaders of its parts meet in one task.
+    That takes one pass, where Spark would add up a sliding frame anew for every row.
     """
-    parts = [*by, F.pmod(F.xxhash64(salt), F.lit(_TOP_LIST_SALTS))]
-    for keys in (parts, by):
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        rows = rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
-    return rows
+
+    def up_to(end: int) -> Column:
+        frame = ordered.rangeBetween(Window.unboundedPreceding, end)
+        return F.coalesce(F.sum(value).over(frame), F.lit(0))
+
+    return up_to(last) - up_to(first - 1)
 
 
 def _running_totals(

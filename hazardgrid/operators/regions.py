@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from hazardgrid.config import RESOLUTION, STANDARD_LEVELS
 from hazardgrid.functions import geo, measures, scoring
-from hazardgrid.operators.components import with_component
+from hazardgrid.operators.components import connected_components, relabel
 from hazardgrid.operators.grid import (
+    NEAR,
     is_own_cell,
     near_cell,
     surroundings,
     surroundings_within,
     worst_first,
 )
-from hazardgrid.runtime import broadcast_if_small, materialize, small_table
+from hazardgrid.runtime import broadcast_if_small, materialize_with, small_table
 from hazardgrid.schemas import CELL, DOUBLE, INT, LONG, schema_of
 
 _PEAK = ["peak_lat", "peak_lng"]
@@ -32,10 +33,10 @@ _SITES = schema_of(
 
 def hotspot_regions(grid: DataFrame, min_score: float = STANDARD_LEVELS.medium) -> DataFrame:
     """One row per region of risky cells that touch at a side or corner, named by its worst cell."""
-    risky = grid.where(F.col("risk_score") >= min_score).withColumn("src", _cell_id("grid_"))
+    risky = grid.where(F.col("risk_score") >= min_score).withColumn("src", geo.cell_id(geo.CENTRE))
     edges = (
         surroundings(risky)
-        .select("src", _cell_id("near_").alias("dst"))
+        .select("src", geo.cell_id(NEAR).alias("dst"))
         .where(F.col("src") < F.col("dst"))
         .join(risky.select(F.col("src").alias("dst")), "dst", "left_semi")
     )
@@ -48,38 +49,39 @@ def hotspot_regions(grid: DataFrame, min_score: float = STANDARD_LEVELS.medium)
         F.min("grid_lng").alias("min_lng"),
         F.max("grid_lng").alias("max_lng"),
     ]
-    regions = with_component(risky, "src", edges).groupBy("component")
-    return regions.agg(*_worst_cell(), *figures).drop("component")
+    regions = relabel(risky, "src", connected_components(edges)).groupBy("src")
+    return regions.agg(*_worst_cell(), *figures).drop("src")
 
 
-def risk_basins(grid: DataFrame) -> DataFrame:
+def risk_basins(cells: DataFrame) -> DataFrame:
     """The peak that each cell reaches by always moving to its worst neighbour, and its basin.
 
-    Pointers are followed by repeated self-joins, so the distance covered multiplies with every pass.
+    Pointers are followed by repeated self-joins, so the distance covered multiplies with each pass.
     """
-    climbs = materialize(
-        surroundings(grid)
+    climbs = (
+        surroundings(cells)
         .groupBy(*near_cell())
         .agg(F.max(F.when(is_own_cell(), F.col("risk_score_raw"))).alias("raw"), *_worst_cell())
-        .where(F.col("raw").isNotNull())
-        .withColumn("arrived", F.array(*CELL) == F.array(*_PEAK))
-        .withColumn("moves", (~F.col("arrived")).cast("int"))
+        .where("raw IS NOT NULL")
+        .withColumn("arrived", F.expr("grid_lat = peak_lat AND grid_lng = peak_lng"))
+        .withColumn("moves", F.expr("if(arrived, 0, 1)"))
     )
-    size = climbs.count()
-    while not climbs.where(~F.col("arrived")).isEmpty():
+    while True:
+        climbs, figures = materialize_with(climbs, cells="count(*)", going="count_if(NOT arrived)")
+        if not figures["going"]:
+            break
         onward = climbs.select(*CELL, F.struct(*_PEAK, "arrived", "moves")).toDF(*_PEAK, "onward")
         for _ in range(_HOPS_PER_PASS):
-            climbs = climbs.join(broadcast_if_small(onward, size), _PEAK).select(
+            climbs = climbs.join(broadcast_if_small(onward, figures["cells"]), _PEAK).selectExpr(
                 *CELL,
                 "raw",
                 *(f"onward.{name}" for name in (*_PEAK, "arrived")),
-                (F.col("moves") + F.col("onward.moves")).alias("moves"),
+                "moves + onward.moves AS moves",
             )
-        climbs = materialize(climbs)
     basins = climbs.groupBy(*_PEAK).agg(
         F.count("*").alias("basin_cells"), F.sum("raw").alias("basin_raw_score")
     )
-    return climbs.join(broadcast_if_small(basins, size), _PEAK).select(
+    return climbs.join(broadcast_if_small(basins, figures["cells"]), _PEAK).select(
         *CELL, *_PEAK, "moves", "basin_cells", "basin_raw_score"
     )
 
@@ -94,13 +96,13 @@ def response_sites(grid: DataFrame, sites: int = 20, reach_km: float = 2.5) -> D
     """
     rows, columns = (int(reach / RESOLUTION) for reach in geo.reach_in_degrees(reach_km))
     affected_per_site = (4 * rows + 1) * (4 * columns + 1)
-    covered = F.map_from_entries(F.collect_list(F.struct(_cell_id("grid_"), "risk_score_raw")))
+    cell = F.struct(geo.cell_id(geo.CENTRE), "risk_score_raw")
     shortlist = (
         surroundings_within(grid, reach_km)
         .groupBy(*near_cell())
         .agg(
             F.sum("risk_score_raw").alias("value"),
-            covered.alias("covered"),
+            F.map_from_entries(F.collect_list(cell)).alias("covered"),
             F.bool_or(is_own_cell()).alias("has_accidents"),
         )
         .where("has_accidents")
@@ -127,11 +129,6 @@ def _choose_greedily(shortlist: list[Row], sites: int, total: int) -> Iterator[t
         }
 
 
-def _cell_id(prefix: str) -> Column:
-    row, column = (geo.cell_number(coordinate) for coordinate in geo.position(prefix))
-    return row * 2**32 + column
-
-
 def _worst_cell() -> list[Column]:
     """Aggregates for the centre of the highest raw score, with ties going south, then west."""
     worst = F.min(F.struct(-F.col("risk_score_raw"), *CELL))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazardgrid.functions import clock, measures
 from hazardgrid.operators.cleaning import timed
+from hazardgrid.operators.ranking import sum_between
 from hazardgrid.runtime import materialize
 from hazardgrid.schemas import CELL
 
@@ -88,7 +89,7 @@ def _gaps(accidents: DataFrame) -> DataFrame:
     second = F.col("second")
     in_week = Window.partitionBy("road_name", "week").orderBy(second)
     moments = materialize(
-        accidents.groupBy("road_name", clock.epoch_second(F.col("occurred_at")).alias("second"))
+        accidents.groupBy("road_name", clock.epoch_second("occurred_at").alias("second"))
         .count()
         .withColumn("week", F.floor(second / _WEEK))
     )
@@ -117,19 +118,12 @@ def _stretches(accidents: DataFrame, length: int) -> DataFrame:
     # A post is also lent to the section before its own if stretches from there can reach it.
     sections = F.sequence(F.floor((start - length + 1) / section_length), own_section)
     along = Window.partitionBy("road_name", "section").orderBy(start)
-
-    def up_to(name: str, offset: int) -> Column:
-        return F.coalesce(
-            F.sum(name).over(along.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0)
-        )
-
-    # The difference of two running sums is linear, where a sliding frame is summed anew per row.
     return (
         accidents.where(road_km.rlike(_KILOMETRE_POST))
         .groupBy("road_name", millimetre.alias("start"))
         .agg(*measures.casualties(), measures.harm())
         .withColumn("section", F.explode(sections))
-        .withColumns({name: up_to(name, length - 1) - up_to(name, -1) for name in _STRETCH_TOTALS})
+        .withColumns({name: sum_between(name, along, 0, length - 1) for name in _STRETCH_TOTALS})
         .where(F.col("section") == own_section)
         .select("road_name", start, *_STRETCH_TOTALS)
     )

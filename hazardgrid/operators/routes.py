@@ -7,12 +7,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazardgrid.config import SERVICE_AREA, Box
 from hazardgrid.functions import geo, measures, scoring
 from hazardgrid.operators.cell_index import CellIndex
 from hazardgrid.operators.kernels import cheapest_walk
 from hazardgrid.runtime import broadcast_if_small, join_summary, materialize, spread
+from hazardgrid.schemas import CELL
 
-_ENDS = {"from_lat": "from_row", "from_lng": "from_column", "to_lat": "to_row", "to_lng": "to_column"}
+_ENDS = {
+    "from_lat": "from_row",
+    "from_lng": "from_column",
+    "to_lat": "to_row",
+    "to_lng": "to_column",
+}
 
 # Scores travel to the path search in square blocks of this many cells a side.
 _BLOCK = 8
@@ -63,8 +70,8 @@ def least_risk_paths(routes: DataFrame, grid: DataFrame, margin: int = 5) -> Dat
     rectangle of its ends. ``moves`` is the length of the shortest way at that cost. Each pair is
     joined to the blocks of scores under its rectangle and searched in the task that holds it.
     """
-    first, last = F.get("waypoints", 0), F.try_element_at("waypoints", F.lit(-1))
-    coordinates = [end[axis] for end in (first, last) for axis in ("lat", "lng")]
+    first, last = "try_element_at(waypoints, 1).", "try_element_at(waypoints, -1)."
+    coordinates = [*geo.position(first), *geo.position(last)]
     ends = [geo.cell_number(at).alias(name) for at, name in zip(coordinates, _ENDS.values())]
     pairs = (
         routes.withColumn("waypoints", _usable_waypoints())
@@ -87,22 +94,24 @@ def least_risk_paths(routes: DataFrame, grid: DataFrame, margin: int = 5) -> Dat
         .agg(F.flatten(F.collect_list("scores")).alias("scores"))
     )
     return _solve(problems, margin).select(
-        *(geo.cell_centre(F.col(number)).alias(name) for name, number in _ENDS.items()),
+        *(geo.cell_centre(number).alias(name) for name, number in _ENDS.items()),
         "routes",
         (F.col("tenths") / 10).alias("path_cost"),
         F.col("moves").cast("int"),
     )
 
 
-def _usable_waypoints() -> Column:
-    inside = F.filter("waypoints", lambda at: geo.in_box((at["lat"], at["lng"])))
-    return F.coalesce(inside, F.array())
+def _usable_waypoints(area: Box = SERVICE_AREA) -> Column:
+    def is_inside(at: Column) -> Column:
+        return at["lat"].between(area.south, area.north) & at["lng"].between(area.west, area.east)
+
+    return F.coalesce(F.filter("waypoints", is_inside), F.array())
 
 
 def _score_blocks(grid: DataFrame) -> DataFrame:
     """Per block, its cells as one flat array of row, column and score in tenths."""
-    row, column = (geo.cell_number(coordinate) for coordinate in geo.position("grid_"))
-    cell = F.array(row, column, scoring.tenths(F.col("risk_score"))).cast("array<int>")
+    row, column = (geo.cell_number(coordinate) for coordinate in CELL)
+    cell = F.array(row, column, scoring.tenths("risk_score")).cast("array<int>")
     return grid.groupBy(
         F.floor(row / _BLOCK).alias("block_row"), F.floor(column / _BLOCK).alias("block_column")
     ).agg(F.flatten(F.collect_list(cell)).alias("scores"))

@@ -1,45 +1,44 @@
 """Joins between events that are close in both place and time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import clock, geo, measures
+from hazardgrid.functions.clock import interval
 from hazardgrid.operators.cleaning import timed
-from hazardgrid.runtime import join_large, join_summary, materialize
+from hazardgrid.runtime import join_large, join_summary, materialize_with
 
 # For this long after it happened, an accident may still block or endanger the road.
 FRESH_ACCIDENT_SECONDS = 1800
 
+WATCH = geo.position("watch_")
+
 _COUNTS = ["accidents", "deaths", "injuries"]
 
 
-def join_earlier_accidents(
-    rows: DataFrame,
-    accidents: DataFrame,
-    reach_km: float,
-    occurred: tuple[Column, Column],
-    period_seconds: int,
+def join_watches(
+    events: DataFrame, time: str, watches: DataFrame, tiling: geo.Tiling, period_seconds: int
 ) -> DataFrame:
-    """Pair each row with the accidents in reach whose time lies in its ``occurred`` range.
+    """Pair each event with the watches that are in the tiling's reach and open at its ``time``.
 
-    Both sides have ``lat`` and ``lng``; the accident's become ``accident_lat`` and ``accident_lng``,
-    and ``distance_km`` is added. The join key is a tile and a period, so that a busy junction is
-    spread over the calendar. ``period_seconds`` should be about the length of the range.
+    Events have ``lat`` and ``lng``. Watches have ``watch_lat``, ``watch_lng``, and are open from
+    ``since`` to ``until``, both included. The join key is a tile and a period, so a busy junction
+    is spread over the calendar. Each watch is copied to all the keys it touches, so the watches
+    should be the smaller side and free of copies.
     """
-    tiling = geo.Tiling(reach_km)
-    keys = ["tile", "period"]
-    occurred_at = F.col("occurred_at")
-    periods = F.sequence(*(clock.period_of(end, period_seconds) for end in occurred))
-    probes = tiling.probes(rows, geo.position()).withColumn("period", F.explode(periods))
-    filed = accidents.withColumns(
-        {"tile": tiling.tile(geo.position()), "period": clock.period_of(occurred_at, period_seconds)}
-    ).withColumnsRenamed({"lat": "accident_lat", "lng": "accident_lng"})
-    here, there = geo.position(), geo.position("accident_")
+    periods = F.sequence(*(clock.period_of(end, period_seconds) for end in ("since", "until")))
+    # One long sorts fastest. Keys that share a hash only add pairs that the tests below refuse.
+    probes = (
+        tiling.probes(watches, WATCH)
+        .withColumn("period", F.explode(periods))
+        .withColumn("key", F.xxhash64("tile", "period"))
+    )
+    key = F.xxhash64(tiling.tile(), clock.period_of(time, period_seconds))
     return (
-        join_large(probes, filed, keys)
-        .where(occurred_at.between(*occurred) & geo.within_km(here, there, reach_km))
-        .withColumn("distance_km", geo.distance_km(here, there))
-        .drop(*keys)
+        join_large(events.withColumn("key", key), probes, ["key"])
+        .where(f"{time} >= since AND {time} <= until")
+        .where(geo.within_km(geo.HERE, WATCH, tiling.reach_km))
+        .drop("key", "tile", "period", "since", "until")
     )
 
 
@@ -52,35 +51,41 @@ def secondary_accidents(
     """The accidents that soon followed others nearby, each with its latest predecessor.
 
     The smallest gap keeps second reports of one accident from counting as its consequence.
-    Accidents at the same position and second are matched once, together.
+    Predecessors at one position and second are met as one row, and matches are counted inside the
+    join, so no pair is ever stored or shuffled.
     """
-    moment = ["lat", "lng", "happened_at"]
-    reports = materialize(
-        timed(accidents).select("record_id", "lat", "lng", F.col("occurred_at").alias(moment[-1]))
-    )
-    moments = reports.groupBy(*moment).agg(
-        F.count("*").alias("reports"), F.min("record_id").alias("primary_record_id")
+    reports, ids = materialize_with(
+        timed(accidents).select("record_id", "occurred_at", *geo.HERE),
+        lowest="coalesce(min(record_id), 0)",
+        highest="coalesce(max(record_id), 0)",
     )
-    happened_at, occurred_at = F.col("happened_at"), F.col("occurred_at")
-    occurred = tuple(happened_at - clock.duration(gap) for gap in (max_gap_seconds, min_gap_seconds))
-    pairs = join_earlier_accidents(
-        moments.select(*moment),
-        moments.withColumnRenamed("happened_at", "occurred_at"),
-        reach_km,
-        occurred,
-        max_gap_seconds,
+    watches = reports.groupBy(
+        F.expr("lat AS watch_lat"), F.expr("lng AS watch_lng"), F.expr("occurred_at AS primary_at")
+    ).agg(
+        F.expr("count(*) AS reports"),
+        F.expr("min(record_id) AS primary_record_id"),
+        F.expr(f"primary_at + {interval(min_gap_seconds)} AS since"),
+        F.expr(f"primary_at + {interval(max_gap_seconds)} AS until"),
     )
-    gap = (happened_at - occurred_at).cast("long").alias("gap_seconds")
-    followers = pairs.groupBy(*moment).agg(
-        F.sum("reports").alias("predecessors"),
-        F.min(F.struct(gap, "primary_record_id", "distance_km")).alias("latest"),
+    # One number orders predecessors by gap, then by id. A struct would make Spark sort the pairs.
+    id_range = ids["highest"] - ids["lowest"] + 1
+    number = "BIGINT" if id_range * (max_gap_seconds + 1) < 2**63 else "DECIMAL(38, 0)"
+    order = (
+        f"CAST(gap_seconds AS {number}) * {id_range}"
+        f" + (CAST(primary_record_id AS {number}) - ({ids['lowest']}))"
     )
-    return join_summary(reports, followers, moment).select(
-        "record_id",
-        "predecessors",
-        "latest.primary_record_id",
-        "latest.gap_seconds",
-        "latest.distance_km",
+    details = ["primary_record_id", "gap_seconds", *WATCH]
+    return (
+        join_watches(reports, "occurred_at", watches, geo.Tiling(reach_km, 3), 2 * max_gap_seconds)
+        .withColumn("gap_seconds", F.expr("bigint(occurred_at - primary_at)"))
+        .withColumn("place", F.expr(order))
+        .groupBy("record_id", *geo.HERE)
+        .agg(
+            F.sum("reports").alias("predecessors"),
+            *(F.min_by(name, "place").alias(name) for name in details),
+        )
+        .withColumn("distance_km", geo.distance_km(geo.HERE, WATCH))
+        .drop(*geo.HERE, *WATCH)
     )
 
 
@@ -93,34 +98,31 @@ def recent_accidents_near_points(
     total when it becomes known and leaves it when it grows too old, and the requests read that
     total, so a much-requested position is never paired with its accidents request by request.
     """
-    search, moment = ["lat", "lng", "day"], ["lat", "lng", "asked_at"]
-    requests = points.where(geo.on_globe(geo.position())).select("point_id", *moment)
-    asked = requests.select(*moment, clock.day_of("asked_at").alias("day"))
+    search, moment = [*WATCH, "day"], [*WATCH, "asked_at"]
+    requests = points.where(geo.on_globe()).selectExpr(
+        "point_id", "lat AS watch_lat", "lng AS watch_lng", "asked_at"
+    )
+    asked = requests.selectExpr(*moment, "date(asked_at) AS day", "true AS is_request")
     searches = asked.groupBy(*search).agg(
         F.min("asked_at").alias("first_asked"), F.max("asked_at").alias("last_asked")
     )
     so_far = Window.partitionBy(*search).orderBy("asked_at")
+    running = {name: F.sum(name).over(so_far) for name in _COUNTS}
     totals = (
         _changes_in_view(searches, timed(accidents), reach_km, days * clock.DAY)
-        .unionByName(asked.withColumn("is_request", F.lit(True)), allowMissingColumns=True)
+        .unionByName(asked, allowMissingColumns=True)
         .groupBy(*search, "asked_at")
         .agg(
             *measures.sums(*_COUNTS),
             F.max("occurred_at").alias("occurred_at"),
             F.max("is_request").alias("is_request"),
         )
-        .withColumns(
-            {
-                **{name: F.sum(name).over(so_far) for name in _COUNTS},
-                "occurred_at": F.max("occurred_at").over(so_far),
-            }
-        )
+        .withColumns({**running, "occurred_at": F.max("occurred_at").over(so_far)})
         .where("is_request")
     )
     # The latest accident is the last to leave the total, so it is in view whenever any is.
-    latest = F.when(F.col("accidents") > 0, F.col("occurred_at"))
-    return join_summary(requests, totals, moment).select(
-        "point_id", *_COUNTS, latest.alias("last_occurred_at")
+    return join_summary(requests, totals, moment).selectExpr(
+        "point_id", *_COUNTS, "if(accidents > 0, occurred_at, NULL) AS last_occurred_at"
     )
 
 
@@ -131,39 +133,46 @@ def vehicles_near_accidents(
     within_seconds: int = FRESH_ACCIDENT_SECONDS,
 ) -> DataFrame:
     """One row per vehicle fix and timed accident that it passed soon after the accident."""
-    pinged_at = F.col("pinged_at")
-    pairs = join_earlier_accidents(
-        fixes.select("ping_id", "vehicle_id", "pinged_at", "lat", "lng"),
-        accidents.select("record_id", "occurred_at", "lat", "lng"),
-        reach_km,
-        (pinged_at - clock.duration(within_seconds), pinged_at),
-        4 * within_seconds,
+    watches = accidents.selectExpr(
+        "record_id",
+        "occurred_at",
+        "lat AS watch_lat",
+        "lng AS watch_lng",
+        "occurred_at AS since",
+        f"occurred_at + {interval(within_seconds)} AS until",
+    )
+    return (
+        fixes.select("ping_id", "vehicle_id", "pinged_at", *geo.HERE)
+        .transform(join_watches, "pinged_at", watches, geo.Tiling(reach_km, 4), 4 * within_seconds)
+        .withColumn("seconds_after", F.expr("bigint(pinged_at - occurred_at)"))
+        .withColumn("distance_km", geo.distance_km(geo.HERE, WATCH))
+        .select("ping_id", "record_id", "vehicle_id", "seconds_after", "distance_km")
     )
-    seconds_after = (pinged_at - F.col("occurred_at")).cast("long").alias("seconds_after")
-    return pairs.select("ping_id", "record_id", "vehicle_id", seconds_after, "distance_km")
 
 
 def _changes_in_view(
     searches: DataFrame, accidents: DataFrame, reach_km: float, lookback_seconds: int
 ) -> DataFrame:
     """Signed counts at the ``asked_at`` times when accidents enter and leave each search's view."""
-    first, last, occurred_at = F.col("first_asked"), F.col("last_asked"), F.col("occurred_at")
-    lookback, instant = clock.duration(lookback_seconds), clock.duration(1e-6)
-    found = join_earlier_accidents(
-        searches,
-        accidents.select("lat", "lng", "occurred_at", "received_at", "deaths", "injuries"),
-        reach_km,
-        (first - lookback, last),
-        lookback_seconds,
-    )
-    enters = F.greatest(occurred_at + instant, "received_at", first)
-    leaves = occurred_at + lookback + instant
-    sign = F.col("accidents")
+    lookback, instant = interval(lookback_seconds), interval(1e-6)
+    watches = searches.selectExpr("*", f"first_asked - {lookback} AS since", "last_asked AS until")
     return (
-        found.where(enters < leaves)
-        .withColumn("accidents", F.explode(F.lit([1, -1])))
-        .withColumn("asked_at", F.when(sign > 0, enters).otherwise(leaves))
-        .where(F.col("asked_at") <= last)
-        .withColumns({name: sign * F.col(name) for name in ("deaths", "injuries")})
-        .select("lat", "lng", "day", "asked_at", "occurred_at", *_COUNTS)
+        accidents.select(*geo.HERE, "occurred_at", "received_at", "deaths", "injuries")
+        .transform(join_watches, "occurred_at", watches, geo.Tiling(reach_km), lookback_seconds)
+        .selectExpr(
+            "*",
+            f"greatest(occurred_at + {instant}, received_at, first_asked) AS enters",
+            f"occurred_at + {lookback} + {instant} AS leaves",
+        )
+        .where("enters < leaves AND enters <= last_asked")
+        .selectExpr("*", "explode(if(leaves <= last_asked, array(1, -1), array(1))) AS accidents")
+        .selectExpr(
+            *WATCH,
+            "day",
+            "if(accidents > 0, enters, leaves) AS asked_at",
+            "occurred_at",
+            "accidents",
+            "accidents * deaths AS deaths",
+            "accidents * injuries AS injuries",
+        )
     )

@@ -1,13 +1,15 @@
 """City, hour and cause tables, top lists, and figures about the grid as a whole."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import measures, scoring
-from hazardgrid.operators.grid import TOTALS, worst_first
-from hazardgrid.schemas import CELL
+from hazardgrid.operators.grid import TOTALS, classify_risk, worst_first
+from hazardgrid.runtime import materialize
+from hazardgrid.schemas import CAUSE_STATS, CELL, HOURLY_STATS
 
 MAX_HOTSPOTS = 100
 
@@ -19,35 +21,67 @@ _HOTSPOT_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class Tally:
+    """Additive totals per combination of some of ``city``, ``hour`` and ``cause``.
+
+    The summary table of each of those columns follows from them without another pass.
+    """
+
+    totals: DataFrame
+
+    @classmethod
+    def of(cls, accidents: DataFrame, *by: str) -> "Tally":
+        """Tally accidents by the given columns."""
+        return cls(accidents.groupBy(*by).agg(*_tallied()))
+
+    def cities(self) -> DataFrame:
+        """Casualties and mean speed limit per city, most accidents first."""
+        return (
+            self.totals.where("city IS NOT NULL")
+            .groupBy("city")
+            .agg(*measures.sums(*TOTALS), measures.merged_speed_limit())
+            .orderBy(*busiest_first())
+        )
+
+    def hours(self) -> DataFrame:
+        """Casualties per hour value, in order. The unknown hour is a row too, and comes first."""
+        hours = self.totals.groupBy("hour").agg(*measures.sums(*TOTALS))
+        return hours.toDF(*HOURLY_STATS.names).orderBy(F.asc_nulls_first("hour"))
+
+    def causes(self) -> DataFrame:
+        """Accidents and deaths per primary cause. The unknown cause is a row too."""
+        causes = self.totals.groupBy("cause").agg(*measures.sums("total_accidents", "total_deaths"))
+        return causes.toDF(*CAUSE_STATS.names)
+
+
+def cells_and_tally(
+    accidents: DataFrame, by: Sequence[str], *extra: Column
+) -> tuple[DataFrame, Tally]:
+    """``cell_totals`` with any ``extra`` measures, and a tally, both from a single pass."""
+    grouped = accidents.groupingSets([CELL, list(by)], *CELL, *by)
+    totals = materialize(grouped.agg(*_tallied(), *extra))
+    return totals.where("grid_lat IS NOT NULL").drop(*by), Tally(totals.where("grid_lat IS NULL"))
+
+
 def busiest_first() -> list[Column]:
     """The order in which cities are stored and shown."""
     return [F.desc("total_accidents"), F.asc("city")]
 
 
 def city_stats(accidents: DataFrame) -> DataFrame:
-    """Casualties and mean speed limit per city, most accidents first."""
-    return (
-        accidents.where(F.col("city").isNotNull())
-        .groupBy("city")
-        .agg(*measures.casualties("total_"), measures.avg_speed_limit())
-        .orderBy(*busiest_first())
-    )
+    """``Tally.cities`` for some accidents. Those without a city are left out."""
+    return Tally.of(accidents, "city").cities()
 
 
 def hourly_stats(accidents: DataFrame) -> DataFrame:
-    """Casualties per hour value, in order. The unknown hour is a row of its own and comes first."""
-    return (
-        accidents.groupBy("hour")
-        .agg(*measures.casualties())
-        .withColumnRenamed("accidents", "accident_count")
-        .orderBy(F.asc_nulls_first("hour"))
-    )
+    """``Tally.hours`` for some accidents."""
+    return Tally.of(accidents, "hour").hours()
 
 
 def cause_stats(accidents: DataFrame) -> DataFrame:
-    """Accidents and deaths per primary cause. The unknown cause is a row of its own."""
-    totals = accidents.groupBy("cause").agg(*measures.casualties())
-    return totals.select("cause", F.col("accidents").alias("count"), "deaths")
+    """``Tally.causes`` for some accidents."""
+    return Tally.of(accidents, "cause").causes()
 
 
 def top_causes(causes: DataFrame, top: int = 30) -> DataFrame:
@@ -85,7 +119,7 @@ def grid_summary(grid: DataFrame) -> DataFrame:
 
 def risk_distribution(grid: DataFrame) -> DataFrame:
     """One row with the cells per level, and the mean and highest score."""
-    return grid.agg(*_distribution_figures())
+    return _graded(grid).agg(*_distribution_figures())
 
 
 def overview(grid: DataFrame, cities: DataFrame) -> DataFrame:
@@ -93,13 +127,15 @@ def overview(grid: DataFrame, cities: DataFrame) -> DataFrame:
 
     Without any city, one row still carries the figures of the grid.
     """
-    busiest = top_cities(cities).select(
+    busiest = top_cities(cities).selectExpr(
         "city_rank",
         "city",
-        *(F.col(name).alias(name.replace("total_", "city_")) for name in TOTALS),
-        F.col("avg_speed_limit").alias("city_avg_speed_limit"),
+        "total_accidents AS city_accidents",
+        "total_deaths AS city_deaths",
+        "total_injuries AS city_injuries",
+        "avg_speed_limit AS city_avg_speed_limit",
     )
-    return _beside(busiest, grid.agg(*_summary_figures(), *_distribution_figures()))
+    return _beside(busiest, _graded(grid).agg(*_summary_figures(), *_distribution_figures()))
 
 
 def run_totals(grid: DataFrame, raw_records: int) -> DataFrame:
@@ -116,6 +152,10 @@ def run_report(grid: DataFrame, raw_records: int) -> DataFrame:
     return _beside(riskiest_cells(grid), run_totals(grid, raw_records))
 
 
+def _tallied() -> list[Column]:
+    return [*measures.casualties("total_"), *measures.speed_limit_parts()]
+
+
 def _summary_figures() -> list[Column]:
     return [
         F.count("*").alias("total_grid_cells"),
@@ -125,16 +165,21 @@ def _summary_figures() -> list[Column]:
     ]
 
 
+def _graded(grid: DataFrame) -> DataFrame:
+    """The cells with what ``_distribution_figures`` need. A stored grid may lack the levels."""
+    return classify_risk(grid).withColumn("tenths", scoring.tenths("risk_score"))
+
+
 def _distribution_figures() -> list[Column]:
-    score = F.col("risk_score")
-    level = scoring.risk_level(score)
+    levels = measures.counts(
+        high_risk_cells=f"risk_level = '{scoring.HIGH}'",
+        medium_risk_cells=f"risk_level = '{scoring.MEDIUM}'",
+        low_risk_cells=f"risk_level = '{scoring.LOW}'",
+    )
     return [
-        *(
-            F.count_if(level == name).alias(f"{name.lower()}_risk_cells")
-            for name in (scoring.HIGH, scoring.MEDIUM, scoring.LOW)
-        ),
-        measures.mean_score(score, decimals=2).alias("avg_risk_score"),
-        F.max(score).alias("max_risk_score"),
+        *levels,
+        measures.mean_score("tenths", cells="1", decimals=2).alias("avg_risk_score"),
+        F.max("risk_score").alias("max_risk_score"),
     ]
 
 

@@ -11,6 +11,7 @@ from hazardgrid.operators.grid import (
     surroundings_within,
     with_largest,
 )
+from hazardgrid.runtime import materialize_with
 
 # The two-sided 5% point of the standard normal distribution.
 CRITICAL_Z = 1.96
@@ -37,30 +38,31 @@ def smoothed_risk_surface(cells: DataFrame, bandwidth_km: float = 2.5) -> DataFr
             F.sum(raw * kernel).alias("smoothed_raw"),
         )
     )
-    score = scoring.percent_of(F.col("smoothed_raw"), F.col("largest"))
+    score = scoring.percent_of("smoothed_raw", "largest")
     return with_largest(surface, "smoothed_raw").withColumn("smoothed_score", score).drop("largest")
 
 
-def hotspot_significance(grid: DataFrame) -> DataFrame:
+def hotspot_significance(cells: DataFrame) -> DataFrame:
     """The Getis-Ord Gi* statistic of each cell together with the grid cells that touch it."""
-    raw = F.col("risk_score_raw")
-    deviation = F.when(F.min(raw) < F.max(raw), F.stddev_pop(raw))
-    cells, mean, deviation = map(F.lit, grid.agg(F.count("*"), F.avg(raw), deviation).first())
-    size = F.col("neighbourhood_cells")
-    z_score = F.try_divide(
-        F.col("neighbourhood_raw") - mean * size,
-        deviation * F.sqrt(F.try_divide(size * (cells - size), cells - 1)),
+    cells, whole_grid = materialize_with(
+        cells,
+        cells="count(*)",
+        mean="avg(risk_score_raw)",
+        deviation="if(min(risk_score_raw) < max(risk_score_raw), stddev_pop(risk_score_raw), 0)",
     )
+    spread = "sqrt(try_divide(neighbourhood_cells * (cells - neighbourhood_cells), cells - 1))"
+    z_score = f"try_divide(neighbourhood_raw - mean * neighbourhood_cells, deviation * {spread})"
     return (
-        surroundings(grid)
+        surroundings(cells)
         .groupBy(*near_cell())
         .agg(
             F.count("*").alias("neighbourhood_cells"),
-            F.sum(raw).alias("neighbourhood_raw"),
+            F.sum("risk_score_raw").alias("neighbourhood_raw"),
             F.bool_or(is_own_cell()).alias("has_accidents"),
         )
         .where("has_accidents")
-        .drop("has_accidents")
-        .withColumn("z_score", z_score)
+        .withColumns({name: F.lit(value) for name, value in whole_grid.items()})
+        .withColumn("z_score", F.expr(z_score))
         .withColumn("spot", verdict(F.col("z_score"), "hot", "cold", "neither"))
+        .drop("has_accidents", *whole_grid)
     )

@@ -1,13 +1,14 @@
 """Order and runs within vehicle tracks, without sorting a whole track in one task.
 
-A track is cut into slices of time. Each slice borrows the last minutes of the slice before it, which
-is all it needs to find a fix's predecessor, and runs that cross a border are joined up afterwards
-from their totals.
+A track is cut into slices of time. Each slice borrows the last minutes of the slice before it,
+which is all it needs to find a fix's predecessor, and runs that cross a border are joined up
+afterwards from their totals.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import clock
@@ -17,8 +18,12 @@ TRIP_GAP_SECONDS = 600
 
 _SLICE_SECONDS = 2 * clock.HOUR
 
-# A value per fix, and the aggregate (such as sum, min or max) that combines both it and its totals.
-Measure = tuple[Callable[[Column], Column], Column]
+
+class Measure(NamedTuple):
+    """An aggregate that can also combine its own results, such as ``sum``, and its SQL argument."""
+
+    combine: str
+    value: str
 
 
 def with_previous_fix(fixes: DataFrame, *columns: str) -> DataFrame:
@@ -26,41 +31,38 @@ def with_previous_fix(fixes: DataFrame, *columns: str) -> DataFrame:
 
     The previous values are meaningful only where the fix continues a trip.
     """
-    pinged_at, gap = F.col("pinged_at"), clock.duration(TRIP_GAP_SECONDS)
-    own_slice = clock.period_of(pinged_at, _SLICE_SECONDS)
-    slices = F.sequence(own_slice, clock.period_of(pinged_at + gap, _SLICE_SECONDS))
-    in_time = pinged_at <= F.col("previous_pinged_at") + gap
+    gap, in_slice = clock.interval(TRIP_GAP_SECONDS), _in_slice()
+    own_slice = clock.period_of("pinged_at", _SLICE_SECONDS)
+    slices = F.sequence(own_slice, clock.period_of(f"pinged_at + {gap}", _SLICE_SECONDS))
+    previous = {f"previous_{name}": F.lag(name).over(in_slice) for name in ("pinged_at", *columns)}
     return (
         fixes.withColumn("slice", F.explode(slices))
-        .withColumns(
-            {f"previous_{name}": F.lag(name).over(_in_slice()) for name in ("pinged_at", *columns)}
-        )
+        .withColumns(previous)
         .where(F.col("slice") == own_slice)
-        .withColumn("continues_trip", F.coalesce(in_time, F.lit(False)))
+        .withColumn("continues_trip", F.expr(f"(pinged_at <= previous_pinged_at + {gap}) IS TRUE"))
     )
 
 
-def summarise_runs(steps: DataFrame, starts: Column, measures: Mapping[str, Measure]) -> DataFrame:
-    """``vehicle_id`` and the measures of each run of rows that begins where ``starts`` is true.
+def summarise_runs(steps: DataFrame, starts: str, measures: Mapping[str, Measure]) -> DataFrame:
+    """``vehicle_id`` and the measures of each run of rows that begins where ``starts`` holds.
 
     ``steps`` come from ``with_previous_fix``, and every trip's first fix must start a run.
     """
-    piece = F.col("piece")
     so_far = _in_slice().rowsBetween(Window.unboundedPreceding, 0)
     pieces = (
-        steps.withColumn("piece", F.count_if(starts).over(so_far))
-        .groupBy("vehicle_id", "slice", piece)
-        .agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
+        steps.withColumn("piece", F.count_if(F.expr(starts)).over(so_far))
+        .groupBy("vehicle_id", "slice", "piece")
+        .agg(*(F.expr(f"{how}({value}) AS {name}") for name, (how, value) in measures.items()))
     )
     # Piece 0 carries on from the slice before, and a slice's last piece may carry on into the next.
-    # Only those two meet in the vehicle's null lane; the others are whole and stay with their slice.
-    is_whole = (piece > 0) & (piece < F.max(piece).over(Window.partitionBy("vehicle_id", "slice")))
-    in_lane = Window.partitionBy("vehicle_id", "lane").orderBy("slice", piece)
+    # Only those two meet in the vehicle's null lane; the others are whole and stay in their slice.
+    in_lane = Window.partitionBy("vehicle_id", "lane").orderBy("slice", "piece")
     return (
-        pieces.withColumn("lane", F.when(is_whole, F.col("slice")))
-        .withColumn("run", F.count_if(piece > 0).over(in_lane))
+        pieces.withColumn("last", F.max("piece").over(Window.partitionBy("vehicle_id", "slice")))
+        .withColumn("lane", F.expr("if(piece > 0 AND piece < last, slice, NULL)"))
+        .withColumn("run", F.expr("count_if(piece > 0)").over(in_lane))
         .groupBy("vehicle_id", "lane", "run")
-        .agg(*(combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()))
+        .agg(*(F.expr(f"{how}({name}) AS {name}") for name, (how, _) in measures.items()))
         .drop("lane", "run")
     )
 

@@ -7,7 +7,7 @@ accidents, however busy one city or cell is.
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import clock, measures, scoring
@@ -21,7 +21,7 @@ from hazardgrid.operators.grid import (
     worst_first,
 )
 from hazardgrid.operators.surfaces import verdict
-from hazardgrid.runtime import materialize
+from hazardgrid.runtime import materialize_with
 from hazardgrid.schemas import CELL
 
 MONTHS = range(1, 13)
@@ -50,17 +50,18 @@ def cell_level_history(accidents: DataFrame) -> DataFrame:
     """
     snapshot = F.col("snapshot")
     first_published = F.add_months(F.trunc(clock.day_of("received_at"), "month"), 1)
-    arrivals = materialize(
-        accidents.groupBy(*CELL, first_published.alias("snapshot")).agg(measures.harm())
+    arrivals, figures = materialize_with(
+        accidents.groupBy(*CELL, first_published.alias("snapshot")).agg(measures.harm()),
+        last_snapshot="unix_date(max(snapshot))",
     )
     history = Window.partitionBy(*CELL).orderBy(snapshot)
-    last_snapshot = F.lit(arrivals.agg(F.max(snapshot)).first()[0])
+    last_snapshot = F.date_from_unix_date(F.lit(figures["last_snapshot"]))
     unchanged_until = F.coalesce(F.add_months(F.lead(snapshot).over(history), -1), last_snapshot)
     grids = (
         arrivals.withColumns(
             {"risk_score_raw": F.sum("risk_score_raw").over(history), "until": unchanged_until}
         )
-        .withColumn("snapshot", F.explode(clock.month_starts(snapshot, F.col("until"))))
+        .withColumn("snapshot", F.explode(clock.month_starts("snapshot", "until")))
         .transform(normalize_score, ["snapshot"])
         .transform(classify_risk)
     )
@@ -79,30 +80,26 @@ def cell_level_history(accidents: DataFrame) -> DataFrame:
 
 def emerging_hotspots(accidents: DataFrame) -> DataFrame:
     """The Mann-Kendall test on each cell's twelve monthly counts, corrected for ties."""
-    monthly = F.array(*(F.count_if(F.col("month") == month) for month in MONTHS))
-    series, trend_s = F.col("series"), F.col("trend_s")
-
-    def add_up(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0), lambda so_far, value: so_far + value)
-
-    def rises_less_falls(count: Column, index: Column) -> Column:
-        earlier = F.slice(series, 1, index)
-        return add_up(F.transform(earlier, lambda before: F.signum(count - before).cast("int")))
-
-    def share_of_tie_correction(count: Column) -> Column:
-        tied = F.size(F.filter(series, lambda other: other == count))
-        return (tied - 1) * (2 * tied + 5)
-
     length = len(MONTHS)
-    untied = length * (length - 1) * (2 * length + 5)
-    variance = (untied - add_up(F.transform(series, share_of_tie_correction))) / 18
-    z_score = F.try_divide(trend_s - F.signum(trend_s), F.sqrt(variance))
+    series = ", ".join(f"count_if(month = {month})" for month in MONTHS)
+    rises_less_falls = f"""
+        aggregate(sequence(1, {length - 1}), 0, (total, later) -> aggregate(
+            slice(series, 1, later), total, (sum, count) -> sum + int(sign(series[later] - count))
+        ))"""
+    # A group of t equal counts takes t(t - 1)(2t + 5) off the variance, in t equal shares.
+    tie_correction = """
+        aggregate(
+            transform(series, count -> size(filter(series, other -> other = count))),
+            0, (total, tied) -> total + (tied - 1) * (2 * tied + 5)
+        )"""
+    variance = f"({length * (length - 1) * (2 * length + 5)} - {tie_correction}) / 18"
+    z_score = f"coalesce(try_divide(trend_s - sign(trend_s), sqrt({variance})), 0)"
     return (
         in_calendar(accidents)
         .groupBy(*CELL)
-        .agg(F.count("*").alias("accidents"), monthly.alias("series"))
-        .withColumn("trend_s", add_up(F.transform(series, rises_less_falls)))
-        .withColumn("z_score", F.coalesce(z_score, F.lit(0.0)))
+        .agg(F.count("*").alias("accidents"), F.expr(f"array({series}) AS series"))
+        .withColumn("trend_s", F.expr(rises_less_falls))
+        .withColumn("z_score", F.expr(z_score))
         .withColumn("trend", verdict(F.col("z_score"), "rising", "falling", "steady"))
         .drop("series")
     )
@@ -163,7 +160,7 @@ def recency_weighted_risk(
             F.sum(scoring.accident_harm() * F.pow(0.5, age / half_life_days)).alias("weighted_raw"),
         )
     )
-    score = scoring.percent_of(F.col("weighted_raw"), F.col("largest"))
+    score = scoring.percent_of("weighted_raw", "largest")
     return with_largest(cells, "weighted_raw").withColumn("weighted_score", score).drop("largest")
 
 

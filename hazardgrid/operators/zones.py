@@ -1,17 +1,22 @@
 """Point-in-polygon joins against rating zones, by the even-odd rule on flat coordinates."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.config import SERVICE_AREA, Box
-from hazardgrid.functions import geo, measures
-from hazardgrid.runtime import broadcast_if_small, materialize, spread
+from hazardgrid.functions import double, measures
+from hazardgrid.runtime import lookup_table, small_table, spread
+from hazardgrid.schemas import LONG, schema_of
 
-_TILE_DEGREES = 0.01
+_TILE_DEGREES = double(0.01)
 _ZONE_TOTALS = ["accidents", "deaths", "injuries", "risk_score_raw"]
 
+# Whether an edge crosses the ray that runs east from a row's position.
+_CROSSES_RAY = """
+    edge.south.lat <= lat AND lat < edge.north.lat
+    AND lng < edge.south.lng + (edge.north.lng - edge.south.lng)
+        * try_divide(lat - edge.south.lat, edge.north.lat - edge.south.lat)"""
+
 
 def with_zones(rows: DataFrame, zones: DataFrame, area: Box = SERVICE_AREA) -> DataFrame:
     """Add ``zone_ids``, the zones that contain each row; the rows must lie inside ``area``.
@@ -20,27 +25,13 @@ def with_zones(rows: DataFrame, zones: DataFrame, area: Box = SERVICE_AREA) -> D
     border crosses it, the tile lists the few edges at its latitude, and the row counts how many of
     them pass to its east.
     """
-    tiles = materialize(_tiles(zones, area))
-    size = tiles.agg(measures.total("size")).first()[0]
-    lat, lng = geo.position()
-
-    def crossed(edge: Column) -> Column:
-        south, north = edge["south"], edge["north"]
-        progress = F.try_divide(lat - south["lat"], north["lat"] - south["lat"])
-        return (
-            (south["lat"] <= lat)
-            & (lat < north["lat"])
-            & (lng < south["lng"] + progress * (north["lng"] - south["lng"]))
-        )
-
-    def contains_row(zone: Column) -> Column:
-        return zone["edges"].isNull() | (F.size(F.filter(zone["edges"], crossed)) % 2 == 1)
-
-    zone_ids = F.coalesce(F.filter("zones", contains_row)["zone_id"], F.array())
+    contains = f"zone.edges IS NULL OR size(filter(zone.edges, edge -> {_CROSSES_RAY})) % 2 = 1"
+    zone_ids = F.expr(f"filter(zones, zone -> {contains}).zone_id")
     return (
-        rows.withColumns({"band": _tile_number(lat), "tile": _tile_number(lng)})
-        .join(broadcast_if_small(tiles, size), ["band", "tile"], "left")
-        .select(*rows.columns, zone_ids.alias("zone_ids"))
+        rows.selectExpr("*", f"{_tile_number('lat')} AS band", f"{_tile_number('lng')} AS tile")
+        .join(lookup_table(_tiles(zones, area), size="sum(size)"), ["band", "tile"], "left")
+        .withColumn("zone_ids", F.coalesce(zone_ids, F.array()))
+        .drop("band", "tile", "zones", "size")
     )
 
 
@@ -55,8 +46,8 @@ def zone_risk(accidents: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy("zone_id")
         .agg(*measures.casualties(), measures.harm())
     )
-    no_zone = zones.sparkSession.range(1).select(F.lit(None).cast("long").alias("zone_id"))
-    residents = F.max(F.when(F.col("population") > 0, F.col("population")))
+    no_zone = small_table(zones.sparkSession, [(None,)], schema_of(zone_id=LONG))
+    residents = F.expr("max(if(population > 0, population, NULL))")
     return (
         harm.unionByName(zones.drop("boundary"), allowMissingColumns=True)
         .unionByName(no_zone, allowMissingColumns=True)
@@ -69,50 +60,55 @@ def zone_risk(accidents: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(zones: DataFrame, area: Box) -> DataFrame:
-    """Per tile of the area, its ``zones``; their ``edges`` are null if they cover all of it."""
-    ring = F.col("ring")
-    corners = F.filter(
-        "boundary", lambda at: (F.abs(at["lat"]) < math.inf) & (F.abs(at["lng"]) < math.inf)
+def _edges(zones: DataFrame) -> DataFrame:
+    """Each ``edge`` of each zone's ring from its southern to its northern end."""
+    is_finite = "abs(corner.lat) < double('inf') AND abs(corner.lng) < double('inf')"
+    ends = "corner, ring[(number + 1) % size(ring)]"
+    edge = f"struct(least({ends}) AS south, greatest({ends}) AS north)"
+    return (
+        zones.selectExpr("zone_id", f"filter(boundary, corner -> {is_finite}) AS ring")
+        .where("size(ring) >= 3")
+        .selectExpr("zone_id", f"explode(transform(ring, (corner, number) -> {edge})) AS edge")
     )
 
-    def edge_from(corner: Column, index: Column) -> Column:
-        ends = corner, F.get(ring, (index + 1) % F.size(ring))
-        return F.struct(F.least(*ends).alias("south"), F.greatest(*ends).alias("north"))
 
-    south, north = F.col("edge.south.lat"), F.col("edge.north.lat")
-    west, east = (end("edge.south.lng", "edge.north.lng") for end in (F.least, F.greatest))
-    zone_west = F.min(west).over(Window.partitionBy("zone_id", "band"))
-    middle = (F.col("band") + 0.5) * _TILE_DEGREES
-    on_border = F.bool_or(_tile_number(west) <= F.col("tile"))
+def _tiles(zones: DataFrame, area: Box) -> DataFrame:
+    """Per tile of the area, its ``zones``; their ``edges`` are null if they cover all of it."""
+    bands = _tile_range("edge.south.lat", "edge.north.lat", area.south, area.north)
+    # An edge matters to the tiles that it crosses, and to those of its zone west of it.
+    tiles = _tile_range("zone_west", "east", area.west, area.east)
+    on_border = f"bool_or({_tile_number('west')} <= tile)"
+    middle = f"(band + 0.5D) * {_TILE_DEGREES}"
     return (
-        spread(zones, "zone_id")
-        .select("zone_id", corners.alias("ring"))
-        .where(F.size(ring) >= 3)
-        .select("zone_id", F.explode(F.transform(ring, edge_from)).alias("edge"))
-        .withColumn("band", F.explode(_tile_range(south, north, area.south, area.north)))
-        .withColumn("zone_west", zone_west)
-        .withColumn("tile", F.explode(_tile_range(F.col("zone_west"), east, area.west, area.east)))
+        _edges(spread(zones, "zone_id"))
+        .selectExpr(
+            "*",
+            "least(edge.south.lng, edge.north.lng) AS west",
+            "greatest(edge.south.lng, edge.north.lng) AS east",
+            f"explode({bands}) AS band",
+        )
+        .withColumn("zone_west", F.min("west").over(Window.partitionBy("zone_id", "band")))
+        .selectExpr("*", f"explode({tiles}) AS tile")
         .groupBy("zone_id", "band", "tile")
         .agg(
-            F.when(on_border, F.collect_list("edge")).alias("edges"),
-            F.count_if((south <= middle) & (middle < north)).alias("crossings"),
+            F.expr(f"if({on_border}, collect_list(edge), NULL) AS edges"),
+            *measures.counts(crossings=f"edge.south.lat <= {middle} AND {middle} < edge.north.lat"),
         )
-        .where(F.col("edges").isNotNull() | (F.col("crossings") % 2 == 1))
+        .where("edges IS NOT NULL OR crossings % 2 = 1")
         .groupBy("band", "tile")
         .agg(
-            F.collect_list(F.struct("zone_id", "edges")).alias("zones"),
-            (F.count("*") + measures.total(F.array_size("edges"))).alias("size"),
+            F.expr("collect_list(struct(zone_id, edges)) AS zones"),
+            F.expr("count(*) + coalesce(sum(array_size(edges)), 0) AS size"),
         )
     )
 
 
-def _tile_number(coordinate: Column) -> Column:
-    return F.floor(coordinate / _TILE_DEGREES)
+def _tile_number(coordinate: str) -> str:
+    return f"floor({coordinate} / {_TILE_DEGREES})"
 
 
-def _tile_range(low: Column, high: Column, lowest: float, highest: float) -> Column:
+def _tile_range(low: str, high: str, lowest: float, highest: float) -> str:
     """The tile numbers from ``low`` to ``high`` within the given limits; null if there are none."""
-    first = _tile_number(F.greatest(low, F.lit(lowest)))
-    last = _tile_number(F.least(high, F.lit(highest)))
-    return F.when(first <= last, F.sequence(first, last))
+    first = _tile_number(f"greatest({low}, {double(lowest)})")
+    last = _tile_number(f"least({high}, {double(highest)})")
+    return f"if({first} <= {last}, sequence({first}, {last}), NULL)"

@@ -4,7 +4,6 @@ Given a ``results_dir``, these queries use the grid published there instead of c
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hazardgrid.config import DEFAULT_LAT, DEFAULT_LNG, DEFAULT_RADIUS_KM
 from hazardgrid.functions.geo import round_to
@@ -32,7 +31,7 @@ def export_risk_answers(
 def radius_join(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Every request paired with each scored cell in its radius."""
     index = inputs.index(spark, data_dir, results_dir)
-    distance = round_to(F.col("distance_km"), 3).alias("distance_km")
+    distance = round_to("distance_km", 3).alias("distance_km")
     pairs = proximity.radius_join(inputs.circles(spark, data_dir), index)
     return pairs.select("point_id", *CELL, distance, "total_accidents", "risk_score")
 

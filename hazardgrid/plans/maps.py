@@ -44,7 +44,7 @@ def smoothed_risk_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cells lie in statistically significant clusters of high or low risk."""
-    return surfaces.hotspot_significance(inputs.grid(spark, data_dir))
+    return surfaces.hotspot_significance(inputs.raw_cells(spark, data_dir))
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_basins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map divided into catchments, each around one local peak of risk."""
-    return regions.risk_basins(inputs.grid(spark, data_dir))
+    return regions.risk_basins(inputs.raw_cells(spark, data_dir))
 
 
 def response_sites(spark: SparkSession, data_dir: str, sites: int = 20) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazardgrid.functions import measures
 from hazardgrid.jobs import reconcile, refresh
 from hazardgrid.operators import summaries
+from hazardgrid.operators.grid import score_cells
 from hazardgrid.plans import inputs
 from hazardgrid.runtime import output_folder
 from hazardgrid.sources import results
@@ -96,8 +97,7 @@ def risk_distribution(
 
 def overview(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """The figures of the whole grid beside the ten cities with the most accidents."""
-    grid = _grid_with_severity(spark, data_dir, results_dir)
-    return summaries.overview(grid, _cities(spark, data_dir, results_dir))
+    return summaries.overview(*_grid_and_cities(spark, data_dir, results_dir))
 
 
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +108,8 @@ def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run's totals beside its ten riskiest cells. Its busiest cities go to the log."""
-    grid = inputs.grid(spark, data_dir)
-    refresh.log_top_lists(grid, _cities(spark, data_dir, None))
+    grid, cities = _grid_and_cities(spark, data_dir, None)
+    refresh.log_top_lists(grid, cities)
     return summaries.run_report(grid, inputs.records(spark, data_dir).count())
 
 
@@ -121,3 +121,13 @@ def _cities(spark: SparkSession, data_dir: str, results_dir: str | None) -> Data
     if results_dir is not None:
         return results.CITIES_CSV.read(spark, results_dir)
     return summaries.city_stats(inputs.accidents(spark, data_dir))
+
+
+def _grid_and_cities(
+    spark: SparkSession, data_dir: str, results_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    if results_dir is not None:
+        return results.read_grid(spark, results_dir), _cities(spark, data_dir, results_dir)
+    accidents = inputs.accidents(spark, data_dir)
+    cells, tally = summaries.cells_and_tally(accidents, ["city"], *measures.severity_counts())
+    return score_cells(cells), tally.cities()

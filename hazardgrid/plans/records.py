@@ -57,21 +57,17 @@ def recover_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_amendments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the amendments into the record store in ``out_dir``, and return its records."""
-    store = _loaded_store(spark, data_dir, out_dir)
-    store.merge(read_table(spark, data_dir, "record_amendments"))
-    return store.records()
+    """Merge the amendments into the record store in ``out_dir``, and return its stored table."""
+    return _amended_store(spark, data_dir, out_dir).table()
 
 
 def amend_risk_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the amendments, update the record store's grid, and show how each cell moved."""
-    store = _loaded_store(spark, data_dir, out_dir)
-    old_grid = store.update_grid()
-    store.merge(read_table(spark, data_dir, "record_amendments"))
-    return compare_grids(old_grid, store.update_grid())
+    store = _amended_store(spark, data_dir, out_dir)
+    return compare_grids(store.grid(version=0), store.grid())
 
 
-def _loaded_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> RecordStore:
-    store = RecordStore(spark, output_folder(spark, out_dir))
-    store.load(inputs.records(spark, data_dir))
+def _amended_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> RecordStore:
+    store = RecordStore(inputs.records(spark, data_dir), output_folder(spark, out_dir))
+    store.merge(read_table(spark, data_dir, "record_amendments"))
     return store

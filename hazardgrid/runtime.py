@@ -1,17 +1,21 @@
 """Sessions, the shared working folder, and the few execution hints that the jobs give Spark."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Lookup tables here have a handful of numeric columns, so this many rows stay under 100 MB.
-MAX_BROADCAST_ROWS = 1_000_000
+# Lookup tables here have a handful of short columns, so this many rows stay under 100 MB.
+MAX_BROADCAST_ROWS = 500_000
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +27,8 @@ _SESSION_SETTINGS = {
     ),
 }
 
+_choosing_folder = threading.Lock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results do not depend on the tuning."""
@@ -36,11 +42,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hazardgrid-"))
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if folder is None and not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hazardgrid-"))
     return context.getCheckpointDir()
 
 
@@ -55,6 +62,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, /, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and take named SQL aggregates of all the rows in the same pass."""
+    observation = Observation()
+    aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in figures.items())
+    return materialize(rows.observe(observation, *aggregates)), observation.get
+
+
+def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list:
+    """Run independent Spark actions side by side, and return their results in order."""
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheriting(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A few rows, or none, as a table whose size the optimiser knows."""
     records = [dict(zip(schema.names, row)) for row in rows]
@@ -64,10 +86,16 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType)
 def broadcast_if_small(lookup: DataFrame, size: int | None = None) -> DataFrame:
     """Mark ``lookup`` for broadcast if its ``size`` (by default its row count) allows it.
 
-    A larger table comes back unmarked and is joined by shuffle.
+    A larger table is joined by a sort, which can spill and whose hot keys Spark can split.
     """
     size = lookup.count() if size is None else size
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_ROWS else lookup
+    return lookup.hint("broadcast" if size <= MAX_BROADCAST_ROWS else "merge")
+
+
+def lookup_table(rows: DataFrame, size: str = "count(*)") -> DataFrame:
+    """Materialise one side of a join, and ``broadcast_if_small`` by the aggregate ``size``."""
+    rows, figures = materialize_with(rows, size=size)
+    return broadcast_if_small(rows, figures["size"] or 0)
 
 
 def join_summary(
@@ -86,7 +114,8 @@ def join_large(
 ) -> DataFrame:
     """Join two tables that both grow with the data, by a sort that can spill and split hot keys.
 
-    Spark's size estimates ignore ``explode``, so left to itself it may broadcast a huge side.
+    Spark's size estimates ignore ``explode``, so left to itself it may broadcast a huge side. The
+    right side's rows of one key are held together, so the side with hot keys belongs on the left.
     """
     return left.join(right.hint("merge"), list(keys), how)
 
@@ -103,7 +132,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, but each expression is evaluated once per row.
+    """Add or replace columns, evaluating each expression once per row.
 
     Spark copies a projected expression into every filter that mentions it. It does not copy the
     output of a generator, so the values are passed through a one-element array.
@@ -111,6 +140,6 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return (
         rows.withColumn("_values", F.explode(F.array(values)))
-        .withColumns({name: F.col(f"_values.{name}") for name in columns})
-        .drop("_values")
+        .drop(*columns)
+        .selectExpr("* EXCEPT (_values)", "_values.*")
     )

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from hazardgrid.config import DELIVERY_HEADERS, DELIVERY_PREFIX, DELIVERY_SUFFIX
 from hazardgrid.functions.csv import csv_fields
-from hazardgrid.functions.measures import total
 from hazardgrid.functions.text import is_blank
-from hazardgrid.runtime import broadcast_if_small, materialize
+from hazardgrid.runtime import broadcast_if_small, materialize_with, with_costly_columns
 
 logger = logging.getLogger(__name__)
 
@@ -68,38 +67,39 @@ def stream_lines(spark: SparkSession, folder: str, pattern: str, **options: str)
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give the first line of each file its lowest ``line_no``, while large files stay split."""
-    line_no = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
-    return scanned.select(
-        "file_name", line_no.otherwise(_AFTER_ALL_LINES).alias("line_no"), "line_text"
-    )
+    """Give the first line of each file its lowest ``line_no``, while large files stay split.
+
+    The numbers come straight from the scan, so a task that is run again repeats them exactly.
+    """
+    line_no = f"if(in_first_split, monotonically_increasing_id(), {_AFTER_ALL_LINES})"
+    return scanned.selectExpr("file_name", f"{line_no} AS line_no", "line_text")
 
 
 def file_layouts(lines: DataFrame, file_format: DeliveryFormat = POLICE_FORMAT) -> DataFrame:
     """One row per file: its ``status``, its header, its field positions and its data lines."""
-    header = F.regexp_replace(F.col("header.line_text"), r"^\uFEFF", "")
-    header_is_filled = ~is_blank(F.col("header.line_text"))
-    positions = [F.array_position("names", name).cast("int") for name in file_format.headers.values()]
+    wanted = F.lit(list(file_format.headers.values()))
     status = (
         F.when(~file_format.matches(F.col("file_name")), IGNORED)
         .when(F.array_contains("positions", 0), MISSING_FIELDS)
         .otherwise(READ)
     )
-    return materialize(
-        lines.groupBy("file_name")
+    return (
+        lines.withColumn("is_filled", ~is_blank("line_text"))
+        .groupBy("file_name")
         .agg(
-            F.min_by(F.struct("line_no", "line_text"), "line_no").alias("header"),
-            F.count_if(~is_blank(F.col("line_text"))).alias("filled_lines"),
+            F.expr("min(struct(line_no, is_filled, line_text)) AS header"),
+            F.expr("count_if(is_filled) AS filled_lines"),
         )
-        .withColumn("names", csv_fields(header))
-        .withColumn("positions", F.array(*positions))
-        .select(
+        .withColumn("names", csv_fields(r"regexp_replace(header.line_text, r'^\x{FEFF}', '')"))
+        .withColumn("positions", F.transform(wanted, lambda name: F.array_position("names", name)))
+        .withColumn("status", status)
+        .selectExpr(
             "file_name",
-            status.alias("status"),
-            F.col("header.line_no").alias("header_line"),
-            F.size("names").alias("header_fields"),
-            "positions",
-            (F.col("filled_lines") - header_is_filled.cast("long")).alias("data_lines"),
+            "status",
+            "header.line_no AS header_line",
+            "size(names) AS header_fields",
+            "CAST(positions AS ARRAY<INT>)",
+            "filled_lines - int(header.is_filled) AS data_lines",
         )
     )
 
@@ -108,17 +108,16 @@ def split_lines(
     lines: DataFrame, layouts: DataFrame, file_format: DeliveryFormat = POLICE_FORMAT
 ) -> DataFrame:
     """The data lines of the files in ``layouts``, with their width and their named fields."""
-    values = {
-        name: F.nullif(F.get("fields", F.get("positions", index) - 1), F.lit(""))
+    values = [
+        f"nullif(get(fields, positions[{index}] - 1), '') AS {name}"
         for index, name in enumerate(file_format.headers)
-    }
+    ]
     return (
-        lines.where(~is_blank(F.col("line_text")))
-        .join(broadcast_if_small(layouts), "file_name")
-        .where(F.col("line_no") > F.col("header_line"))
-        .withColumn("fields", csv_fields(F.col("line_text")))
-        .withColumns({"line_fields": F.size("fields"), **values})
-        .select("file_name", "status", "header_fields", "line_fields", *values)
+        lines.where(~is_blank("line_text"))
+        .join(layouts, "file_name")
+        .where("line_no > header_line")
+        .transform(with_costly_columns, {"fields": csv_fields("line_text")})
+        .selectExpr("file_name", "status", "header_fields", "size(fields) AS line_fields", *values)
     )
 
 
@@ -131,18 +130,22 @@ def parse_delivery(lines: DataFrame, file_format: DeliveryFormat = POLICE_FORMAT
         FileNotFoundError: if no file name matches.
     """
     lines = lines.where(file_format.matches(F.col("file_name")))
-    layouts = file_layouts(lines, file_format)
-    unusable = F.col("status") == MISSING_FIELDS
-    usable_lines = total(F.when(~unusable, F.col("data_lines")))
-    files, skipped, count = layouts.agg(F.count("*"), F.count_if(unusable), usable_lines).first()
-    if files == 0:
-        raise FileNotFoundError(f"the delivery holds no {file_format.pattern} file with any content")
-    if skipped:
-        named = layouts.where(unusable).orderBy("file_name").take(_FILES_NAMED_IN_WARNING)
+    layouts, found = materialize_with(
+        file_layouts(lines, file_format),
+        files="count(*)",
+        skipped=f"count_if(status != '{READ}')",
+        records=f"sum(if(status = '{READ}', data_lines, 0))",
+    )
+    if not found["files"]:
+        raise FileNotFoundError(f"the delivery holds no {file_format.pattern} file with content")
+    usable = F.col("status") == READ
+    if found["skipped"]:
+        named = layouts.where(~usable).orderBy("file_name").take(_FILES_NAMED_IN_WARNING)
         names = ", ".join(row.file_name for row in named)
-        logger.warning("skipping %d file(s) that lack a required header: %s", skipped, names)
-    records = split_lines(lines, layouts.where(~unusable), file_format)
-    return Delivery(records.select("file_name", *file_format.headers), count)
+        logger.warning("skipping %d file(s) without a required header: %s", found["skipped"], names)
+    lookup = broadcast_if_small(layouts.where(usable), found["files"])
+    records = split_lines(lines, lookup, file_format).select("file_name", *file_format.headers)
+    return Delivery(records, found["records"])
 
 
 def read_delivery(

@@ -1,5 +1,6 @@
 """The published result tables: how they are written, and how they are loaded again unchanged."""
 
+import csv
 import logging
 import uuid
 from dataclasses import dataclass
@@ -45,7 +46,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     Columns that the files lack come back null. A column may also go by its police header.
     """
     aliases = {header: name for name, header in DELIVERY_HEADERS.items()}
-    stored = [aliases.get(header, header) for header in _csv_reader(spark).csv(path).columns]
+    header = spark.read.text(path).first()
+    if header is None:
+        return small_table(spark, [], schema)
+    stored = [aliases.get(name, name) for name in next(csv.reader([header.value]))]
     types = {field.name: field.dataType for field in schema}
     layout = schemas.schema_of(**{name: types.get(name, schemas.TEXT) for name in stored})
     return _csv_reader(spark).schema(layout).csv(path).to(schema)

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from hazardgrid.functions import clock, measures
 from hazardgrid.operators.bursts import BURST_GAP_SECONDS, BURSTS, burst_pieces, merge_bursts
 from hazardgrid.operators.cleaning import clean_accidents, timed
-from hazardgrid.runtime import materialize
+from hazardgrid.runtime import materialize_with
 from hazardgrid.schemas import CELL
 from hazardgrid.streaming.base import RevisedTable, StreamingJob
-from hazardgrid.streaming.timing import is_late, time_span
+from hazardgrid.streaming.timing import TimeSpan, is_late
 
 _LATE_COLUMNS = ["record_id", "city", "occurred_at", "received_at", "deaths", "injuries"]
 
@@ -75,11 +75,12 @@ class AccidentBursts(StreamingJob):
         return self._bursts.rows().where(F.col("started_at") < F.col("ended_at"))
 
     def _merge(self, accidents: DataFrame, batch_id: int) -> None:
-        pieces = materialize(burst_pieces(accidents))
-        start, end = time_span(pieces, "started_at", "ended_at", margin=BURST_GAP_SECONDS)
+        pieces, span = materialize_with(
+            burst_pieces(accidents), first="string(min(started_at))", last="string(max(ended_at))"
+        )
         in_reach = (
             self._bursts.rows(before_batch=batch_id)
-            .where((F.col("ended_at") >= start) & (F.col("started_at") <= end))
+            .where(TimeSpan(**span).touches("started_at", "ended_at", margin=BURST_GAP_SECONDS))
             .join(pieces.select(*CELL).distinct(), CELL, "left_semi")
         )
         self._bursts.replace(in_reach, merge_bursts(in_reach.unionByName(pieces)), batch_id)

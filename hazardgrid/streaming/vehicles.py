@@ -1,7 +1,7 @@
 """Streams that follow fleet vehicles.
 
 A ping can arrive days late and must still take its place in the track. The fixes are therefore kept
-in a stored table and not in memory, and each batch looks up only the stretch of time that it covers.
+in a stored table and not in memory, and each batch looks up only the stretch of time it covers.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,17 +13,18 @@ from hazardgrid.operators.cleaning import assign_cells, clean_accidents, filter_
 from hazardgrid.operators.fleet import VISITS, risky_area_visits
 from hazardgrid.operators.spacetime import FRESH_ACCIDENT_SECONDS, vehicles_near_accidents
 from hazardgrid.operators.tracks import TRIP_GAP_SECONDS
-from hazardgrid.runtime import materialize
+from hazardgrid.runtime import broadcast_if_small, materialize, materialize_with
 from hazardgrid.schemas import DOUBLE, LONG, TIME, schema_of
 from hazardgrid.sources.batches import BatchTable
 from hazardgrid.streaming.base import RevisedTable, StreamingJob
-from hazardgrid.streaming.timing import is_late, time_span
+from hazardgrid.streaming.timing import TimeSpan, is_late
 
 _FIXES = schema_of(ping_id=LONG, vehicle_id=LONG, pinged_at=TIME, lat=DOUBLE, lng=DOUBLE)
 _ACCIDENTS = schema_of(record_id=LONG, occurred_at=TIME, lat=DOUBLE, lng=DOUBLE)
 _MATCHES = schema_of(
     ping_id=LONG, record_id=LONG, vehicle_id=LONG, seconds_after=LONG, distance_km=DOUBLE
 )
+_LOWEST_ID, _HIGHEST_ID = -(2**63), 2**63 - 1
 
 
 class RiskyAreaVisits(StreamingJob):
@@ -43,33 +44,39 @@ class RiskyAreaVisits(StreamingJob):
         return self._visits.rows().drop("last_ping_id")
 
     def _revise(self, pings: DataFrame, batch_id: int) -> None:
-        """Work out anew, per vehicle, the part of its track that the new fixes can affect."""
+        """Work out anew, per vehicle, the stretch of its track that the new fixes can affect.
+
+        That is the time around them, widened to take in whole every visit that reaches into it.
+        """
         new_fixes = _store_new_fixes(self._fixes, pings, batch_id)
-        gap = clock.duration(TRIP_GAP_SECONDS)
-        first, last = F.col("first"), F.col("last")
+        gap = clock.interval(TRIP_GAP_SECONDS)
         touched = new_fixes.groupBy("vehicle_id").agg(
-            _place(F.min("pinged_at") - gap, F.lit(-(2**63))).alias("first"),
-            _place(F.max("pinged_at") + gap, F.lit(2**63 - 1)).alias("last"),
+            _place(f"min(pinged_at) - {gap}", _LOWEST_ID).alias("start"),
+            _place(f"max(pinged_at) + {gap}", _HIGHEST_ID).alias("end"),
         )
-        start, end = time_span(new_fixes, "pinged_at", margin=TRIP_GAP_SECONDS)
-        entered = _place(F.col("entered_at"), F.col("first_ping_id"))
-        left = _place(F.col("last_seen_at"), F.col("last_ping_id"))
+        span = TimeSpan.of(new_fixes, "pinged_at")
+        entered = _place("entered_at", "first_ping_id")
+        left = _place("last_seen_at", "last_ping_id")
+        start, end = F.col("start"), F.col("end")
         outdated = (
             self._visits.rows(before_batch=batch_id)
-            .where((F.col("last_seen_at") >= start) & (F.col("entered_at") <= end))
+            .where(span.touches("entered_at", "last_seen_at", margin=TRIP_GAP_SECONDS))
             .join(touched, "vehicle_id")
-            .where((left >= first) & (entered <= last))
+            .where((left >= start) & (entered <= end))
         )
-        stretches = materialize(
+        stretches, figures = materialize_with(
             touched.union(outdated.select("vehicle_id", entered, left))
             .groupBy("vehicle_id")
-            .agg(F.min(first).alias("first"), F.max(last).alias("last"))
+            .agg(F.min(start).alias("start"), F.max(end).alias("end")),
+            vehicles="count(*)",
+            first="string(min(start.time))",
+            last="string(max(end.time))",
         )
         fixes = (
             self._fixes.read(last=batch_id)
-            .where(F.col("pinged_at").between(*time_span(stretches, "first.time", "last.time")))
-            .join(stretches, "vehicle_id")
-            .where(_place(F.col("pinged_at"), F.col("ping_id")).between(first, last))
+            .where(TimeSpan(figures["first"], figures["last"]).touches("pinged_at"))
+            .join(broadcast_if_small(stretches, figures["vehicles"]), "vehicle_id")
+            .where(_place("pinged_at", "ping_id").between(start, end))
             .select(*_FIXES.names)
         )
         self._visits.replace(outdated, risky_area_visits(assign_cells(fixes), self._grid), batch_id)
@@ -100,31 +107,32 @@ class VehiclesNearAccidents(StreamingJob):
 
     def _match(self, arrivals: DataFrame, batch_id: int) -> None:
         """Each pair is found in the one batch that brings the later of its two rows."""
-        arrivals, is_ping = materialize(arrivals), F.col("ping_id").isNotNull()
-        new_fixes = _store_new_fixes(self._fixes, arrivals.where(is_ping), batch_id)
-        new_accidents = self._accidents.write(arrivals.where(~is_ping), batch_id)
-
-        around_fixes = time_span(new_fixes, "pinged_at", margin=FRESH_ACCIDENT_SECONDS)
-        around_accidents = time_span(new_accidents, "occurred_at", margin=FRESH_ACCIDENT_SECONDS)
-        accidents = self._accidents.read(last=batch_id)
-        earlier_fixes = self._fixes.read(last=batch_id - 1)
-        for_new_fixes = vehicles_near_accidents(
-            new_fixes, accidents.where(F.col("occurred_at").between(*around_fixes))
+        arrivals = materialize(arrivals)
+        new_fixes = _store_new_fixes(self._fixes, arrivals.where("ping_id IS NOT NULL"), batch_id)
+        new_accidents = self._accidents.write(arrivals.where("ping_id IS NULL"), batch_id)
+
+        fresh = FRESH_ACCIDENT_SECONDS
+        accidents = self._accidents.read(last=batch_id).where(
+            TimeSpan.of(new_fixes, "pinged_at").touches("occurred_at", margin=fresh)
         )
-        for_earlier_fixes = vehicles_near_accidents(
-            earlier_fixes.where(F.col("pinged_at").between(*around_accidents)), new_accidents
+        earlier_fixes = self._fixes.read(last=batch_id - 1).where(
+            TimeSpan.of(new_accidents, "occurred_at").touches("pinged_at", margin=fresh)
         )
+        for_new_fixes = vehicles_near_accidents(new_fixes, accidents)
+        for_earlier_fixes = vehicles_near_accidents(earlier_fixes, new_accidents)
         self._matches.write(for_new_fixes.union(for_earlier_fixes), batch_id)
 
 
 def _store_new_fixes(fixes: BatchTable, pings: DataFrame, batch_id: int) -> DataFrame:
     """Store and return the pings of a batch that no earlier batch had, each once."""
-    pings = pings.select(*_FIXES.names)
-    same_period = F.col("pinged_at").between(*time_span(pings, "pinged_at"))
-    seen = fixes.read(last=batch_id - 1).where(same_period)
-    return fixes.write(pings.distinct().join(seen, "ping_id", "left_anti"), batch_id)
+    new_fixes = pings.select(*_FIXES.names).dropDuplicates(["ping_id"])
+    if batch_id > 0:
+        same_period = TimeSpan.of(pings, "pinged_at").touches("pinged_at")
+        seen = fixes.read(last=batch_id - 1).where(same_period)
+        new_fixes = new_fixes.join(seen, "ping_id", "left_anti")
+    return fixes.write(new_fixes, batch_id)
 
 
-def _place(time: Column, ping_id: Column) -> Column:
+def _place(time: str, ping_id: str | int) -> Column:
     """A place in a vehicle's track. Fixes with equal times are ordered by their ids."""
-    return F.struct(time.alias("time"), ping_id.alias("ping_id"))
+    return F.expr(f"struct({time} AS time, bigint({ping_id}) AS ping_id)")
