@@ -17,7 +17,7 @@ from tests.support import after, numbered, record
 NAN, INF = math.nan, math.inf
 
 ODD_TEXT = {
-    "lat": ["", " ", "NaN", "25.05d", "0x19p0", "\t25.05", "25.05\n", "2505e-2", " +25.05 ", "21.5"],
+    "lat": ["", " ", "NaN", "25.05d", "0x19p0", "\t25.05", "25.05\n", "2505e-2", " +25.0 ", "21.5"],
     "lng": ["Infinity", "121,52", "119.195", "122.5", "122.50001", "121.", "１２１.５"],
     "party_order": ["01", "1 ", "1.0", "１", "0", "-2", "2\n", "99999999999"],
     "time_text": ["240000", "83000", "8:30", "126100", "120060", "-10000", " 50000", "", "7."],
@@ -143,12 +143,17 @@ def delivered_files(draw):
     }
 
 
-def delivery_lines(draw):
-    rows = [
+def archived(files):
+    """Files as the rows of ``delivery_lines``, whose numbers need not start at 1."""
+    return [
         {"file_name": name, "line_no": number, "line_text": line}
-        for name, lines in delivered_files(draw).items()
+        for name, lines in files.items()
         for number, line in enumerate(lines, 3)
     ]
+
+
+def delivery_lines(draw):
+    rows = archived(delivered_files(draw))
     draw.shuffle(rows)
     return rows
 
@@ -171,7 +176,7 @@ def record_amendments(draw, records):
 
 def query_points(draw):
     radii = [None, None, 0.0, 0.3, 2.0, 5.0, 10.0, 25.0, 600.0, 7300.0, 2e4, INF, -1.0, -INF, NAN]
-    far = [(90.0, 0.0), (-90.0, 9.0), (25.0, 180.0), (25.0, -180.0), (-25.05, -58.48), (80.0, -60.0)]
+    far = [(90, 0), (-90, 9), (25, 180), (25, -180), (-25.05, -58.48), (80, -60)]
     on_cells = [(25.05, 121.52), (25.045, 121.52), (25.05, 121.515), (25.045, 121.515)]
     circles = [(place, radius) for place in ODD_POSITIONS + far + on_cells for radius in radii]
     circles += [(position(draw), draw.choice(radii)) for _ in range(300)]
@@ -246,11 +251,12 @@ def rating_zones(draw):
         (lat, lng), ring = position(draw), []
         for corner in range(corners):
             angle, reach = 2 * math.pi * corner / corners, draw.uniform(0.003, 0.06)
-            ring.append({"lat": lat + reach * math.sin(angle), "lng": lng + reach * math.cos(angle)})
+            north, east = reach * math.sin(angle), reach * math.cos(angle)
+            ring.append({"lat": lat + north, "lng": lng + east})
         return ring
 
     closed, holey = star(9), star(12)
-    holey[3:3] = [None, {"lat": None, "lng": 121.0}, {"lat": NAN, "lng": 0.0}, {"lat": 1.0, "lng": INF}]
+    holey[3:3] = [None, {"lat": None, "lng": 121}, {"lat": NAN, "lng": 0}, {"lat": 1, "lng": INF}]
     vast = [{"lat": lat, "lng": lng} for lat, lng in [(-80, -170), (-80, 1e9), (25.04001, 121.6)]]
     rings = [None, [], star(2), star(3), star(40)[::-1], closed + closed[:1], holey, vast]
     rings.append(draw.sample(star(7), 7))

@@ -6,18 +6,26 @@ from hazardgrid.runtime import build_session
 from tests.awkward import awkward_tables
 from tests.support import data_folder
 
+# The inputs are tiny, so the time goes into start-up and not into hot loops.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+
+@pytest.fixture(scope="session")
+def checkpoint_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("shared")
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(checkpoint_dir):
     session = build_session(
         "hazardgrid-tests",
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(checkpoint_dir),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The inputs are tiny, so the time goes into start-up and not into hot loops.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             # Wall-clock times must not be bent by a zone that has daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -1,5 +1,6 @@
 """Builders of small tables, and comparisons of results. All rows here are made up for the tests."""
 
+import contextlib
 import datetime
 import math
 from pathlib import Path
@@ -105,6 +106,41 @@ def run_sql(data_dir, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(data_dir, name):
+    """The rows of the SQL statement of that name, as dictionaries."""
+    return run_sql(data_dir, sql.statement(name)).to_pylist()
+
+
+def write_files(folder, files, line_end="\n"):
+    """Write lists of lines by file name into a folder."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (Path(folder) / name).write_bytes("".join(line + line_end for line in lines).encode())
+    return str(folder)
+
+
+@contextlib.contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def groups_of(nodes, links):
+    """The lowest node connected to each node, by repeated relaxation."""
+    lowest = {node: node for node in nodes}
+    while apart := [(a, b) for a, b in links if lowest[a] != lowest[b]]:
+        for a, b in apart:
+            lowest[a] = lowest[b] = min(lowest[lowest[a]], lowest[lowest[b]])
+    return lowest
+
+
 def tuples(frame):
     return [tuple(row) for row in frame.collect()]
 
@@ -128,10 +164,10 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(frame, name, data_dir):
     """A result has the columns, types and rows of the SQL statement of that name."""
-    actual, expected = frame.toArrow(), run_sql(data_dir, sql.statement(name))
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(*(list(zip(*result.to_pydict().values())) for result in (actual, expected)))
+    actual, stated = frame.toArrow(), run_sql(data_dir, sql.statement(name))
+    assert actual.schema.names == stated.schema.names
+    assert actual.schema.types == stated.schema.types
+    assert_same_rows(*(list(zip(*result.to_pydict().values())) for result in (actual, stated)))
 
 
 def kilometres(start, end):
