@@ -1,12 +1,10 @@
-"""Insurance territories, drawn by cutting the service area like a regression tree.
+"""Insurance territories, grown by merging neighbouring regions of similar risk.
 
-Every territory is a rectangle of cells, so it is connected and easy to publish, and together they
-cover the area without gaps, so any future address has exactly one.
+Only regions that share a side ever merge, so each territory is connected. Together they cover the
+service area without gaps, so any future address has exactly one.
 """
 
 import math
-from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,147 +12,153 @@ from pyspark.sql import functions as F
 from hazardgrid.config import RESOLUTION, SERVICE_AREA
 from hazardgrid.functions import double, geo, measures
 from hazardgrid.operators.cleaning import assign_cells, filter_bounds
+from hazardgrid.operators.components import connected_components, relabel
+from hazardgrid.operators.grid import with_cell_values
 from hazardgrid.operators.surfaces import smoothed_risk_surface
-from hazardgrid.runtime import broadcast_if_small, lookup_table, materialize_with, small_table
-from hazardgrid.schemas import CELL, INT, schema_of
+from hazardgrid.runtime import broadcast_if_small, materialize, materialize_with
+from hazardgrid.schemas import CELL
 
+# Regions start as square blocks of these sides, the largest that hold little enough of the book
+# for a territory to need this many of them.
+_BLOCK_SIDES = (2, 4, 8, 16, 32)
+_BLOCKS_PER_TERRITORY = 16
 
-class _Rectangle(NamedTuple):
-    """Rows and columns of cells, all four included."""
-
-    south: int
-    north: int
-    west: int
-    east: int
-
-    def cut(self, between_rows: bool, line: int) -> list["_Rectangle"]:
-        """The parts up to and after a row or column."""
-        if between_rows:
-            return [self._replace(north=line), self._replace(south=line + 1)]
-        return [self._replace(east=line), self._replace(west=line + 1)]
-
-
-_RECTANGLES = schema_of(territory_id=INT, **dict.fromkeys(_Rectangle._fields, INT))
-_BOUNDS = {"south": "min_lat", "north": "max_lat", "west": "min_lng", "east": "max_lng"}
+# An empty cell weighs this much of a policy, so that a region without any still has a centre.
+_EMPTY_CELL_WEIGHT = 1e-4
 
 
 def rating_territories(
     policies: DataFrame,
     cells: DataFrame,
-    min_policies: int = 100,
+    min_policies: int = 50,
     max_territories: int = 100,
-    max_aspect: float = 3.0,
+    compactness_km: float = 20.0,
 ) -> DataFrame:
-    """One row per territory: its outermost cell centres, its policies, and their location risk.
+    """One row per cell of the service area, with its ``territory_id`` and that territory's figures.
+
+    ``location_risk`` is a cell's smoothed score, ``territory_risk`` its mean over the territory's
+    policies, and ``relativity`` that mean over the whole book's. Unless the book is smaller, a
+    territory holds ``min_policies`` and at least its share of a book of ``max_territories``.
 
-    Location risk is the smoothed score at a policy's address. A rectangle is cut where that best
-    separates high from low risk, as long as neither part is more than ``max_aspect`` times as long
-    as wide, and both keep ``min_policies`` and their share of a book of ``max_territories``.
-    ``relativity`` is the territory's mean risk over that of the whole book.
+    A region that is still too small joins its most similar neighbour, where ``compactness_km`` of
+    distance count like one standard deviation of risk. All such regions choose at once, so each
+    pass at least halves their number.
     """
     book, whole = materialize_with(
-        _book(policies, cells), policies="coalesce(sum(policies), 0)", risk="coalesce(sum(risk), 0)"
+        _book(policies, cells),
+        policies="sum(policies)",
+        risk="sum(policies * location_risk) / greatest(sum(policies), 1)",
+        squared_risk="sum(policies * pow(location_risk, 2)) / greatest(sum(policies), 1)",
     )
-    min_policies = max(min_policies, math.ceil(whole["policies"] / max_territories))
-
-    edges = (getattr(SERVICE_AREA, side) for side in _Rectangle._fields)
-    finished, pending = [], [_Rectangle(*(round(edge / RESOLUTION) for edge in edges))]
-    while pending:
-        cuts = _best_cuts(_within(book.where("policies > 0"), pending), min_policies, max_aspect)
-        finished += [area for number, area in enumerate(pending, 1) if number not in cuts]
-        pending = [part for number, cut in cuts.items() for part in pending[number - 1].cut(*cut)]
-
-    mean = "try_divide(risk, policies)"
-    return (
-        _within(book, sorted(finished))
-        .groupBy("territory_id", *(geo.cell_centre(side).alias(n) for side, n in _BOUNDS.items()))
-        .agg(*measures.sums("policies", "risk_score_raw", "risk", "squared_risk"))
-        .selectExpr(
-            "* EXCEPT (risk, squared_risk)",
-            f"{mean} AS mean_location_risk",
-            f"sqrt(abs(try_divide(squared_risk, policies) - pow({mean}, 2))) AS risk_deviation",
-            f"try_divide({mean} * {whole['policies']}, {double(whole['risk'])}) AS relativity",
-        )
+    min_policies = max(1, min_policies, math.ceil(whole["policies"] / max_territories))
+    deviation = math.sqrt(max(whole["squared_risk"] - whole["risk"] ** 2, 1e-12))
+    in_cells = compactness_km / (RESOLUTION * geo.KM_PER_DEGREE)
+    units = {"location_risk": deviation, "row": in_cells, "column": in_cells}
+
+    book = materialize(_with_block(book, min_policies / _BLOCKS_PER_TERRITORY))
+    regions = _merge_small_regions(book, min_policies, units)
+    placed = book.join(broadcast_if_small(regions), "block")
+    territories = placed.groupBy("region").agg(
+        F.expr("min(block) AS first_block"),
+        F.expr("sum(policies) AS territory_policies"),
+        F.expr("try_divide(sum(policies * location_risk), sum(policies)) AS territory_risk"),
+    )
+    # Territories are numbered from the south. There are at most ``max_territories`` to sort.
+    number = F.row_number().over(Window.orderBy("first_block"))
+    numbered = broadcast_if_small(territories.withColumn("territory_id", number), max_territories)
+    return placed.join(numbered, "region").selectExpr(
+        *CELL,
+        "policies",
+        "location_risk",
+        "territory_id",
+        "territory_policies",
+        "territory_risk",
+        f"try_divide(territory_risk, {double(whole['risk'])}) AS relativity",
     )
 
 
 def with_territory(policies: DataFrame, territories: DataFrame) -> DataFrame:
-    """Add the ``territory_id`` and ``relativity`` of each address in the service area."""
-    rows, columns = (
-        F.sequence(geo.cell_number(f"min_{axis}"), geo.cell_number(f"max_{axis}"))
-        for axis in geo.HERE
-    )
-    cells = (
-        territories.withColumn("row", F.explode(rows))
-        .withColumn("column", F.explode(columns))
-        .select("row", "column", "territory_id", "relativity")
-    )
-    row, column = (F.when(geo.in_box(), geo.cell_number(axis)) for axis in geo.HERE)
+    """Add each policy's ``territory_id`` and ``relativity``; null outside the service area."""
+    added = ["territory_id", "relativity"]
     return (
-        policies.withColumns({"row": row, "column": column})
-        .join(lookup_table(cells), ["row", "column"], "left")
-        .drop("row", "column")
+        with_cell_values(assign_cells(policies), territories, *added)
+        .withColumns({name: F.when(geo.in_box(), F.col(name)) for name in added})
+        .drop(*CELL)
     )
 
 
 def _book(policies: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per ``row`` and ``column``: the policies, the sums of their risk, and the cell's own harm."""
+    """Every cell of the service area with its ``policies`` and its ``location_risk``."""
     homes = assign_cells(filter_bounds(policies)).groupBy(*CELL).agg(F.count("*").alias("policies"))
+    risk = smoothed_risk_surface(cells).selectExpr(*CELL, "smoothed_score AS location_risk")
+    area = _all_cells(policies.sparkSession)
+    return area.join(homes, CELL, "left").join(risk, CELL, "left").fillna(0)
+
+
+def _all_cells(spark: SparkSession) -> DataFrame:
+    """The centres of the area's cells, with ``row`` and ``column`` counted from its south-west."""
+    area = SERVICE_AREA
+    south, north = round(area.south / RESOLUTION), round(area.north / RESOLUTION)
+    west, east = round(area.west / RESOLUTION), round(area.east / RESOLUTION)
     return (
-        homes.join(smoothed_risk_surface(cells), CELL, "full")
-        .fillna(0)
-        .select(
-            geo.cell_number("grid_lat").alias("row"),
-            geo.cell_number("grid_lng").alias("column"),
-            "policies",
-            "risk_score_raw",
-            F.expr("policies * smoothed_score AS risk"),
-            F.expr("policies * pow(smoothed_score, 2) AS squared_risk"),
-        )
+        spark.range(north - south + 1)
+        .selectExpr("id AS row", f"explode(sequence(0L, {east - west})) AS column")
+        .withColumn("grid_lat", geo.cell_centre(f"(row + {south})"))
+        .withColumn("grid_lng", geo.cell_centre(f"(column + {west})"))
     )
 
 
-def _within(book: DataFrame, rectangles: Sequence[_Rectangle]) -> DataFrame:
-    """Add to each cell the bounds of its rectangle, and its number from 1 as ``territory_id``."""
-    strips = _strips(book.sparkSession, rectangles)
-    return book.join(strips, "row").where("column BETWEEN west AND east")
+def _with_block(book: DataFrame, max_policies: float) -> DataFrame:
+    """Add the largest ``block`` around each cell with at most so many policies, or else its own."""
+
+    def corner(side: int) -> str:
+        return f"shiftleft(row - row % {side}, 32) + column - column % {side}"
 
+    block = F.expr(corner(1))
+    for side in _BLOCK_SIDES:
+        policies = F.sum("policies").over(Window.partitionBy("square", F.expr(corner(side))))
+        block = F.when(policies <= max_policies, F.expr(corner(side))).otherwise(block)
+    return book.withColumn("square", F.expr(corner(_BLOCK_SIDES[-1]))).withColumn("block", block)
 
-def _strips(spark: SparkSession, rectangles: Sequence[_Rectangle]) -> DataFrame:
-    numbered = [(number, *area) for number, area in enumerate(rectangles, 1)]
-    strips = small_table(spark, numbered, _RECTANGLES).selectExpr(
-        "*", "explode(sequence(south, north)) AS row"
+
+def _borders(book: DataFrame) -> DataFrame:
+    """The pairs of blocks, ``src`` and ``dst``, that share a side, in both directions."""
+    to_north_and_east = "stack(2, row + 1, column, row, column + 1) AS (row, column)"
+    return (
+        book.selectExpr("block AS other", to_north_and_east)
+        .join(book, ["row", "column"])
+        .where("block != other")
+        .selectExpr("stack(2, block, other, other, block) AS (src, dst)")
+        .distinct()
     )
-    return broadcast_if_small(strips, sum(area.north - area.south + 1 for area in rectangles))
-
-
-def _best_cuts(book: DataFrame, min_policies: int, max_aspect: float) -> dict[int, tuple]:
-    """The allowed cut that removes the most variance, for each rectangle that has one."""
-    both_directions = """
-        stack(2,
-            true, row, (row - south + 1) / width, (north - row) / width,
-            false, column, (column - west + 1) / height, (east - column) / height
-        ) AS (between_rows, line, aspect_before, aspect_after)"""
-    contrast = "try_divide(risk_before, before) - try_divide(risk_after, after)"
-    whole = Window.partitionBy("territory_id", "between_rows")
-    up_to_line = whole.orderBy("line")
-    sides = {}
-    for prefix, value in (("", "policies"), ("risk_", "risk")):
-        sides[f"{prefix}before"] = F.sum(value).over(up_to_line)
-        sides[f"{prefix}after"] = F.sum(value).over(whole) - sides[f"{prefix}before"]
-    cuts = (
-        book.selectExpr("*", "north - south + 1 AS height", "east - west + 1 AS width")
-        .selectExpr("territory_id", "policies", "risk", both_directions)
-        .repartition("territory_id")
-        .groupBy("territory_id", "between_rows", "line", "aspect_before", "aspect_after")
-        .agg(*measures.sums("policies", "risk"))
-        .withColumns(sides)
-        .where(f"least(before, after) >= {min_policies}")
-        .where(f"least(aspect_before, aspect_after) * {double(max_aspect)} >= 1")
-        .where(f"greatest(aspect_before, aspect_after) <= {double(max_aspect)}")
-        .selectExpr("*", f"float(pow({contrast}, 2) * before * after / (before + after)) AS gain")
-        .where("gain > 1e-9")
-        .groupBy("territory_id")
-        .agg(F.expr("max(struct(gain, between_rows, line)) AS best"))
+
+
+def _merge_small_regions(book: DataFrame, min_policies: int, units: dict[str, float]) -> DataFrame:
+    """The final ``region`` of each ``block``. Likeness is distance in the given ``units``."""
+    weight = f"(policies + {double(_EMPTY_CELL_WEIGHT)})"
+    blocks = book.groupBy("block").agg(
+        F.expr("block AS region"),
+        F.expr(f"sum({weight}) AS weight"),
+        *measures.sums("policies"),
+        *(F.expr(f"sum({weight} * {name}) / {double(units[name])} AS {name}") for name in units),
     )
-    return {row.territory_id: (row.best.between_rows, row.best.line) for row in cuts.collect()}
+    borders = materialize(_borders(book))
+    centre = ", ".join(f"sum({name}) / sum(weight) AS {name}" for name in units)
+    # Single precision hides the order of summation, so that reruns break ties alike.
+    difference = f"float({' + '.join(f'pow(own.{name} - other.{name}, 2)' for name in units)})"
+    while True:
+        blocks, figures = materialize_with(blocks, blocks="count(*)")
+        labels = broadcast_if_small(blocks.select("block", "region"), figures["blocks"])
+        regions = blocks.groupBy("region").agg(F.expr(f"struct(sum(policies) AS size, {centre})"))
+        regions = broadcast_if_small(regions, figures["blocks"])
+        merges = connected_components(
+            relabel(relabel(borders, "src", labels), "dst", labels)
+            .join(regions.toDF("src", "own"), "src")
+            .join(regions.toDF("dst", "other"), "dst")
+            .where(f"src != dst AND own.size < {min_policies}")
+            .groupBy("src")
+            .agg(F.expr(f"min_by(dst, struct({difference}, dst)) AS dst"))
+        )
+        if merges.isEmpty():
+            return blocks.select("block", "region")
+        blocks = relabel(blocks, "region", merges)

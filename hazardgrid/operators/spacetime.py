@@ -157,7 +157,8 @@ def _changes_in_view(
     lookback, instant = interval(lookback_seconds), interval(1e-6)
     watches = searches.selectExpr("*", f"first_asked - {lookback} AS since", "last_asked AS until")
     return (
-        accidents.select(*geo.HERE, "occurred_at", "received_at", "deaths", "injuries")
+        accidents.groupBy(*geo.HERE, "occurred_at", "received_at")
+        .agg(*measures.casualties())
         .transform(join_watches, "occurred_at", watches, geo.Tiling(reach_km), lookback_seconds)
         .selectExpr(
             "*",
@@ -165,14 +166,12 @@ def _changes_in_view(
             f"occurred_at + {lookback} + {instant} AS leaves",
         )
         .where("enters < leaves AND enters <= last_asked")
-        .selectExpr("*", "explode(if(leaves <= last_asked, array(1, -1), array(1))) AS accidents")
+        .selectExpr("*", "explode(if(leaves <= last_asked, array(1, -1), array(1))) AS sign")
         .selectExpr(
             *WATCH,
             "day",
-            "if(accidents > 0, enters, leaves) AS asked_at",
+            "if(sign > 0, enters, leaves) AS asked_at",
             "occurred_at",
-            "accidents",
-            "accidents * deaths AS deaths",
-            "accidents * injuries AS injuries",
+            *(f"sign * {name} AS {name}" for name in _COUNTS),
         )
     )

@@ -29,13 +29,13 @@ def claim_frequency_model(
     return claims.claim_frequency_model(inputs.policies(spark, data_dir), grid)
 
 
-def rating_territories(spark: SparkSession, data_dir: str, min_policies: int = 100) -> DataFrame:
+def rating_territories(spark: SparkSession, data_dir: str, min_policies: int = 50) -> DataFrame:
     """Compact, connected territories of similar risk, each with enough policies to price."""
     cells = inputs.raw_cells(spark, data_dir)
     return territories.rating_territories(inputs.policies(spark, data_dir), cells, min_policies)
 
 
-def policy_territories(spark: SparkSession, data_dir: str, min_policies: int = 100) -> DataFrame:
+def policy_territories(spark: SparkSession, data_dir: str, min_policies: int = 50) -> DataFrame:
     """Every policy with its rating territory, and that territory's risk relative to the book."""
     drawn = rating_territories(spark, data_dir, min_policies)
     placed = territories.with_territory(inputs.policies(spark, data_dir), drawn)
