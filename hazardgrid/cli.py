@@ -48,7 +48,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _refresh(arguments: argparse.Namespace) -> None:
     """Turn a folder of police CSV files into the published tables."""
     spark, folder = _session(), arguments.results_dir
-    totals = refresh.refresh(spark, arguments.input_dir, folder, DeliveryFormat(arguments.prefix))
+    file_format = DeliveryFormat(arguments.prefix)
+    totals = refresh.refresh(spark, arguments.input_dir, folder, file_format, arguments.single_file)
     refresh.log_top_lists(results.read_grid(spark, folder), results.CITIES_CSV.read(spark, folder))
     _print(dataclasses.asdict(totals))
 
@@ -124,7 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     published.add_argument("results_dir", help="folder of the published tables")
     shown.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
-    add(_refresh, delivery, published)
+    publishing = add(_refresh, delivery, published)
+    publishing.add_argument("--single-file", action="store_true", help="one file for each table")
     add(_audit, delivery, shown)
 
     ingest = add(_ingest, delivery)

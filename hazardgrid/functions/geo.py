@@ -93,12 +93,21 @@ def distance_km(start: Position, end: Position) -> Column:
 
 
 def within_km(start: Position, end: Position, reach_km: float, area: Box = SERVICE_AREA) -> Column:
-    """Whether two positions of the area are close. Far pairs are spared the trigonometry."""
-    lat_reach, lng_reach = map(double, reach_in_degrees(reach_km, area))
-    return F.expr(f"""
-        pow(({end.lat} - {start.lat}) / {lat_reach}, 2)
-            + pow(({end.lng} - {start.lng}) / {lng_reach}, 2) <= 1
-        AND {_haversine(start, end)} <= {double(_haversine_of(reach_km))}""")
+    """Whether two positions of the area are close.
+
+    On the flat map, the reach lies between two ellipses. Only the few pairs that fall between them
+    need any trigonometry.
+    """
+    lat_reach, widest = reach_in_degrees(reach_km, area)
+    nearest_lat = max(area.south - lat_reach, -area.north - lat_reach, 0)
+    narrowest = lat_reach / math.cos(math.radians(nearest_lat))
+    outer, inner = (
+        f"pow(({end.lat} - {start.lat}) * {double(1 / lat_reach)}, 2)"
+        f" + pow(({end.lng} - {start.lng}) * {double(1 / lng_reach)}, 2)"
+        for lng_reach in (widest, narrowest)
+    )
+    exactly = f"{_haversine(start, end)} <= {double(_haversine_of(reach_km))}"
+    return F.expr(f"{outer} <= 1 AND ({inner} <= 0.999D OR {exactly})")
 
 
 def may_be_within_km(lat_gap: str, lng_gap: str, furthest_lat: str, reach_km: float) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 _WHOLE_NUMBER = r"^ *[+-]?[0-9]++\.?[0-9]* *\z"
 _DECIMAL_CHARACTERS = r"^[0-9.eE+ -]+\z"
-_DATE_AND_TIME = r"^(?!0000)[0-9]{8} [0-9]{4}[0-5][0-9]\z"
+_DIGITS = r"^[0-9]+\z"
 
 # Police wording: "死亡1;受傷2" is one dead and two injured; a unit starts with its county or city.
 DEAD = "死亡"
@@ -18,6 +18,9 @@ INJURED = "受傷"
 _COUNTY = "縣"
 _CITY = "市"
 
+# Nearly all accidents have one of these outcomes, and comparing text is far cheaper than a search.
+_USUAL_CASUALTIES = [{DEAD: 0, INJURED: injured} for injured in (1, 2, 3)]
+
 
 def is_blank(text: str) -> Column:
     """Whether the text is null, empty or only spaces."""
@@ -44,8 +47,12 @@ def hour_of(time_text: str) -> Column:
 
 def casualty_count(casualty_text: str, label: str) -> Column:
     """The first number that directly follows ``label``, which is ``DEAD`` or ``INJURED``."""
+    usual = " ".join(
+        f"WHEN '{DEAD}{counts[DEAD]};{INJURED}{counts[INJURED]}' THEN {counts[label]}"
+        for counts in _USUAL_CASUALTIES
+    )
     digits = f"regexp_extract({casualty_text}, '{label}([0-9]+)', 1)"
-    return F.expr(f"try_cast(nullif({digits}, '') AS INT)")
+    return F.expr(f"CASE {casualty_text} {usual} ELSE try_cast(nullif({digits}, '') AS INT) END")
 
 
 def city_of(police_unit: str) -> Column:
@@ -59,10 +66,15 @@ def city_of(police_unit: str) -> Column:
 
 def timestamp_of(date: str, time: str) -> Column:
     """The wall-clock time given by an exact, valid YYYYMMDD and HHMMSS."""
+    day, moment = f"try_cast({date} AS INT)", f"try_cast({time} AS INT)"
+    # Spark by itself would accept a year 0 and a 60th second.
     return F.expr(f"""
-        CASE WHEN concat({date}, ' ', {time}) RLIKE r'{_DATE_AND_TIME}' THEN try_make_timestamp_ntz(
-            int(substr({date}, 1, 4)), int(substr({date}, 5, 2)), int(substr({date}, 7, 2)),
-            int(substr({time}, 1, 2)), int(substr({time}, 3, 2)), int(substr({time}, 5, 2))
+        CASE WHEN octet_length({date}) = 8 AND octet_length({time}) = 6
+            AND concat({date}, {time}) RLIKE r'{_DIGITS}'
+            AND {date} >= '0001' AND {moment} % 100 < 60
+        THEN try_make_timestamp_ntz(
+            int({day} DIV 10000), int({day} DIV 100 % 100), {day} % 100,
+            int({moment} DIV 10000), int({moment} DIV 100 % 100), {moment} % 100
         ) END""")
 
 

@@ -36,17 +36,21 @@ def refresh(
     input_dir: str,
     results_dir: str,
     file_format: deliveries.DeliveryFormat = deliveries.POLICE_FORMAT,
+    single_file: bool = False,
 ) -> RunTotals:
     """``publish`` the CSV files of a folder.
 
     Raises:
         FileNotFoundError: if no file name matches. The published tables are then left as they are.
     """
-    return publish(deliveries.read_delivery(spark, input_dir, file_format), results_dir)
+    delivery = deliveries.read_delivery(spark, input_dir, file_format)
+    return publish(delivery, results_dir, single_file)
 
 
-def publish(delivery: deliveries.Delivery, results_dir: str) -> RunTotals:
-    """Replace all five outputs in ``results_dir``.
+def publish(
+    delivery: deliveries.Delivery, results_dir: str, single_file: bool = False
+) -> RunTotals:
+    """Replace all five outputs in ``results_dir``, on request each as a ``single_file``.
 
     One pass over the records yields all the totals, before any published table is touched.
     """
@@ -59,7 +63,7 @@ def publish(delivery: deliveries.Delivery, results_dir: str) -> RunTotals:
         results.HOURS_CSV: tally.hours(),
         results.CAUSES_CSV: summaries.top_causes(tally.causes()),
     }
-    _write(grid, summary_tables, results_dir)
+    _write(grid, summary_tables, results_dir, single_file)
 
     totals = RunTotals(*summaries.run_totals(grid, delivery.record_count).first())
     logger.info("published %s to %s", totals, results_dir)
@@ -69,7 +73,7 @@ def publish(delivery: deliveries.Delivery, results_dir: str) -> RunTotals:
 def publish_grid(accidents: DataFrame, results_dir: str) -> DataFrame:
     """Replace only the grid, in both its formats, and return it."""
     grid = risk_grid(accidents)
-    _write(grid, {}, results_dir)
+    _write(grid, {}, results_dir, single_file=False)
     return grid
 
 
@@ -85,8 +89,10 @@ def log_top_lists(grid: DataFrame, cities: DataFrame) -> None:
         logger.info("%s:\n%s", title, top_list.toPandas().to_string(index=False))
 
 
-def _write(grid: DataFrame, others: Mapping[results.Output, DataFrame], results_dir: str) -> None:
+def _write(
+    grid: DataFrame, others: Mapping[results.Output, DataFrame], folder: str, single_file: bool
+) -> None:
     in_order = grid.sortWithinPartitions(*CELL)
     tables = {results.GRID_PARQUET: in_order, results.GRID_CSV: in_order, **others}
-    writes = [partial(output.write, table, results_dir) for output, table in tables.items()]
+    writes = [partial(output.write, rows, folder, single_file) for output, rows in tables.items()]
     concurrently(grid.sparkSession, writes)

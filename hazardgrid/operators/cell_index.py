@@ -90,9 +90,9 @@ class CellIndex:
         searchable = geo.on_globe() & radius_km.between(0.0, math.inf)
         half_height = F.least(radius_km / geo.KM_PER_DEGREE, F.lit(180.0)) + _MARGIN_DEGREES
         # A circle spans all longitudes once it nears a pole or can meet the grid from both sides.
-        grid_width = len(self.columns) * self.resolution
+        all_around_from = 89.9 if len(self.columns) * self.resolution < 180 else 0
         half_width = f"""
-            CASE WHEN abs(lat) + _half_height >= 89.9 OR {double(grid_width)} >= 180
+            CASE WHEN abs(lat) + _half_height >= {double(all_around_from)}
                 THEN 360
                 ELSE degrees(asin(try_divide(sin(radians(_half_height)), cos(radians(lat)))))
             END"""

@@ -21,7 +21,7 @@ from hazardgrid.operators.grid import (
     worst_first,
 )
 from hazardgrid.operators.surfaces import verdict
-from hazardgrid.runtime import materialize_with
+from hazardgrid.runtime import materialize
 from hazardgrid.schemas import CELL
 
 MONTHS = range(1, 13)
@@ -50,18 +50,17 @@ def cell_level_history(accidents: DataFrame) -> DataFrame:
     """
     snapshot = F.col("snapshot")
     first_published = F.add_months(F.trunc(clock.day_of("received_at"), "month"), 1)
-    arrivals, figures = materialize_with(
-        accidents.groupBy(*CELL, first_published.alias("snapshot")).agg(measures.harm()),
-        last_snapshot="unix_date(max(snapshot))",
+    arrivals = materialize(
+        accidents.groupBy(*CELL, first_published.alias("snapshot")).agg(measures.harm())
     )
+    # A month in which nothing arrived anywhere changes no level, and so needs no grid.
+    snapshots = arrivals.agg(F.collect_set(snapshot)).scalar()
+    until_next = "filter(snapshots, day -> day >= snapshot AND (day < next OR next IS NULL))"
     history = Window.partitionBy(*CELL).orderBy(snapshot)
-    last_snapshot = F.date_from_unix_date(F.lit(figures["last_snapshot"]))
-    unchanged_until = F.coalesce(F.add_months(F.lead(snapshot).over(history), -1), last_snapshot)
     grids = (
-        arrivals.withColumns(
-            {"risk_score_raw": F.sum("risk_score_raw").over(history), "until": unchanged_until}
-        )
-        .withColumn("snapshot", F.explode(clock.month_starts("snapshot", "until")))
+        arrivals.withColumn("risk_score_raw", F.sum("risk_score_raw").over(history))
+        .withColumns({"next": F.lead(snapshot).over(history), "snapshots": snapshots})
+        .selectExpr(*CELL, "risk_score_raw", f"explode({until_next}) AS snapshot")
         .transform(normalize_score, ["snapshot"])
         .transform(classify_risk)
     )

@@ -1,5 +1,6 @@
 """Sessions, the shared working folder, and the few execution hints that the jobs give Spark."""
 
+import queue
 import tempfile
 import threading
 import uuid
@@ -28,6 +29,8 @@ _SESSION_SETTINGS = {
     ),
 }
 
+_REPORT_TIMEOUT_SECONDS = 2
+
 _choosing_folder = threading.Lock()
 
 
@@ -64,10 +67,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, /, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, and take named SQL aggregates of all the rows in the same pass."""
-    observation = Observation()
-    aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in figures.items())
-    return materialize(rows.observe(observation, *aggregates)), observation.get
+    """``materialize``, and take named SQL aggregates of all the rows in the same pass.
+
+    Spark reports them through its event queue, which may lag or drop events under load. They are
+    then taken from the stored rows instead.
+    """
+    observation, reported = Observation(), queue.SimpleQueue()
+    aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in figures.items()]
+    rows = materialize(rows.observe(observation, *aggregates))
+    threading.Thread(target=lambda: reported.put(observation.get), daemon=True).start()
+    try:
+        return rows, reported.get(timeout=_REPORT_TIMEOUT_SECONDS)
+    except queue.Empty:
+        return rows, rows.agg(*aggregates).first().asDict()
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list:

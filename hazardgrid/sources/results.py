@@ -62,13 +62,19 @@ def _csv_reader(spark: SparkSession) -> DataFrameReader:
 
 @dataclass(frozen=True)
 class Output:
-    """One table of a results folder."""
+    """One table of a results folder, and the SQL expressions that put its rows in order."""
 
     name: str
     schema: StructType
+    order: tuple[str, ...]
 
-    def write(self, table: DataFrame, results_dir: str) -> DataFrame:
-        """Replace the stored table, and return it."""
+    def write(self, table: DataFrame, results_dir: str, single_file: bool = False) -> DataFrame:
+        """Replace the stored table, and return it.
+
+        A ``single_file`` suits readers such as spreadsheets, which cannot open a folder of parts.
+        """
+        if single_file:
+            table = table.repartition(1).sortWithinPartitions(*map(F.expr, self.order))
         writer = write_parquet if self._is_parquet else write_csv
         return writer(table.select(*self.schema.names), f"{results_dir}/{self.name}")
 
@@ -87,11 +93,11 @@ class Output:
         return self.name.endswith(".parquet")
 
 
-GRID_PARQUET = Output("risk_grid.parquet", schemas.RISK_GRID)
-GRID_CSV = Output("risk_grid_csv", schemas.RISK_GRID)
-CITIES_CSV = Output("city_stats_csv", schemas.CITY_STATS)
-HOURS_CSV = Output("hourly_stats_csv", schemas.HOURLY_STATS)
-CAUSES_CSV = Output("cause_stats_csv", schemas.CAUSE_STATS)
+GRID_PARQUET = Output("risk_grid.parquet", schemas.RISK_GRID, ("grid_lat", "grid_lng"))
+GRID_CSV = Output("risk_grid_csv", schemas.RISK_GRID, ("grid_lat", "grid_lng"))
+CITIES_CSV = Output("city_stats_csv", schemas.CITY_STATS, ("-total_accidents", "city"))
+HOURS_CSV = Output("hourly_stats_csv", schemas.HOURLY_STATS, ("hour",))
+CAUSES_CSV = Output("cause_stats_csv", schemas.CAUSE_STATS, ("-count", "cause IS NULL", "cause"))
 OUTPUTS = (GRID_PARQUET, GRID_CSV, CITIES_CSV, HOURS_CSV, CAUSES_CSV)
 
 

@@ -2,7 +2,9 @@
 
 import logging
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hazardgrid.functions.text import fingerprint
@@ -64,8 +66,15 @@ class RecordDedupe(StreamingJob):
         self._path = f"{folder}/records"
 
     def writers(self) -> dict[str, DataStreamWriter]:
+        # A stream is not combined before its shuffle, so all copies of a record would meet in one
+        # task. Each chunk of a few thousand rows therefore passes on only one of them.
+        @F.pandas_udf("boolean")
+        def is_first_in_chunk(digests: pd.Series) -> pd.Series:
+            return ~digests.duplicated()
+
         first_copies = (
             self._records.withColumn("digest", fingerprint(TEXT_FIELDS))
+            .where(is_first_in_chunk.asNondeterministic()("digest"))
             .dropDuplicates(["digest"])
             .drop("digest")
         )

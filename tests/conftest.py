@@ -20,7 +20,8 @@ def spark(checkpoint_dir):
     session = build_session(
         "hazardgrid-tests",
         {
-            "spark.master": "local[*]",
+            # Tasks get a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(checkpoint_dir),
             "spark.ui.showConsoleProgress": "false",

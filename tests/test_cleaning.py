@@ -51,6 +51,8 @@ def test_hours_are_not_checked_for_range(read):
 
 def test_casualties(read):
     wanted = {
+        "死亡0;受傷2": (0, 2),
+        "死亡0;受傷21": (0, 21),
         "死亡1;受傷2": (1, 2),
         "受傷2;死亡1": (1, 2),
         "死亡;死亡3;死亡4": (3, 0),
@@ -73,7 +75,7 @@ def test_only_exact_dates_and_times_give_a_timestamp(read):
     times |= dict.fromkeys(["240000", "126000", "120060", "83000", "0830000", None])
     assert read("time_text", times, "occurred_at") == times
     dates = {"20240229": datetime.datetime(2024, 2, 29, 8, 30)}
-    dates |= dict.fromkeys(["20250229", "20251301", "114/3/7", "2025039", None])
+    dates |= dict.fromkeys(["20250229", "20251301", "00000101", "114/3/7", "2025039", None])
     assert read("date_text", dates, "occurred_at") == dates
 
 

@@ -1,10 +1,13 @@
 """How the jobs run: what they read, how they join, and where they keep intermediate results."""
 
 import re
+import time
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hazardgrid import runtime
@@ -90,6 +93,22 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark, checkpoint_d
     assert rows.count() == 5
 
 
+def test_figures_are_counted_once_when_tasks_fail_halfway(spark):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up failure")
+
+    flaky = spark.range(100, numPartitions=2).mapInArrow(fail_at_first, "id long")
+    rows, figures = runtime.materialize_with(flaky, rows="count(*)")
+    assert figures["rows"] == rows.count() == 100
+
+
+def test_figures_do_not_depend_on_the_event_queue(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda observation: time.sleep(60)))
+    assert runtime.materialize_with(spark.range(5), largest="max(id)")[1] == {"largest": 4}
+
+
 def test_a_cluster_must_name_the_shared_folder():
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

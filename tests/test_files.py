@@ -64,6 +64,13 @@ def test_a_sorted_table_stays_sorted_across_its_parts(spark, tmp_path):
     assert results.HOURS_CSV.read(spark, str(tmp_path)).schema == HOURLY_STATS
 
 
+def test_a_single_file_on_request(spark, tmp_path):
+    causes = small_table(spark, [(None, 2, 0), ("b", 2, 0), ("a", 1, 0), ("c", 3, 0)], CAUSE_STATS)
+    results.CAUSES_CSV.write(causes, str(tmp_path), single_file=True)
+    (part,) = (tmp_path / results.CAUSES_CSV.name).glob("part-*")
+    assert part.read_text().split() == ["cause,count,deaths", "c,3,0", "b,2,0", ",2,0", "a,1,0"]
+
+
 def test_every_part_is_loaded_and_markers_are_not(spark, tmp_path):
     header = "肇因研判子類別名稱-主要,count,deaths"
     files = {"a.csv": [header, "x,1,0"], "b.csv": [header, "y,2,1"], "_log": ["?"], ".tmp": ["?"]}
