@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardgrid.functions import scoring
+from hazardgrid.config import RESOLUTION
+from hazardgrid.functions import double, geo, scoring
 from hazardgrid.operators.proximity import NEAREST_COLUMNS, SUMMARY_COLUMNS
 
 _INVALID_MESSAGE = "lat must be a number within ±90 and lng a number within ±180"
 _NO_DATA_MESSAGE = "No accidents are on record within this radius"
 
+# A cell's outline in half sides east and north of its centre: closed and anticlockwise.
+_OUTLINE = [(-1, -1), (1, -1), (1, 1), (-1, 1), (-1, -1)]
+
 
 def risk_documents(answers: DataFrame) -> DataFrame:
     """``point_id``, ``risk_level`` and the JSON ``answer`` for each row of ``location_risk``."""
@@ -31,6 +35,20 @@ def risk_documents(answers: DataFrame) -> DataFrame:
     return answers.select("point_id", "risk_level", answer.alias("answer"))
 
 
+def with_geojson(cells: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
+    """Add each cell as a GeoJSON ``feature``: its square, with all its columns as properties."""
+
+    def corner(east: int, north: int) -> Column:
+        lng = geo.round_to(f"grid_lng + {double(east * resolution / 2)}", 7)
+        lat = geo.round_to(f"grid_lat + {double(north * resolution / 2)}", 7)
+        return F.array(lng, lat)
+
+    ring = F.array(*(corner(*steps) for steps in _OUTLINE))
+    square = _members(type=F.lit("Polygon"), coordinates=F.array(ring))
+    feature = _document(type=F.lit("Feature"), geometry=square, properties=F.struct(*cells.columns))
+    return cells.withColumn("feature", feature)
+
+
 def _members(**members: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in members.items()))
 

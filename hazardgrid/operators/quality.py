@@ -5,16 +5,8 @@ from pyspark.sql import functions as F
 
 from hazardgrid.config import PLAUSIBLE, SERVICE_AREA
 from hazardgrid.functions import geo, measures, scoring, text
-from hazardgrid.operators.cleaning import cast_fields, clean_accidents, first_party, is_first_party
-from hazardgrid.operators.ranking import medians
-from hazardgrid.runtime import (
-    broadcast_if_small,
-    join_summary,
-    lookup_table,
-    materialize,
-    materialize_with,
-    with_costly_columns,
-)
+from hazardgrid.operators.cleaning import cast_fields, clean_accidents, is_first_party
+from hazardgrid.runtime import broadcast_if_small, materialize_with, with_costly_columns
 from hazardgrid.schemas import CELL, TEXT_FIELDS
 from hazardgrid.sources import deliveries
 
@@ -107,31 +99,6 @@ def repeated_accidents(records: DataFrame) -> DataFrame:
     )
 
 
-def recover_coordinates(records: DataFrame, max_span: float = 0.02) -> DataFrame:
-    """A position, where one can be found, for each accident that cleaning drops.
-
-    The ``method`` is ``swapped`` if exchanging the axes lands in the service area, else ``place``
-    if the clean accidents with the same place text lie within ``max_span`` degrees of each other,
-    in which case their median is used, else ``none``.
-    """
-    reports = materialize(
-        cast_fields(first_party(records)).select("record_id", "lat", "lng", "place_text")
-    )
-    located = geo.in_box().eqNullSafe(True)
-    lost = reports.where(~located)
-    wanted = lost.select("place_text").where(F.col("place_text") != "").distinct()
-    size = "sum(1 + octet_length(place_text) DIV 100)"
-    evidence = reports.where(located).join(lookup_table(wanted, size), "place_text", "left_semi")
-
-    swapped, placed = geo.in_box(geo.Position("lng", "lat")), F.col("place_lat").isNotNull()
-    return join_summary(lost, _place_centres(evidence, max_span), ["place_text"], "left").select(
-        "record_id",
-        F.when(swapped, "swapped").when(placed, "place").otherwise("none").alias("method"),
-        F.when(swapped, F.col("lng")).otherwise(F.col("place_lat")).alias("lat"),
-        F.when(swapped, F.col("lat")).otherwise(F.col("place_lng")).alias("lng"),
-    )
-
-
 def _verdict(name: str, low: float, high: float) -> Column:
     """A field's place in ``_VERDICTS``, given its text and the number read from it."""
     number = F.col(f"_{name}")
@@ -142,19 +109,3 @@ def _verdict(name: str, low: float, high: float) -> Column:
         .otherwise(3)
         .alias(name)
     )
-
-
-def _place_centres(accidents: DataFrame, max_span: float) -> DataFrame:
-    """The median position of each place whose accidents are close together on both axes."""
-    axes = ["place_text", "axis"]
-    values = materialize(accidents.unpivot("place_text", ["lat", "lng"], "axis", "value"))
-    spans = values.groupBy(*axes).agg((F.max("value") - F.min("value")).alias("span"))
-    return (
-        medians(values, "value", F.floor(F.col("value") * 1e4), axes)
-        .join(spans.where(F.col("span") < max_span), axes)
-        .groupBy("place_text")
-        .pivot("axis", ["lat", "lng"])
-        .max("median")
-        .dropna()
-        .toDF("place_text", "place_lat", "place_lng")
-    )

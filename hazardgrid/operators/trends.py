@@ -14,6 +14,7 @@ from hazardgrid.functions import clock, measures, scoring
 from hazardgrid.operators.cleaning import in_calendar, timed
 from hazardgrid.operators.grid import (
     SCORES,
+    cell_totals,
     classify_risk,
     normalize_score,
     score_cells,
@@ -42,6 +43,27 @@ def monthly_risk_grids(monthly_totals: DataFrame) -> DataFrame:
     )
 
 
+def level_transitions(accidents: DataFrame) -> DataFrame:
+    """How often cells moved between levels from one month's grid to the next.
+
+    ``share`` is out of all moves from the same level, and shows how far one month's rating can be
+    trusted. Cells without accidents in either month are not counted.
+    """
+    as_end_and_start = "stack(2, month, NULL, risk_level, month + 1, risk_level, NULL)"
+    moves = ["from_level", "to_level"]
+    return (
+        score_cells(cell_totals(in_calendar(accidents), by=["month"]), by=["month"])
+        .selectExpr(*CELL, f"{as_end_and_start} AS (month, from_level, to_level)")
+        .where(F.col("month").between(MONTHS[1], MONTHS[-1]))
+        .groupBy(*CELL, "month")
+        .agg(*(F.max(level).alias(level) for level in moves))
+        .fillna(scoring.NO_DATA)
+        .groupBy(*moves)
+        .agg(F.count("*").alias("moves"))
+        .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_level")))
+    )
+
+
 def cell_level_history(accidents: DataFrame) -> DataFrame:
     """The periods for which each cell kept its level, had a grid been published every month.
 

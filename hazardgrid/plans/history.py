@@ -22,6 +22,11 @@ def cell_level_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_parquet(history, f"{output_folder(spark, out_dir)}/cell_level_history.parquet")
 
 
+def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often cells keep or change their level from one month to the next."""
+    return trends.level_transitions(inputs.accidents(spark, data_dir))
+
+
 def emerging_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the monthly accidents of each cell rise, fall or stay steady."""
     return trends.emerging_hotspots(inputs.accidents(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardgrid.functions import measures
-from hazardgrid.models import causes, fatality, forecast, segments
+from hazardgrid.models import causes, evaluation, fatality, forecast, reporting, segments
 from hazardgrid.operators.grid import cell_totals
 from hazardgrid.plans import inputs
 
@@ -13,6 +13,12 @@ def fatality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fatality.fatality_model(inputs.accidents(spark, data_dir))
 
 
+def fatality_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """The fatality model's predicted against actual fatal accidents, for watching its quality."""
+    scored = fatality_model(spark, data_dir)
+    return evaluation.calibration(scored, "fatal_probability", "fatal", bands)
+
+
 def fatality_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How night, rain, speed, age and other factors change the odds of a death."""
     return fatality.fatality_factors(inputs.accidents(spark, data_dir))
@@ -28,6 +34,11 @@ def cell_accident_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.cell_accident_forecast(inputs.accidents(spark, data_dir))
 
 
+def unreported_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accidents per city and month that were still to be reported at the end of the year."""
+    return reporting.unreported_accidents(inputs.accidents(spark, data_dir))
+
+
 def cell_profile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells sorted into five kinds by when and under what conditions their accidents happen."""
     counts = [*measures.daypart_counts(), *measures.condition_counts()]

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hazardgrid.functions import measures
 from hazardgrid.jobs import reconcile, refresh
 from hazardgrid.operators import summaries
+from hazardgrid.operators.documents import with_geojson
 from hazardgrid.operators.grid import score_cells
 from hazardgrid.plans import inputs
 from hazardgrid.runtime import output_folder
+from hazardgrid.schemas import CELL
 from hazardgrid.sources import results
 from hazardgrid.sources.deliveries import Delivery, parse_delivery
 from hazardgrid.sources.tables import read_table
@@ -43,6 +45,15 @@ def risk_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return refresh.publish_grid(inputs.accidents(spark, data_dir), output_folder(spark, out_dir))
 
 
+def export_grid_geojson(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, results_dir: str | None = None
+) -> DataFrame:
+    """Store and return the scored cells as GeoJSON squares, for maps and GIS tools."""
+    cells = with_geojson(inputs.grid(spark, data_dir, results_dir=results_dir))
+    results.write_features(cells, f"{output_folder(spark, out_dir)}/risk_grid_geojson")
+    return cells.select(*CELL, "feature")
+
+
 def city_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the accidents, casualties and mean speed limit per city."""
     cities = summaries.city_stats(inputs.accidents(spark, data_dir))

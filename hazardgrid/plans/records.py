@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazardgrid.jobs import quarantine
 from hazardgrid.jobs.corrections import RecordStore
-from hazardgrid.operators import clusters, parties, quality
+from hazardgrid.operators import clusters, parties, quality, repairs
 from hazardgrid.operators.amendments import compare_grids
 from hazardgrid.operators.cleaning import is_first_party
 from hazardgrid.plans import inputs
@@ -53,7 +53,17 @@ def assemble_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions for the accidents that are dropped for bad coordinates."""
-    return quality.recover_coordinates(inputs.records(spark, data_dir))
+    return repairs.recover_coordinates(inputs.records(spark, data_dir))
+
+
+def infer_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A city, going by their neighbours, for the accidents that the city table leaves out."""
+    return repairs.infer_cities(inputs.accidents(spark, data_dir))
+
+
+def corrected_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each cell moves when repeated reports count once and lost positions are recovered."""
+    return repairs.corrected_risk_grid(inputs.records(spark, data_dir))
 
 
 def merge_amendments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -107,6 +107,11 @@ def read_grid(spark: SparkSession, results_dir: str) -> DataFrame:
     return (GRID_PARQUET if has_parquet else GRID_CSV).read(spark, results_dir)
 
 
+def write_features(cells: DataFrame, path: str) -> None:
+    """Replace a folder of newline-delimited GeoJSON by the ``feature`` of each row."""
+    cells.select("feature").write.mode("overwrite").text(path)
+
+
 def write_answers(documents: DataFrame, path: str) -> DataFrame:
     """Replace a folder of JSON lines, one per request, and return the stored rows.
 

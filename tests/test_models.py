@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hazardgrid.models.evaluation import calibration
 from hazardgrid.models.segments import PROFILE
 from hazardgrid.plans import insurers, learning
 from tests.support import assert_same_rows, data_folder, numbered, record, sql_rows, tuples
@@ -44,6 +45,22 @@ def test_fatality_model_separates_and_is_calibrated(spark, large_sample_dir):
     assert scored.fatal_probability.sum() == pytest.approx(fatal, rel=0.3)
 
 
+def test_calibration_counts_ties_as_half_and_keeps_them_in_one_band(spark):
+    rows = [(0.0, False), (0.25, False), (0.25, True), (0.25, False), (0.5, False), (1.0, True)]
+    scored = spark.createDataFrame(pd.DataFrame(rows, columns=["p", "died"]))
+    wanted = [(1, 0.25, 4, 0.75, 1, 0.75), (2, 1.0, 2, 1.5, 1, 0.75)]
+    assert_same_rows(tuples(calibration(scored, "p", "died", bands=2)), wanted)
+    assert calibration(scored.where("died"), "p", "died").first().roc_auc is None
+
+
+def test_unreported_accidents_are_close_to_those_that_came_later(spark, large_sample_dir):
+    new_year = datetime.datetime(2026, 1, 1)
+    timed = [row for row in sql_rows(large_sample_dir, "accidents") if row["occurred_at"]]
+    came_later = sum(row["occurred_at"] < new_year <= row["received_at"] for row in timed)
+    estimate = learning.unreported_accidents(spark, large_sample_dir).toPandas()
+    assert estimate.still_expected.sum() == pytest.approx(came_later, rel=0.15)
+
+
 def test_cause_prediction_is_often_right(spark, large_sample_dir):
     predicted = learning.cause_prediction(spark, large_sample_dir).toPandas()
     assert predicted.predicted_cause.notna().all() and predicted.confidence.between(0, 1).all()

@@ -26,6 +26,11 @@ FILES = delivered_files(random.Random(3))
 CONTENTS = ["risk_grid", "risk_grid", "city_stats", "hourly_stats", "top_causes"]
 
 
+def json_lines(folder):
+    parts = folder.glob("part-*")
+    return [json.loads(line) for part in parts for line in part.read_text("utf-8").splitlines()]
+
+
 @pytest.fixture(scope="module")
 def inbox(tmp_path_factory):
     return write_files(tmp_path_factory.mktemp("inbox"), FILES)
@@ -91,8 +96,7 @@ def test_queries_accept_published_tables(spark, published, data_dir, name):
 def test_exported_answers_carry_the_location_risk(spark, published, data_dir, tmp_path):
     write_files(tmp_path / "risk_answers", {"part-0.txt": ['{"point_id":-1}']})
     returned = locations.export_risk_answers(spark, data_dir, str(tmp_path), published).collect()
-    parts = (tmp_path / "risk_answers").glob("part-*")
-    lines = [json.loads(line) for part in parts for line in part.read_text("utf-8").splitlines()]
+    lines = json_lines(tmp_path / "risk_answers")
     answers = {line["point_id"]: line["answer"] for line in lines}
     assert {row.point_id: json.loads(row.answer) for row in returned} == answers
 
@@ -109,6 +113,19 @@ def test_exported_answers_carry_the_location_risk(spark, published, data_dir, tm
             assert answer["result"] | {f"nearest_{key}": nearest[key] for key in nearest} == row
 
 
+def test_geojson_holds_every_cell_as_a_square(spark, published, data_dir, tmp_path):
+    publishing.export_grid_geojson(spark, data_dir, str(tmp_path), published)
+    features = json_lines(tmp_path / "risk_grid_geojson")
+    assert_same_rows(
+        [tuple(feature["properties"].values()) for feature in features],
+        [tuple(cell.values()) for cell in sql_rows(data_dir, "risk_grid")],
+    )
+    west, east, south, north = 121.515, 121.525, 25.035, 25.045
+    ring = [[west, south], [east, south], [east, north], [west, north], [west, south]]
+    shapes = {tuple(each["properties"].values())[:2]: each["geometry"] for each in features}
+    assert shapes[25.04, 121.52] == {"type": "Polygon", "coordinates": [ring]}
+
+
 def test_a_refresh_replaces_whatever_was_there(spark, ask, tmp_path):
     for output in results.OUTPUTS:
         write_files(tmp_path / "out" / output.name, {"part-9": ["left by a run that was stopped"]})
