@@ -17,6 +17,7 @@ from hazardgrid.config import DELIVERY_HEADERS, DELIVERY_PREFIX, DELIVERY_SUFFIX
 from hazardgrid.functions.csv import csv_fields
 from hazardgrid.functions.text import is_blank
 from hazardgrid.runtime import broadcast_if_small, materialize_with, with_costly_columns
+from hazardgrid.sources.files import file_stream
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +27,7 @@ MISSING_FIELDS = "missing_fields"
 
 _AFTER_ALL_LINES = 2**63 - 1
 _FILES_NAMED_IN_WARNING = 50
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -57,13 +59,19 @@ class Delivery(NamedTuple):
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The lines of the UTF-8 files directly in ``folder`` whose names match ``pattern``."""
+    """The lines of the UTF-8 files directly in ``folder`` whose names match ``pattern``.
+
+    Every pass over them must number them alike. Left to itself, Spark packs files into tasks by the
+    cores that it has at that moment, so that number becomes a setting if the session has none.
+    """
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
     return number_lines(_with_origin(spark.read.text(folder, pathGlobFilter=pattern)))
 
 
 def stream_lines(spark: SparkSession, folder: str, pattern: str, **options: str) -> DataFrame:
     """The lines of files as they appear in ``folder``. Pass each batch to ``number_lines``."""
-    return _with_origin(spark.readStream.options(**options).text(folder, pathGlobFilter=pattern))
+    return _with_origin(file_stream(spark, **options).text(folder, pathGlobFilter=pattern))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
@@ -97,6 +105,7 @@ def file_layouts(lines: DataFrame, file_format: DeliveryFormat = POLICE_FORMAT)
             "file_name",
             "status",
             "header.line_no AS header_line",
+            "xxhash64(header.line_text) AS header_hash",
             "size(names) AS header_fields",
             "CAST(positions AS ARRAY<INT>)",
             "filled_lines - int(header.is_filled) AS data_lines",
@@ -107,7 +116,10 @@ def file_layouts(lines: DataFrame, file_format: DeliveryFormat = POLICE_FORMAT)
 def split_lines(
     lines: DataFrame, layouts: DataFrame, file_format: DeliveryFormat = POLICE_FORMAT
 ) -> DataFrame:
-    """The data lines of the files in ``layouts``, with their width and their named fields."""
+    """The data lines of the files in ``layouts``, with their width and their named fields.
+
+    A header is known by its text as well as its number, so no renumbering can cost a record.
+    """
     values = [
         f"nullif(get(fields, positions[{index}] - 1), '') AS {name}"
         for index, name in enumerate(file_format.headers)
@@ -115,7 +127,7 @@ def split_lines(
     return (
         lines.where(~is_blank("line_text"))
         .join(layouts, "file_name")
-        .where("line_no > header_line")
+        .where("line_no > header_line OR xxhash64(line_text) != header_hash")
         .transform(with_costly_columns, {"fields": csv_fields("line_text")})
         .selectExpr("file_name", "status", "header_fields", "size(fields) AS line_fields", *values)
     )

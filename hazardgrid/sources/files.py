@@ -1,6 +1,13 @@
-"""Small look-ups on whichever Hadoop file system a path belongs to."""
+"""Finding and watching files on whichever Hadoop file system a path belongs to."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# By default Spark silently skips a file that was last changed a week before the newest one.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
+# A backlog is worked off in micro-batches of about this size.
+_BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
 
 
 def find_files(spark: SparkSession, pattern: str) -> list[str]:
@@ -15,6 +22,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def file_stream(spark: SparkSession, **options: str) -> DataStreamReader:
+    """A reader of files as they appear, however old. ``options`` go to Spark's file source."""
+    limit = {} if "maxFilesPerTrigger" in options else _BATCH_LIMIT
+    return spark.readStream.options(**_ANY_AGE | limit | options)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardgrid.schemas import INPUT_TABLES
-
-# A backlog is worked off in micro-batches of about this size.
-_STREAM_OPTIONS = {"maxBytesPerTrigger": str(64 * 2**30)}
+from hazardgrid.sources.files import file_stream
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,11 +12,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """One input table as a stream of the files that it holds now and gains later.
-
-    ``options`` go to Spark's file source, in place of the default limit on the batch size.
-    """
+    """One input table as a stream of the files that it holds now and gains later."""
     # A file stream accepts a folder or a pattern, and only a pattern also fits a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**(options or _STREAM_OPTIONS))
-    return reader.parquet(pattern)
+    return file_stream(spark, **options).schema(INPUT_TABLES[name]).parquet(pattern)

@@ -29,6 +29,14 @@ def test_a_folder_reads_like_its_archive(spark, tmp_path, caplog, line_end, spli
     assert "114年度incomplete.csv" in caplog.text
 
 
+def test_no_line_is_lost_when_the_cluster_changes_size_between_the_passes(spark, tmp_path):
+    files = {f"114年度{number}.csv": csv_lines([record()] * 3) for number in range(6)}
+    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": "6"}):
+        delivery = read_delivery(spark, write_files(tmp_path, files))
+    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": "1"}):
+        assert tuples(delivery.records.groupBy("party_order").count()) == [("1", 18)]
+
+
 def test_quoting(spark, tmp_path):
     file_format = DeliveryFormat(prefix="", headers={"first": "a", "second": 'b,"c"'})
     lines = ['"b,""c""",a,a', '" x,y ","say ""hi""",ignored', '"", ', "only", '"unclosed,x']

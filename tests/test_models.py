@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from hazardgrid.models.evaluation import calibration
+from hazardgrid.models.forecast import cell_accident_forecast
 from hazardgrid.models.segments import PROFILE
 from hazardgrid.plans import insurers, learning
 from tests.support import assert_same_rows, data_folder, numbered, record, sql_rows, tuples
@@ -79,6 +80,19 @@ def test_forecast_beats_the_past_average(spark, large_sample_dir):
     assert expected.sum() == pytest.approx(actual.sum(), rel=0.15)
 
 
+def test_forecast_follows_clear_trends_both_ways(spark):
+    random = np.random.default_rng(0)
+    cells = [
+        (24 + cell / 10, 121.0, month, random.poisson(100 * (1 + slope * (month - 6.5))))
+        for cell, slope in enumerate(np.linspace(-0.12, 0.12, 20))
+        for month in range(1, 13)
+    ]
+    counts = spark.createDataFrame(pd.DataFrame(cells, columns=[*CELL, "month", "count"]))
+    forecast = cell_accident_forecast(counts.selectExpr("*", "explode(sequence(1, count))"))
+    _, _, _, past, actual, expected = forecast.toPandas().to_numpy().T
+    assert poisson_deviance(actual, expected) < 0.5 * poisson_deviance(actual, past / 9)
+
+
 def test_claim_model_beats_a_flat_rate(spark, large_sample_dir):
     policies = pd.read_parquet(f"{large_sample_dir}/motor_policies.parquet")
     start, end = pd.to_datetime(policies.start_date), pd.to_datetime(policies.end_date)

@@ -1,5 +1,6 @@
 """The streaming jobs give the batch result whatever the batches, their order and any restarts."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,7 +14,7 @@ from hazardgrid.sources.tables import stream_table
 from hazardgrid.streaming.ingest import FileIngest, RecordDedupe
 from hazardgrid.streaming.timelines import CityDailyTotals
 from hazardgrid.streaming.vehicles import RiskyAreaVisits
-from tests.awkward import archived, delivered_files
+from tests.awkward import archived, csv_lines, delivered_files
 from tests.support import (
     add_file,
     after,
@@ -109,6 +110,15 @@ def test_each_file_is_ingested_once(spark, tmp_path, monkeypatch):
     assert dict(tuples(stored.groupBy("file_name").count())) == wanted
 
 
+def test_a_file_that_was_written_long_before_it_arrived_is_ingested(spark, tmp_path):
+    inbox = write_files(tmp_path / "inbox", {"114年度new.csv": csv_lines([record()])})
+    job = FileIngest(spark, inbox, f"{tmp_path}/job")
+    job.catch_up()
+    write_files(inbox, {"114年度old.csv": csv_lines([record()])})
+    os.utime(f"{inbox}/114年度old.csv", (10**9, 10**9))
+    assert job.catch_up().count() == 2
+
+
 def test_late_reports_go_to_the_side_table(spark, tmp_path):
     week = 7 * 86400
     rows = [record(when=after(0), received_at=after(delay)) for delay in (0, week, week + 1e-6)]
