@@ -3,15 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
+# The first group is the inside of a quoted field, and the second a field without quotes.
+_COMMA_AND_FIELD = r',(?:"((?:[^"]|"")*+)"(?=,|\z)|([^,]*+))'
+
+# A code point that Unicode reserves for a program's own use, so that no text contains it.
+_SEPARATOR = "\uffff"
 
 
 def csv_fields(line: str) -> Column:
     """The untrimmed fields of a line. Lines without quotes, nearly all, take a plain split."""
-    fields = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}', 1)"
-    unquoted = r"""replace(regexp_replace(field, r'^"|"\z', ''), '""', '"')"""
+    marked = f"regexp_replace(',' || {line}, r'{_COMMA_AND_FIELD}', '{_SEPARATOR}$1$2')"
     return F.expr(f"""
         CASE WHEN contains({line}, '"')
-            THEN transform({fields}, field -> if(startswith(field, '"'), {unquoted}, field))
+            THEN split(replace(substr({marked}, 2), '""', '"'), '{_SEPARATOR}')
             ELSE split({line}, ',')
         END""")

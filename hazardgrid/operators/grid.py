@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazardgrid.config import RESOLUTION, STANDARD_LEVELS, STANDARD_WEIGHTS, Levels, Weights
 from hazardgrid.functions import double, geo, measures, scoring
-from hazardgrid.runtime import broadcast_if_small, materialize, materialize_with
+from hazardgrid.runtime import broadcast_if_small, many_small_groups, materialize, materialize_with
 from hazardgrid.schemas import CELL, RISK_GRID
 
 TOTALS = ["total_accidents", "total_deaths", "total_injuries"]
@@ -76,7 +76,8 @@ def risk_grid(
     accidents: DataFrame, weights: Weights = STANDARD_WEIGHTS, levels: Levels = STANDARD_LEVELS
 ) -> DataFrame:
     """The published grid: one row of 19 columns for each cell with accidents."""
-    cells = score_cells(cell_profiles(accidents), weights=weights, levels=levels)
+    with many_small_groups(accidents.sparkSession):
+        cells = score_cells(cell_profiles(accidents), weights=weights, levels=levels)
     return cells.select(*RISK_GRID.names)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazardgrid.functions import measures, scoring
 from hazardgrid.operators.grid import TOTALS, classify_risk, worst_first
-from hazardgrid.runtime import materialize
+from hazardgrid.runtime import many_small_groups, materialize
 from hazardgrid.schemas import CAUSE_STATS, CELL, HOURLY_STATS
 
 MAX_HOTSPOTS = 100
@@ -60,7 +60,8 @@ def cells_and_tally(
 ) -> tuple[DataFrame, Tally]:
     """``cell_totals`` with any ``extra`` measures, and a tally, both from a single pass."""
     grouped = accidents.groupingSets([CELL, list(by)], *CELL, *by)
-    totals = materialize(grouped.agg(*_tallied(), *extra))
+    with many_small_groups(accidents.sparkSession):
+        totals = materialize(grouped.agg(*_tallied(), *extra))
     return totals.where("grid_lat IS NOT NULL").drop(*by), Tally(totals.where("grid_lat IS NULL"))
 
 

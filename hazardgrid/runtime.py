@@ -4,8 +4,9 @@ import queue
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -32,6 +33,8 @@ _SESSION_SETTINGS = {
 
 _REPORT_TIMEOUT_SECONDS = 2
 
+_GROUPS_BEFORE_SORTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
 _choosing_folder = threading.Lock()
 
 
@@ -83,6 +86,23 @@ def materialize_with(rows: DataFrame, /, **figures: str) -> tuple[DataFrame, dic
         return rows, rows.agg(*aggregates).first().asDict()
 
 
+@contextmanager
+def many_small_groups(spark: SparkSession, groups: int = 65_536) -> Iterator[None]:
+    """Let actions started in the block keep so many groups in memory, unless the session objects.
+
+    An aggregate over sets or text starts sorting its whole input at 128 groups, which doubles the
+    cost of a grid. Its groups are about a kilobyte each.
+    """
+    is_ours = spark.conf.get(_GROUPS_BEFORE_SORTING, None) is None
+    if is_ours:
+        spark.conf.set(_GROUPS_BEFORE_SORTING, groups)
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(_GROUPS_BEFORE_SORTING)
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
     inheriting = inheritable_thread_target(spark)

@@ -169,9 +169,9 @@ def read_delivery(
 
 def _with_origin(text: DataFrame) -> DataFrame:
     # Spark reports names as URI paths, in which "+" is itself and not an encoded space.
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(
-        F.url_decode(encoded_name).alias("file_name"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.col("value").alias("line_text"),
+    name = "_metadata.file_name"
+    return text.selectExpr(
+        f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name}) AS file_name",
+        "_metadata.file_block_start = 0 AS in_first_split",
+        "value AS line_text",
     )

@@ -1,13 +1,14 @@
 """Streams that keep the grid current and answer requests against it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hazardgrid.operators.cell_index import CellIndex
 from hazardgrid.operators.cleaning import clean_accidents
 from hazardgrid.operators.grid import cell_profiles, score_cells
 from hazardgrid.operators.proximity import location_risk
+from hazardgrid.runtime import many_small_groups
 from hazardgrid.schemas import RISK_ANSWER, RISK_GRID
 from hazardgrid.streaming.base import StreamingJob
 
@@ -27,6 +28,10 @@ class LiveRiskGrid(StreamingJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"grid": self._cells.writeStream.outputMode("complete").foreachBatch(self._publish)}
 
+    def start(self, **trigger: str | bool) -> list[StreamingQuery]:
+        with many_small_groups(self.spark):
+            return super().start(**trigger)
+
     def table(self) -> DataFrame:
         return self._versions.latest()
 

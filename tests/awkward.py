@@ -26,7 +26,7 @@ ODD_TEXT = {
     "casualty_text": ["受傷2;死亡1", "死亡;受傷02", "死亡 1", "死亡１", "死亡x死亡2", "受傷99999999999"],
     "speed_limit": ["50.9", " 60 ", "50km", "1e2", "-0.5", "2147483647", "2147483648", ".5"],
     "party_age": ["-1", "150", "37.0", "120", "0", "+65"],
-    "cause": ["", " ", 'a,"b"', "two\nlines", "back\\slash", "speeding　", "𠮷", "ｚ", "#x"],
+    "cause": ["", " ", 'a,"b"', "two\nlines", "back\\slash", "speeding\u3000", "𠮷", "ｚ", "#x"],
     "police_unit": ["", " 青嵐市分局", "青嵐市市區分局", "𠮷𠮷𠮷縣分局", "港區巡警隊", "市市"],
     "severity_class": ["a1", "A3"],
     "weather": ["雨 ", "暴雨", ""],
@@ -133,8 +133,8 @@ def delivered_files(draw):
     plain, shuffled = lines(["place_text", *REQUIRED_FIELDS]), lines(TEXT_FIELDS[::-1])
     return {
         "114年度 plain+1%.csv": [*plain, "", "  ", "footer", plain[0], plain[1] + ",surplus"],
-        "114年度shuffled.csv": ["﻿" + shuffled[0], *shuffled[1:]],
-        "114年度marked.csv": ["﻿" + lines(REQUIRED_FIELDS)[0], '25.05,"121.52",1,"",'],
+        "114年度shuffled.csv": ["\ufeff" + shuffled[0], *shuffled[1:]],
+        "114年度marked.csv": ["\ufeff" + lines(REQUIRED_FIELDS)[0], '25.05,"121.52",1,"",'],
         "114年度header_only.csv": plain[:1],
         "114年度incomplete.csv": lines(REQUIRED_FIELDS[1:]),
         "114年度upper.CSV": plain,

@@ -54,7 +54,7 @@ def test_a_folder_without_a_matching_file_is_an_error(spark, tmp_path, name):
 
 def test_text_survives_csv(spark, tmp_path):
     texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "a\\", '\\"', "#a", "null", "cause"]
-    texts += ["a\nb", "a\r\nb", "a\rb", "\t", "𠮷　", "﻿a"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "\t", "𠮷\u3000", "\ufeffa"]
     rows = [(text, number, None) for number, text in enumerate(texts)]
     results.CAUSES_CSV.write(small_table(spark, rows, CAUSE_STATS).repartition(3), str(tmp_path))
     assert tuples(results.CAUSES_CSV.read(spark, str(tmp_path)).orderBy("count")) == rows

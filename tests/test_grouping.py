@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazardgrid.operators import clusters, regions
 from hazardgrid.operators.components import connected_components
@@ -97,6 +98,20 @@ def test_a_chain_of_reports_is_one_accident_until_a_link_is_a_second_too_long(sp
     }
 
 
+def test_a_crowd_of_billions_of_pairs_is_grouped_without_listing_them(spark):
+    size = 90_000
+    crowd = (
+        accidents(spark, [record()])
+        .withColumn("record_id", F.expr(f"explode(sequence(1L, {size}))"))
+        .withColumn("lat", F.expr("lat + record_id % 300 * 1e-6"))
+        .withColumn("lng", F.expr("lng + record_id DIV 300 * 1e-6"))
+    )
+    grouped = clusters.same_accident_reports(crowd).groupBy("group_id", "group_size")
+    assert tuples(grouped.count()) == [(1, size, size)]
+    clustered = clusters.accident_clusters(crowd).groupBy("role", "cluster_id", "cluster_size")
+    assert tuples(clustered.count()) == [("core", 1, size, size)]
+
+
 def test_a_long_slope_is_one_basin(spark):
     slope = grid_of(spark, {(2200 + step, 12100): step + 1 for step in range(300)})
     found = regions.risk_basins(slope).collect()

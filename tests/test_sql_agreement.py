@@ -1,6 +1,8 @@
 """Every named query on ordinary, awkward and empty tables, compared with its SQL if it has any."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +11,13 @@ from hazardgrid.plans.catalog import QUERIES
 from tests.support import assert_matches_sql
 
 NEED_A_DELIVERY = ["publish_results", "read_party_records"]
+GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
+
+
+def documented_columns(name):
+    entry = re.search(rf"^\*\*`{name}`\*\*.*?Columns:(.*?)\.$", GUIDE.read_text(), re.M | re.S)
+    assert entry, f"{name} is missing from {GUIDE}"
+    return re.findall(r"\w+", entry[1])
 
 
 @pytest.fixture(scope="module")
@@ -17,6 +26,7 @@ def outcomes(request, spark):
 
     def check(name, data_dir):
         result = QUERIES[name](spark, data_dir)
+        assert result.columns == documented_columns(name)
         if sql.has_statement(name):
             assert_matches_sql(result, name, data_dir)
         else:
