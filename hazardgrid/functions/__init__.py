@@ -6,5 +6,5 @@ a call into the JVM, and hundreds of those would take longer than a small query
 
 
 def double(value: float) -> str:
-    """SQL for a double. A bare ``0.01`` would be a decimal, which divides and rounds otherwise."""
+    """SQL for a double. A bare ``0.01`` would be a decimal, whose arithmetic differs."""
     return f"double('{float(value)!r}')"

@@ -1,5 +1,5 @@
 """Statistical models. Spark reduces the rows to weighted counts, and the models fit those."""
 
-# Models of accidents learn from the first nine months and are judged on the last quarter.
+# Models of accidents learn from the first nine months and are tested on the last quarter.
 TRAINING_MONTHS = (1, 9)
 HOLDOUT_MONTHS = (10, 12)

@@ -1,12 +1,12 @@
 """Joins between events that are close in both place and time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import clock, geo, measures
 from hazardgrid.functions.clock import interval
 from hazardgrid.operators.cleaning import timed
-from hazardgrid.runtime import join_large, join_summary, materialize_with
+from hazardgrid.runtime import join_salted, join_summary, materialize, materialize_with
 
 # For this long after it happened, an accident may still block or endanger the road.
 FRESH_ACCIDENT_SECONDS = 1800
@@ -23,8 +23,9 @@ def join_watches(
 
     Events have ``lat`` and ``lng``. Watches have ``watch_lat``, ``watch_lng``, and are open from
     ``since`` to ``until``, both included. The join key is a tile and a period, so a busy junction
-    is spread over the calendar. Each watch is copied to all the keys it touches, so the watches
-    should be the smaller side and free of copies.
+    is spread over the calendar, and a key that is crowded all the same is salted. The events should
+    be stored or materialised. The watches are copied to all keys that they touch, so they should be
+    the smaller side.
     """
     periods = F.sequence(*(clock.period_of(end, period_seconds) for end in ("since", "until")))
     # One long sorts fastest. Keys that share a hash only add pairs that the tests below refuse.
@@ -35,7 +36,7 @@ def join_watches(
     )
     key = F.xxhash64(tiling.tile(), clock.period_of(time, period_seconds))
     return (
-        join_large(events.withColumn("key", key), probes, ["key"])
+        join_salted(events.withColumn("key", key), probes, "key")
         .where(f"{time} >= since AND {time} <= until")
         .where(geo.within_km(geo.HERE, WATCH, tiling.reach_km))
         .drop("key", "tile", "period", "since", "until")
@@ -54,38 +55,37 @@ def secondary_accidents(
     Predecessors at one position and second are met as one row, and matches are counted inside the
     join, so no pair is ever stored or shuffled.
     """
-    reports, ids = materialize_with(
-        timed(accidents).select("record_id", "occurred_at", *geo.HERE),
-        lowest="coalesce(min(record_id), 0)",
-        highest="coalesce(max(record_id), 0)",
+    reports, ranges = materialize_with(
+        timed(accidents)
+        .select("record_id", "occurred_at", *geo.HERE)
+        .withColumn("second", clock.epoch_second("occurred_at")),
+        first_id="min(record_id)",
+        last_id="max(record_id)",
+        first_second="min(second)",
+        last_second="max(second)",
     )
-    watches = reports.groupBy(
-        F.expr("lat AS watch_lat"), F.expr("lng AS watch_lng"), F.expr("occurred_at AS primary_at")
-    ).agg(
-        F.expr("count(*) AS reports"),
-        F.expr("min(record_id) AS primary_record_id"),
-        F.expr(f"primary_at + {interval(min_gap_seconds)} AS since"),
-        F.expr(f"primary_at + {interval(max_gap_seconds)} AS until"),
-    )
-    # One number orders predecessors by gap, then by id. A struct would make Spark sort the pairs.
-    id_range = ids["highest"] - ids["lowest"] + 1
-    number = "BIGINT" if id_range * (max_gap_seconds + 1) < 2**63 else "DECIMAL(38, 0)"
-    order = (
-        f"CAST(gap_seconds AS {number}) * {id_range}"
-        f" + (CAST(primary_record_id AS {number}) - ({ids['lowest']}))"
+    watches = (
+        reports.toDF("record_id", "primary_at", *WATCH, "primary_second")
+        .groupBy("primary_at", *WATCH, "primary_second")
+        .agg(
+            F.expr("count(*) AS reports"),
+            F.expr("min(record_id) AS primary_record_id"),
+            F.expr(f"primary_at + {interval(min_gap_seconds)} AS since"),
+            F.expr(f"primary_at + {interval(max_gap_seconds)} AS until"),
+        )
+        .withColumn("place", _latest_first(**{name: ranges[name] or 0 for name in ranges}))
     )
-    details = ["primary_record_id", "gap_seconds", *WATCH]
+    details = ["primary_record_id", "primary_second", *WATCH]
     return (
         join_watches(reports, "occurred_at", watches, geo.Tiling(reach_km, 3), 2 * max_gap_seconds)
-        .withColumn("gap_seconds", F.expr("bigint(occurred_at - primary_at)"))
-        .withColumn("place", F.expr(order))
-        .groupBy("record_id", *geo.HERE)
+        .groupBy("record_id", "second", *geo.HERE)
         .agg(
             F.sum("reports").alias("predecessors"),
             *(F.min_by(name, "place").alias(name) for name in details),
         )
+        .withColumn("gap_seconds", F.expr("second - primary_second"))
         .withColumn("distance_km", geo.distance_km(geo.HERE, WATCH))
-        .drop(*geo.HERE, *WATCH)
+        .select("record_id", "predecessors", "primary_record_id", "gap_seconds", "distance_km")
     )
 
 
@@ -150,27 +150,38 @@ def vehicles_near_accidents(
     )
 
 
+def _latest_first(first_id: int, last_id: int, first_second: int, last_second: int) -> Column:
+    """One number that orders predecessors by latest time, then by lowest id.
+
+    Picking the least of a struct instead would make Spark sort all the pairs.
+    """
+    ids, seconds = last_id - first_id + 1, last_second - first_second + 1
+    number = "BIGINT" if ids * seconds < 2**63 else "DECIMAL(38, 0)"
+    return F.expr(f"""
+        CAST({last_second} - primary_second AS {number}) * {ids}
+        + (CAST(primary_record_id AS {number}) - ({first_id}))""")
+
+
 def _changes_in_view(
     searches: DataFrame, accidents: DataFrame, reach_km: float, lookback_seconds: int
 ) -> DataFrame:
     """Signed counts at the ``asked_at`` times when accidents enter and leave each search's view."""
     lookback, instant = interval(lookback_seconds), interval(1e-6)
     watches = searches.selectExpr("*", f"first_asked - {lookback} AS since", "last_asked AS until")
+    in_view = materialize(
+        accidents.withColumn("enters", F.expr(f"greatest(occurred_at + {instant}, received_at)"))
+        .groupBy(*geo.HERE, "occurred_at", "enters")
+        .agg(*measures.casualties(), F.expr(f"occurred_at + ({lookback} + {instant}) AS leaves"))
+    )
     return (
-        accidents.groupBy(*geo.HERE, "occurred_at", "received_at")
-        .agg(*measures.casualties())
+        in_view.where("enters < leaves")
         .transform(join_watches, "occurred_at", watches, geo.Tiling(reach_km), lookback_seconds)
-        .selectExpr(
-            "*",
-            f"greatest(occurred_at + {instant}, received_at, first_asked) AS enters",
-            f"occurred_at + {lookback} + {instant} AS leaves",
-        )
-        .where("enters < leaves AND enters <= last_asked")
+        .where("enters <= last_asked")
         .selectExpr("*", "explode(if(leaves <= last_asked, array(1, -1), array(1))) AS sign")
         .selectExpr(
             *WATCH,
             "day",
-            "if(sign > 0, enters, leaves) AS asked_at",
+            "if(sign > 0, greatest(enters, first_asked), leaves) AS asked_at",
             "occurred_at",
             *(f"sign * {name} AS {name}" for name in _COUNTS),
         )

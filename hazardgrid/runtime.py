@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 # Lookup tables here have a handful of short columns, so this many rows stay under 100 MB.
 MAX_BROADCAST_ROWS = 500_000
 
+# A key with fewer rows than this is never worth splitting.
+MIN_ROWS_PER_SALT = 2_000
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -154,6 +157,32 @@ def join_large(
     return left.join(right.hint("merge"), list(keys), how)
 
 
+def join_salted(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """``join_large`` on a hashed long, with the rows of crowded keys dealt out to many tasks.
+
+    Adaptive execution splits keys by their bytes, and so misses one whose rows are few but all meet
+    each other. ``rows`` is read twice. Its keys are counted in a fixed number of lanes, and a lane
+    with more than a small share of the rows gets one salt per share.
+    """
+    shares = 16 * _shuffle_partitions(rows)
+    lane = F.expr(f"pmod({key}, {16 * shares}) AS _lane")
+    lanes, counted = materialize_with(
+        rows.groupBy(lane).count(), total="coalesce(sum(count), 0)", most="coalesce(max(count), 0)"
+    )
+    share = max(MIN_ROWS_PER_SALT, counted["total"] // shares)
+    if counted["most"] <= share:
+        return join_large(rows, others, [key])
+    crowded = broadcast_if_small(lanes.where(f"count > {share}").toDF("_lane", "_rows"), shares)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", lane).join(crowded, "_lane", "left").select(*side.columns, salt)
+
+    salts = F.expr(f"coalesce(ceil(_rows / {share}), 1)")
+    one = F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+    every = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    return join_large(with_salt(rows, one), with_salt(others, every), [key, "_salt"]).drop("_salt")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of a step whose cost is far above the size of its input.
 
@@ -161,8 +190,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     redundant and from merging the still small partitions. Later grouping by the same keys needs no
     further shuffle.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(2 * partitions, *keys)
+    return rows.repartition(2 * _shuffle_partitions(rows), *keys)
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -177,3 +205,7 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
         .drop(*columns)
         .selectExpr("* EXCEPT (_values)", "_values.*")
     )
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

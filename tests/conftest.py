@@ -44,7 +44,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """Tables with some 70,000 accidents, enough to judge the models."""
+    """Tables with some 70,000 accidents, enough to measure the models' accuracy."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

@@ -58,6 +58,14 @@ def test_tables_too_large_to_broadcast_give_the_same_rows(
         assert_matches_sql(result, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["secondary_accidents", "recent_accidents_near_points"])
+def test_salting_crowded_keys_gives_the_same_rows(spark, awkward_dir, monkeypatch, plan_of, name):
+    monkeypatch.setattr(runtime, "MIN_ROWS_PER_SALT", 5)
+    result = QUERIES[name](spark, awkward_dir)
+    assert "_salt" in plan_of(result)
+    assert_matches_sql(result, name, awkward_dir)
+
+
 def test_cell_totals_read_four_columns_parse_them_once_and_shuffle_once(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["cell_totals"](spark, sample_dir))
     assert "struct<lat:string,lng:string,party_order:string,casualty_text:string>" in plan
