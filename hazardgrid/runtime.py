@@ -1,5 +1,6 @@
 """Sessions, the shared working folder, and the few execution hints that the jobs give Spark."""
 
+import posixpath
 import queue
 import tempfile
 import threading
@@ -8,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -50,15 +52,18 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Without that setting, a checkpoint folder set in code will do. Only a local session may have
+    neither; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if folder is None and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if named and f"{posixpath.normpath(urlsplit(named).path)}/" not in (current or ""):
+            context.setCheckpointDir(named)
+        elif current is None:
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hazardgrid-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="hazardgrid-"))
     return context.getCheckpointDir()
 
 

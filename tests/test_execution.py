@@ -3,7 +3,7 @@
 import re
 import time
 from types import SimpleNamespace
-from unittest.mock import Mock
+from unittest.mock import Mock, call
 
 import pytest
 from pyspark import TaskContext
@@ -121,9 +121,26 @@ def test_a_cluster_must_name_the_shared_folder():
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    named = {"spark.checkpoint.dir": "hdfs:///work"}
+
+
+@pytest.mark.parametrize(
+    ("current", "is_replaced"),
+    [(None, True), ("file:/scratch/1", True), ("hdfs://cluster/work/1", False)],
+)
+def test_the_folder_that_the_session_names_is_used(current, is_replaced):
+    context = Mock(master="yarn", **{"getCheckpointDir.return_value": current})
+    named = {"spark.checkpoint.dir": "hdfs:///work/"}
     runtime.shared_folder(SimpleNamespace(sparkContext=context, conf=named))
-    context.setCheckpointDir.assert_called_once_with("hdfs:///work")
+    assert context.setCheckpointDir.call_args_list == [call("hdfs:///work/")] * is_replaced
+
+
+def test_tuning_for_many_groups_leaves_the_session_as_it_was(spark):
+    name = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    with settings(spark, {name: "7"}), runtime.many_small_groups(spark):
+        assert spark.conf.get(name) == "7"
+    with runtime.many_small_groups(spark, 1000):
+        assert spark.conf.get(name) == "1000"
+    assert spark.conf.get(name, None) is None
 
 
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
