@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import measures
+from hazardgrid.joins import join_summary, spread
 from hazardgrid.models import TRAINING_MONTHS
 from hazardgrid.operators.cleaning import plausible
-from hazardgrid.runtime import join_summary, materialize, spread
+from hazardgrid.runtime import materialize
 
 # How many accidents' worth of the overall frequencies are mixed into those of each cause.
 _SMOOTHING = 5.0

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import measures
+from hazardgrid.joins import broadcast_if_small
 from hazardgrid.operators.cleaning import timed
 from hazardgrid.operators.trends import VALUATION_DATE
-from hazardgrid.runtime import broadcast_if_small, materialize
+from hazardgrid.runtime import materialize
 
 
 def unreported_accidents(

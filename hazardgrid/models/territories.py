@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from hazardgrid.config import RESOLUTION, SERVICE_AREA
 from hazardgrid.functions import double, geo, measures
+from hazardgrid.joins import broadcast_if_small
 from hazardgrid.operators.cleaning import assign_cells, filter_bounds
 from hazardgrid.operators.components import connected_components, relabel
 from hazardgrid.operators.grid import with_cell_values
 from hazardgrid.operators.surfaces import smoothed_risk_surface
-from hazardgrid.runtime import broadcast_if_small, materialize, materialize_with
+from hazardgrid.runtime import materialize, materialize_with
 from hazardgrid.schemas import CELL
 
 # Regions start as square blocks of these sides, the largest that hold little enough of the book

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import double, measures, scoring
-from hazardgrid.runtime import materialize_with, spread
+from hazardgrid.joins import spread
+from hazardgrid.runtime import materialize_with
 
 RULE_FIELDS = (
     "collision_type",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazardgrid.config import RESOLUTION
 from hazardgrid.functions import double, geo
-from hazardgrid.runtime import broadcast_if_small
+from hazardgrid.joins import broadcast_if_small
 from hazardgrid.schemas import CELL
 
 # Covers the rounding of cell centres to six decimals when a circle is bounded by a rectangle.

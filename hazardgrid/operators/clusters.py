@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import clock, geo
+from hazardgrid.joins import broadcast_if_small, join_large, lookup_table
 from hazardgrid.operators.cleaning import timed
 from hazardgrid.operators.linkage import Linkage
-from hazardgrid.runtime import (
-    broadcast_if_small,
-    join_large,
-    lookup_table,
-    materialize,
-    materialize_with,
-)
+from hazardgrid.runtime import materialize, materialize_with
 
 _NEIGHBOUR = geo.position("neighbour_")
 

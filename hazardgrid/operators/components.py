@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardgrid.joins import lookup_table
 from hazardgrid.operators.kernels import component_roots
-from hazardgrid.runtime import lookup_table, materialize, materialize_with
+from hazardgrid.runtime import materialize, materialize_with
 
 # A task holds its edges in a few arrays of longs, about 100 MB in all at this size.
 EDGES_PER_TASK = 1_000_000

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import clock, measures, scoring
+from hazardgrid.joins import lookup_table, spread
 from hazardgrid.operators.cleaning import in_calendar, timed
 from hazardgrid.operators.kernels import poisson_bootstrap
-from hazardgrid.runtime import lookup_table, materialize, materialize_with, spread
+from hazardgrid.runtime import materialize, materialize_with
 from hazardgrid.schemas import CELL
 
 # 2**14 registers give distinct counts a standard error of about 0.8%.

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from hazardgrid.config import RESOLUTION, STANDARD_LEVELS, STANDARD_WEIGHTS, Levels, Weights
 from hazardgrid.functions import double, geo, measures, scoring
-from hazardgrid.runtime import broadcast_if_small, many_small_groups, materialize, materialize_with
+from hazardgrid.joins import broadcast_if_small
+from hazardgrid.runtime import many_small_groups, materialize, materialize_with
 from hazardgrid.schemas import CELL, RISK_GRID
 
 TOTALS = ["total_accidents", "total_deaths", "total_injuries"]

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from hazardgrid.config import DEFAULT_RADIUS_KM
 from hazardgrid.functions import clock, geo, measures, scoring
+from hazardgrid.joins import join_large
 from hazardgrid.operators.cell_index import CellIndex
 from hazardgrid.operators.cleaning import filter_bounds, timed
 from hazardgrid.operators.grid import NEAR, surroundings_within
 from hazardgrid.operators.proximity import with_risk_level
 from hazardgrid.operators.ranking import magnitude, sum_between, with_standing
-from hazardgrid.runtime import join_large, materialize
+from hazardgrid.runtime import materialize
 
 _PRIOR = ["prior_accidents", "prior_raw_score"]
 

@@ -15,14 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import double, geo
+from hazardgrid.joins import broadcast_if_small, join_large, lookup_table
 from hazardgrid.operators.components import connected_components, relabel
-from hazardgrid.runtime import (
-    broadcast_if_small,
-    join_large,
-    lookup_table,
-    materialize,
-    materialize_with,
-)
+from hazardgrid.runtime import materialize, materialize_with
 
 # Each split halves a box along every axis. After this many, a box is so small that doubles can
 # tell only a few positions in it apart.

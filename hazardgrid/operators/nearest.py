@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import double, geo
+from hazardgrid.joins import lookup_table, spread
 from hazardgrid.operators.cell_index import CellIndex, nearness
-from hazardgrid.runtime import lookup_table, spread, with_costly_columns
+from hazardgrid.runtime import with_costly_columns
 from hazardgrid.schemas import CELL
 
 # A point's ``home`` is the cell-sized square it lies in, whether or not the grid has that cell.

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from hazardgrid.config import DEFAULT_RADIUS_KM
 from hazardgrid.functions import double, geo, measures, scoring
+from hazardgrid.joins import join_large, spread
 from hazardgrid.operators.cell_index import CellIndex, nearness
 from hazardgrid.operators.cleaning import assign_cells, filter_bounds
 from hazardgrid.operators.grid import TOTALS, with_cell_values
 from hazardgrid.operators.ranking import number_rows
-from hazardgrid.runtime import join_large, spread
 from hazardgrid.schemas import CELL, RISK_ANSWER
 
 SUMMARY_COLUMNS = ["risk_score", "max_risk_score", "risk_level", *TOTALS, "cells_in_radius"]

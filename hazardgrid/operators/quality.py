@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hazardgrid.config import PLAUSIBLE, SERVICE_AREA
 from hazardgrid.functions import geo, measures, scoring, text
+from hazardgrid.joins import broadcast_if_small
 from hazardgrid.operators.cleaning import cast_fields, clean_accidents, is_first_party
-from hazardgrid.runtime import broadcast_if_small, materialize_with, with_costly_columns
+from hazardgrid.runtime import materialize_with, with_costly_columns
 from hazardgrid.schemas import CELL, TEXT_FIELDS
 from hazardgrid.sources import deliveries
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazardgrid.config import RESOLUTION, STANDARD_LEVELS
 from hazardgrid.functions import geo, measures, scoring
+from hazardgrid.joins import broadcast_if_small
 from hazardgrid.operators.components import connected_components, relabel
 from hazardgrid.operators.grid import (
     NEAR,
@@ -16,7 +17,7 @@ from hazardgrid.operators.grid import (
     surroundings_within,
     worst_first,
 )
-from hazardgrid.runtime import broadcast_if_small, materialize_with, small_table
+from hazardgrid.runtime import materialize_with, small_table
 from hazardgrid.schemas import CELL, DOUBLE, INT, LONG, schema_of
 
 _PEAK = ["peak_lat", "peak_lng"]

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import geo, measures
+from hazardgrid.joins import join_summary, lookup_table
 from hazardgrid.operators.amendments import additive_cells, adjust_cells, compare_grids
 from hazardgrid.operators.cleaning import cast_fields, clean_accidents, first_party
 from hazardgrid.operators.clusters import same_accident_reports
 from hazardgrid.operators.grid import near_cell, score_cells, surroundings
 from hazardgrid.operators.ranking import medians
-from hazardgrid.runtime import join_summary, lookup_table, materialize
+from hazardgrid.runtime import materialize
 from hazardgrid.schemas import CELL
 
 # A place text can be thousands of characters long, and then weighs as much as many ordinary rows.

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from hazardgrid.config import SERVICE_AREA, Box
 from hazardgrid.functions import geo, measures, scoring
+from hazardgrid.joins import broadcast_if_small, join_summary, spread
 from hazardgrid.operators.cell_index import CellIndex
 from hazardgrid.operators.kernels import cheapest_walk
-from hazardgrid.runtime import broadcast_if_small, join_summary, materialize, spread
+from hazardgrid.runtime import materialize
 from hazardgrid.schemas import CELL
 
 _ENDS = {

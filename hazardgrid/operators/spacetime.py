@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hazardgrid.functions import clock, geo, measures
 from hazardgrid.functions.clock import interval
+from hazardgrid.joins import join_salted, join_summary
 from hazardgrid.operators.cleaning import timed
-from hazardgrid.runtime import join_salted, join_summary, materialize, materialize_with
+from hazardgrid.runtime import materialize, materialize_with
 
 # For this long after it happened, an accident may still block or endanger the road.
 FRESH_ACCIDENT_SECONDS = 1800

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hazardgrid.config import SERVICE_AREA, Box
 from hazardgrid.functions import double, measures
-from hazardgrid.runtime import lookup_table, small_table, spread
+from hazardgrid.joins import lookup_table, spread
+from hazardgrid.runtime import small_table
 from hazardgrid.schemas import LONG, schema_of
 
 _TILE_DEGREES = double(0.01)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from hazardgrid.config import DELIVERY_HEADERS, DELIVERY_PREFIX, DELIVERY_SUFFIX
 from hazardgrid.functions.csv import csv_fields
 from hazardgrid.functions.text import is_blank
-from hazardgrid.runtime import broadcast_if_small, materialize_with, with_costly_columns
+from hazardgrid.joins import broadcast_if_small
+from hazardgrid.runtime import materialize_with, with_costly_columns
 from hazardgrid.sources.files import file_stream
 
 logger = logging.getLogger(__name__)

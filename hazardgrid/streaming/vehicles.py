@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hazardgrid.functions import clock
+from hazardgrid.joins import broadcast_if_small
 from hazardgrid.operators.cleaning import assign_cells, clean_accidents, filter_bounds, timed
 from hazardgrid.operators.fleet import VISITS, risky_area_visits
 from hazardgrid.operators.spacetime import FRESH_ACCIDENT_SECONDS, vehicles_near_accidents
 from hazardgrid.operators.tracks import TRIP_GAP_SECONDS
-from hazardgrid.runtime import broadcast_if_small, materialize, materialize_with
+from hazardgrid.runtime import materialize, materialize_with
 from hazardgrid.schemas import DOUBLE, LONG, TIME, schema_of
 from hazardgrid.sources.batches import BatchTable
 from hazardgrid.streaming.base import RevisedTable, StreamingJob

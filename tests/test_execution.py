@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from hazardgrid import runtime
+from hazardgrid import joins, runtime
 from hazardgrid.operators import proximity
 from hazardgrid.plans import publishing
 from hazardgrid.plans.catalog import QUERIES
@@ -51,7 +51,7 @@ def test_spatial_joins_are_equality_joins_in_the_jvm(spark, awkward_dir, plan_of
 def test_tables_too_large_to_broadcast_give_the_same_rows(
     spark, awkward_dir, monkeypatch, plan_of, name
 ):
-    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     with settings(spark, NO_BROADCASTS):
         result = QUERIES[name](spark, awkward_dir)
         assert "Broadcast" not in plan_of(result)
@@ -60,7 +60,7 @@ def test_tables_too_large_to_broadcast_give_the_same_rows(
 
 @pytest.mark.parametrize("name", ["secondary_accidents", "recent_accidents_near_points"])
 def test_salting_crowded_keys_gives_the_same_rows(spark, awkward_dir, monkeypatch, plan_of, name):
-    monkeypatch.setattr(runtime, "MIN_ROWS_PER_SALT", 5)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 5)
     result = QUERIES[name](spark, awkward_dir)
     assert "_salt" in plan_of(result)
     assert_matches_sql(result, name, awkward_dir)
@@ -88,7 +88,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, plan_of):
         "spark.sql.shuffle.partitions": "64",
     }
     with settings(spark, NO_BROADCASTS | small_tasks):
-        joined = runtime.join_summary(rows, rows.groupBy("key").count(), ["key"])
+        joined = joins.join_summary(rows, rows.groupBy("key").count(), ["key"])
         assert joined.toArrow().num_rows == 60_000
         assert "skew=true" in plan_of(joined)
 
