@@ -55,6 +55,11 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
         yield values[first:end]
 
 
+def strings(values: pa.Array) -> np.ndarray:
+    """Texts or binary values as Python objects, several times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False)
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts or binary values end to end, and the offsets that bound each value."""
     _, offsets, data = values.buffers()

@@ -70,7 +70,7 @@ def learn_rules(examples: np.ndarray, is_target: np.ndarray) -> list[Rule]:
         conditions = _grow(examples[~held], is_target[~held])
         if not conditions:
             break
-        prefixes = [Rule(tuple(conditions[: last + 1])) for last in range(len(conditions))]
+        prefixes = [_simplified(conditions[: last + 1]) for last in range(len(conditions))]
         worths = [_worth(is_target[held & prefix.holds(examples)]) for prefix in prefixes]
         rule = prefixes[np.argmax(worths)]
 
@@ -95,6 +95,12 @@ def _grow(examples: np.ndarray, is_target: np.ndarray) -> list[Condition]:
     return conditions
 
 
+def _simplified(conditions: Sequence[Condition]) -> Rule:
+    """A rule without the conditions that later, tighter ones make needless."""
+    tightest = {(condition.statistic, condition.above): condition for condition in conditions}
+    return Rule(tuple(tightest.values()))
+
+
 def _best_condition(examples: np.ndarray, is_target: np.ndarray) -> Condition | None:
     """The condition of the highest FOIL gain; among equals, the one in the widest gap."""
     best, best_merit = None, (0.0, np.inf)

@@ -229,15 +229,16 @@ def _cut_offs(measured: DataFrame, wanted: Mapping[Source, float], seed: int) ->
     while searching:
         parts = max(2, _SUMS_PER_STEP // len(searching))
         ranges = [(name, low, high) for name, (low, high, _) in searching.items()]
+        part = F.expr(f"(at - span.low) div ((span.high - span.low) div {parts} + 1)")
         sums = (
             _with_source_values(ordered, "source", ranges, "low long, high long", "span")
             .where("at BETWEEN span.low AND span.high")
-            .groupBy("source", F.expr(f"(at - span.low) div ((span.high - span.low) div {parts} + 1)"))
+            .groupBy("source", part)
             .agg(F.min("at").alias("low"), F.max("at").alias("high"), F.sum("size").alias("size"))
             .select("low", "high", "size", "source")
         )
         rests, searching = {name: rest for name, (_, _, rest) in searching.items()}, {}
-        for low, high, size, name in sorted(sums.collect(), key=lambda part: part.low):
+        for low, high, size, name in sorted(sums.collect(), key=lambda row: row.low):
             rest = rests[name]
             rests[name] -= size
             if 0 < rest <= size and low < high:

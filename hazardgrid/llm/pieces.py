@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazardgrid.llm.batches import cut, from_raw_bytes, over_slices, over_texts, raw_bytes
+from hazardgrid.llm.batches import cut, from_raw_bytes, over_slices, over_texts, raw_bytes, strings
 
 # How a model writes a space.
 _SPACE_MARK = "▁"
@@ -127,8 +127,8 @@ class Encoder:
         fragments = self.fragments(texts)
         distinct = fragments.flatten().dictionary_encode()
         packed = [
-            self._remembered_ids(part) if len(part) <= _REMEMBERED_LENGTH else self._packed_ids(part)
-            for part in distinct.dictionary.to_numpy(zero_copy_only=False)
+            self._packed_ids(part) if len(part) > _REMEMBERED_LENGTH else self._remembered_ids(part)
+            for part in strings(distinct.dictionary)
         ]
         ids, offsets = raw_bytes(pa.array(packed, pa.binary()).take(distinct.indices))
         return pa.ListArray.from_arrays(offsets[fragments.offsets] // 4, ids.view(np.int32))

@@ -26,7 +26,7 @@ _RATIOS = {
     "line_words": ("n_words", "n_lines"),
     "symbol_share": ("n_symbols", "word_chars"),
     "capital_share": ("n_capitals", "word_chars"),
-    "non_letter_share": ("n_non_letters", "word_chars"),
+    "digit_share": ("n_digits", "word_chars"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
 }
@@ -37,7 +37,7 @@ def text_statistics(text: Column | str) -> Column:
     """A struct of counts over the whole text and of their ratios; all 0 for a null or empty text.
 
     - ``n_words``, and ``word_chars``: the code points in them.
-    - ``n_symbols``, ``n_capitals``, ``n_non_letters``: such characters in words.
+    - ``n_symbols``, ``n_capitals``, ``n_digits``: such characters in words.
     - ``n_lines``: lines with a word, and ``n_dup_lines``: those equal to an earlier one.
     - ``n_repeat_words``: words in a run of three words that the text holds twice or more.
     """
@@ -52,7 +52,7 @@ def text_statistics(text: Column | str) -> Column:
             "n_repeat_words": _repeated_words(parts.words),
             "n_lines": F.size(parts.lines),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s]")),
+            "n_digits": F.regexp_count(text, F.lit("[0-9]")),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazardgrid.joins import broadcast_if_small, join_large
-from hazardgrid.llm import mixing, pieces, quality, sharding
+from hazardgrid.llm import language, mixing, personal_data, pieces, quality, sharding
 from hazardgrid.llm.columns import or_empty, with_fields, word_count
+from hazardgrid.llm.licenses import scan_licenses
+from hazardgrid.llm.near_duplicates import find_near_duplicates
+from hazardgrid.llm.span_patterns import PATTERN_KINDS
 from hazardgrid.llm.token_counts import count_tokens
+from hazardgrid.llm.weak_labels import planted_examples
 from hazardgrid.runtime import small_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -19,6 +23,45 @@ LABELS = "doc_id long, quality long"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# ``near_duplicate_groups`` in DuckDB, by comparing every two documents that share a word pair.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, next_word) AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(words[2:]) AS next_word
+          FROM worded)
+    WHERE next_word IS NOT NULL OR n = 1
+),
+sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
+),
+links AS MATERIALIZED (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+          FROM shingles a JOIN shingles b USING (shingle)
+          GROUP BY one, other)
+    JOIN sizes a ON a.doc_id = one
+    JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.n_shingles + b.n_shingles - shared)
+),
+reachable AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT doc_id, other FROM reachable JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM reachable JOIN sizes USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table, read with its declared schema."""
@@ -29,7 +72,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR to the folder that holds {name}")
+        raise ValueError(f"pass tokenizer_dir or set TOKENIZER_DIR to the folder of {name}")
     return os.path.join(folder, name)
 
 
@@ -107,6 +150,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rule")
 
 
+def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license that every document declares most clearly, if any, and all that it declares."""
+    return scan_licenses(read_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "license",
+        "license_dice",
+        "cast(size(license_matches) AS long) AS n_matches",
+        "array_join(sort_array(array_distinct(license_matches.license)), ',') AS licenses",
+    )
+
+
 def stable_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """The shard and slot of every document, and the shard that it would have with one more."""
     content = or_empty("text").cast("binary")
@@ -120,5 +174,41 @@ def stable_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFr
     return sharding.assign_shards(manifest, shards).withColumn("grown_shard", grown_shard)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document among those that share 80% of their word pairs."""
+    return find_near_duplicates(read_documents(spark, data_dir), shingle_words=2, similarity=0.8)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by models that never saw the ``held_out`` quarter."""
+    held_out = F.expr("crc32(cast(doc_id AS string)) % 4 <=> 2")
+    documents = read_documents(spark, data_dir).withColumn("held_out", held_out)
+    identifier = language.train_identifier(documents.where("NOT held_out"))
+    return language.identify_languages(documents, identifier).select(
+        "doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected"
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and a digest of what the patterns find in every document, and all its ``spans``."""
+    documents = read_documents(spark, data_dir)
+    model = personal_data.train_span_tagger(planted_examples(documents))
+    matched = F.filter("personal_data", lambda span: ~span.learned)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
+        return F.array_join(spelled, ",")
+
+    return personal_data.find_personal_data(documents, model).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        _sha256(listed(matched)).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"),
+    )
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)

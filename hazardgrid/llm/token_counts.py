@@ -5,32 +5,23 @@ the pieces of each distinct pre-token of the corpus are counted once, and a docu
 sum of those counts times the frequencies of its pre-tokens.
 """
 
-import re
 from collections.abc import Callable
-from functools import lru_cache, partial
-from pathlib import Path
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from hazardgrid.joins import join_large
-from hazardgrid.llm import pieces
-from hazardgrid.llm.batches import cut, over_texts
+from hazardgrid.joins import broadcast_if_small, join_large
+from hazardgrid.llm.batches import over_texts, strings
 from hazardgrid.llm.columns import or_empty
-from hazardgrid.runtime import materialize
+from hazardgrid.llm.pre_tokens import Splitter, read_splitter
+from hazardgrid.runtime import output_folder
 
-# So many pre-tokens of up to so many bytes are broadcast, which is at most 32 MB of text.
+# So many pre-tokens of up to so many bytes are broadcast, which is at most 16 MB of text.
 COMMON_PRE_TOKENS = 500_000
-_COMMON_BYTES = 64
-
-# Each task remembers the pre-tokens of this many short words.
-_REMEMBERED = 1 << 18
-
-# A tokenizer whose pre-tokens reach across words counts this text differently in parts.
-_PROBE = "It's  one of\tthe 12 345 , . probes \n in a row "
+_COMMON_BYTES = 32
 
 
 def count_tokens(
@@ -43,14 +34,14 @@ def count_tokens(
 ) -> DataFrame:
     """The ``key``, ``n_bytes`` and ``n_tokens`` of every row; other columns are not read.
 
-    The tokenizer is a ``tokenizers`` ``.json`` file or a SentencePiece ``.model`` file. No special
+    The tokenizer is a byte-level ``.json`` file or a SentencePiece ``.model`` file. No special
     tokens are added, and texts of any length are counted whole. A null text is empty and counts 0.
     Keys may be null or repeated: every row gets its own answer, and no rows give no rows.
 
     The ``common_pre_tokens`` that most documents hold are joined by broadcast, so the hot keys are
     never shuffled. All others go through a shuffled join, and the answer is the same either way.
     """
-    splitter = _splitter(tokenizer_path)
+    splitter = read_splitter(tokenizer_path)
     document = ["key", "digest", "n_bytes"]
     frequencies = documents.select(
         F.col(key).alias("key"),
@@ -59,7 +50,7 @@ def count_tokens(
         _frequencies(text, splitter).alias("entries"),
     ).select(*document, F.posexplode_outer("entries").alias("entry", "pre_token", "frequency"))
 
-    vocabulary = materialize(
+    vocabulary = _stored(
         frequencies.where("pre_token IS NOT NULL")
         .groupBy("pre_token")
         .count()
@@ -73,7 +64,7 @@ def count_tokens(
 
     # A document shrinks to one row for all its common pre-tokens and one for each rare one.
     reduced = (
-        frequencies.join(F.broadcast(common), "pre_token", "left")
+        frequencies.join(broadcast_if_small(common, common_pre_tokens), "pre_token", "left")
         .groupBy(*document, F.expr("if(pieces IS NULL, pre_token, NULL) AS pre_token"))
         .agg(
             F.expr("sum(frequency * coalesce(pieces, 1)) AS units"),
@@ -94,6 +85,13 @@ def count_tokens(
     )
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Keep short rows in the shared folder as Parquet, at a sixth of a checkpoint's size."""
+    folder = output_folder(rows.sparkSession, None)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _count_at_rank(vocabulary: DataFrame, rank: int) -> int:
     """A ``count`` that at most ``rank`` entries exceed, from a histogram of at most 64 bins."""
     bins = vocabulary.groupBy(F.length(F.bin("count"))).agg(F.max("count"), F.count("*"))
@@ -105,109 +103,23 @@ def _count_at_rank(vocabulary: DataFrame, rank: int) -> int:
     return 0
 
 
-class _JsonSplitter:
-    """The two steps of a ``tokenizers`` tokenizer, taken apart."""
-
-    def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._model = tokenizer.model
-        self._added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
-        longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
-        self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._remembered = lru_cache(_REMEMBERED)(self._pre_tokenize)
-
-    def pre_tokens(self, texts: pa.Array) -> pa.ListArray:
-        words = cut(texts, _before_spaces)
-        distinct = words.flatten().dictionary_encode()
-        parts = [
-            self._remembered(word) if len(word) <= _COMMON_BYTES else self._pre_tokenize(word)
-            for word in distinct.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        per_word = pa.array(parts, pa.list_(pa.string())).take(distinct.indices)
-        return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
-
-    def piece_count(self, pre_token: str) -> int:
-        return 1 if pre_token in self._added else len(self._model.tokenize(pre_token))
-
-    def _pre_tokenize(self, word: str) -> tuple[str, ...]:
-        found = []
-        for part in self._around_added.split(word):
-            if part in self._added:
-                found.append(part)
-            elif part:
-                normal = self._normalizer.normalize_str(part) if self._normalizer else part
-                found.extend(token for token, _ in self._pre_tokenizer.pre_tokenize_str(normal))
-        return tuple(found)
-
-
-class _PieceSplitter:
-    """The same two steps for a SentencePiece model."""
-
-    def __init__(self, model: pieces.PieceModel):
-        self._encoder = pieces.Encoder(model)
-
-    def pre_tokens(self, texts: pa.Array) -> pa.ListArray:
-        return self._encoder.fragments(texts)
-
-    def piece_count(self, pre_token: str) -> int:
-        return len(self._encoder.fragment_ids(pre_token))
-
-
-_SplitterFactory = Callable[[], _JsonSplitter | _PieceSplitter]
-
-
-def _splitter(path: str) -> _SplitterFactory:
-    """Read a tokenizer file here, and return what sets it up in a task."""
-    if path.endswith(".model"):
-        return partial(_PieceSplitter, pieces.load_model(path))
-    definition = Path(path).read_text(encoding="utf-8")
-    if not _counts_word_by_word(definition):
-        raise ValueError(f"the tokenizer {path} does not treat each word on its own")
-    return partial(_JsonSplitter, definition)
-
-
-def _counts_word_by_word(definition: str) -> bool:
-    whole = Tokenizer.from_str(definition)
-    whole.no_truncation()
-    whole.no_padding()
-    if whole.pre_tokenizer is None or any(
-        token.lstrip or token.rstrip or token.single_word or token.normalized or " " in token.content
-        for token in whole.get_added_tokens_decoder().values()
-    ):
-        return False
-    splitter = _JsonSplitter(definition)
-    in_parts = sum(map(splitter.piece_count, splitter.pre_tokens(pa.array([_PROBE]))[0].as_py()))
-    return in_parts == len(whole.encode(_PROBE, add_special_tokens=False))
-
-
-def _before_spaces(data: np.ndarray) -> np.ndarray:
-    """Cut before each space, unless the character before it may be white space as well.
-
-    Beyond ASCII, white space takes two bytes from 0xC2, or three from 0xE1 to 0xE3.
-    """
-    is_cut = (data[1:] == 0x20) & (data[:-1] > 0x20)
-    is_cut[1:] &= data[:-2] != 0xC2
-    is_cut[2:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    return is_cut
-
-
-def _frequencies(text: str, splitter: _SplitterFactory) -> Column:
+def _frequencies(text: str, load: Callable[[], Splitter]) -> Column:
     """A map from each distinct pre-token of a text to the number of times that it occurs."""
 
-    def tally(ready: _JsonSplitter | _PieceSplitter, texts: pa.Array) -> pa.Array:
-        pre_tokens = ready.pre_tokens(texts)
+    def tally(splitter: Splitter, texts: pa.Array) -> pa.Array:
+        pre_tokens = splitter.pre_tokens(texts)
         distinct = pre_tokens.flatten().dictionary_encode()
         owners = pre_tokens.value_parent_indices().to_numpy()
         pairs, counts = np.unique(owners << 32 | distinct.indices.to_numpy(), return_counts=True)
         offsets = pairs.searchsorted(np.arange(len(texts) + 1) << 32)
-        return pa.MapArray.from_arrays(offsets, distinct.dictionary.take(pairs & 0xFFFFFFFF), counts)
+        spellings = distinct.dictionary.take(pairs & 0xFFFFFFFF)
+        return pa.MapArray.from_arrays(offsets, spellings, counts)
 
-    return over_texts(lambda: partial(tally, splitter()), text, "map<string, long>")
+    return over_texts(lambda: partial(tally, load()), text, "map<string, long>")
 
 
-def _piece_count(pre_token: str, splitter: _SplitterFactory) -> Column:
-    def count(ready: _JsonSplitter | _PieceSplitter, pre_tokens: pa.Array) -> pa.Array:
-        return pa.array(map(ready.piece_count, pre_tokens.to_pylist()), pa.int64())
+def _piece_count(pre_token: str, load: Callable[[], Splitter]) -> Column:
+    def count(splitter: Splitter, pre_tokens: pa.Array) -> pa.Array:
+        return pa.array(map(splitter.piece_count, strings(pre_tokens)), pa.int64())
 
-    return over_texts(lambda: partial(count, splitter()), pre_token, "long")
+    return over_texts(lambda: partial(count, load()), pre_token, "long")
