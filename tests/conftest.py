@@ -37,15 +37,24 @@ def spark(checkpoint_dir):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_root():
+    """The folder that holds the sample data folders."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
     """Tables with some 7,000 accidents."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
+def large_sample_dir(data_root):
     """Tables with some 70,000 accidents, enough to measure the models' accuracy."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")
