@@ -7,7 +7,7 @@ other third. The examples that it covers are set aside, and the next rule is lea
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from math import log2
+from math import log2, sqrt
 from operator import and_
 
 import numpy as np
@@ -71,14 +71,13 @@ def learn_rules(examples: np.ndarray, is_target: np.ndarray) -> list[Rule]:
         if not conditions:
             break
         prefixes = [_simplified(conditions[: last + 1]) for last in range(len(conditions))]
-        worths = [_worth(is_target[held & prefix.holds(examples)]) for prefix in prefixes]
-        rule = prefixes[np.argmax(worths)]
+        rule = max(prefixes, key=lambda prefix: _worth(is_target[held & prefix.holds(examples)]))
 
         covered = rule.holds(examples)
         saved = _bits(is_target) - _bits(is_target[covered]) - _bits(is_target[~covered])
         choices = 2 * len(examples.dtype) * len(examples)
         cost = _REDUNDANCY * len(rule.conditions) * log2(choices)
-        if max(worths) < 0 or _worth(is_target[covered]) <= 0 or saved <= cost:
+        if _lead(is_target[held & covered]) < 0 or _lead(is_target[covered]) <= 0 or saved <= cost:
             break
         rules.append(rule)
         examples, is_target = examples[~covered], is_target[~covered]
@@ -133,9 +132,14 @@ def _round_between(low: float, high: float) -> float:
     return low
 
 
+def _lead(is_target: np.ndarray) -> int:
+    """How many more of the covered examples are targets than are not."""
+    return 2 * is_target.sum() - len(is_target)
+
+
 def _worth(is_target: np.ndarray) -> float:
-    """Right less wrong, as a share of the covered examples."""
-    return (2 * is_target.sum() - len(is_target)) / (len(is_target) + 2)
+    """The lead per covered example, less two standard errors, so that wide rules win near ties."""
+    return _lead(is_target) / (len(is_target) + 2) - 2 / sqrt(len(is_target) + 2)
 
 
 def _bits(is_target: np.ndarray) -> float:
