@@ -119,6 +119,8 @@ def spans_in(texts: pa.Array, model: SpanTagger) -> list[list[tuple[str, int, in
         for _, start, end, _ in spans:
             is_matched[start:end] = True
         for tag, start, end in runs:
+            end = start + len(text[start:end].rstrip())
+            start = end - len(text[start:end].lstrip())
             if end - start >= _SHORTEST_SPAN and not is_matched[start:end].all():
                 spans.append((model.kinds[tag - 1], start, end, True))
         found.append(sorted(spans, key=lambda span: (_kind_order(span[0]), span[1:])))
