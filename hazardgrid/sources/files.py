@@ -1,4 +1,7 @@
-"""Finding and watching files on whichever Hadoop file system a path belongs to."""
+"""Files on whichever Hadoop file system a path belongs to."""
+
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -22,6 +25,29 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, location: str, content: str) -> None:
+    """Write a small new UTF-8 file, which appears whole or not at all."""
+    file_system, path = _resolve(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(content.encode())
+    if not file_system.rename(draft, path):
+        raise OSError(f"could not create {location}")
+
+
+def remove(spark: SparkSession, location: str) -> None:
+    """Delete a file or folder. Call this only on what the same run has written."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
 def file_stream(spark: SparkSession, **options: str) -> DataStreamReader:
     """A reader of files as they appear, however old. ``options`` go to Spark's file source."""
     limit = {} if "maxFilesPerTrigger" in options else _BATCH_LIMIT

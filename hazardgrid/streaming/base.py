@@ -1,6 +1,5 @@
-"""What all streaming jobs share: their folder, their triggers and their way of storing changes."""
+"""What all streaming jobs share: their folder, their triggers and their output tables."""
 
-import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from hazardgrid.schemas import INT
-from hazardgrid.sources.batches import BatchTable
+from hazardgrid.schemas import LONG
+from hazardgrid.sources.partitions import PartitionedTable
+
+_BATCHES_PER_PART = 256
 
 
 class StreamingJob(ABC):
@@ -47,33 +48,26 @@ class StreamingJob(ABC):
                 query.stop()
         return self.table()
 
-    def _batches(self, name: str, schema: StructType) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema)
+    def _log(self, name: str, schema: StructType) -> "AppendLog":
+        return AppendLog(self.spark, f"{self.folder}/{name}", schema)
 
+    def _snapshot(self, name: str, schema: StructType) -> PartitionedTable:
+        """A small table that each batch replaces whole."""
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, F.lit(0))
 
-class RevisedTable:
-    """A table whose rows get replaced, stored as what each batch added and what it withdrew.
 
-    A batch writes only what it changes. Filters on ``rows`` reach the Parquet scan, so looking up
-    recent rows skips the old files.
-    """
+class AppendLog:
+    """Output that a job only adds to. Its folders are merged among neighbouring batches alone."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self._columns = schema.names
-        self._changes = BatchTable(spark, path, StructType(list(schema)).add("change", INT))
-
-    def rows(self, before_batch: float = math.inf) -> DataFrame:
-        """The rows that stand now, or that stood when the given batch began."""
-        return self._net(self._changes.read(last=before_batch - 1)).drop("change")
-
-    def replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
-        """Withdraw the ``old`` rows and add the ``new`` ones, in one step."""
-        withdrawn, added = (
-            rows.select(*self._columns, F.lit(change).alias("change"))
-            for rows, change in ((old, -1), (new, 1))
-        )
-        self._changes.write(self._net(withdrawn.union(added)), batch_id)
-
-    def _net(self, changes: DataFrame) -> DataFrame:
-        net = changes.groupBy(*self._columns).agg(F.sum("change").cast(INT).alias("change"))
-        return net.where(F.col("change") != 0)
+        stored = StructType(list(schema)).add("batch_id", LONG)
+        part = F.floor(F.col("batch_id") / _BATCHES_PER_PART)
+        self.table = PartitionedTable(spark, path, stored, part)
+
+    def rows(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.table.read().drop("batch_id")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch."""
+        self.table.append(rows.withColumn("batch_id", F.lit(batch_id).cast(LONG)), batch_id)

@@ -2,17 +2,18 @@
 
 import logging
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hazardgrid.functions.text import fingerprint
+from hazardgrid.functions import clock, measures
+from hazardgrid.functions.text import fingerprint, timestamp_of
 from hazardgrid.operators.cleaning import clean_accidents
 from hazardgrid.runtime import small_table
-from hazardgrid.schemas import TEXT, TEXT_FIELDS, schema_of
+from hazardgrid.schemas import CELL, TEXT, TEXT_FIELDS, schema_of
 from hazardgrid.sources import deliveries
 from hazardgrid.streaming.base import StreamingJob
+from hazardgrid.streaming.history import History
 
 logger = logging.getLogger(__name__)
 
@@ -36,13 +37,17 @@ class FileIngest(StreamingJob):
         self._lines = deliveries.stream_lines(spark, inbox, file_format.pattern, **options)
         fields = schema_of(file_name=TEXT, **dict.fromkeys(file_format.headers, TEXT))
         schema = clean_accidents(small_table(spark, [], fields)).schema
-        self._accidents = self._batches("accidents", schema)
+        self._accidents = self._log("accidents", schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"accidents": self._lines.writeStream.foreachBatch(self._ingest)}
 
     def table(self) -> DataFrame:
-        return self._accidents.read()
+        return self._accidents.rows()
+
+    def summary(self) -> DataFrame:
+        """What each file has brought to each cell: its accidents, deaths and injuries."""
+        return self.table().groupBy("file_name", *CELL).agg(*measures.casualties())
 
     def _ingest(self, lines: DataFrame, batch_id: int) -> None:
         try:
@@ -50,35 +55,31 @@ class FileIngest(StreamingJob):
         except FileNotFoundError:
             logger.warning("batch %d holds only empty files", batch_id)
         else:
-            self._accidents.write(clean_accidents(delivery.records), batch_id)
+            self._accidents.append(clean_accidents(delivery.records), batch_id)
 
 
 class RecordDedupe(StreamingJob):
     """Appends each party record to a table once, however often and however late it is sent again.
 
-    Records are equal if all their text is. Spark's state store remembers a 32-byte digest of each,
-    so run this on the RocksDB state store, as ``build_session`` does.
+    Records are equal if all their text is. The table itself is the job's memory: it keeps a 32-byte
+    digest with each record. Copies state the same date, so a batch is compared only with the stored
+    digests of the dates that it holds, and nothing stays in the executors' memory.
     """
 
     def __init__(self, records: DataFrame, folder: str) -> None:
         super().__init__(records.sparkSession, folder)
-        self._records = records
-        self._path = f"{folder}/records"
+        stated = timestamp_of("date_text", "'000000'")
+        dated_at = F.coalesce(stated, clock.from_epoch_second("0"))
+        self._records = records.withColumns(
+            {"digest": fingerprint(TEXT_FIELDS), "dated_at": dated_at}
+        )
+        self._stored = History(self.spark, f"{folder}/records", self._records.schema, "dated_at")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        # A stream is not combined before its shuffle, so all copies of a record would meet in one
-        # task. Each chunk of a few thousand rows therefore passes on only one of them.
-        @F.pandas_udf("boolean")
-        def is_first_in_chunk(digests: pd.Series) -> pd.Series:
-            return ~digests.duplicated()
-
-        first_copies = (
-            self._records.withColumn("digest", fingerprint(TEXT_FIELDS))
-            .where(is_first_in_chunk.asNondeterministic()("digest"))
-            .dropDuplicates(["digest"])
-            .drop("digest")
-        )
-        return {"records": first_copies.writeStream.format("parquet").option("path", self._path)}
+        return {"records": self._records.writeStream.foreachBatch(self._store)}
 
     def table(self) -> DataFrame:
-        return self.spark.read.schema(self._records.schema).parquet(self._path)
+        return self._stored.rows().drop("digest", "dated_at")
+
+    def _store(self, records: DataFrame, batch_id: int) -> None:
+        self._stored.append(self._stored.unseen(records, "digest", batch_id), batch_id)

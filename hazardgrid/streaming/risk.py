@@ -1,14 +1,13 @@
 """Streams that keep the grid current and answer requests against it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hazardgrid.operators.cell_index import CellIndex
 from hazardgrid.operators.cleaning import clean_accidents
 from hazardgrid.operators.grid import cell_profiles, score_cells
 from hazardgrid.operators.proximity import location_risk
-from hazardgrid.runtime import many_small_groups
 from hazardgrid.schemas import RISK_ANSWER, RISK_GRID
 from hazardgrid.streaming.base import StreamingJob
 
@@ -23,20 +22,16 @@ class LiveRiskGrid(StreamingJob):
     def __init__(self, records: DataFrame, folder: str) -> None:
         super().__init__(records.sparkSession, folder)
         self._cells = cell_profiles(clean_accidents(records))
-        self._versions = self._batches("grid", RISK_GRID)
+        self._grid = self._snapshot("grid", RISK_GRID)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"grid": self._cells.writeStream.outputMode("complete").foreachBatch(self._publish)}
 
-    def start(self, **trigger: str | bool) -> list[StreamingQuery]:
-        with many_small_groups(self.spark):
-            return super().start(**trigger)
-
     def table(self) -> DataFrame:
-        return self._versions.latest()
+        return self._grid.read()
 
     def _publish(self, cells: DataFrame, batch_id: int) -> None:
-        self._versions.write(score_cells(cells), batch_id)
+        self._grid.replace(score_cells(cells), batch_id)
 
 
 class LocationAnswers(StreamingJob):
@@ -46,13 +41,13 @@ class LocationAnswers(StreamingJob):
         super().__init__(points.sparkSession, folder)
         self._points = points
         self._index = index
-        self._answers = self._batches("answers", StructType([*points.schema, *RISK_ANSWER]))
+        self._answers = self._log("answers", StructType([*points.schema, *RISK_ANSWER]))
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"answers": self._points.writeStream.foreachBatch(self._answer)}
 
     def table(self) -> DataFrame:
-        return self._answers.read()
+        return self._answers.rows()
 
     def _answer(self, points: DataFrame, batch_id: int) -> None:
-        self._answers.write(location_risk(points, self._index), batch_id)
+        self._answers.append(location_risk(points, self._index), batch_id)

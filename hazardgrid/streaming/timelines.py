@@ -7,11 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from hazardgrid.functions import clock, measures
 from hazardgrid.operators.bursts import BURST_GAP_SECONDS, BURSTS, burst_pieces, merge_bursts
 from hazardgrid.operators.cleaning import clean_accidents, timed
-from hazardgrid.runtime import materialize_with
+from hazardgrid.runtime import materialize
 from hazardgrid.schemas import CELL
-from hazardgrid.streaming.base import RevisedTable, StreamingJob
-from hazardgrid.streaming.timing import TimeSpan, is_late
+from hazardgrid.streaming.base import StreamingJob
+from hazardgrid.streaming.history import RevisedHistory, days_of
+from hazardgrid.streaming.timing import is_late
 
+_DURATION = ("started_at", "ended_at")
 _LATE_COLUMNS = ["record_id", "city", "occurred_at", "received_at", "deaths", "injuries"]
 
 
@@ -35,7 +37,7 @@ class CityDailyTotals(StreamingJob):
             punctual("injuries"),
             F.count_if(late).alias("late_accidents"),
         )
-        self._versions = self._batches("totals", self._totals.schema)
+        self._stored = self._snapshot("totals", self._totals.schema)
         self._late = accidents.where(late).select(*_LATE_COLUMNS)
         self._late_path = f"{folder}/late_accidents"
 
@@ -46,14 +48,14 @@ class CityDailyTotals(StreamingJob):
         }
 
     def table(self) -> DataFrame:
-        return self._versions.latest()
+        return self._stored.read()
 
     def late_accidents(self) -> DataFrame:
         """The side table of the accidents that were reported late."""
         return self.spark.read.schema(self._late.schema).parquet(self._late_path)
 
     def _publish(self, totals: DataFrame, batch_id: int) -> None:
-        self._versions.write(totals, batch_id)
+        self._stored.replace(totals, batch_id)
 
 
 class AccidentBursts(StreamingJob):
@@ -66,7 +68,7 @@ class AccidentBursts(StreamingJob):
         super().__init__(records.sparkSession, folder)
         accidents = timed(clean_accidents(records))
         self._accidents = accidents.select(*CELL, "occurred_at", "deaths", "injuries")
-        self._bursts = RevisedTable(self.spark, f"{folder}/bursts", BURSTS)
+        self._bursts = RevisedHistory(self.spark, f"{folder}/bursts", BURSTS, *_DURATION)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"bursts": self._accidents.writeStream.foreachBatch(self._merge)}
@@ -75,12 +77,8 @@ class AccidentBursts(StreamingJob):
         return self._bursts.rows().where(F.col("started_at") < F.col("ended_at"))
 
     def _merge(self, accidents: DataFrame, batch_id: int) -> None:
-        pieces, span = materialize_with(
-            burst_pieces(accidents), first="string(min(started_at))", last="string(max(ended_at))"
-        )
-        in_reach = (
-            self._bursts.rows(before_batch=batch_id)
-            .where(TimeSpan(**span).touches("started_at", "ended_at", margin=BURST_GAP_SECONDS))
-            .join(pieces.select(*CELL).distinct(), CELL, "left_semi")
-        )
+        pieces = materialize(burst_pieces(accidents))
+        days = days_of(pieces, *_DURATION, margin=BURST_GAP_SECONDS)
+        cells = pieces.select(*CELL).distinct()
+        in_reach = self._bursts.rows(days, before=batch_id).join(cells, CELL, "left_semi")
         self._bursts.replace(in_reach, merge_bursts(in_reach.unionByName(pieces)), batch_id)

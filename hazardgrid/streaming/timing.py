@@ -1,8 +1,6 @@
-"""When a row counts as late, and which stretch of stored history a batch can touch."""
+"""When a row counts as late."""
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import clock
@@ -13,27 +11,3 @@ REPORTING_DEADLINE_SECONDS = 7 * clock.DAY
 def is_late(own_time: str) -> Column:
     """Whether a row was received after the reporting deadline for its own time."""
     return F.expr(f"received_at > {own_time} + {clock.interval(REPORTING_DEADLINE_SECONDS)}")
-
-
-class TimeSpan(NamedTuple):
-    """The first and last time of some rows, as text; both null without rows."""
-
-    first: str | None
-    last: str | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, start: str, end: str | None = None) -> "TimeSpan":
-        """The span of rows that have one time, or that last from ``start`` to ``end``."""
-        extremes = rows.selectExpr(f"string(min({start}))", f"string(max({end or start}))")
-        return cls(*extremes.first())
-
-    def touches(self, start: str, end: str | None = None, margin: int = 0) -> Column:
-        """Whether a row comes within ``margin`` seconds of the span.
-
-        The bounds are constants, so Parquet can skip the files of other periods.
-        """
-        if self.first is None:
-            return F.lit(False)
-        return F.expr(f"""
-            {end or start} >= timestamp_ntz '{self.first}' - {clock.interval(margin)}
-            AND {start} <= timestamp_ntz '{self.last}' + {clock.interval(margin)}""")

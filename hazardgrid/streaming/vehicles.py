@@ -1,30 +1,30 @@
 """Streams that follow fleet vehicles.
 
 A ping can arrive days late and must still take its place in the track. The fixes are therefore kept
-in a stored table and not in memory, and each batch looks up only the stretch of time it covers.
+in a stored table and not in memory, and each batch looks up only the days that it touches.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hazardgrid.functions import clock
-from hazardgrid.joins import broadcast_if_small
 from hazardgrid.operators.cleaning import assign_cells, clean_accidents, filter_bounds, timed
 from hazardgrid.operators.fleet import VISITS, risky_area_visits
 from hazardgrid.operators.spacetime import FRESH_ACCIDENT_SECONDS, vehicles_near_accidents
 from hazardgrid.operators.tracks import TRIP_GAP_SECONDS
-from hazardgrid.runtime import materialize, materialize_with
+from hazardgrid.runtime import materialize
 from hazardgrid.schemas import DOUBLE, LONG, TIME, schema_of
-from hazardgrid.sources.batches import BatchTable
-from hazardgrid.streaming.base import RevisedTable, StreamingJob
-from hazardgrid.streaming.timing import TimeSpan, is_late
+from hazardgrid.streaming.base import StreamingJob
+from hazardgrid.streaming.history import History, RevisedHistory, day_numbers, days_of
+from hazardgrid.streaming.timing import is_late
 
 _FIXES = schema_of(ping_id=LONG, vehicle_id=LONG, pinged_at=TIME, lat=DOUBLE, lng=DOUBLE)
 _ACCIDENTS = schema_of(record_id=LONG, occurred_at=TIME, lat=DOUBLE, lng=DOUBLE)
 _MATCHES = schema_of(
     ping_id=LONG, record_id=LONG, vehicle_id=LONG, seconds_after=LONG, distance_km=DOUBLE
 )
+_STRETCH = ["vehicle_id", "start", "end"]
 _LOWEST_ID, _HIGHEST_ID = -(2**63), 2**63 - 1
 
 
@@ -35,8 +35,10 @@ class RiskyAreaVisits(StreamingJob):
         super().__init__(pings.sparkSession, folder)
         self._pings = filter_bounds(pings).select(*_FIXES.names)
         self._grid = grid
-        self._fixes = self._batches("fixes", _FIXES)
-        self._visits = RevisedTable(self.spark, f"{folder}/visits", VISITS)
+        self._fixes = History(self.spark, f"{folder}/fixes", _FIXES, "pinged_at")
+        self._visits = RevisedHistory(
+            self.spark, f"{folder}/visits", VISITS, "entered_at", "last_seen_at"
+        )
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"visits": self._pings.writeStream.foreachBatch(self._revise)}
@@ -45,41 +47,30 @@ class RiskyAreaVisits(StreamingJob):
         return self._visits.rows().drop("last_ping_id")
 
     def _revise(self, pings: DataFrame, batch_id: int) -> None:
-        """Work out anew, per vehicle, the stretch of its track that the new fixes can affect.
+        """Work out anew the stretches of track that the new fixes can affect.
 
-        That is the time around them, widened to take in whole every visit that reaches into it.
+        Those are the times around each vehicle's new fixes of one day, widened to take in whole
+        every visit that reaches into them.
         """
         new_fixes = _store_new_fixes(self._fixes, pings, batch_id)
         gap = clock.interval(TRIP_GAP_SECONDS)
-        touched = new_fixes.groupBy("vehicle_id").agg(
-            _place(f"min(pinged_at) - {gap}", _LOWEST_ID).alias("start"),
-            _place(f"max(pinged_at) + {gap}", _HIGHEST_ID).alias("end"),
+        touched = (
+            new_fixes.groupBy("vehicle_id", clock.day_of("pinged_at"))
+            .agg(
+                _place(f"min(pinged_at) - {gap}", _LOWEST_ID).alias("start"),
+                _place(f"max(pinged_at) + {gap}", _HIGHEST_ID).alias("end"),
+            )
+            .select(*_STRETCH)
         )
-        span = TimeSpan.of(new_fixes, "pinged_at")
         entered = _place("entered_at", "first_ping_id")
         left = _place("last_seen_at", "last_ping_id")
-        start, end = F.col("start"), F.col("end")
-        outdated = (
-            self._visits.rows(before_batch=batch_id)
-            .where(span.touches("entered_at", "last_seen_at", margin=TRIP_GAP_SECONDS))
-            .join(touched, "vehicle_id")
-            .where((left >= start) & (entered <= end))
-        )
-        stretches, figures = materialize_with(
-            touched.union(outdated.select("vehicle_id", entered, left))
-            .groupBy("vehicle_id")
-            .agg(F.min(start).alias("start"), F.max(end).alias("end")),
-            vehicles="count(*)",
-            first="string(min(start.time))",
-            last="string(max(end.time))",
-        )
-        fixes = (
-            self._fixes.read(last=batch_id)
-            .where(TimeSpan(figures["first"], figures["last"]).touches("pinged_at"))
-            .join(broadcast_if_small(stretches, figures["vehicles"]), "vehicle_id")
-            .where(_place("pinged_at", "ping_id").between(start, end))
-            .select(*_FIXES.names)
-        )
+        close_days = days_of(new_fixes, "pinged_at", margin=TRIP_GAP_SECONDS)
+        reached = _meeting(self._visits.rows(close_days, before=batch_id), entered, left, touched)
+        stretches = materialize(_merged(touched.union(reached.select("vehicle_id", entered, left))))
+
+        days, pinged = days_of(stretches, "start.time", "end.time"), _place("pinged_at", "ping_id")
+        outdated = _meeting(self._visits.rows(days, before=batch_id), entered, entered, stretches)
+        fixes = _meeting(self._fixes.rows(days, before=batch_id + 1), pinged, pinged, stretches)
         self._visits.replace(outdated, risky_area_visits(assign_cells(fixes), self._grid), batch_id)
 
 
@@ -96,42 +87,66 @@ class VehiclesNearAccidents(StreamingJob):
         self._arrivals = fixes.select(*_FIXES.names).unionByName(
             accidents.select(*_ACCIDENTS.names), allowMissingColumns=True
         )
-        self._fixes = self._batches("fixes", _FIXES)
-        self._accidents = self._batches("accidents", _ACCIDENTS)
-        self._matches = self._batches("matches", _MATCHES)
+        self._fixes = History(self.spark, f"{folder}/fixes", _FIXES, "pinged_at")
+        self._accidents = History(self.spark, f"{folder}/accidents", _ACCIDENTS, "occurred_at")
+        self._matches = self._log("matches", _MATCHES)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"matches": self._arrivals.writeStream.foreachBatch(self._match)}
 
     def table(self) -> DataFrame:
-        return self._matches.read()
+        return self._matches.rows()
 
     def _match(self, arrivals: DataFrame, batch_id: int) -> None:
         """Each pair is found in the one batch that brings the later of its two rows."""
         arrivals = materialize(arrivals)
         new_fixes = _store_new_fixes(self._fixes, arrivals.where("ping_id IS NOT NULL"), batch_id)
-        new_accidents = self._accidents.write(arrivals.where("ping_id IS NULL"), batch_id)
+        new_accidents = arrivals.where("ping_id IS NULL").select(*_ACCIDENTS.names)
+        self._accidents.append(new_accidents, batch_id)
 
-        fresh = FRESH_ACCIDENT_SECONDS
-        accidents = self._accidents.read(last=batch_id).where(
-            TimeSpan.of(new_fixes, "pinged_at").touches("occurred_at", margin=fresh)
-        )
-        earlier_fixes = self._fixes.read(last=batch_id - 1).where(
-            TimeSpan.of(new_accidents, "occurred_at").touches("pinged_at", margin=fresh)
-        )
+        fix_days = days_of(new_fixes, "pinged_at", margin=FRESH_ACCIDENT_SECONDS)
+        accident_days = days_of(new_accidents, "occurred_at", margin=FRESH_ACCIDENT_SECONDS)
+        accidents = self._accidents.rows(fix_days, before=batch_id + 1)
+        earlier_fixes = self._fixes.rows(accident_days, before=batch_id)
         for_new_fixes = vehicles_near_accidents(new_fixes, accidents)
         for_earlier_fixes = vehicles_near_accidents(earlier_fixes, new_accidents)
-        self._matches.write(for_new_fixes.union(for_earlier_fixes), batch_id)
+        self._matches.append(for_new_fixes.union(for_earlier_fixes), batch_id)
 
 
-def _store_new_fixes(fixes: BatchTable, pings: DataFrame, batch_id: int) -> DataFrame:
+def _store_new_fixes(fixes: History, pings: DataFrame, batch_id: int) -> DataFrame:
     """Store and return the pings of a batch that no earlier batch had, each once."""
-    new_fixes = pings.select(*_FIXES.names).dropDuplicates(["ping_id"])
-    if batch_id > 0:
-        same_period = TimeSpan.of(pings, "pinged_at").touches("pinged_at")
-        seen = fixes.read(last=batch_id - 1).where(same_period)
-        new_fixes = new_fixes.join(seen, "ping_id", "left_anti")
-    return fixes.write(new_fixes, batch_id)
+    new_fixes = materialize(fixes.unseen(pings.select(*_FIXES.names), "ping_id", batch_id))
+    fixes.append(new_fixes, batch_id)
+    return new_fixes
+
+
+def _meeting(rows: DataFrame, first: Column, last: Column, stretches: DataFrame) -> DataFrame:
+    """The rows whose places overlap a stretch of their vehicle, once for each day that they do."""
+    daily = stretches.withColumn("day", F.explode(day_numbers("start.time", "end.time")))
+    overlaps = "vehicle_id = vehicle AND own_day = day AND last >= start AND first <= end"
+    return (
+        rows.withColumns({"first": first, "last": last})
+        .withColumn("own_day", F.explode(day_numbers("first.time", "last.time")))
+        .join(daily.withColumnRenamed("vehicle_id", "vehicle"), F.expr(overlaps), "left_semi")
+        .select(rows.columns)
+    )
+
+
+def _merged(stretches: DataFrame) -> DataFrame:
+    """Join the stretches of a vehicle that start on one day, or that one trip could connect."""
+    hull = F.min("start").alias("start"), F.max("end").alias("end")
+    in_time = Window.partitionBy("vehicle_id").orderBy("start.time")
+    ended_before = F.max("end.time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    pauses = F.expr(f"count_if(start.time > ended_before + {clock.interval(TRIP_GAP_SECONDS)})")
+    return (
+        stretches.groupBy("vehicle_id", clock.day_of("start.time"))
+        .agg(*hull)
+        .withColumn("ended_before", ended_before)
+        .withColumn("stretch", pauses.over(in_time))
+        .groupBy("vehicle_id", "stretch")
+        .agg(*hull)
+        .select(*_STRETCH)
+    )
 
 
 def _place(time: str, ping_id: str | int) -> Column:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from hazardgrid.plans import publishing, streams
 from hazardgrid.schemas import TEXT_FIELDS
-from hazardgrid.sources.batches import BatchTable
+from hazardgrid.sources.partitions import PartitionedTable
 from hazardgrid.sources.tables import stream_table
+from hazardgrid.streaming.base import AppendLog
 from hazardgrid.streaming.ingest import FileIngest, RecordDedupe
-from hazardgrid.streaming.timelines import CityDailyTotals
+from hazardgrid.streaming.timelines import AccidentBursts, CityDailyTotals
 from hazardgrid.streaming.vehicles import RiskyAreaVisits
 from tests.awkward import archived, csv_lines, delivered_files
 from tests.support import (
@@ -39,18 +41,19 @@ JOBS = [
 ]
 
 
-def fail_once_after_each_second_batch(patch):
-    """Stop a job just after it stored a table's batch 1, before Spark records the progress."""
-    write, failed = BatchTable.write, set()
+def fail_around_commits(patch):
+    """Stop a job just after it commits a table's batch 1, and just before it commits batch 2."""
+    commit, failed = PartitionedTable._commit, set()
 
-    def write_then_fail(table, rows, number):
-        stored = write(table, rows, number)
-        if number == 1 and table.path not in failed:
-            failed.add(table.path)
+    def commit_and_fail(table, batch, manifest):
+        fails = batch in (1, 2) and (table.path, batch) not in failed
+        if not fails or batch == 1:
+            commit(table, batch, manifest)
+        if fails:
+            failed.add((table.path, batch))
             raise ConnectionError("made-up failure")
-        return stored
 
-    patch.setattr(BatchTable, "write", write_then_fail)
+    patch.setattr(PartitionedTable, "_commit", commit_and_fail)
 
 
 def until_it_succeeds(run):
@@ -63,7 +66,7 @@ def until_it_succeeds(run):
 
 @pytest.fixture(scope="module")
 def interrupted_runs(spark, awkward_rows, awkward_dir, tmp_path_factory):
-    """Each job's table after three deliveries of shuffled rows and a failure in the second."""
+    """Each job's table after three deliveries of shuffled rows and failures in the later two."""
     grid_dir = str(tmp_path_factory.mktemp("grid"))
     publishing.risk_grid(spark, awkward_dir, grid_dir)
 
@@ -77,7 +80,7 @@ def interrupted_runs(spark, awkward_rows, awkward_dir, tmp_path_factory):
         return result
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
-        fail_once_after_each_second_batch(patch)
+        fail_around_commits(patch)
         return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in JOBS}
 
 
@@ -96,11 +99,12 @@ def test_copies_are_remembered_across_restarts(spark, awkward_rows, tmp_path):
     found = tuples(stored.select("record_id", *TEXT_FIELDS))
     assert all(texts[row[0]] == row[1:] for row in found)
     assert_same_rows([row[1:] for row in found], set(texts.values()))
+    assert not list(tmp_path.glob("job/progress/*/state"))
 
 
 def test_each_file_is_ingested_once(spark, tmp_path, monkeypatch):
     files = delivered_files(random.Random(11))
-    fail_once_after_each_second_batch(monkeypatch)
+    fail_around_commits(monkeypatch)
     for names in (list(files)[:1], list(files)[1:], []):
         inbox = write_files(tmp_path / "inbox", {name: files[name] for name in names})
         job = FileIngest(spark, inbox, f"{tmp_path}/job", maxFilesPerTrigger="2")
@@ -110,6 +114,18 @@ def test_each_file_is_ingested_once(spark, tmp_path, monkeypatch):
     assert dict(tuples(stored.groupBy("file_name").count())) == wanted
 
 
+def test_the_summary_of_ingested_files(spark, tmp_path):
+    here, there = record((25.0, 121.0)), record((24.0, 121.0), casualty_text="死亡2;受傷0")
+    files = {"114年度a.csv": csv_lines([here, here, there]), "114年度b.csv": csv_lines([here])}
+    job = FileIngest(spark, write_files(tmp_path / "inbox", files), f"{tmp_path}/job")
+    job.catch_up()
+    assert sorted(tuples(job.summary())) == [
+        ("114年度a.csv", 24.0, 121.0, 1, 2, 0),
+        ("114年度a.csv", 25.0, 121.0, 2, 0, 2),
+        ("114年度b.csv", 25.0, 121.0, 1, 0, 1),
+    ]
+
+
 def test_a_file_that_was_written_long_before_it_arrived_is_ingested(spark, tmp_path):
     inbox = write_files(tmp_path / "inbox", {"114年度new.csv": csv_lines([record()])})
     job = FileIngest(spark, inbox, f"{tmp_path}/job")
@@ -138,6 +154,45 @@ def test_a_late_report_joins_two_bursts(spark, tmp_path):
     assert bursts_after(3660) == [(after(0), 5)]
 
 
+def test_a_late_report_opens_only_its_own_week(spark, tmp_path, monkeypatch):
+    day, batches = 86400, 32
+    for batch in range(batches):
+        seconds = [3 * batch * day + 40_000, 3 * batch * day + 40_060]
+        if batch == batches - 1:
+            seconds.append(seconds[0] - 90 * day + 120)
+        add_file(tmp_path, "party_records", numbered(record(when=after(at)) for at in seconds))
+        os.utime(tmp_path / "party_records.parquet" / f"{batch}.parquet", (10**9 + batch,) * 2)
+
+    opened, read = {}, PartitionedTable.read
+
+    def noting_the_files(table, parts=None, before=None):
+        rows = read(table, parts, before)
+        opened[before] = {int(re.search(r"part=(\d+)", path)[1]) for path in rows.inputFiles()}
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "read", noting_the_files)
+    stream = stream_table(spark, str(tmp_path), "party_records", maxFilesPerTrigger="1")
+    bursts = AccidentBursts(stream, f"{tmp_path}/job").catch_up()
+    assert [row.accidents for row in bursts.orderBy("started_at").collect()] == [2, 3, *[2] * 30]
+    weeks = opened[None]
+    assert len(weeks) == 14 and opened[batches - 1] == {min(weeks), max(weeks)}
+
+
+def test_small_batches_are_merged_as_they_pile_up(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), spark.range(1).schema)
+    for batch in range(30):
+        log.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        assert len(list(tmp_path.glob("batch=*"))) <= 8
+    assert sorted(tuples(log.rows())) == [(batch,) for batch in range(30)]
+
+
+def test_a_burst_of_many_days_is_found_from_any_of_them(spark, tmp_path):
+    for seconds in (range(0, 20 * 86400, 3000), [15 * 86400 + 1]):
+        add_file(tmp_path, "party_records", numbered(record(when=after(at)) for at in seconds))
+        bursts = streams.stream_accident_bursts(spark, str(tmp_path), f"{tmp_path}/job")
+    assert tuples(bursts.select("started_at", "accidents")) == [(after(0), 577)]
+
+
 def test_late_pings_join_and_split_visits(spark, tmp_path):
     grid, inside, outside = grid_of(spark, {(2500, 12100): 1}), 25.0, 24.0
 
