@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import measures
-from hazardgrid.joins import join_summary, spread
+from hazardgrid.joins import lookup_table, spread
 from hazardgrid.models import TRAINING_MONTHS
 from hazardgrid.operators.cleaning import plausible
 from hazardgrid.runtime import materialize
@@ -19,6 +19,9 @@ _SMOOTHING = 5.0
 # The first clue is the same for every accident, so its counts are the sizes of the causes.
 _CONSTANT_FIELD = 0
 
+# A prediction holds several texts of any length, and weighs as much as several ordinary rows.
+_SIZE = "sum(2 + octet_length(concat_ws('', clues.value, predicted_cause)) DIV 100)"
+
 
 def fit_cause_model(accidents: DataFrame) -> DataFrame:
     """The number of ``accidents`` per ``clue`` and known ``cause``."""
@@ -66,7 +69,7 @@ def with_predicted_cause(accidents: DataFrame, model: DataFrame) -> DataFrame:
             (F.max(odds) / F.sum(odds)).alias("confidence"),
         )
     )
-    return join_summary(described, predictions, ["clues"], "left").drop("clues")
+    return described.join(lookup_table(predictions, _SIZE), "clues", "left").drop("clues")
 
 
 def cause_prediction(accidents: DataFrame) -> DataFrame:

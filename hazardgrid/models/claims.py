@@ -2,38 +2,50 @@
 
 import datetime
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import geo, measures
+from hazardgrid.joins import lookup_table
 from hazardgrid.models.glm import POISSON, fit_glm
 from hazardgrid.operators.cleaning import assign_cells
 from hazardgrid.operators.grid import with_cell_values
 from hazardgrid.operators.insurance import covered_days
+from hazardgrid.runtime import materialize
 
 FIRST_HOLDOUT_START = datetime.date(2025, 10, 1)
 
-# Other and unknown ages, like the rarer vehicle types, are rated at the base level.
+# Other and unknown ages are rated at the base level.
 _AGE_BANDS = ((16, 25), (26, 29), (60, 69), (70, 120))
-_RATED_VEHICLE_TYPES = 32
+
+# A vehicle type starts out with this many claims at the base level, which shrinks rare types to it.
+_PRIOR_CLAIMS = 1.0
+
+# The fit ends when a turn gains less log-likelihood than this.
+_LEAST_GAIN = 0.01
+_MAX_TURNS = 200
 
 
 @dataclass(frozen=True)
 class Tariff:
-    """Claims per covered day, as an intercept and one coefficient per rating factor."""
+    """Claims per covered day: log-linear in the rating factors, times a vehicle type's relativity.
+
+    The relativities are a table with a row for every type that was seen, the unknown one included.
+    """
 
-    vehicle_types: Sequence[str]
     coefficients: Sequence[float]
+    relativities: DataFrame
 
-    def expected_claims(self) -> Column:
-        """The claims expected over the term of a row of ``rated_policies``."""
-        intercept, *slopes = self.coefficients
-        effects = (slope * term for slope, term in zip(slopes, _factors(self.vehicle_types)))
-        return F.col("covered_days") * F.exp(sum(effects, F.lit(intercept)))
+    def with_expected_claims(self, rated: DataFrame) -> DataFrame:
+        """Add the claims expected over the term. A new vehicle type is rated at the base level."""
+        rate = _daily_rate(self.coefficients, _factors().values())
+        expected = F.col("covered_days") * rate * F.coalesce("relativity", F.lit(1.0))
+        typed = rated.join(self.relativities, F.expr("vehicle_type <=> rated_type"), "left")
+        return typed.select(*rated.columns, expected.alias("expected_claims"))
 
 
 def rated_policies(policies: DataFrame, grid: DataFrame) -> DataFrame:
@@ -50,20 +62,37 @@ def rated_policies(policies: DataFrame, grid: DataFrame) -> DataFrame:
 def fit_tariff(rated: DataFrame) -> Tariff:
     """Fit the rows of ``rated_policies`` whose claims are known.
 
-    The factors have at most 33 x 5 x 101 combinations, whose totals are all that the fit needs.
+    Coefficients and relativities are fitted in turn. The factors have at most 5 x 101 combinations,
+    and only their totals leave Spark, however many vehicle types there are.
+
+    Raises:
+        ArithmeticError: if the fit does not converge.
     """
-    known = rated.where(F.col("claim_count") >= 0)
-    by_type = known.dropna(subset="vehicle_type").groupBy("vehicle_type").count()
-    commonest = by_type.orderBy(F.desc("count"), "vehicle_type").take(_RATED_VEHICLE_TYPES)
-    vehicle_types = [row.vehicle_type for row in commonest]
-    factors = [term.alias(f"factor_{n}") for n, term in enumerate(_factors(vehicle_types))]
-    totals = known.groupBy(*factors).agg(*measures.sums("claim_count", "covered_days")).collect()
-    table = np.array(totals, dtype=float).reshape(-1, len(factors) + 2)
-    terms, claims, days = table[:, :-2], table[:, -2], table[:, -1]
-    if claims.sum() == 0:
-        # Without a single claim, assume half of one, over a year more than was observed.
-        return Tariff((), [math.log(0.5 / (days.sum() + 365))])
-    return Tariff(vehicle_types, fit_glm(POISSON, terms, claims, days).tolist())
+    factors = _factors()
+    totals = materialize(
+        rated.where(F.col("claim_count") >= 0)
+        .withColumns(factors)
+        .groupBy(F.col("vehicle_type").alias("rated_type"), *factors)
+        .agg(*measures.sums("claim_count", "covered_days"))
+    )
+    of_type = Window.partitionBy("rated_type")
+    typed, before = totals.withColumn("relativity", F.lit(1.0)), None
+    for _ in range(_MAX_TURNS):
+        sums = F.sum("claim_count"), F.expr("sum(covered_days * relativity)")
+        classes = sorted(typed.groupBy(*factors).agg(*sums).collect())
+        table = np.array(classes, dtype=float).reshape(-1, len(factors) + 2)
+        terms, claims, days = table[:, :-2], table[:, -2], table[:, -1]
+        if claims.sum() == 0:
+            # Without a single claim, assume half of one, over a year more than was observed.
+            return _tariff([math.log(0.5 / (days.sum() + 365))], typed)
+        fitted = fit_glm(POISSON, terms, claims, days)
+        at_base = F.col("covered_days") * _daily_rate(fitted.tolist(), map(F.col, factors))
+        actual, usual = F.sum("claim_count").over(of_type), F.sum(at_base).over(of_type)
+        typed = totals.withColumn("relativity", (actual + _PRIOR_CLAIMS) / (usual + _PRIOR_CLAIMS))
+        if before is not None and _gain(terms @ (fitted - before)[1:], claims) < _LEAST_GAIN:
+            return _tariff(fitted.tolist(), typed)
+        before = fitted
+    raise ArithmeticError(f"the tariff did not converge in {_MAX_TURNS} turns")
 
 
 def claim_frequency_model(
@@ -72,15 +101,29 @@ def claim_frequency_model(
     """The ``expected_claims`` of the newer policies, by a tariff learned from the older ones."""
     rated = rated_policies(policies, grid)
     is_older = F.col("start_date") < F.lit(first_holdout_start)
-    expected = fit_tariff(rated.where(is_older)).expected_claims().alias("expected_claims")
-    return rated.where(~is_older).select(
-        "policy_id", "covered_days", "cell_risk_score", "claim_count", expected
+    priced = fit_tariff(rated.where(is_older)).with_expected_claims(rated.where(~is_older))
+    return priced.select(
+        "policy_id", "covered_days", "cell_risk_score", "claim_count", "expected_claims"
     )
 
 
-def _factors(vehicle_types: Sequence[str]) -> list[Column]:
+def _factors() -> dict[str, Column]:
     """The score enters both straight and as its root, so that its effect can level off."""
-    risk = F.rint("cell_risk_score") / 100
-    classes = [F.col("driver_age").between(*band) for band in _AGE_BANDS]
-    classes += [F.col("vehicle_type") == vehicle_type for vehicle_type in vehicle_types]
-    return [risk, F.sqrt(risk), *(F.when(applies, 1).otherwise(0) for applies in classes)]
+    risk, age = F.rint("cell_risk_score") / 100, F.col("driver_age")
+    bands = {f"from_{band[0]}": F.when(age.between(*band), 1).otherwise(0) for band in _AGE_BANDS}
+    return {"risk": risk, "root_of_risk": F.sqrt(risk), **bands}
+
+
+def _daily_rate(coefficients: Sequence[float], factors: Iterable[Column]) -> Column:
+    intercept, *slopes = coefficients
+    return F.exp(sum((slope * term for slope, term in zip(slopes, factors)), F.lit(intercept)))
+
+
+def _gain(shifts: np.ndarray, claims: np.ndarray) -> float:
+    """The log-likelihood gained by moving log rates. Relativities absorb a move of all alike."""
+    return claims @ np.square(shifts - np.average(shifts, weights=claims)) / 2
+
+
+def _tariff(coefficients: Sequence[float], typed: DataFrame) -> Tariff:
+    relativities = typed.groupBy("rated_type").agg(F.max("relativity").alias("relativity"))
+    return Tariff(coefficients, lookup_table(relativities))

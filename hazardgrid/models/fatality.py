@@ -1,13 +1,12 @@
 """What makes an accident fatal: a model to explain it, and a model to predict it."""
 
-import math
-from collections import defaultdict
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from hazardgrid.functions import measures, scoring
 from hazardgrid.models import HOLDOUT_MONTHS, TRAINING_MONTHS
 from hazardgrid.models.glm import LOGISTIC, fit_glm
 from hazardgrid.operators.cleaning import plausible
-from hazardgrid.runtime import materialize, small_table
+from hazardgrid.runtime import materialize_with, output_folder, small_table
 from hazardgrid.schemas import DOUBLE, LONG, TEXT, schema_of
 
 _CATEGORIES = ("collision_type", "lighting", "protection", "road_type", "vehicle_type", "weather")
@@ -24,9 +23,6 @@ _CATEGORIES = ("collision_type", "lighting", "protection", "road_type", "vehicle
 # The precision of the normal prior on each coefficient, which keeps rare categories near zero.
 _PRIOR_PRECISION = 4.0
 
-# Should there be more distinct values than this, the rarest get no effect of their own.
-_MAX_FEATURES = 256
-
 
 def fatality_factors(accidents: DataFrame) -> DataFrame:
     """The odds ratio of a death for each of seven factors, holding the others equal.
@@ -59,63 +55,54 @@ def fatality_factors(accidents: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FatalityModel:
-    """The log odds of a death: an intercept, plus the effect of each field's value."""
+    """A fitted regression, and the fatal share that stands in for it if only one outcome occurs."""
+
+    fatal_share: float
+    regression: PipelineModel | None = None
 
-    intercept: float
-    effects: Mapping[str, Mapping[str, float]]
+    def with_probability(self, accidents: DataFrame) -> DataFrame:
+        """Add each accident's ``fatal_probability``. Null values have no effect."""
+        if self.regression is None:
+            return accidents.withColumn("fatal_probability", F.lit(self.fatal_share))
+        scored = self.regression.transform(accidents.withColumns(_circumstances()))
+        fatal = vector_to_array(F.col("probability"))[1].alias("fatal_probability")
+        return scored.select(*accidents.columns, fatal)
 
-    def probability(self) -> Column:
-        """How likely an accident is to be fatal. Null and unseen values have no effect."""
-        circumstances, log_odds = _circumstances(), F.lit(self.intercept)
-        for field, effects in self.effects.items():
-            by_value = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
-            log_odds += F.coalesce(F.try_element_at(by_value, circumstances[field]), F.lit(0.0))
-        return 1 / (1 + F.exp(-log_odds))
 
+def fit_fatality_model(accidents: DataFrame, slots: int = 2**16) -> FatalityModel:
+    """A logistic regression on the circumstances, with equal accidents as one weighted example.
 
-def fit_fatality_model(accidents: DataFrame) -> FatalityModel:
-    """A logistic regression on the circumstances, with equal accidents as one weighted example."""
+    Every value of every field is hashed to one of ``slots`` coefficients. So there is no list of
+    values to outgrow, and many spellings in one field take nothing away from the others.
+    """
     circumstances = _circumstances()
-    examples = materialize(
+    examples, seen = materialize_with(
         accidents.groupBy(
             *(value.alias(field) for field, value in circumstances.items()),
             scoring.is_fatal().cast("double").alias("label"),
-        ).count()
+        ).count(),
+        size="coalesce(sum(count), 0)",
+        fatal="coalesce(sum(count * label), 0)",
     )
-    weight, label = F.col("count"), F.col("label")
-    size, fatal = examples.agg(measures.total(weight), measures.total(weight * label)).first()
-    vocabulary = (
-        examples.unpivot("count", list(circumstances), "field", "value")
-        .dropna()
-        .groupBy("field", "value")
-        .agg(*measures.sums("count"))
-        .orderBy(weight.desc(), "field", "value")
-        .take(_MAX_FEATURES)
-    )
-    if not (vocabulary and 0 < fatal < size):
-        return FatalityModel(math.log((fatal + 0.5) / (size - fatal + 0.5)), {})
-
-    indicators = F.array(*(F.col(row.field).eqNullSafe(row.value) for row in vocabulary))
-    features = array_to_vector(indicators.cast("array<double>")).alias("features")
+    fatal_share = (seen["fatal"] + 0.5) / (seen["size"] + 1)
+    if not 0 < seen["fatal"] < seen["size"]:
+        return FatalityModel(fatal_share)
+    hasher = FeatureHasher(numFeatures=slots, inputCols=list(circumstances), outputCol="features")
     regression = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_PRECISION / size, standardization=False, tol=1e-4
+        weightCol="count", regParam=_PRIOR_PRECISION / seen["size"], standardization=False, tol=1e-4
     )
-    fitted = regression.fit(examples.select(features, label, weight))
-    effects = defaultdict(dict)
-    for row, coefficient in zip(vocabulary, fitted.coefficients.toArray().tolist()):
-        effects[row.field][row.value] = coefficient
-    return FatalityModel(fitted.intercept, dict(effects))
+    # A fresh model holds on to its session, which tasks cannot take. A stored one does not.
+    path = output_folder(accidents.sparkSession, None)
+    regression.fit(hasher.transform(examples)).save(path)
+    return FatalityModel(fatal_share, PipelineModel([hasher, LogisticRegressionModel.load(path)]))
 
 
 def fatality_model(accidents: DataFrame) -> DataFrame:
     """The last quarter's accidents, with the probability of a death learned from earlier months."""
     month = F.col("month")
     model = fit_fatality_model(accidents.where(month.between(*TRAINING_MONTHS)))
-    return accidents.where(month.between(*HOLDOUT_MONTHS)).select(
-        "record_id",
-        scoring.is_fatal().alias("fatal"),
-        model.probability().alias("fatal_probability"),
-    )
+    scored = model.with_probability(accidents.where(month.between(*HOLDOUT_MONTHS)))
+    return scored.select("record_id", scoring.is_fatal().alias("fatal"), "fatal_probability")
 
 
 def _circumstances() -> dict[str, Column]:

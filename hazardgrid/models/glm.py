@@ -28,6 +28,9 @@ def fit_glm(
 
     Each row is a group with ``events`` out of ``exposure``. The fit minimises the negative log
     likelihood plus half the sum of the squared coefficients; the intercept is not penalised.
+
+    Raises:
+        ArithmeticError: if the steps do not converge.
     """
     design = np.column_stack([np.ones(len(terms)), terms])
     penalty = np.diag([0.0] + [1.0] * terms.shape[1])
@@ -41,5 +44,5 @@ def fit_glm(
         # A step is trusted only as far as it moves no group's linear predictor by more than 1.
         coefficients -= step / max(1.0, np.abs(design @ step).max())
         if np.abs(step).max() < _TOLERANCE:
-            break
-    return coefficients
+            return coefficients
+    raise ArithmeticError(f"the fit did not converge in {_MAX_STEPS} steps")

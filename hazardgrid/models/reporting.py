@@ -5,49 +5,67 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardgrid.functions import measures
+from hazardgrid.functions import double, measures
 from hazardgrid.joins import broadcast_if_small
 from hazardgrid.operators.cleaning import timed
 from hazardgrid.operators.trends import VALUATION_DATE
-from hazardgrid.runtime import materialize
+from hazardgrid.runtime import materialize_with
 
 
-def unreported_accidents(
-    accidents: DataFrame, as_of: datetime.date = VALUATION_DATE, max_delay_days: int = 120
-) -> DataFrame:
-    """Per city and month: the accidents ``reported`` by a date, and those ``still_expected``.
+def unreported_accidents(accidents: DataFrame, as_of: datetime.date = VALUATION_DATE) -> DataFrame:
+    """Every city and month up to a date: the accidents ``reported``, and those ``still_expected``.
 
-    Recent months always look safer than they were, because some reports take weeks. This is the
-    chain-ladder estimate by day, with one pattern of delays for all cities. A day counts as
-    complete after ``max_delay_days``.
+    Recent months always look safer than they were, because some reports take weeks. A chain ladder
+    over all observed delays, one for all cities, tells which share of each day is still missing.
+    That share of the city's usual daily rate is expected (Bornhuetter and Ferguson, 1972), so a
+    month without any report so far gets its estimate too.
+
+    The usual rate leaves out earlier months in which no city has an accident, so that one stray
+    date does not dilute it.
     """
     today = f"DATE '{as_of}'"
-    age = f"least(datediff({today}, date(occurred_at)), {max_delay_days})"
-    delay = f"least(greatest(datediff(date(received_at), date(occurred_at)), 0), {max_delay_days})"
-    triangle = materialize(
+    month_start = F.expr(f"trunc(date_sub({today}, age), 'month') AS month_start")
+    triangle, ages = materialize_with(
         timed(accidents)
         .where(f"date(greatest(occurred_at, received_at)) <= {today}")
-        .selectExpr(
+        .groupBy(
             "city",
-            "trunc(date(occurred_at), 'month') AS month_start",
-            f"{age} AS age",
-            f"{delay} AS delay",
+            F.expr(f"datediff({today}, date(occurred_at)) AS age"),
+            F.expr("greatest(datediff(date(received_at), date(occurred_at)), 0) AS delay"),
         )
-        .groupBy("city", "month_start", "age", "delay")
-        .agg(F.count("*").alias("reported"))
+        .agg(F.count("*").alias("reported")),
+        oldest="coalesce(max(age), 0)",
+        newest="coalesce(min(age), 0)",
+    )
+    months, calendar = materialize_with(
+        _completeness(triangle, ages["oldest"])
+        .groupBy(month_start)
+        .agg(
+            F.expr("sum(completeness) AS known_days"),
+            F.expr("sum(1 - completeness) AS missing_days"),
+            F.expr(f"any(aged > 0 OR age < {ages['newest']}) AS is_on_record"),
+        ),
+        months="count(*)",
+        known_days="sum(if(is_on_record, known_days, 0))",
+    )
+    first_month = f"trunc(date_sub({today}, {ages['oldest']}), 'month')"
+    expected = (
+        triangle.groupBy("city")
+        .agg(F.expr(f"try_divide(sum(reported), {double(calendar['known_days'])}) AS daily_rate"))
+        .selectExpr("*", f"explode(sequence({first_month}, {today}, INTERVAL 1 MONTH)) month_start")
+        .join(broadcast_if_small(months, calendar["months"]), "month_start")
+        .selectExpr("city", "month_start", "daily_rate * missing_days AS still_expected")
     )
     return (
-        triangle.join(broadcast_if_small(_completeness(triangle), max_delay_days + 1), "age")
+        triangle.select("city", month_start, "reported")
+        .unionByName(expected, allowMissingColumns=True)
         .groupBy("city", "month_start")
-        .agg(
-            *measures.sums("reported"),
-            F.expr("sum(reported / completeness - reported) AS still_expected"),
-        )
+        .agg(*measures.sums("reported", "still_expected"))
     )
 
 
-def _completeness(triangle: DataFrame) -> DataFrame:
-    """The share of a day's accidents that is known at each ``age``; one row per number of days."""
+def _completeness(triangle: DataFrame, oldest: int) -> DataFrame:
+    """The share of a day's accidents that is known at each ``age``; one row per calendar day."""
     so_far = Window.orderBy("age")
     later = Window.orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, -1)
     # Of the accidents that are at least this old, those that were known by this age.
@@ -56,10 +74,11 @@ def _completeness(triangle: DataFrame) -> DataFrame:
     known_a_day_earlier = F.expr("if(known > arrived, (known - arrived) / known, 1)")
     return (
         triangle.selectExpr("stack(2, delay, reported, 0L, age, 0L, reported)")
+        .union(triangle.sparkSession.range(oldest + 1).selectExpr("int(id)", "0L", "0L"))
         .toDF("age", "arrived", "aged")
         .groupBy("age")
         .agg(*measures.sums("arrived", "aged"))
         .withColumn("known", known)
         .withColumn("completeness", F.product(known_a_day_earlier).over(later))
-        .selectExpr("age", "coalesce(completeness, 1) AS completeness")
+        .selectExpr("age", "aged", "coalesce(completeness, 1) AS completeness")
     )

@@ -43,6 +43,6 @@ def _with_segment(cells: DataFrame, segments: int, seed: int) -> DataFrame:
     for start in range(_MAX_STARTS):
         model = k_means.setSeed(seed + start).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
+            return model.transform(vectors).drop("features")
         k_means.setInitMode("random")
-    return model.transform(vectors).drop("features")
+    raise ArithmeticError(f"k-means left a segment empty in each of {_MAX_STARTS} starts")

@@ -6,15 +6,16 @@ service area without gaps, so any future address has exactly one.
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.config import RESOLUTION, SERVICE_AREA
 from hazardgrid.functions import double, geo, measures
-from hazardgrid.joins import broadcast_if_small
+from hazardgrid.joins import broadcast_if_small, lookup_table
 from hazardgrid.operators.cleaning import assign_cells, filter_bounds
 from hazardgrid.operators.components import connected_components, relabel
 from hazardgrid.operators.grid import with_cell_values
+from hazardgrid.operators.ranking import number_rows
 from hazardgrid.operators.surfaces import smoothed_risk_surface
 from hazardgrid.runtime import materialize, materialize_with
 from hazardgrid.schemas import CELL
@@ -32,14 +33,17 @@ def rating_territories(
     policies: DataFrame,
     cells: DataFrame,
     min_policies: int = 50,
-    max_territories: int = 100,
+    max_territories: int | None = None,
     compactness_km: float = 20.0,
 ) -> DataFrame:
     """One row per cell of the service area, with its ``territory_id`` and that territory's figures.
 
     ``location_risk`` is a cell's smoothed score, ``territory_risk`` its mean over the territory's
-    policies, and ``relativity`` that mean over the whole book's. Unless the book is smaller, a
-    territory holds ``min_policies`` and at least its share of a book of ``max_territories``.
+    policies, and ``relativity`` that mean over the whole book's. ``territory_spread_km`` tells how
+    compact it is: the root mean square distance of its policies from their centre.
+
+    Unless the book is smaller, a territory holds ``min_policies``. Only if ``max_territories`` is
+    given, that minimum is raised to the book's size divided by it.
 
     A region that is still too small joins its most similar neighbour, where ``compactness_km`` of
     distance count like one standard deviation of risk. All such regions choose at once, so each
@@ -51,7 +55,9 @@ def rating_territories(
         risk="sum(policies * location_risk) / greatest(sum(policies), 1)",
         squared_risk="sum(policies * pow(location_risk, 2)) / greatest(sum(policies), 1)",
     )
-    min_policies = max(1, min_policies, math.ceil(whole["policies"] / max_territories))
+    min_policies = max(1, min_policies)
+    if max_territories is not None:
+        min_policies = max(min_policies, math.ceil(whole["policies"] / max_territories))
     deviation = math.sqrt(max(whole["squared_risk"] - whole["risk"] ** 2, 1e-12))
     in_cells = compactness_km / (RESOLUTION * geo.KM_PER_DEGREE)
     units = {"location_risk": deviation, "row": in_cells, "column": in_cells}
@@ -63,11 +69,12 @@ def rating_territories(
         F.expr("min(block) AS first_block"),
         F.expr("sum(policies) AS territory_policies"),
         F.expr("try_divide(sum(policies * location_risk), sum(policies)) AS territory_risk"),
+        _spread_km().alias("territory_spread_km"),
     )
-    # Territories are numbered from the south. There are at most ``max_territories`` to sort.
-    number = F.row_number().over(Window.orderBy("first_block"))
-    numbered = broadcast_if_small(territories.withColumn("territory_id", number), max_territories)
-    return placed.join(numbered, "region").selectExpr(
+    # Territories are numbered from the south.
+    first_row = F.shiftright("first_block", 32)
+    numbered = number_rows(materialize(territories), ["first_block"], first_row, "territory_id")
+    return placed.join(lookup_table(numbered), "region").selectExpr(
         *CELL,
         "policies",
         "location_risk",
@@ -75,6 +82,7 @@ def rating_territories(
         "territory_policies",
         "territory_risk",
         f"try_divide(territory_risk, {double(whole['risk'])}) AS relativity",
+        "territory_spread_km",
     )
 
 
@@ -88,6 +96,20 @@ def with_territory(policies: DataFrame, territories: DataFrame) -> DataFrame:
     )
 
 
+def _spread_km() -> Column:
+    """The root mean square distance of a group's policies from their centre, by their cells."""
+
+    def mean(value: str) -> str:
+        return f"try_divide(sum(policies * {value}), sum(policies))"
+
+    def variance(axis: str) -> str:
+        return f"abs({mean(f'{axis} * {axis}')} - pow({mean(axis)}, 2))"
+
+    narrowing = f"pow(cos(radians({mean('grid_lat')})), 2)"
+    cells = F.expr(f"sqrt({variance('row')} + {narrowing} * {variance('column')})")
+    return cells * RESOLUTION * geo.KM_PER_DEGREE
+
+
 def _book(policies: DataFrame, cells: DataFrame) -> DataFrame:
     """Every cell of the service area with its ``policies`` and its ``location_risk``."""
     homes = assign_cells(filter_bounds(policies)).groupBy(*CELL).agg(F.count("*").alias("policies"))

@@ -46,6 +46,18 @@ def test_fatality_model_separates_and_is_calibrated(spark, large_sample_dir):
     assert scored.fatal_probability.sum() == pytest.approx(fatal, rel=0.3)
 
 
+def test_many_spellings_in_one_field_take_nothing_from_a_rare_value_in_another(spark, tmp_path):
+    common = [
+        record(weather=f"spelling {number % 300}", casualty_text=f"死亡{int(number % 31 == 0)}")
+        for number in range(9_000)
+    ]
+    rare = [record(weather=None, vehicle_type="rare", casualty_text="死亡1")] * 25
+    asked = [record(month_text="11", vehicle_type=kind) for kind in ("rare", "unseen")]
+    folder = data_folder(tmp_path, party_records=numbered([*common, *rare, *asked]))
+    of_rare, of_unseen = (row[-1] for row in sorted(tuples(learning.fatality_model(spark, folder))))
+    assert of_rare > 0.5 and of_rare > 3 * of_unseen
+
+
 def test_calibration_counts_ties_as_half_and_keeps_them_in_one_band(spark):
     rows = [(0.0, False), (0.25, False), (0.25, True), (0.25, False), (0.5, False), (1.0, True)]
     scored = spark.createDataFrame(pd.DataFrame(rows, columns=["p", "died"]))
@@ -62,6 +74,23 @@ def test_unreported_accidents_are_close_to_those_that_came_later(spark, large_sa
     assert estimate.still_expected.sum() == pytest.approx(came_later, rel=0.15)
 
 
+def test_long_delays_count_and_months_without_a_report_get_an_estimate(spark, tmp_path):
+    """Every day has an accident in each of two cities, reported at once and after 200 days."""
+    days = [datetime.datetime(2025, 1, 1) + datetime.timedelta(day) for day in range(365)]
+    prompt = [record(when=day) for day in days]
+    slow = [
+        record(when=day, received_at=day + datetime.timedelta(200), police_unit="白沙縣警察局")
+        for day in days
+    ]
+    folder = data_folder(tmp_path, party_records=numbered(prompt + slow))
+    estimate = learning.unreported_accidents(spark, folder).toPandas()
+    assert len(estimate) == 24 and estimate.still_expected.sum() == pytest.approx(200)
+    by_month = estimate.groupby("month_start").still_expected.sum()
+    assert by_month.tolist() == pytest.approx([0] * 5 + [16, 31, 31, 30, 31, 30, 31])
+    december = estimate.set_index(["city", "month_start"]).loc["白沙縣", datetime.date(2025, 12, 1)]
+    assert december.reported == 0 and december.still_expected > 0
+
+
 def test_cause_prediction_is_often_right(spark, large_sample_dir):
     predicted = learning.cause_prediction(spark, large_sample_dir).toPandas()
     assert predicted.predicted_cause.notna().all() and predicted.confidence.between(0, 1).all()
@@ -93,6 +122,40 @@ def test_forecast_follows_clear_trends_both_ways(spark):
     assert poisson_deviance(actual, expected) < 0.5 * poisson_deviance(actual, past / 9)
 
 
+def test_forecast_from_half_a_million_accidents_with_the_samples_trends(spark, large_sample_dir):
+    """The sample's cells, seasons and scatter of trends, with ten times its accidents."""
+    rows = pd.DataFrame(sql_rows(large_sample_dir, "accidents")).query("1 <= month <= 12")
+    seen = rows.groupby([*CELL, "month"]).size().unstack(fill_value=0)
+    sizes, season = seen.sum(axis=1).to_numpy(), seen.sum().to_numpy() / len(rows)
+    offsets = np.arange(12) - season @ np.arange(12)
+    information = sizes * (season @ offsets**2)
+    variance = ((seen.to_numpy() @ offsets) ** 2 / information - 1).sum() / information.sum()
+
+    random = np.random.default_rng(0)
+    trends = 1 + np.outer(random.normal(0, np.sqrt(variance), len(sizes)), offsets)
+    drawn = random.poisson(10 * np.outer(sizes, season) * trends.clip(min=0.05))
+    assert drawn[:, :9].sum() >= 500_000
+    counts = pd.DataFrame(drawn, seen.index, pd.RangeIndex(1, 13, name="month")).stack()
+    counts = spark.createDataFrame(counts[counts > 0].rename("count").reset_index())
+    forecast = cell_accident_forecast(counts.selectExpr("*", "explode(sequence(1, count))"))
+    _, _, _, past, actual, expected = forecast.toPandas().to_numpy().T
+    assert poisson_deviance(actual, expected) <= 0.95 * poisson_deviance(actual, past / 9)
+
+
+def test_every_vehicle_type_is_rated_however_many_there_are(spark, tmp_path):
+    def policy(kind, claims, year=2024):
+        start, end = datetime.date(year, 11, 1), datetime.date(year + 1, 11, 1)
+        return {"start_date": start, "end_date": end, "vehicle_type": kind, "claim_count": claims}
+
+    common = [policy(f"type {number % 40}", int(number % 7 == 0)) for number in range(2_800)]
+    asked = [policy(kind, None, 2025) for kind in ("rare", "type 1", "unseen", None)]
+    policies = numbered([*common, *[policy("rare", 3)] * 60, *asked], "policy_id")
+    rated = insurers.claim_frequency_model(spark, data_folder(tmp_path, motor_policies=policies))
+    rare, usual, unseen, unknown = (row[-1] for row in sorted(tuples(rated)))
+    assert (rare, usual) == pytest.approx((3, 1 / 7), rel=0.1)
+    assert unseen == unknown and usual < unseen < 0.3
+
+
 def test_claim_model_beats_a_flat_rate(spark, large_sample_dir):
     policies = pd.read_parquet(f"{large_sample_dir}/motor_policies.parquet")
     start, end = pd.to_datetime(policies.start_date), pd.to_datetime(policies.end_date)
