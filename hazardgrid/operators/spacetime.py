@@ -1,19 +1,19 @@
 """Joins between events that are close in both place and time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import clock, geo, measures
 from hazardgrid.functions.clock import interval
-from hazardgrid.joins import join_salted, join_summary
+from hazardgrid.joins import join_large, join_salted
 from hazardgrid.operators.cleaning import timed
-from hazardgrid.runtime import materialize, materialize_with
+from hazardgrid.operators.nearby import WATCH, totals_in_reach
+from hazardgrid.runtime import materialize_with
 
 # For this long after it happened, an accident may still block or endanger the road.
 FRESH_ACCIDENT_SECONDS = 1800
 
-WATCH = geo.position("watch_")
-
+_INSTANT = 1e-6
 _COUNTS = ["accidents", "deaths", "injuries"]
 
 
@@ -52,9 +52,8 @@ def secondary_accidents(
 ) -> DataFrame:
     """The accidents that soon followed others nearby, each with its latest predecessor.
 
-    The smallest gap keeps second reports of one accident from counting as its consequence.
-    Predecessors at one position and second are met as one row, and matches are counted inside the
-    join, so no pair is ever stored or shuffled.
+    The smallest gap keeps second reports of one accident from counting as its consequence. In a
+    crowd, predecessors are counted by the box and not one by one.
     """
     reports, ranges = materialize_with(
         timed(accidents)
@@ -65,28 +64,32 @@ def secondary_accidents(
         first_second="min(second)",
         last_second="max(second)",
     )
-    watches = (
-        reports.toDF("record_id", "primary_at", *WATCH, "primary_second")
-        .groupBy("primary_at", *WATCH, "primary_second")
+    primary = geo.position("primary_")
+    predecessors = (
+        reports.groupBy("occurred_at", "second", *geo.HERE)
         .agg(
-            F.expr("count(*) AS reports"),
+            F.expr("count(*) AS predecessors"),
             F.expr("min(record_id) AS primary_record_id"),
-            F.expr(f"primary_at + {interval(min_gap_seconds)} AS since"),
-            F.expr(f"primary_at + {interval(max_gap_seconds)} AS until"),
+            F.expr(f"occurred_at + {interval(min_gap_seconds)} AS enters"),
+            F.expr(f"occurred_at + {interval(max_gap_seconds + _INSTANT)} AS leaves"),
         )
-        .withColumn("place", _latest_first(**{name: ranges[name] or 0 for name in ranges}))
+        .withColumns(dict(zip(primary, map(F.col, geo.HERE))))
+        .withColumn("recency", _recency(**{name: ranges[name] or 0 for name in ranges}))
     )
-    details = ["primary_record_id", "primary_second", *WATCH]
-    return (
-        join_watches(reports, "occurred_at", watches, geo.Tiling(reach_km, 3), 2 * max_gap_seconds)
-        .groupBy("record_id", "second", *geo.HERE)
-        .agg(
-            F.sum("reports").alias("predecessors"),
-            *(F.min_by(name, "place").alias(name) for name in details),
-        )
-        .withColumn("gap_seconds", F.expr("second - primary_second"))
-        .withColumn("distance_km", geo.distance_km(geo.HERE, WATCH))
-        .select("record_id", "predecessors", "primary_record_id", "gap_seconds", "distance_km")
+    found = totals_in_reach(
+        reports.drop("second").toDF("search_id", "at", *WATCH),
+        predecessors,
+        reach_km,
+        2 * max_gap_seconds,
+        sums=["predecessors"],
+        details=["primary_record_id", "second", *primary],
+    )
+    return found.select(
+        F.col("search_id").alias("record_id"),
+        "predecessors",
+        "primary_record_id",
+        (clock.epoch_second("at") - F.col("second")).alias("gap_seconds"),
+        geo.distance_km(WATCH, primary).alias("distance_km"),
     )
 
 
@@ -95,36 +98,25 @@ def recent_accidents_near_points(
 ) -> DataFrame:
     """For each valid request, the accidents close by of the last ``days`` that were known by then.
 
-    The requests of one position and day share a single search. Each accident found enters a running
-    total when it becomes known and leaves it when it grows too old, and the requests read that
-    total, so a much-requested position is never paired with its accidents request by request.
+    An accident comes into view when it becomes known, and leaves it when it grows too old. In a
+    crowd, accidents are counted by the box and not one by one.
     """
-    search, moment = [*WATCH, "day"], [*WATCH, "asked_at"]
-    requests = points.where(geo.on_globe()).selectExpr(
-        "point_id", "lat AS watch_lat", "lng AS watch_lng", "asked_at"
-    )
-    asked = requests.selectExpr(*moment, "date(asked_at) AS day", "true AS is_request")
-    searches = asked.groupBy(*search).agg(
-        F.min("asked_at").alias("first_asked"), F.max("asked_at").alias("last_asked")
-    )
-    so_far = Window.partitionBy(*search).orderBy("asked_at")
-    running = {name: F.sum(name).over(so_far) for name in _COUNTS}
-    totals = (
-        _changes_in_view(searches, timed(accidents), reach_km, days * clock.DAY)
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy(*search, "asked_at")
+    lookback = days * clock.DAY
+    requests = points.where(geo.on_globe()).select("point_id", "asked_at", *geo.HERE)
+    enters = F.expr(f"greatest(occurred_at + {interval(_INSTANT)}, received_at) AS enters")
+    known = (
+        timed(accidents)
+        .groupBy(*geo.HERE, "occurred_at", enters)
         .agg(
-            *measures.sums(*_COUNTS),
-            F.max("occurred_at").alias("occurred_at"),
-            F.max("is_request").alias("is_request"),
+            *measures.casualties(),
+            F.expr(f"occurred_at + {interval(lookback + _INSTANT)} AS leaves"),
+            F.expr("occurred_at AS recency"),
         )
-        .withColumns({**running, "occurred_at": F.max("occurred_at").over(so_far)})
-        .where("is_request")
-    )
-    # The latest accident is the last to leave the total, so it is in view whenever any is.
-    return join_summary(requests, totals, moment).selectExpr(
-        "point_id", *_COUNTS, "if(accidents > 0, occurred_at, NULL) AS last_occurred_at"
     )
+    searches = requests.toDF("search_id", "at", *WATCH)
+    found = totals_in_reach(searches, known, reach_km, lookback, _COUNTS, ["occurred_at"])
+    found = found.selectExpr("search_id AS point_id", *_COUNTS, "occurred_at AS last_occurred_at")
+    return join_large(requests.select("point_id"), found, ["point_id"], "left").fillna(0, _COUNTS)
 
 
 def vehicles_near_accidents(
@@ -151,39 +143,13 @@ def vehicles_near_accidents(
     )
 
 
-def _latest_first(first_id: int, last_id: int, first_second: int, last_second: int) -> Column:
-    """One number that orders predecessors by latest time, then by lowest id.
+def _recency(first_id: int, last_id: int, first_second: int, last_second: int) -> Column:
+    """One number that is highest for the latest predecessor, and among those for the lowest id.
 
-    Picking the least of a struct instead would make Spark sort all the pairs.
+    Picking the greatest of a struct instead would make Spark sort all the pairs.
     """
     ids, seconds = last_id - first_id + 1, last_second - first_second + 1
     number = "BIGINT" if ids * seconds < 2**63 else "DECIMAL(38, 0)"
     return F.expr(f"""
-        CAST({last_second} - primary_second AS {number}) * {ids}
-        + (CAST(primary_record_id AS {number}) - ({first_id}))""")
-
-
-def _changes_in_view(
-    searches: DataFrame, accidents: DataFrame, reach_km: float, lookback_seconds: int
-) -> DataFrame:
-    """Signed counts at the ``asked_at`` times when accidents enter and leave each search's view."""
-    lookback, instant = interval(lookback_seconds), interval(1e-6)
-    watches = searches.selectExpr("*", f"first_asked - {lookback} AS since", "last_asked AS until")
-    in_view = materialize(
-        accidents.withColumn("enters", F.expr(f"greatest(occurred_at + {instant}, received_at)"))
-        .groupBy(*geo.HERE, "occurred_at", "enters")
-        .agg(*measures.casualties(), F.expr(f"occurred_at + ({lookback} + {instant}) AS leaves"))
-    )
-    return (
-        in_view.where("enters < leaves")
-        .transform(join_watches, "occurred_at", watches, geo.Tiling(reach_km), lookback_seconds)
-        .where("enters <= last_asked")
-        .selectExpr("*", "explode(if(leaves <= last_asked, array(1, -1), array(1))) AS sign")
-        .selectExpr(
-            *WATCH,
-            "day",
-            "if(sign > 0, greatest(enters, first_asked), leaves) AS asked_at",
-            "occurred_at",
-            *(f"sign * {name} AS {name}" for name in _COUNTS),
-        )
-    )
+        CAST(second - ({first_second}) AS {number}) * {ids}
+        + ({last_id} - CAST(primary_record_id AS {number}))""")

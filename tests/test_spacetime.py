@@ -1,9 +1,22 @@
-"""The exact edges of "soon after" and "recently", on made-up records."""
+"""The exact edges of "soon after" and "recently", alone and in crowds, on made-up records."""
+
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from hazardgrid.operators import spacetime
-from tests.support import accidents, after, numbered, record, table, tuples
+from hazardgrid.operators import nearby, spacetime
+from hazardgrid.plans.catalog import QUERIES
+from tests.support import (
+    accidents,
+    after,
+    assert_matches_sql,
+    data_folder,
+    numbered,
+    record,
+    table,
+    tuples,
+)
 
 JUNCTION = {"lat": 25.0478, "lng": 121.5170}
 
@@ -29,3 +42,46 @@ def test_an_accident_is_in_view_from_its_report_until_it_is_thirty_days_old(spar
         table(spark, "query_points", requests), accidents(spark, rows)
     )
     assert [row.accidents for row in sorted(found.collect())] == [0, 1, 1, 2, 2, 0, 0]
+
+
+@pytest.mark.parametrize(
+    ("name", "side", "seconds"),
+    [("secondary_accidents", 0.012, 15_000), ("recent_accidents_near_points", 0.005, 6_000_000)],
+)
+def test_box_totals_equal_those_of_all_pairs(spark, tmp_path, monkeypatch, name, side, seconds):
+    draw = random.Random(5)
+
+    def somewhere():
+        if draw.random() < 0.2:
+            return tuple(JUNCTION.values())
+        return tuple(round(middle + draw.gauss(0, side / 3), 6) for middle in JUNCTION.values())
+
+    def sometime():
+        return after(draw.randrange(0, seconds, draw.choice([1, 300, 3600])))
+
+    rows = [record(somewhere(), sometime(), received_at=sometime()) for _ in range(900)]
+    asked = [dict(zip(JUNCTION, somewhere()), asked_at=sometime()) for _ in range(300)]
+    requests = numbered(asked, "point_id")
+    folder = data_folder(tmp_path, party_records=numbered(rows + rows[:50]), query_points=requests)
+    monkeypatch.setattr(nearby, "EVENTS_PER_LEAF", 12)
+    assert_matches_sql(QUERIES[name](spark, folder), name, folder)
+
+
+def test_a_crowd_of_billions_of_close_pairs_is_counted_without_meeting_them(spark):
+    """Each accident has a position of its own; half are at 08:00 and half ten minutes later."""
+    size = 90_000
+    numbers = F.expr(f"explode(sequence(1L, {size}))")
+
+    def scattered(rows, key):
+        offsets = {"lat": f"lat + {key} % 300 * 1e-6", "lng": f"lng + {key} DIV 300 * 1e-6"}
+        moved = {name: F.expr(offset) for name, offset in offsets.items()}
+        return rows.withColumn(key, numbers).withColumns(moved)
+
+    crowd = scattered(accidents(spark, [record()]), "record_id")
+    crowd = crowd.withColumn("time_text", F.expr("if(record_id % 2 = 1, '080000', '081000')"))
+    found = spacetime.secondary_accidents(crowd).groupBy("predecessors", "primary_record_id")
+    assert tuples(found.count()) == [(size // 2, 1, size // 2)]
+
+    request = table(spark, "query_points", [{**JUNCTION, "asked_at": after(5 * 86400)}])
+    found = spacetime.recent_accidents_near_points(scattered(request, "point_id"), crowd)
+    assert tuples(found.groupBy("accidents").count()) == [(size, size)]
