@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+# The side of a cell in degrees, about one kilometre.
+RESOLUTION = 0.01
+
 
 @dataclass(frozen=True)
 class Box:
@@ -12,6 +15,12 @@ class Box:
     west: float
     east: float
 
+    def cells(self, resolution: float = RESOLUTION) -> int:
+        """The number of cells that the box reaches into."""
+        rows = round(self.north / resolution) - round(self.south / resolution) + 1
+        columns = round(self.east / resolution) - round(self.west / resolution) + 1
+        return rows * columns
+
 
 @dataclass(frozen=True)
 class Weights:
@@ -34,9 +43,6 @@ SERVICE_AREA = Box(south=21.5, north=26.5, west=119.0, east=122.5)
 STANDARD_WEIGHTS = Weights(deaths=10, injuries=3, accidents=1)
 STANDARD_LEVELS = Levels(high=70, medium=40)
 
-# The side of a cell in degrees, about one kilometre.
-RESOLUTION = 0.01
-
 # What a request means when it names no place or no radius.
 DEFAULT_LAT = 25.0478
 DEFAULT_LNG = 121.5170

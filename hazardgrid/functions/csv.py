@@ -3,18 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The first group is the inside of a quoted field, and the second a field without quotes.
-_COMMA_AND_FIELD = r',(?:"((?:[^"]|"")*+)"(?=,|\z)|([^,]*+))'
-
-# A code point that Unicode reserves for a program's own use, so that no text contains it.
-_SEPARATOR = "\uffff"
+_COMMA_AND_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
 def csv_fields(line: str) -> Column:
-    """The untrimmed fields of a line. Lines without quotes, nearly all, take a plain split."""
-    marked = f"regexp_replace(',' || {line}, r'{_COMMA_AND_FIELD}', '{_SEPARATOR}$1$2')"
+    """The fields of a line as written. Lines without quotes, nearly all, take a plain split."""
     return F.expr(f"""
         CASE WHEN contains({line}, '"')
-            THEN split(replace(substr({marked}, 2), '""', '"'), '{_SEPARATOR}')
+            THEN regexp_extract_all(',' || {line}, r'{_COMMA_AND_FIELD}')
             ELSE split({line}, ',')
         END""")
+
+
+def unquoted(field: str) -> str:
+    """SQL for the untrimmed value of one of ``csv_fields``."""
+    inside = f"substr({field}, 2, length({field}) - 2)"
+    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""

@@ -1,7 +1,7 @@
 """The full refresh: from raw records to the published grid and its three summary tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -52,35 +52,48 @@ def publish(
 ) -> RunTotals:
     """Replace all five outputs in ``results_dir``, on request each as a ``single_file``.
 
-    One pass over the records yields all the totals, before any published table is touched.
+    One pass over the records yields all the totals, before any published table is touched. The
+    totals of the run are stored beside the outputs.
     """
     cells, tally = summaries.cells_and_tally(
-        clean_accidents(delivery.records), ["city", "hour", "cause"], *measures.cell_profile()
+        clean_accidents(delivery.records), summaries.SUMMARY_KEYS, *measures.cell_profile()
     )
     grid = score_cells(cells)
-    summary_tables = {
-        results.CITIES_CSV: tally.cities(),
-        results.HOURS_CSV: tally.hours(),
-        results.CAUSES_CSV: summaries.top_causes(tally.causes()),
-    }
-    _write(grid, summary_tables, results_dir, single_file)
-
-    totals = RunTotals(*summaries.run_totals(grid, delivery.record_count).first())
+    run_totals = summaries.run_totals(grid, delivery.record_count)
+    tables = _grid_tables(grid) | _summary_tables(tally) | {results.RUN_TOTALS_CSV: run_totals}
+    writes = _writes(tables, results_dir, single_file)
+    totals = RunTotals(*concurrently(grid.sparkSession, [run_totals.first, *writes])[0])
     logger.info("published %s to %s", totals, results_dir)
     return totals
 
 
+def publish_tables(grid: DataFrame, tally: summaries.Tally, results_dir: str) -> None:
+    """Replace all five outputs by those of a grid and a tally that are already worked out."""
+    tables = _grid_tables(grid) | _summary_tables(tally)
+    concurrently(grid.sparkSession, _writes(tables, results_dir))
+
+
 def publish_grid(accidents: DataFrame, results_dir: str) -> DataFrame:
     """Replace only the grid, in both its formats, and return it."""
     grid = risk_grid(accidents)
-    _write(grid, {}, results_dir, single_file=False)
+    concurrently(grid.sparkSession, _writes(_grid_tables(grid), results_dir))
     return grid
 
 
+def report_run(records: DataFrame, report_dir: str) -> DataFrame:
+    """Store a run's totals and its 25 busiest cities, and return ``summaries.run_report``."""
+    spark = records.sparkSession
+    count_cells = partial(summaries.cells_and_tally, clean_accidents(records), ["city"])
+    (cells, tally), raw_records = concurrently(spark, [count_cells, records.count])
+    busiest = tally.cities().limit(_CITIES_IN_REPORT)
+    store_cities = partial(results.BUSIEST_CITIES_CSV.write, busiest, report_dir)
+    grid, _ = concurrently(spark, [partial(score_cells, cells), store_cities])
+    stored = results.RUN_TOTALS_CSV.write(summaries.run_totals(grid, raw_records), report_dir)
+    return summaries.run_report(grid, stored)
+
+
 def log_top_lists(grid: DataFrame, cities: DataFrame) -> None:
     """Write the riskiest cells and the busiest cities to the log, for whoever watches the run."""
-    if not logger.isEnabledFor(logging.INFO):
-        return
     top_lists = {
         "riskiest cells": summaries.riskiest_cells(grid),
         "busiest cities": summaries.top_cities(cities, _CITIES_IN_REPORT),
@@ -89,10 +102,19 @@ def log_top_lists(grid: DataFrame, cities: DataFrame) -> None:
         logger.info("%s:\n%s", title, top_list.toPandas().to_string(index=False))
 
 
-def _write(
-    grid: DataFrame, others: Mapping[results.Output, DataFrame], folder: str, single_file: bool
-) -> None:
-    in_order = grid.sortWithinPartitions(*CELL)
-    tables = {results.GRID_PARQUET: in_order, results.GRID_CSV: in_order, **others}
-    writes = [partial(output.write, rows, folder, single_file) for output, rows in tables.items()]
-    concurrently(grid.sparkSession, writes)
+def _grid_tables(grid: DataFrame) -> dict[results.Output, DataFrame]:
+    return dict.fromkeys([results.GRID_PARQUET, results.GRID_CSV], grid.sortWithinPartitions(*CELL))
+
+
+def _summary_tables(tally: summaries.Tally) -> dict[results.Output, DataFrame]:
+    return {
+        results.CITIES_CSV: tally.cities(),
+        results.HOURS_CSV: tally.hours(),
+        results.CAUSES_CSV: summaries.top_causes(tally.causes()),
+    }
+
+
+def _writes(
+    tables: Mapping[results.Output, DataFrame], folder: str, single_file: bool = False
+) -> list[Callable[[], DataFrame]]:
+    return [partial(output.write, rows, folder, single_file) for output, rows in tables.items()]

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from hazardgrid.operators import summaries
 from hazardgrid.operators.cell_index import CellIndex
 from hazardgrid.operators.documents import risk_documents
 from hazardgrid.operators.proximity import location_risk
-from hazardgrid.runtime import small_table
+from hazardgrid.runtime import materialize, small_table
 from hazardgrid.schemas import DOUBLE, LONG, schema_of
 from hazardgrid.sources import results
 
@@ -25,7 +26,8 @@ class NotPublishedError(LookupError):
 class PublishedResults:
     """The output of a refresh. Every method raises ``NotPublishedError`` if its table is not there.
 
-    For more than a few locations, use ``location_risk`` on a table of them.
+    The grid is loaded and indexed once, by the first question that needs it. Make a new object to
+    see a later refresh.
     """
 
     spark: SparkSession
@@ -34,17 +36,20 @@ class PublishedResults:
     def risk(self, lat: float, lng: float, radius_km: float | None = None) -> dict:
         """The risk around one location; a ``ValueError`` if that is not on the globe."""
         request = small_table(self.spark, [(0, *checked_location(lat, lng), radius_km)], _REQUEST)
-        documents = risk_documents(location_risk(request, CellIndex.of(self._grid())))
-        return json.loads(documents.first().answer)
+        return json.loads(risk_documents(self.answers(request)).first().answer)
+
+    def answers(self, requests: DataFrame) -> DataFrame:
+        """The ``location_risk`` of a whole table of requests."""
+        return location_risk(requests, self._index)
 
     def hotspots(self, top: int = 20) -> dict:
         """The most dangerous cells, worst first."""
-        cells = summaries.hotspots(self._grid(), top)
+        cells = summaries.hotspots(self._grid, top)
         return {"top": min(top, summaries.MAX_HOTSPOTS), "hotspots": _entries(cells)}
 
     def overview(self) -> dict:
         """The totals of the grid, its cells per level and, if there are any, the busiest cities."""
-        grid = self._grid()
+        grid = self._grid
         document = {
             "summary": summaries.grid_summary(grid).first().asDict(),
             "risk_distribution": summaries.risk_distribution(grid).first().asDict(),
@@ -67,8 +72,13 @@ class PublishedResults:
         cities = self._table(results.CITIES_CSV).orderBy(*summaries.busiest_first())
         return {"cities": _entries(cities)}
 
+    @cached_property
     def _grid(self) -> DataFrame:
-        return self._published(results.read_grid(self.spark, self.folder), "risk grid")
+        return self._published(materialize(results.read_grid(self.spark, self.folder)), "risk grid")
+
+    @cached_property
+    def _index(self) -> CellIndex:
+        return CellIndex.of(self._grid)
 
     def _table(self, output: results.Output) -> DataFrame:
         return self._published(output.read(self.spark, self.folder), output.name)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from hazardgrid.functions import measures, scoring
 from hazardgrid.operators.grid import TOTALS, classify_risk, worst_first
-from hazardgrid.runtime import many_small_groups, materialize
+from hazardgrid.runtime import materialize
 from hazardgrid.schemas import CAUSE_STATS, CELL, HOURLY_STATS
 
 MAX_HOTSPOTS = 100
 
+SUMMARY_KEYS = ("city", "hour", "cause")
+_TALLIED = ("deaths", "injuries", "speed_limit")
+
 # What a hotspot shows for columns that its grid does not have.
 _HOTSPOT_DEFAULTS = {
     "risk_level": ("N/A", "string"),
@@ -58,10 +61,22 @@ class Tally:
 def cells_and_tally(
     accidents: DataFrame, by: Sequence[str], *extra: Column
 ) -> tuple[DataFrame, Tally]:
-    """``cell_totals`` with any ``extra`` measures, and a tally, both from a single pass."""
-    grouped = accidents.groupingSets([CELL, list(by)], *CELL, *by)
-    with many_small_groups(accidents.sparkSession):
-        totals = materialize(grouped.agg(*_tallied(), *extra))
+    """``cell_totals`` with any ``extra`` measures, and a tally, both from a single pass.
+
+    Each accident goes once to its cell and once to the tally. The tally's copy holds nulls in all
+    that only the cell measures read, so that they have nothing to collect or compare there.
+    """
+    for_cell = [name for name in accidents.columns if name not in _TALLIED]
+    totals = materialize(
+        accidents.selectExpr("*", "explode(array(true, false)) AS is_cell")
+        .selectExpr(
+            *_TALLIED,
+            *(f"if(is_cell, `{name}`, NULL) AS `{name}`" for name in for_cell),
+            *(f"if(is_cell, NULL, {name}) AS tally_{name}" for name in by),
+        )
+        .groupBy(*CELL, *(F.col(f"tally_{name}").alias(name) for name in by))
+        .agg(*_tallied(), *extra)
+    )
     return totals.where("grid_lat IS NOT NULL").drop(*by), Tally(totals.where("grid_lat IS NULL"))
 
 
@@ -148,9 +163,9 @@ def run_totals(grid: DataFrame, raw_records: int) -> DataFrame:
     )
 
 
-def run_report(grid: DataFrame, raw_records: int) -> DataFrame:
+def run_report(grid: DataFrame, totals: DataFrame) -> DataFrame:
     """The ten riskiest cells, each beside ``run_totals``; an empty grid still gives one row."""
-    return _beside(riskiest_cells(grid), run_totals(grid, raw_records))
+    return _beside(riskiest_cells(grid), totals)
 
 
 def _tallied() -> list[Column]:

@@ -117,11 +117,9 @@ def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.run_totals(inputs.grid(spark, data_dir), raw_records)
 
 
-def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A run's totals beside its ten riskiest cells. Its busiest cities go to the log."""
-    grid, cities = _grid_and_cities(spark, data_dir, None)
-    refresh.log_top_lists(grid, cities)
-    return summaries.run_report(grid, inputs.records(spark, data_dir).count())
+def run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A run's totals beside its ten riskiest cells. The totals and 25 busiest cities are stored."""
+    return refresh.report_run(inputs.records(spark, data_dir), output_folder(spark, out_dir))
 
 
 def _grid_with_severity(spark: SparkSession, data_dir: str, results_dir: str | None) -> DataFrame:

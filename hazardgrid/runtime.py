@@ -5,9 +5,8 @@ import queue
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -18,12 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hazardgrid.config import SERVICE_AREA
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # By default an aggregate over sets or text starts sorting its whole input at 128 groups, which
+    # doubles the cost of a grid. A cell's group is about a kilobyte.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(SERVICE_AREA.cells() + 1),
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,8 +36,6 @@ _SESSION_SETTINGS = {
 
 _REPORT_TIMEOUT_SECONDS = 2
 
-_GROUPS_BEFORE_SORTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
-
 _choosing_folder = threading.Lock()
 
 
@@ -43,6 +45,16 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def session_copy(spark: SparkSession) -> SparkSession:
+    """A session with the settings that ``spark`` has now, which remains the active one."""
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    # PySpark makes every session that it creates the active and default one.
+    SparkSession(spark.sparkContext, spark._jsparkSession)
+    return copy
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -88,23 +100,6 @@ def materialize_with(rows: DataFrame, /, **figures: str) -> tuple[DataFrame, dic
         return rows, rows.agg(*aggregates).first().asDict()
 
 
-@contextmanager
-def many_small_groups(spark: SparkSession, groups: int = 65_536) -> Iterator[None]:
-    """Let actions started in the block keep so many groups in memory, unless the session objects.
-
-    An aggregate over sets or text starts sorting its whole input at 128 groups, which doubles the
-    cost of a grid. Its groups are about a kilobyte each.
-    """
-    is_ours = spark.conf.get(_GROUPS_BEFORE_SORTING, None) is None
-    if is_ours:
-        spark.conf.set(_GROUPS_BEFORE_SORTING, groups)
-    try:
-        yield
-    finally:
-        if is_ours:
-            spark.conf.unset(_GROUPS_BEFORE_SORTING)
-
-
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
     inheriting = inheritable_thread_target(spark)

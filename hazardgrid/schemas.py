@@ -121,6 +121,9 @@ CITY_STATS = schema_of(
 )
 HOURLY_STATS = schema_of(hour=INT, accident_count=LONG, deaths=LONG, injuries=LONG)
 CAUSE_STATS = schema_of(cause=TEXT, count=LONG, deaths=LONG)
+RUN_TOTALS = schema_of(
+    raw_records=LONG, run_accidents=LONG, run_deaths=LONG, run_injuries=LONG, run_cells=LONG
+)
 RISK_ANSWER = schema_of(
     risk_score=DOUBLE,
     max_risk_score=DOUBLE,

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardgrid.config import DELIVERY_HEADERS, DELIVERY_PREFIX, DELIVERY_SUFFIX
-from hazardgrid.functions.csv import csv_fields
+from hazardgrid.functions.csv import csv_fields, unquoted
 from hazardgrid.functions.text import is_blank
 from hazardgrid.joins import broadcast_if_small
-from hazardgrid.runtime import materialize_with, with_costly_columns
+from hazardgrid.runtime import materialize_with, session_copy, small_table, with_costly_columns
 from hazardgrid.sources.files import file_stream
 
 logger = logging.getLogger(__name__)
@@ -27,7 +27,6 @@ IGNORED = "ignored"
 MISSING_FIELDS = "missing_fields"
 
 _AFTER_ALL_LINES = 2**63 - 1
-_FILES_NAMED_IN_WARNING = 50
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
@@ -63,11 +62,14 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     """The lines of the UTF-8 files directly in ``folder`` whose names match ``pattern``.
 
     Every pass over them must number them alike. Left to itself, Spark packs files into tasks by the
-    cores that it has at that moment, so that number becomes a setting if the session has none.
+    cores and settings that it has at that moment. So the scan gets a session of its own, in which
+    those are fixed. The caller's session is not changed, and it is the one that runs the result.
     """
-    if spark.conf.get(_MIN_SPLITS, None) is None:
-        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
-    return number_lines(_with_origin(spark.read.text(folder, pathGlobFilter=pattern)))
+    fixed = session_copy(spark)
+    if fixed.conf.get(_MIN_SPLITS, None) is None:
+        fixed.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    lines = number_lines(_with_origin(fixed.read.text(folder, pathGlobFilter=pattern)))
+    return small_table(spark, [], lines.schema).union(lines)
 
 
 def stream_lines(spark: SparkSession, folder: str, pattern: str, **options: str) -> DataFrame:
@@ -100,6 +102,7 @@ def file_layouts(lines: DataFrame, file_format: DeliveryFormat = POLICE_FORMAT)
             F.expr("count_if(is_filled) AS filled_lines"),
         )
         .withColumn("names", csv_fields(r"regexp_replace(header.line_text, r'^\x{FEFF}', '')"))
+        .withColumn("names", F.expr(f"transform(names, name -> {unquoted('name')})"))
         .withColumn("positions", F.transform(wanted, lambda name: F.array_position("names", name)))
         .withColumn("status", status)
         .selectExpr(
@@ -121,23 +124,23 @@ def split_lines(
 
     A header is known by its text as well as its number, so no renumbering can cost a record.
     """
-    values = [
-        f"nullif(get(fields, positions[{index}] - 1), '') AS {name}"
-        for index, name in enumerate(file_format.headers)
-    ]
+    names, about_file = list(file_format.headers), ["file_name", "status", "header_fields"]
+    written = (f"get(fields, positions[{index}] - 1) AS {name}" for index, name in enumerate(names))
+    values = (f"""if({name} IN ('', '""'), NULL, {unquoted(name)}) AS {name}""" for name in names)
     return (
         lines.where(~is_blank("line_text"))
         .join(layouts, "file_name")
         .where("line_no > header_line OR xxhash64(line_text) != header_hash")
         .transform(with_costly_columns, {"fields": csv_fields("line_text")})
-        .selectExpr("file_name", "status", "header_fields", "size(fields) AS line_fields", *values)
+        .selectExpr(*about_file, "size(fields) AS line_fields", *written)
+        .selectExpr(*about_file, "line_fields", *values)
     )
 
 
 def parse_delivery(lines: DataFrame, file_format: DeliveryFormat = POLICE_FORMAT) -> Delivery:
     """``file_name`` and the required fields, as text, for every data line of a delivery.
 
-    Files that lack a required header are reported in a warning and give no rows.
+    Each file that lacks a required header is named in a warning and gives no rows.
 
     Raises:
         FileNotFoundError: if no file name matches.
@@ -153,9 +156,8 @@ def parse_delivery(lines: DataFrame, file_format: DeliveryFormat = POLICE_FORMAT
         raise FileNotFoundError(f"the delivery holds no {file_format.pattern} file with content")
     usable = F.col("status") == READ
     if found["skipped"]:
-        named = layouts.where(~usable).orderBy("file_name").take(_FILES_NAMED_IN_WARNING)
-        names = ", ".join(row.file_name for row in named)
-        logger.warning("skipping %d file(s) without a required header: %s", found["skipped"], names)
+        for (name,) in layouts.where(~usable).select("file_name").toLocalIterator():
+            logger.warning("skipping %s, which lacks a required header", name)
     lookup = broadcast_if_small(layouts.where(usable), found["files"])
     records = split_lines(lines, lookup, file_format).select("file_name", *file_format.headers)
     return Delivery(records, found["records"])

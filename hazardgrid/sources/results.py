@@ -100,6 +100,10 @@ HOURS_CSV = Output("hourly_stats_csv", schemas.HOURLY_STATS, ("hour",))
 CAUSES_CSV = Output("cause_stats_csv", schemas.CAUSE_STATS, ("-count", "cause IS NULL", "cause"))
 OUTPUTS = (GRID_PARQUET, GRID_CSV, CITIES_CSV, HOURS_CSV, CAUSES_CSV)
 
+# What a run reports about itself.
+RUN_TOTALS_CSV = Output("run_totals_csv", schemas.RUN_TOTALS, ("raw_records",))
+BUSIEST_CITIES_CSV = Output("busiest_cities_csv", schemas.CITY_STATS, CITIES_CSV.order)
+
 
 def read_grid(spark: SparkSession, results_dir: str) -> DataFrame:
     """The published grid, from its Parquet copy where there is one."""

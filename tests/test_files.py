@@ -1,13 +1,18 @@
 """Deliveries in and result tables out. All file contents are made up for the tests."""
 
+import csv
+import io
 import random
 from pathlib import Path
 
+import hypothesis
 import pytest
+from hypothesis import strategies as st
 
+from hazardgrid.functions.csv import csv_fields, unquoted
 from hazardgrid.operators import summaries
 from hazardgrid.runtime import small_table
-from hazardgrid.schemas import CAUSE_STATS, HOURLY_STATS, RISK_GRID
+from hazardgrid.schemas import CAUSE_STATS, HOURLY_STATS, RISK_GRID, TEXT, schema_of
 from hazardgrid.sources import results
 from hazardgrid.sources.batches import BatchTable
 from hazardgrid.sources.deliveries import DeliveryFormat, read_delivery
@@ -46,6 +51,32 @@ def test_quoting(spark, tmp_path):
     assert len(rows) == 4
 
 
+WITHIN_A_LINE = st.characters(codec="utf-8", exclude_characters="\r\n")
+CHARACTERS = st.sampled_from(',"\uffff \\$\x85') | WITHIN_A_LINE
+ROWS = st.lists(st.lists(CHARACTERS, max_size=5).map("".join), min_size=1, max_size=5)
+
+
+@hypothesis.settings(max_examples=25, deadline=None, database=None)
+@hypothesis.example([["a\uffffb", "x,y", "25.0478"], ['"' * 20_000 + "z" * 50_000]])
+@hypothesis.given(st.lists(ROWS, min_size=10, max_size=20))
+def test_any_line_that_python_writes_is_read_back(spark, rows):
+    def written(row, quoting):
+        line = io.StringIO()
+        csv.writer(line, quoting=quoting, lineterminator="").writerow(row)
+        return (line.getvalue(),)
+
+    lines = [written(row, style) for style in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL) for row in rows]
+    split = small_table(spark, lines, schema_of(line=TEXT)).withColumn("fields", csv_fields("line"))
+    values = split.selectExpr(f"transform(fields, field -> {unquoted('field')})")
+    assert [fields for (fields,) in values.collect()] == rows * 2
+
+
+def test_every_skipped_file_is_named(spark, tmp_path, caplog):
+    files = {f"114年度{number:02}.csv": ["no,such,headers", "1,2,3"] for number in range(60)}
+    assert read_delivery(spark, write_files(tmp_path, files)).record_count == 0
+    assert all(name in caplog.text for name in files)
+
+
 @pytest.mark.parametrize("name", ["113年度.csv", "114年度.CSV", "114年度.csv.bak"])
 def test_a_folder_without_a_matching_file_is_an_error(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError):

@@ -2,11 +2,14 @@
 
 import json
 import random
+from unittest.mock import Mock
 
 import pytest
 
 from hazardgrid.cli import main
 from hazardgrid.jobs import reconcile, refresh
+from hazardgrid.jobs.serving import PublishedResults
+from hazardgrid.operators.cell_index import CellIndex
 from hazardgrid.plans import locations, publishing
 from hazardgrid.plans.catalog import QUERIES
 from hazardgrid.sources import results
@@ -133,6 +136,23 @@ def test_a_refresh_replaces_whatever_was_there(spark, ask, tmp_path):
     totals = ask("refresh", write_files(tmp_path / "in", {"114年度.csv": lines}), tmp_path / "out")
     assert totals == {"raw_records": 3, "accidents": 1, "deaths": 0, "injuries": 1, "cells": 1}
     assert reconcile.published_rows(spark, str(tmp_path / "out")).count() == 5
+    assert tuples(results.RUN_TOTALS_CSV.read(spark, str(tmp_path / "out"))) == [(3, 1, 0, 1, 1)]
+
+
+def test_a_run_report_stores_its_totals_and_its_25_busiest_cities(spark, tmp_path):
+    rows = [record(police_unit=f"{city:02}市警局") for city in range(1, 31) for _ in range(city)]
+    folder = data_folder(tmp_path, party_records=numbered([*rows, record(party_order="2")]))
+    publishing.run_report(spark, folder, report := f"{tmp_path}/report")
+    cities = results.BUSIEST_CITIES_CSV.read(spark, report).select("city", "total_accidents")
+    assert tuples(cities) == [(f"{city:02}市", city) for city in range(30, 5, -1)]
+    assert tuples(results.RUN_TOTALS_CSV.read(spark, report)) == [(466, 465, 0, 465, 1)]
+
+
+def test_the_grid_is_indexed_once_for_any_number_of_questions(spark, published, monkeypatch):
+    monkeypatch.setattr(CellIndex, "of", Mock(wraps=CellIndex.of))
+    served = PublishedResults(spark, published)
+    assert served.risk(25.04, 121.52) != served.risk(22.0, 119.5)
+    assert CellIndex.of.call_count == 1
 
 
 def test_a_failed_refresh_keeps_the_published_tables(spark, published, tmp_path):
