@@ -1,17 +1,20 @@
-"""A stored record table that takes amendments, and the grid that follows it."""
+"""A stored record table that takes amendments, and the published results that follow it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardgrid.jobs.refresh import publish_tables
+from hazardgrid.joins import lookup_table
 from hazardgrid.operators import amendments as amending
-from hazardgrid.operators.grid import SCORES, score_cells
+from hazardgrid.operators import ledger
 from hazardgrid.runtime import materialize_with
-from hazardgrid.schemas import CELL, INPUT_TABLES, REQUIRED_FIELDS, RISK_GRID, columns_of
+from hazardgrid.schemas import INPUT_TABLES, REQUIRED_FIELDS, columns_of
+from hazardgrid.sources import files
 from hazardgrid.sources.batches import BatchTable
+from hazardgrid.sources.partitions import PartitionedTable
 
 _AMENDMENTS = INPUT_TABLES["record_amendments"]
 _RECORDS = columns_of(_AMENDMENTS, "record_id", *REQUIRED_FIELDS, "amendment_id")
-_GRID = columns_of(RISK_GRID, *CELL, *amending.ADDITIVE_MEASURES, *SCORES)
 
 
 class RecordStore:
@@ -21,15 +24,31 @@ class RecordStore:
     merge stores just the amendments that decide something, so it costs the same however many
     records there are. Deletes are kept too, so an older upsert that arrives late cannot revive a
     record. Everything stored appears whole or not at all.
+
+    The record table has ``buckets``, by default one per shuffle partition. The folder remembers the
+    number that it was first used with.
     """
 
-    def __init__(self, delivered: DataFrame, folder: str) -> None:
-        spark = delivered.sparkSession
+    def __init__(self, delivered: DataFrame, folder: str, buckets: int | None = None) -> None:
+        spark = self._spark = delivered.sparkSession
+        self.folder = folder
         self._delivered = delivered
         self._applied = BatchTable(spark, f"{folder}/applied", _AMENDMENTS)
         self._set_aside = BatchTable(spark, f"{folder}/set_aside", _AMENDMENTS)
-        self._tables = BatchTable(spark, f"{folder}/records", _RECORDS)
-        self._grids = BatchTable(spark, f"{folder}/grid", _GRID)
+        self._ledgers = BatchTable(spark, f"{folder}/ledger", ledger.ledger_of(delivered).schema)
+
+        setting = f"{folder}/buckets.txt"
+        if not files.exists(spark, setting):
+            buckets = buckets or spark.conf.get("spark.sql.shuffle.partitions")
+            files.create_text(spark, setting, str(buckets))
+        self._bucket = F.pmod(F.xxhash64("record_id"), F.lit(int(files.read_text(spark, setting))))
+        self._table = PartitionedTable(
+            spark,
+            f"{folder}/records",
+            _RECORDS,
+            self._bucket,
+            arrange=lambda rows: rows.hint("rebalance", "part"),
+        )
 
     def version(self) -> int:
         """The number of completed merges that changed something."""
@@ -54,33 +73,55 @@ class RecordStore:
         return self._set_aside.read()
 
     def table(self) -> DataFrame:
-        """The stored table of the current records, which is written first if it is behind."""
-        version = self.version()
-        if version in self._tables.numbers():
-            return self._tables.batch(version)
-        return self._tables.write(self._records(version), version)
+        """The stored table of the current records.
+
+        If it is behind, only the buckets of the records amended since are read and written again.
+        """
+        version, stored = self.version(), self._table.last_batch()
+        if stored is None:
+            self._table.replace(self._records(version), version)
+        elif stored < version:
+            since = self._applied.read(first=stored + 1, last=version)
+            touched = [bucket for (bucket,) in since.select(self._bucket).distinct().collect()]
+            merged = amending.merge_amendments(self._table.read(touched), since)
+            self._table.replace(merged, version, touched)
+        return self._table.read()
 
     def grid(self, version: int | None = None) -> DataFrame:
-        """The stored grid of the current or an earlier version, written first if it is missing.
+        """The grid of the current or an earlier version, with all its columns."""
+        return ledger.grid_of(self._ledger(self.version() if version is None else version))
 
-        It is derived from the last grid before it. Only the records amended since then are parsed:
-        their old contribution is taken off and their new one added. All cells are scored again.
+    def publish(self) -> None:
+        """Bring the five published outputs in the folder up to the current version.
+
+        The folder then serves as a results folder. If they are up to date, nothing is written.
         """
-        version = self.version() if version is None else version
-        stored = max((each for each in self._grids.numbers() if each <= version), default=None)
+        version = self.version()
+        marker = f"{self.folder}/published/{version}"
+        if not files.exists(self._spark, marker):
+            sums = self._ledger(version)
+            publish_tables(ledger.grid_of(sums), ledger.tally_of(sums), self.folder)
+            files.create_text(self._spark, marker, "")
+
+    def _ledger(self, version: int) -> DataFrame:
+        """The stored ledger of a version, written first if it is missing.
+
+        It is derived from the last one before it. Only the records amended since then are parsed:
+        their old contribution is taken off and their new one added.
+        """
+        stored = max((each for each in self._ledgers.numbers() if each <= version), default=None)
         if stored == version:
-            return self._grids.batch(version)
+            return self._ledgers.batch(version)
         if stored is None:
-            cells = amending.additive_cells(self._records(version))
-        else:
-            since = self._applied.read(first=stored + 1, last=version)
-            changes = amending.deciding_amendments(since)
-            cells = amending.adjust_cells(
-                self._grids.batch(stored),
-                removed=self._records(stored).join(since, "record_id", "left_semi"),
-                added=changes.where(F.col("change_kind") == amending.UPSERT),
-            )
-        return self._grids.write(score_cells(cells), version)
+            return self._ledgers.write(ledger.ledger_of(self._records(version)), version)
+        since = self._applied.read(first=stored + 1, last=version)
+        amended = lookup_table(since.select("record_id").distinct())
+        old = self._records(stored).join(amended, "record_id", "left_semi")
+        new = amending.deciding_amendments(since).where(F.col("change_kind") == amending.UPSERT)
+        sums = amending.adjust_totals(
+            self._ledgers.batch(stored), ledger.ledger_of(old), ledger.ledger_of(new), ledger.KEYS
+        )
+        return self._ledgers.write(sums, version)
 
     def _records(self, version: int) -> DataFrame:
         return amending.merge_amendments(self._delivered, self._applied.read(last=version))

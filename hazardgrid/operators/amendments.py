@@ -1,19 +1,17 @@
 """Later corrections to party records, and their effect on the grid."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import measures, scoring
-from hazardgrid.operators.cleaning import clean_accidents
-from hazardgrid.operators.grid import TOTALS, cell_totals
+from hazardgrid.joins import lookup_table
 from hazardgrid.schemas import CELL, REQUIRED_FIELDS
 
 UPSERT = "upsert"
 DELETE = "delete"
 
-# The cell measures that can be brought up to date by adding and subtracting.
-ADDITIVE_MEASURES = [*TOTALS, "a1_fatal_count", "a2_injury_count"]
-
 _COMPARED = {
     "accidents": "total_accidents",
     "raw_score": "risk_score_raw",
@@ -41,29 +39,24 @@ def deciding_amendments(amendments: DataFrame) -> DataFrame:
 
 def merge_amendments(records: DataFrame, amendments: DataFrame) -> DataFrame:
     """The records that remain, each with the ``amendment_id`` that decided it, if any."""
-    columns = ["record_id", *REQUIRED_FIELDS]
+    columns = ["record_id", *REQUIRED_FIELDS, "amendment_id"]
     amended = amendments.where(is_applicable()).select("record_id").distinct()
-    untouched = records.select(*columns).join(amended, "record_id", "left_anti")
+    untouched = records.join(lookup_table(amended), "record_id", "left_anti")
     upserted = deciding_amendments(amendments).where(F.col("change_kind") == UPSERT)
-    return untouched.unionByName(
-        upserted.select(*columns, "amendment_id"), allowMissingColumns=True
-    )
-
-
-def additive_cells(records: DataFrame) -> DataFrame:
-    """The ``ADDITIVE_MEASURES`` per cell of some raw records."""
-    return cell_totals(clean_accidents(records), *measures.severity_counts())
+    return untouched.unionByName(upserted.select(columns), allowMissingColumns=True).select(columns)
 
 
-def adjust_cells(cells: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """Cell totals after some raw records went and others came. Emptied cells disappear."""
-    taken = additive_cells(removed).withColumns({name: -F.col(name) for name in ADDITIVE_MEASURES})
+def adjust_totals(
+    totals: DataFrame, removed: DataFrame, added: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Additive totals after some were taken off and others added. Emptied groups disappear."""
+    names = added.drop(*keys).columns
     return (
-        cells.select(*CELL, *ADDITIVE_MEASURES)
-        .unionByName(taken)
-        .unionByName(additive_cells(added))
-        .groupBy(*CELL)
-        .agg(*measures.sums(*ADDITIVE_MEASURES))
+        totals.select(added.columns)
+        .unionByName(removed.withColumns({name: -F.col(name) for name in names}))
+        .unionByName(added)
+        .groupBy(*keys)
+        .agg(*measures.sums(*names))
         .where(F.col("total_accidents") > 0)
     )
 

@@ -14,6 +14,9 @@ _NEIGHBOUR = geo.position("neighbour_")
 # All accidents at one position form a site, which takes their lowest record id.
 _SITE = ["event_id", *geo.HERE, "accidents"]
 
+# Reports of one accident agree in these.
+REPORT_TRAITS = ("vehicle_type", "party_age")
+
 
 def same_accident_reports(
     accidents: DataFrame, reach_km: float = 0.1, reach_seconds: int = 300
@@ -23,11 +26,17 @@ def same_accident_reports(
     Reports are linked if they are close in place and time and name the same type of vehicle and
     age. A group is everything joined by chains of links, and is named by its lowest record id.
     """
-    linkage = Linkage(reach_km, reach_seconds, same=("vehicle_type", "party_age"))
+    return group_reports(timed(accidents), reach_km, reach_seconds)
+
+
+def group_reports(
+    accidents: DataFrame, reach_km: float = 0.1, reach_seconds: int = 300
+) -> DataFrame:
+    """``same_accident_reports`` for accidents that all have their ``occurred_at``."""
+    linkage = Linkage(reach_km, reach_seconds, same=REPORT_TRAITS)
+    in_seconds = accidents.withColumn("second", clock.epoch_second("occurred_at"))
     reports = materialize(
-        timed(accidents)
-        .withColumn("second", clock.epoch_second("occurred_at"))
-        .selectExpr("record_id AS event_id", "second", *geo.HERE, *linkage.same)
+        in_seconds.selectExpr("record_id AS event_id", "second", *geo.HERE, *linkage.same)
     )
     bins = linkage.group_bins(reports, first_second="min(second)")
     bins, figures = materialize_with(bins.where("is_linked OR events > 1"), bins="count(*)")

@@ -1,45 +1,41 @@
 """Filling in what records lack, and what the map would look like without their flaws."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import geo, measures
-from hazardgrid.joins import join_summary, lookup_table
-from hazardgrid.operators.amendments import additive_cells, adjust_cells, compare_grids
-from hazardgrid.operators.cleaning import cast_fields, clean_accidents, first_party
-from hazardgrid.operators.clusters import same_accident_reports
-from hazardgrid.operators.grid import near_cell, score_cells, surroundings
+from hazardgrid.functions.text import fingerprint
+from hazardgrid.joins import lookup_table
+from hazardgrid.operators.amendments import adjust_totals, compare_grids
+from hazardgrid.operators.cleaning import (
+    assign_cells,
+    cast_fields,
+    extract_time,
+    fill_casualties,
+    filter_bounds,
+    first_party,
+    parse_casualties,
+)
+from hazardgrid.operators.clusters import REPORT_TRAITS, group_reports
+from hazardgrid.operators.grid import cell_totals, near_cell, score_cells, surroundings
 from hazardgrid.operators.ranking import medians
 from hazardgrid.runtime import materialize
 from hazardgrid.schemas import CELL
 
-# A place text can be thousands of characters long, and then weighs as much as many ordinary rows.
-_SIZE_OF_PLACES = "sum(1 + octet_length(place_text) DIV 100)"
+# Accidents of one place text that lie further apart, in degrees, are not at one place.
+MAX_SPAN = 0.02
 
 
-def recover_coordinates(records: DataFrame, max_span: float = 0.02) -> DataFrame:
+def recover_coordinates(records: DataFrame, max_span: float = MAX_SPAN) -> DataFrame:
     """A position, where one can be found, for each accident that cleaning drops.
 
     The ``method`` is ``swapped`` if exchanging the axes lands in the service area, else ``place``
     if the clean accidents with the same place text lie within ``max_span`` degrees of each other,
-    in which case their median is used, else ``none``.
+    in which case their median is used, else ``none``. Only the dropped accidents and the positions
+    of their places are ever stored.
     """
-    reports = materialize(
-        cast_fields(first_party(records)).select("record_id", "lat", "lng", "place_text")
-    )
-    located = geo.in_box().eqNullSafe(True)
-    lost = reports.where(~located)
-    places = lost.select("place_text").where("place_text != ''").distinct()
-    wanted = lookup_table(places, _SIZE_OF_PLACES)
-    evidence = reports.where(located).join(wanted, "place_text", "left_semi")
-
-    swapped, placed = geo.in_box(geo.Position("lng", "lat")), F.col("place_lat").isNotNull()
-    return join_summary(lost, _place_centres(evidence, max_span), ["place_text"], "left").select(
-        "record_id",
-        F.when(swapped, "swapped").when(placed, "place").otherwise("none").alias("method"),
-        F.when(swapped, F.col("lng")).otherwise(F.col("place_lat")).alias("lat"),
-        F.when(swapped, F.col("lat")).otherwise(F.col("place_lng")).alias("lng"),
-    )
+    reports = cast_fields(first_party(records))
+    return _recovered(reports.select("record_id", *geo.HERE, _place()), max_span)
 
 
 def infer_cities(accidents: DataFrame) -> DataFrame:
@@ -69,34 +65,61 @@ def corrected_risk_grid(records: DataFrame) -> DataFrame:
     """The published grid as ``old_``, beside a ``new_`` one without the known flaws of the records.
 
     The new grid counts the reports of one accident once, and adds the accidents whose position can
-    be recovered. The comparison shows which cells owe their level to the way records are kept.
+    be recovered. The comparison shows which cells owe their level to the way records are kept. The
+    records are read and parsed once, and their texts are left behind.
     """
-    repeats = same_accident_reports(clean_accidents(records)).where("record_id != group_id")
-    positions = (
-        recover_coordinates(records)
-        .where("lat IS NOT NULL")
-        .selectExpr("record_id", "string(lat) AS lat", "string(lng) AS lng")
+    typed = first_party(records).transform(cast_fields).transform(parse_casualties)
+    reports = materialize(
+        extract_time(fill_casualties(typed)).select(
+            "record_id", *geo.HERE, _place(), "deaths", "injuries", *REPORT_TRAITS, "occurred_at"
+        )
     )
-    published = score_cells(additive_cells(records))
-    corrected = adjust_cells(
+    accidents = assign_cells(filter_bounds(reports))
+    repeats = group_reports(accidents.dropna(subset="occurred_at")).where("record_id != group_id")
+    published = score_cells(cell_totals(accidents))
+    corrected = adjust_totals(
         published,
-        removed=records.join(lookup_table(repeats.select("record_id")), "record_id"),
-        added=records.drop("lat", "lng").join(lookup_table(positions), "record_id"),
+        removed=cell_totals(accidents.join(lookup_table(repeats.select("record_id")), "record_id")),
+        added=cell_totals(assign_cells(_recovered(reports, MAX_SPAN).where("lat IS NOT NULL"))),
+        keys=CELL,
     )
     return compare_grids(published, score_cells(corrected))
 
 
+def _place() -> Column:
+    """A short digest of a place text, which can run to thousands of characters; null if empty."""
+    return F.when(F.col("place_text") != "", fingerprint(["place_text"])).alias("place")
+
+
+def _recovered(reports: DataFrame, max_span: float) -> DataFrame:
+    """The reports outside the service area, with a ``method`` and position for their ``place``."""
+    located = geo.in_box().eqNullSafe(True)
+    lost = materialize(reports.where(~located))
+    wanted = lookup_table(lost.select("place").dropna().distinct())
+    evidence = reports.where(located).join(wanted, "place", "left_semi")
+    centres = lookup_table(_place_centres(evidence, max_span))
+
+    swapped, placed = geo.in_box(geo.Position("lng", "lat")), F.col("place_lat").isNotNull()
+    return lost.join(centres, "place", "left").select(
+        *reports.drop("place", *geo.HERE).columns,
+        F.when(swapped, "swapped").when(placed, "place").otherwise("none").alias("method"),
+        F.when(swapped, F.col("lng")).otherwise(F.col("place_lat")).alias("lat"),
+        F.when(swapped, F.col("lat")).otherwise(F.col("place_lng")).alias("lng"),
+    )
+
+
 def _place_centres(accidents: DataFrame, max_span: float) -> DataFrame:
     """The median position of each place whose accidents are close together on both axes."""
-    axes = ["place_text", "axis"]
-    values = materialize(accidents.unpivot("place_text", ["lat", "lng"], "axis", "value"))
+    axes = ["place", "axis"]
+    values = materialize(accidents.unpivot("place", ["lat", "lng"], "axis", "value"))
     spans = values.groupBy(*axes).agg((F.max("value") - F.min("value")).alias("span"))
+    # Placeholders such as "unknown" lie all over the map, and so leave before any sorting.
+    compact = lookup_table(spans.where(F.col("span") < max_span))
     return (
-        medians(values, "value", F.floor(F.col("value") * 1e4), axes)
-        .join(spans.where(F.col("span") < max_span), axes)
-        .groupBy("place_text")
+        medians(values.join(compact, axes), "value", F.floor(F.col("value") * 1e4), axes)
+        .groupBy("place")
         .pivot("axis", ["lat", "lng"])
         .max("median")
         .dropna()
-        .toDF("place_text", "place_lat", "place_lng")
+        .toDF("place", "place_lat", "place_lng")
     )

@@ -10,6 +10,7 @@ from hazardgrid.operators.cleaning import is_first_party
 from hazardgrid.plans import inputs
 from hazardgrid.runtime import output_folder
 from hazardgrid.sources.deliveries import parse_delivery
+from hazardgrid.sources.results import read_grid
 from hazardgrid.sources.tables import read_table
 
 
@@ -72,9 +73,11 @@ def merge_amendments(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def amend_risk_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the amendments, update the record store's grid, and show how each cell moved."""
+    """Merge the amendments, publish the results in ``out_dir``, and show how each cell moved."""
     store = _amended_store(spark, data_dir, out_dir)
-    return compare_grids(store.grid(version=0), store.grid())
+    delivered = store.grid(version=0)
+    store.publish()
+    return compare_grids(delivered, read_grid(spark, store.folder))
 
 
 def _amended_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> RecordStore:

@@ -2,10 +2,14 @@
 
 import random
 
+import pytest
+
 from hazardgrid.jobs.corrections import RecordStore
 from hazardgrid.jobs.monthly import MonthlyGrids
 from hazardgrid.plans import inputs
 from hazardgrid.plans import records as record_queries
+from hazardgrid.plans.catalog import QUERIES
+from hazardgrid.sources import results
 from tests.support import (
     after,
     assert_matches_sql,
@@ -53,6 +57,50 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_rerun_completes_it(spark, tm
     assert [row.record_id for row in store.table().collect()] == [2]
 
 
+def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    delivered = records(spark, [record()] * 200)
+    before = set(RecordStore(delivered, str(tmp_path), buckets=5).table().inputFiles())
+    store = RecordStore(delivered, str(tmp_path))
+    store.merge(table(spark, "record_amendments", [amendment(7, "delete", amendment_id=1)]))
+    now = store.table()
+    assert len(before) == 5 and len(before & set(now.inputFiles())) == 4
+    assert {row.record_id for row in now.collect()} == set(range(1, 201)) - {7}
+
+
+@pytest.fixture(scope="module")
+def amended(spark, awkward_rows, awkward_dir, tmp_path_factory):
+    """A results folder that has taken the amendments, and a data folder of the merged records."""
+    folder = tmp_path_factory.mktemp("amended")
+    RecordStore(inputs.records(spark, awkward_dir), str(folder)).publish()
+    record_queries.amend_risk_grid(spark, awkward_dir, str(folder))
+    merged = data_folder(
+        tmp_path_factory.mktemp("merged"),
+        party_records=sql_rows(awkward_dir, "merge_amendments"),
+        query_points=awkward_rows["query_points"],
+    )
+    return folder, merged
+
+
+def test_amendments_reach_all_that_is_published_and_served(spark, awkward_dir, amended):
+    folder, merged = amended
+    contents = ["risk_grid", "risk_grid", "city_stats", "hourly_stats", "top_causes"]
+    for output, name in zip(results.OUTPUTS, contents):
+        assert_matches_sql(output.read(spark, str(folder)), name, merged)
+    for name in ("hotspots", "overview", "location_risk"):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir, results_dir=str(folder)), name, merged)
+
+
+def test_the_same_amendments_again_leave_the_published_files_alone(spark, awkward_dir, amended):
+    folder, _ = amended
+
+    def published():
+        return {path for output in results.OUTPUTS for path in (folder / output.name).iterdir()}
+
+    before = published()
+    record_queries.amend_risk_grid(spark, awkward_dir, str(folder))
+    assert published() == before
+
+
 def test_each_kind_of_change_to_the_grid(spark, tmp_path):
     def at(lat, injuries):
         return record((lat, 121.0), casualty_text=f"受傷{injuries}")
