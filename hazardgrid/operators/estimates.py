@@ -1,16 +1,18 @@
 """Sketches, samples and measures of uncertainty."""
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import clock, measures, scoring
-from hazardgrid.joins import lookup_table, spread
+from hazardgrid.joins import broadcast_if_small, lookup_table, spread
 from hazardgrid.operators.cleaning import in_calendar, timed
-from hazardgrid.operators.kernels import poisson_bootstrap
+from hazardgrid.operators.kernels import frequent_values, poisson_bootstrap
 from hazardgrid.runtime import materialize, materialize_with
 from hazardgrid.schemas import CELL
 
@@ -50,14 +52,37 @@ def approx_distinct_places(accidents: DataFrame) -> DataFrame:
 def frequent_places(accidents: DataFrame, min_share: Fraction = Fraction(5, 10_000)) -> DataFrame:
     """The places named by at least ``min_share`` of the accidents that name one.
 
-    The counts are exact. A frequent-items sketch fine enough for so small a share would ship
-    nearly as many counters per task as the partial counts do.
+    The counts are exact, and rare places are never shuffled. Each task first keeps a few counters
+    of place hashes, which together miss less than half of ``min_share`` of any place. Only the
+    places whose counters reach the other half are then counted.
     """
-    named = accidents.where("place_text != ''").groupBy("place_text")
-    places, figures = materialize_with(
-        named.agg(F.count("*").alias("accidents")), accidents="coalesce(sum(accidents), 0)"
+    places = accidents.where("place_text != ''").select("place_text")
+    digest, size = F.xxhash64("place_text").alias("digest"), math.ceil(2 / min_share)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digests, counts, rows = frequent_values((batch[0].to_numpy() for batch in batches), size)
+        yield pa.record_batch({"digest": digests, "count": counts})
+        yield pa.record_batch({"digest": pa.nulls(1, pa.int64()), "count": [rows]})
+
+    # The row without a digest holds the number of all accidents.
+    counters, figures = materialize_with(
+        places.select(digest)
+        .mapInArrow(sketch, "digest long, count long")
+        .groupBy("digest")
+        .agg(*measures.sums("count"))
+        .orderBy(F.desc("count"))
+        .limit(size + 1),
+        accidents="coalesce(max(count), 0)",
+    )
+    fewest = min_share * figures["accidents"]
+    candidates = counters.where(F.col("count") >= math.ceil(fewest / 2))
+    return (
+        places.select("*", digest)
+        .join(broadcast_if_small(candidates, size + 1), "digest", "left_semi")
+        .groupBy("place_text")
+        .agg(F.count("*").alias("accidents"))
+        .where(F.col("accidents") >= math.ceil(fewest))
     )
-    return places.where(F.col("accidents") >= math.ceil(min_share * figures["accidents"]))
 
 
 def audit_sample(accidents: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:

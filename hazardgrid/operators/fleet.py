@@ -27,9 +27,13 @@ VISITS = schema_of(
 )
 
 
-def fixes_of(pings: DataFrame) -> DataFrame:
-    """The fixes among some pings, each with its cell."""
-    return assign_cells(filter_bounds(pings).dropDuplicates(["ping_id"]))
+def fixes_of(pings: DataFrame, keep_copies: bool = False) -> DataFrame:
+    """The fixes among some pings, each with its cell.
+
+    The operators that follow tracks drop copies as they sort, so ``keep_copies`` saves a shuffle.
+    """
+    located = filter_bounds(pings)
+    return assign_cells(located if keep_copies else located.dropDuplicates(["ping_id"]))
 
 
 def fleet_trips(fixes: DataFrame, grid: DataFrame, max_speed_kmh: float = 200) -> DataFrame:

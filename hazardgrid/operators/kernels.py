@@ -1,6 +1,7 @@
 """The few array routines that run inside Spark tasks, each on a bounded piece of the data."""
 
 import sys
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark import cloudpickle
@@ -22,24 +23,47 @@ def component_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return roots
 
 
-def cheapest_walk(costs: np.ndarray, start: tuple[int, int], end: tuple[int, int]) -> int:
-    """The least total of the cells entered on a walk between side-sharing cells of a raster.
+def cheapest_walks(costs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The least total of the cells entered on a walk between side-sharing cells, for many rasters.
 
-    Straight runs are relaxed for whole rows and columns at once, until nothing improves.
+    ``costs`` is ``[row, column, raster]``, and the starts and ends are ``[row or column, raster]``.
+    Straight runs are relaxed for all rows, columns and rasters at once. A raster in which nothing
+    improves is finished.
     """
+    totals, pending = np.empty(costs.shape[2], np.int64), np.arange(costs.shape[2])
     best = np.full(costs.shape, np.iinfo(np.int64).max // 2)
-    best[start] = 0
+    best[*starts, pending] = 0
 
-    def directions(raster: np.ndarray) -> list[np.ndarray]:
-        return [raster, raster.T, raster[::-1], raster.T[::-1]]
+    def directions(rasters: np.ndarray) -> list[np.ndarray]:
+        turned = rasters.swapaxes(0, 1)
+        return [rasters, turned, rasters[::-1], turned[::-1]]
 
-    runs = [(view, cost.cumsum(axis=0)) for view, cost in zip(directions(best), directions(costs))]
-    while True:
+    while len(pending):
         before = best.copy()
-        for view, run_cost in runs:
-            view[:] = np.minimum.accumulate(view - run_cost, axis=0) + run_cost
-        if np.array_equal(best, before):
-            return int(best[end])
+        for lines, line_costs in zip(directions(best), directions(costs)):
+            for behind, line, cost in zip(lines, lines[1:], line_costs[1:]):
+                np.minimum(line, behind + cost, out=line)
+        totals[pending] = best[*ends[:, pending], np.arange(len(pending))]
+        improved = (best != before).any(axis=(0, 1))
+        pending = pending[improved]
+        best, costs = best.compress(improved, axis=2), costs.compress(improved, axis=2)
+    return totals
+
+
+def frequent_values(chunks: Iterable[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """At most ``size`` values with their counts, and the number n of all (Misra and Gries, 1982).
+
+    No count is too high, and none is too low by more than ``n / (size + 1)``.
+    """
+    values, counts, total = np.empty(0, np.int64), np.empty(0, np.int64), 0
+    for chunk in chunks:
+        values, places = np.unique(np.concatenate([values, chunk]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, np.ones(len(chunk))])).astype(np.int64)
+        if len(values) > size:
+            counts -= np.partition(counts, -size - 1)[-size - 1]
+            values, counts = values[counts > 0], counts[counts > 0]
+        total += len(chunk)
+    return values, counts, total
 
 
 def poisson_bootstrap(

@@ -73,9 +73,18 @@ def cells_within(
 def radius_join(points: DataFrame, index: CellIndex) -> DataFrame:
     """One row per request and cell in its radius, with the unrounded ``distance_km``.
 
-    A null radius means the default. Invalid points and negative or NaN radii match nothing.
+    A null radius means the default. Invalid points and negative or NaN radii match nothing. A wide
+    circle looks only into the blocks that hold cells, and not into every place where one could be.
     """
-    return index.within(spread(_with_default_radius(points), "point_id"), F.col("radius_km"))
+    points, radius = spread(_with_default_radius(points), "point_id"), F.col("radius_km")
+    blocks = index.blocks(_BLOCK_SIDE, F.collect_list(F.struct(*index.cells.columns)).alias("held"))
+    wide = (
+        blocks.within(points.where(_is_wide()), radius + blocks.half_diagonal_km)
+        .select(*points.columns, F.inline("held"))
+        .withColumn("distance_km", geo.distance_km(geo.HERE, geo.CENTRE))
+        .where(F.col("distance_km") <= radius)
+    )
+    return index.within(points.where(~_is_wide()), radius).unionByName(wide)
 
 
 def location_risk(points: DataFrame, index: CellIndex) -> DataFrame:
@@ -87,9 +96,8 @@ def location_risk(points: DataFrame, index: CellIndex) -> DataFrame:
     The requests are shuffled once. Their cells are summed in the task that finds them.
     """
     points, parts = _with_default_radius(points), _as_parts(index)
-    is_wide = F.col("radius_km").between(_WIDE_KM, math.inf)
-    narrow = _search_cell_by_cell(points.where(~is_wide), parts, F.col("radius_km"))
-    wide = _search_by_blocks(points.where(is_wide), parts)
+    narrow = _search_cell_by_cell(points.where(~_is_wide()), parts, F.col("radius_km"))
+    wide = _search_by_blocks(points.where(_is_wide()), parts)
     return _as_answers(narrow.unionByName(wide)).select(*points.columns, *RISK_ANSWER.names)
 
 
@@ -133,6 +141,10 @@ def _with_default_radius(points: DataFrame) -> DataFrame:
     return points.withColumn("radius_km", F.coalesce("radius_km", F.lit(DEFAULT_RADIUS_KM)))
 
 
+def _is_wide() -> Column:
+    return F.col("radius_km").between(_WIDE_KM, math.inf)
+
+
 def _as_parts(index: CellIndex) -> CellIndex:
     """The cells as *parts*: rows of figures that add up, whether of one cell or of many."""
     tenths, one = scoring.tenths("risk_score").alias("tenths"), F.expr("1L AS cells")

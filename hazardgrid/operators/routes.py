@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardgrid.config import SERVICE_AREA, Box
+from hazardgrid.config import RESOLUTION, SERVICE_AREA, Box
 from hazardgrid.functions import geo, measures, scoring
-from hazardgrid.joins import broadcast_if_small, join_summary, spread
+from hazardgrid.joins import join_summary, spread
 from hazardgrid.operators.cell_index import CellIndex
-from hazardgrid.operators.kernels import cheapest_walk
+from hazardgrid.operators.kernels import cheapest_walks
 from hazardgrid.runtime import materialize
 from hazardgrid.schemas import CELL
 
@@ -22,8 +22,10 @@ _ENDS = {
     "to_lng": "to_column",
 }
 
-# Scores travel to the path search in square blocks of this many cells a side.
-_BLOCK = 8
+# Rectangles are padded to multiples of this side, and those of one shape are searched together, so
+# many cells at a time.
+_PADDED_SIDE = 8
+_CELLS_AT_ONCE = 1_000_000
 
 # Entering a cell costs 1, which is ten tenths, on top of its score.
 _STEP_TENTHS = 10
@@ -68,8 +70,10 @@ def least_risk_paths(routes: DataFrame, grid: DataFrame, margin: int = 5) -> Dat
     """The cheapest way across the cells between each distinct pair of route ends.
 
     Entering a cell costs 1 plus its score, and the way may stray ``margin`` cells beyond the
-    rectangle of its ends. ``moves`` is the length of the shortest way at that cost. Each pair is
-    joined to the blocks of scores under its rectangle and searched in the task that holds it.
+    rectangle of its ends. ``moves`` is the length of the shortest way at that cost.
+
+    The service area bounds the raster of scores, at 350 KB by default, and each executor gets it
+    once. Pairs carry nothing but their ends, and many are solved in each array step.
     """
     first, last = "try_element_at(waypoints, 1).", "try_element_at(waypoints, -1)."
     coordinates = [*geo.position(first), *geo.position(last)]
@@ -80,21 +84,7 @@ def least_risk_paths(routes: DataFrame, grid: DataFrame, margin: int = 5) -> Dat
         .groupBy(*ends)
         .agg(F.count("*").alias("routes"))
     )
-    placed = spread(pairs, *_ENDS.values())
-    for axis in ("row", "column"):
-        low, high = (edge(f"from_{axis}", f"to_{axis}") for edge in (F.least, F.greatest))
-        blocks = F.sequence(F.floor((low - margin) / _BLOCK), F.floor((high + margin) / _BLOCK))
-        placed = placed.withColumn(f"block_{axis}", F.explode(blocks))
-    problems = (
-        placed.join(
-            broadcast_if_small(_score_blocks(grid), grid.count()),
-            ["block_row", "block_column"],
-            "left",
-        )
-        .groupBy(*pairs.columns)
-        .agg(F.flatten(F.collect_list("scores")).alias("scores"))
-    )
-    return _solve(problems, margin).select(
+    return _solve(spread(pairs, *_ENDS.values()), grid, margin).select(
         *(geo.cell_centre(number).alias(name) for name, number in _ENDS.items()),
         "routes",
         (F.col("tenths") / 10).alias("path_cost"),
@@ -109,39 +99,54 @@ def _usable_waypoints(area: Box = SERVICE_AREA) -> Column:
     return F.coalesce(F.filter("waypoints", is_inside), F.array())
 
 
-def _score_blocks(grid: DataFrame) -> DataFrame:
-    """Per block, its cells as one flat array of row, column and score in tenths."""
-    row, column = (geo.cell_number(coordinate) for coordinate in CELL)
-    cell = F.array(row, column, scoring.tenths("risk_score")).cast("array<int>")
-    return grid.groupBy(
-        F.floor(row / _BLOCK).alias("block_row"), F.floor(column / _BLOCK).alias("block_column")
-    ).agg(F.flatten(F.collect_list(cell)).alias("scores"))
-
-
-def _solve(problems: DataFrame, margin: int) -> DataFrame:
-    """Replace the ``scores`` of each pair by the ``tenths`` and ``moves`` of its cheapest way."""
-    end_columns, step_tenths = list(_ENDS.values()), _STEP_TENTHS
-
-    def solve(ends: np.ndarray, cells: np.ndarray) -> tuple[int, int]:
-        origin = ends.min(axis=0) - margin
-        tenths = np.full(ends.max(axis=0) + margin + 1 - origin, step_tenths)
-        places = cells[:, :2] - origin
-        inside = ((places >= 0) & (places < tenths.shape)).all(axis=1)
-        tenths[tuple(places[inside].T)] += cells[inside, 2]
+def _score_raster(grid: DataFrame, border: int) -> tuple[np.ndarray, np.ndarray]:
+    """The service area's scores in tenths, in an empty border; and the first row and column."""
+    area = SERVICE_AREA
+    corners = np.rint(np.array([[area.south, area.west], [area.north, area.east]]) / RESOLUTION)
+    first, last = corners.astype(int) + [[-border], [border]]
+    cells = grid.where(geo.in_box(geo.CENTRE)).select(
+        *map(geo.cell_number, CELL), scoring.tenths("risk_score")
+    )
+    rows, columns, tenths = (column.to_numpy() for column in cells.toArrow().columns)
+    raster = np.zeros(last - first + 1, np.int16)
+    raster[rows - first[0], columns - first[1]] = tenths
+    return raster, first[:, None]
+
+
+def _solve(pairs: DataFrame, grid: DataFrame, margin: int) -> DataFrame:
+    """Add the ``tenths`` and ``moves`` of each pair's cheapest way."""
+    raster, origin = _score_raster(grid, margin + _PADDED_SIDE)
+    shared = pairs.sparkSession.sparkContext.broadcast(raster)
+    end_columns = list(_ENDS.values())
+
+    def solve(starts: np.ndarray, ends: np.ndarray, height: int, width: int) -> np.ndarray:
+        corners, sides = np.minimum(starts, ends) - margin, abs(starts - ends) + 2 * margin + 1
+        rows, columns = np.arange(height)[:, None, None], np.arange(width)[:, None]
+        tenths = shared.value[corners[0] + rows, corners[1] + columns].astype(np.int64)
         # No way has as many moves as there are cells, so one number orders by cost, then by moves.
-        start, end = map(tuple, ends - origin)
-        return divmod(cheapest_walk(tenths * tenths.size + 1, start, end), tenths.size)
+        costs = (tenths + _STEP_TENTHS) * height * width + 1
+        # Padding costs more than all cells together, so no way leads through it.
+        costs[(rows >= sides[0]) | (columns >= sides[1])] = costs.max() * height * width
+        return np.divmod(cheapest_walks(costs, starts - corners, ends - corners), height * width)
 
     def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = np.column_stack([batch[name].to_numpy() for name in end_columns])
-            ways = [
-                solve(pair.reshape(2, 2), scores.values.to_numpy().reshape(-1, 3))
-                for pair, scores in zip(ends, batch["scores"])
-            ]
-            tenths, moves = np.array(ways, dtype=np.int64).reshape(-1, 2).T
-            solved = batch.drop_columns("scores").append_column("tenths", pa.array(tenths))
-            yield solved.append_column("moves", pa.array(moves))
-
-    schema = problems.drop("scores").schema.add("tenths", "long").add("moves", "long")
-    return problems.mapInArrow(solve_batches, schema)
+            numbers = np.stack([batch[name].to_numpy() for name in end_columns])
+            starts, ends = numbers[:2] - origin, numbers[2:] - origin
+            padded = ((abs(starts - ends) + 2 * margin) // _PADDED_SIDE + 1) * _PADDED_SIDE
+            shapes, shape_of = np.unique(padded, axis=1, return_inverse=True)
+            ways = np.empty((2, len(batch)), np.int64)
+            for number, shape in enumerate(shapes.T):
+                alike = np.flatnonzero(shape_of == number)
+                at_once = max(1, _CELLS_AT_ONCE // shape.prod())
+                for chosen in np.split(alike, range(at_once, len(alike), at_once)):
+                    ways[:, chosen] = solve(starts[:, chosen], ends[:, chosen], *shape)
+            yield batch.append_column("tenths", ways[0]).append_column("moves", ways[1])
+
+    shape = (
+        F.expr(f"(abs(from_{axis} - to_{axis}) + {2 * margin}) DIV {_PADDED_SIDE}")
+        for axis in ("row", "column")
+    )
+    in_order = pairs.sortWithinPartitions(*shape)
+    schema = in_order.selectExpr("*", "0L AS tenths", "0L AS moves").schema.simpleString()
+    return in_order.mapInArrow(solve_batches, schema)

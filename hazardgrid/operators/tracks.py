@@ -2,22 +2,29 @@
 
 A track is cut into slices of time. Each slice borrows the last minutes of the slice before it,
 which is all it needs to find a fix's predecessor, and runs that cross a border are joined up
-afterwards from their totals.
+afterwards from their totals. A slice that is crowded all the same, as when a device's clock is
+frozen, is cut again at fixes drawn by lot, and each part borrows the last fix of the part before.
 """
 
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazardgrid.functions import clock
+from hazardgrid.joins import broadcast_if_small
+from hazardgrid.runtime import materialize_with
 
 # A longer silence than this ends a trip.
 TRIP_GAP_SECONDS = 600
 
 _SLICE_SECONDS = 2 * clock.HOUR
 
+# A crowded slice is cut into parts of about this many fixes.
+FIXES_PER_PART = 200_000
+_FEWEST_CUTS = 3
+
 
 class Measure(NamedTuple):
     """An aggregate that can also combine its own results, such as ``sum``, and its SQL argument."""
@@ -29,16 +36,14 @@ class Measure(NamedTuple):
 def with_previous_fix(fixes: DataFrame, *columns: str) -> DataFrame:
     """Add ``continues_trip``, and ``previous_<column>`` for the time and each of ``columns``.
 
-    The previous values are meaningful only where the fix continues a trip.
+    The previous values are meaningful only where the fix continues a trip. Copies of a ping sort
+    next to each other, so they are dropped here without a shuffle of their own.
     """
-    gap, in_slice = clock.interval(TRIP_GAP_SECONDS), _in_slice()
-    own_slice = clock.period_of("pinged_at", _SLICE_SECONDS)
-    slices = F.sequence(own_slice, clock.period_of(f"pinged_at + {gap}", _SLICE_SECONDS))
-    previous = {f"previous_{name}": F.lag(name).over(in_slice) for name in ("pinged_at", *columns)}
+    gap, lagged = clock.interval(TRIP_GAP_SECONDS), ("ping_id", "pinged_at", *columns)
     return (
-        fixes.withColumn("slice", F.explode(slices))
-        .withColumns(previous)
-        .where(F.col("slice") == own_slice)
+        _in_slices(fixes)
+        .withColumns({f"previous_{name}": F.lag(name).over(_in_slice()) for name in lagged})
+        .where("NOT is_borrowed AND NOT ping_id <=> previous_ping_id")
         .withColumn("continues_trip", F.expr(f"(pinged_at <= previous_pinged_at + {gap}) IS TRUE"))
     )
 
@@ -67,5 +72,44 @@ def summarise_runs(steps: DataFrame, starts: str, measures: Mapping[str, Measure
     )
 
 
+def _in_slices(fixes: DataFrame) -> DataFrame:
+    """Each fix in its own ``slice``, and again in the next one if it ``is_borrowed`` there."""
+    own = clock.period_of("pinged_at", _SLICE_SECONDS)
+    reached = clock.period_of(f"pinged_at + {clock.interval(TRIP_GAP_SECONDS)}", _SLICE_SECONDS)
+    place = F.struct("pinged_at", "ping_id")
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("slice", F.explode(F.sequence(own, reached)))
+        return rows.withColumn("is_borrowed", F.col("slice") != own)
+
+    crowds, found = materialize_with(
+        fixes.sample(1 / FIXES_PER_PART, seed=0)
+        .groupBy("vehicle_id", own.alias("slice"))
+        .agg(F.sort_array(F.collect_list(place)).alias("cuts"))
+        .where(F.size("cuts") >= _FEWEST_CUTS)
+        .withColumn("cuts", F.array_distinct("cuts")),
+        cuts="coalesce(sum(size(cuts)), 0)",
+    )
+    if not found["cuts"]:
+        return sliced(fixes)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get("cuts", passed + step - 1) < place, passed + step).otherwise(passed)
+
+    halvings = F.lit([1 << bit for bit in reversed(range(found["cuts"].bit_length()))])
+    own_part = F.col("own_part")
+    is_cut = F.get("cuts", own_part).eqNullSafe(place)
+    # The crowd may be copies of one ping, which no cut can part.
+    return (
+        sliced(fixes.dropDuplicates(["ping_id"]))
+        .join(broadcast_if_small(crowds, found["cuts"]), ["vehicle_id", "slice"], "left")
+        .withColumn("own_part", F.aggregate(halvings, F.lit(0), advance))
+        .withColumn("part", F.explode(F.sequence(own_part, own_part + is_cut.cast("int"))))
+        .withColumn("slice", F.struct("slice", "part"))
+        .withColumn("is_borrowed", F.expr("is_borrowed OR part != own_part"))
+        .drop("cuts", "own_part", "part")
+    )
+
+
 def _in_slice() -> WindowSpec:
     return Window.partitionBy("vehicle_id", "slice").orderBy("pinged_at", "ping_id")

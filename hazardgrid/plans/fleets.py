@@ -10,7 +10,7 @@ from hazardgrid.sources.tables import read_table
 
 def fleet_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle tracks cut into trips, with the risk that each trip drove through."""
-    return fleet.fleet_trips(inputs.fixes(spark, data_dir), inputs.grid(spark, data_dir))
+    return fleet.fleet_trips(inputs.tracks(spark, data_dir), inputs.grid(spark, data_dir))
 
 
 def vehicle_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def vehicle_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def exposure_adjusted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harm in relation to fleet traffic, which tells dangerous cells from merely busy ones."""
     cells = inputs.raw_cells(spark, data_dir)
-    return fleet.exposure_adjusted_risk(inputs.fixes(spark, data_dir), cells)
+    return fleet.exposure_adjusted_risk(inputs.tracks(spark, data_dir), cells)
 
 
 def approx_cell_speeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,11 @@ def fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixes_of(read_table(spark, data_dir, "fleet_pings"))
 
 
+def tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``fixes`` with their copies, for the operators that follow each vehicle through time."""
+    return fixes_of(read_table(spark, data_dir, "fleet_pings"), keep_copies=True)
+
+
 def raw_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell totals with their raw score, for queries that need no score out of 100."""
     return weighted_score(cell_totals(accidents(spark, data_dir)))

@@ -2,20 +2,32 @@
 
 import re
 import time
+from fractions import Fraction
+from functools import partial
 from types import SimpleNamespace
 from unittest.mock import Mock, call
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import Observation
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazardgrid import joins, runtime
-from hazardgrid.operators import proximity
-from hazardgrid.plans import publishing
+from hazardgrid.jobs import refresh
+from hazardgrid.operators import components, estimates, linkage, proximity, tracks
+from hazardgrid.plans import inputs, publishing
 from hazardgrid.plans.catalog import QUERIES
 from hazardgrid.sources.results import read_grid
-from tests.support import assert_matches_sql, settings
+from tests.awkward import csv_lines
+from tests.support import (
+    assert_matches_sql,
+    data_folder,
+    numbered,
+    record,
+    settings,
+    tuples,
+    write_files,
+)
 
 SPATIAL_QUERIES = [
     "location_risk",
@@ -66,6 +78,78 @@ def test_salting_crowded_keys_gives_the_same_rows(spark, awkward_dir, monkeypatc
     assert_matches_sql(result, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["fleet_trips", "exposure_adjusted_risk"])
+def test_a_track_with_a_frozen_clock_is_cut_up(spark, awkward_rows, tmp_path, monkeypatch, name):
+    pings = awkward_rows["fleet_pings"]
+    frozen = {"vehicle_id": -1, "pinged_at": pings[0]["pinged_at"]}
+    pings = [*pings, *(row | frozen | {"ping_id": -row["ping_id"] - 1} for row in pings)]
+    folder = data_folder(tmp_path, party_records=awkward_rows["party_records"], fleet_pings=pings)
+    monkeypatch.setattr(tracks, "FIXES_PER_PART", 10)
+    steps = tracks.with_previous_fix(inputs.tracks(spark, folder)).where("vehicle_id = -1")
+    assert steps.select("slice").distinct().count() > 10
+    assert_matches_sql(QUERIES[name](spark, folder), name, folder)
+
+
+def test_a_query_whose_links_need_many_tasks(spark, awkward_dir, monkeypatch):
+    in_small_tasks = partial(components.connected_components, edges_per_task=12)
+    merging = Mock(wraps=components._merge_in_tasks)
+    monkeypatch.setattr(linkage, "connected_components", in_small_tasks)
+    monkeypatch.setattr(components, "_merge_in_tasks", merging)
+    name = "accident_clusters"
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+    assert merging.call_args_list[0].args[0].rdd.getNumPartitions() > 1
+
+
+@pytest.mark.parametrize(
+    ("name", "needless"),
+    [
+        ("fleet_trips", r"hashpartitioning\(ping_id"),
+        ("cause_prediction", r"Exchange hash"),
+        ("least_risk_paths", r"Join|collect_list"),
+        ("recover_coordinates", r"Exchange hash"),
+    ],
+)
+def test_what_a_plan_does_without(spark, awkward_dir, plan_of, name, needless):
+    with settings(spark, NO_BROADCASTS):
+        assert not re.search(needless, plan_of(QUERIES[name](spark, awkward_dir)))
+
+
+@pytest.fixture
+def stored(spark, monkeypatch, plan_of):
+    """The plan and the number of rows of everything that gets materialised."""
+    frame, seen = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def noting(rows):
+        kept = checkpoint(rows)
+        seen.append(SimpleNamespace(plan=plan_of(rows.select("*")), rows=kept.count()))
+        return kept
+
+    monkeypatch.setattr(frame, "checkpoint", noting)
+    return seen
+
+
+def test_repairs_store_only_the_lost_records_and_their_evidence(spark, tmp_path, stored):
+    rows = [record(place_text=f"place {number}") for number in range(300)]
+    folder = data_folder(tmp_path, party_records=numbered([*rows, rows[0] | {"lat": None}]))
+    assert QUERIES["recover_coordinates"](spark, folder).first().method == "place"
+    assert max(each.rows for each in stored) <= 2
+
+
+def test_the_corrected_grid_reads_the_records_once(spark, awkward_dir, plan_of, stored):
+    result = QUERIES["corrected_risk_grid"](spark, awkward_dir)
+    assert "".join([plan_of(result), *(each.plan for each in stored)]).count("FileScan") == 1
+
+
+def test_rare_places_are_neither_stored_nor_shuffled(spark, plan_of, stored):
+    place = "if(id % 50 = 0, 'busy', if(id % 101 = 0, 'nearly', string(id))) AS place_text"
+    places = spark.range(40_000, numPartitions=3).selectExpr(place)
+    found = estimates.frequent_places(places, Fraction(1, 100))
+    assert re.search("(?s)Exchange hash.*BroadcastHashJoin.*LeftSemi", plan_of(found))
+    assert tuples(found) == [("busy", 800)]
+    assert max(each.rows for each in stored) <= 201
+
+
 def test_cell_totals_read_four_columns_parse_them_once_and_shuffle_once(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["cell_totals"](spark, sample_dir))
     assert "struct<lat:string,lng:string,party_order:string,casualty_text:string>" in plan
@@ -134,13 +218,12 @@ def test_the_folder_that_the_session_names_is_used(current, is_replaced):
     assert context.setCheckpointDir.call_args_list == [call("hdfs:///work/")] * is_replaced
 
 
-def test_tuning_for_many_groups_leaves_the_session_as_it_was(spark):
-    name = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
-    with settings(spark, {name: "7"}), runtime.many_small_groups(spark):
-        assert spark.conf.get(name) == "7"
-    with runtime.many_small_groups(spark, 1000):
-        assert spark.conf.get(name) == "1000"
-    assert spark.conf.get(name, None) is None
+def test_jobs_leave_the_session_as_it_was(spark, tmp_path):
+    before = spark.conf.getAll
+    inbox = write_files(tmp_path / "inbox", {"114年度.csv": csv_lines([record()])})
+    refresh.refresh(spark, inbox, f"{tmp_path}/results")
+    assert spark.conf.getAll == SparkSession.getActiveSession().conf.getAll == before
+    assert int(before["spark.sql.objectHashAggregate.sortBased.fallbackThreshold"]) > 501 * 351
 
 
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
