@@ -35,14 +35,16 @@ def totals_in_reach(
     reach_km: float,
     period_seconds: int,
     sums: Sequence[str],
-    details: Sequence[str],
+    details: Sequence[str] = (),
+    same: Sequence[str] = (),
 ) -> DataFrame:
     """For each search that finds events: their ``sums``, and the ``details`` of the most recent.
 
     A search has a ``search_id``, ``watch_lat``, ``watch_lng`` and a time ``at``. An event has
     ``lat`` and ``lng``, and is in view from the time that it ``enters`` until just before it
     ``leaves``. An event of higher ``recency`` must not leave earlier, and the first of ``sums``
-    must be positive. Searches are read twice.
+    must be positive. A search finds only events that agree with it in the ``same`` columns.
+    Searches are read twice.
 
     Boxes also span ``period_seconds``, which is best about as long as an event is in view.
     """
@@ -51,10 +53,11 @@ def totals_in_reach(
     events = materialize(
         events.where("enters < leaves")
         .withColumn("period", F.explode(F.sequence(first, last)))
-        .withColumn("box", F.xxhash64(tiling.tile(), "period"))
+        .withColumn("box", F.xxhash64(tiling.tile(), "period", *same))
         .select("box", *geo.HERE, "enters", "leaves", "recency", *sums, *details)
     )
-    probes = tiling.probes(searches, WATCH).select(*_SEARCH, F.xxhash64("tile", own).alias("box"))
+    searched_box = F.xxhash64("tile", own, *same).alias("box")
+    probes = tiling.probes(searches, WATCH).select(*_SEARCH, searched_box)
     crowds, found = materialize_with(_boxes(events).where("is_crowded"), boxes="count(*)")
 
     parts = []
@@ -162,7 +165,7 @@ def _read_totals(
     changes = events.selectExpr("*", "explode(array(1, -1)) AS sign").selectExpr(
         "box",
         "if(sign > 0, enters, leaves) AS at",
-        f"struct(recency, {', '.join(details)}) AS latest",
+        f"struct({', '.join(['recency', *details])}) AS latest",
         *(f"sign * {name} AS {name}" for name in sums),
     )
     totals = {"latest": F.max("latest"), **{name: F.sum(name) for name in sums}}

@@ -119,6 +119,35 @@ def nearest_cell(points: DataFrame, index: CellIndex) -> DataFrame:
     return answers.select("point_id", *NEAREST_COLUMNS)
 
 
+def changed_answers(points: DataFrame, old: CellIndex, new: CellIndex) -> DataFrame:
+    """The requests that two grids answer differently, with the weightiest kind of ``change``.
+
+    That is ``level``, else ``totals``, else ``score``. A new worst cell rescales all others, so
+    scores change far from any corrected accident too.
+    """
+    figures = {"risk_score": "risk_score", "level": "risk_level"}
+    figures |= {name.removeprefix("total_"): name for name in TOTALS}
+
+    def answers(index: CellIndex, side: str) -> DataFrame:
+        named = (f"{source} AS {side}_{name}" for name, source in figures.items())
+        return location_risk(points.where(geo.on_globe()), index).selectExpr("point_id", *named)
+
+    def differs(*names: str) -> Column:
+        return F.expr(" OR ".join(f"old_{name} != new_{name}" for name in names))
+
+    change = (
+        F.when(differs("level"), "level")
+        .when(differs("accidents", "deaths", "injuries"), "totals")
+        .when(differs("risk_score"), "score")
+    )
+    return (
+        join_large(answers(old, "old"), answers(new, "new"), ["point_id"])
+        .select("point_id", *(f"{side}_{name}" for name in figures for side in ("old", "new")))
+        .withColumn("change", change)
+        .dropna(subset="change")
+    )
+
+
 def request_coverage(points: DataFrame, index: CellIndex) -> DataFrame:
     """Per cell of the service area: its requests, and how many got NO_DATA or HIGH."""
     answers = location_risk(filter_bounds(points.select("point_id", *_CIRCLE)), index)

@@ -15,7 +15,7 @@ from hazardgrid.schemas import CELL
 
 _WEEK = 7 * clock.DAY
 _KILOMETRE_POST = r"^[0-9]{1,6}(\.[0-9]{1,6})?\z"
-_MILLIMETRES_PER_KM = 1_000_000
+MILLIMETRES_PER_KM = 1_000_000
 _STRETCHES_PER_SECTION = 4
 _STRETCH_TOTALS = ["accidents", "deaths", "risk_score_raw"]
 
@@ -48,10 +48,10 @@ def road_black_spots(
     A stretch starts at the kilometre post of an accident, and is a candidate from ``min_accidents``
     accidents. The higher raw score wins, then the earlier start.
     """
-    length = round(length_km * _MILLIMETRES_PER_KM)
+    length = round(length_km * MILLIMETRES_PER_KM)
     start = F.col("start")
     candidates = materialize(
-        _stretches(_on_named_roads(accidents), length)
+        _stretches(with_post(accidents), length)
         .where(F.col("accidents") >= min_accidents)
         .withColumn("block", F.floor(start / length))
     )
@@ -76,10 +76,17 @@ def road_black_spots(
         & (F.col("rival_strength") > strength)
     )
     return leaders.join(rivals, beaten, "left_anti").select(
-        "road_name", (start / _MILLIMETRES_PER_KM).alias("start_km"), *_STRETCH_TOTALS
+        "road_name", (start / MILLIMETRES_PER_KM).alias("start_km"), *_STRETCH_TOTALS
     )
 
 
+def with_post(accidents: DataFrame) -> DataFrame:
+    """The accidents at a readable kilometre of a named road, with that ``post`` in millimetres."""
+    road_km = F.col("road_km")
+    post = (road_km.try_cast("decimal(12,6)") * MILLIMETRES_PER_KM).cast("long")
+    return _on_named_roads(accidents).where(road_km.rlike(_KILOMETRE_POST)).withColumn("post", post)
+
+
 def _on_named_roads(accidents: DataFrame) -> DataFrame:
     return accidents.where(F.col("road_name") != "")
 
@@ -111,16 +118,14 @@ def _gaps(accidents: DataFrame) -> DataFrame:
 
 def _stretches(accidents: DataFrame, length: int) -> DataFrame:
     """The totals of the ``length`` millimetres from each distinct post, its ``start``."""
-    start, road_km = F.col("start"), F.col("road_km")
-    millimetre = (road_km.try_cast("decimal(12,6)") * _MILLIMETRES_PER_KM).cast("long")
+    start = F.col("start")
     section_length = _STRETCHES_PER_SECTION * length
     own_section = F.floor(start / section_length)
     # A post is also lent to the section before its own if stretches from there can reach it.
     sections = F.sequence(F.floor((start - length + 1) / section_length), own_section)
     along = Window.partitionBy("road_name", "section").orderBy(start)
     return (
-        accidents.where(road_km.rlike(_KILOMETRE_POST))
-        .groupBy("road_name", millimetre.alias("start"))
+        accidents.groupBy("road_name", F.col("post").alias("start"))
         .agg(*measures.casualties(), measures.harm())
         .withColumn("section", F.explode(sections))
         .withColumns({name: sum_between(name, along, 0, length - 1) for name in _STRETCH_TOTALS})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardgrid.functions.measures import avg_speed_limit
-from hazardgrid.operators import fleet, routes
+from hazardgrid.operators import bases, fleet, routes
 from hazardgrid.plans import inputs
 from hazardgrid.sources.tables import read_table
 
@@ -19,6 +19,12 @@ def vehicle_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.vehicle_scorecard(inputs.fixes(spark, data_dir), grid)
 
 
+def vehicle_bases(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Where each vehicle is kept, going by its trips, and the risk of that place."""
+    index = inputs.index(spark, data_dir, results_dir)
+    return bases.vehicle_bases(inputs.tracks(spark, data_dir), index)
+
+
 def exposure_adjusted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harm in relation to fleet traffic, which tells dangerous cells from merely busy ones."""
     cells = inputs.raw_cells(spark, data_dir)

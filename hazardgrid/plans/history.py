@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardgrid.jobs.monthly import MonthlyGrids
-from hazardgrid.operators import spacetime, trends
+from hazardgrid.operators import hazards, spacetime, trends
 from hazardgrid.plans import inputs
 from hazardgrid.runtime import output_folder
 from hazardgrid.sources.results import write_parquet
@@ -50,3 +50,8 @@ def city_daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents that followed soon after another one nearby."""
     return spacetime.secondary_accidents(inputs.accidents(spark, data_dir))
+
+
+def passing_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spots that were unusually dangerous for some days or weeks, such as road works."""
+    return hazards.passing_hazards(inputs.accidents(spark, data_dir))

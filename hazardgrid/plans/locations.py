@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazardgrid.config import DEFAULT_LAT, DEFAULT_LNG, DEFAULT_RADIUS_KM
 from hazardgrid.functions.geo import round_to
-from hazardgrid.operators import nearest, proximity, spacetime
+from hazardgrid.operators import nearest, proximity, spacetime, streets
 from hazardgrid.operators.documents import risk_documents
 from hazardgrid.plans import inputs
 from hazardgrid.runtime import output_folder
 from hazardgrid.schemas import CELL, RISK_ANSWER
-from hazardgrid.sources.results import write_answers
+from hazardgrid.sources.results import write_answers, write_parquet
 
 
 def location_risk(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
@@ -100,3 +100,10 @@ def recent_accidents_near_points(spark: SparkSession, data_dir: str) -> DataFram
 def _answers(spark: SparkSession, data_dir: str, results_dir: str | None) -> DataFrame:
     index = inputs.index(spark, data_dir, results_dir)
     return proximity.location_risk(inputs.circles(spark, data_dir), index)
+
+
+def street_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a map of scored road sections, and answer each request with the one that it lies on."""
+    sections = streets.road_sections(inputs.accidents(spark, data_dir))
+    stored = write_parquet(sections, f"{output_folder(spark, out_dir)}/road_sections")
+    return streets.street_risk(inputs.points(spark, data_dir), stored)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazardgrid.jobs import quarantine
 from hazardgrid.jobs.corrections import RecordStore
-from hazardgrid.operators import clusters, parties, quality, repairs
+from hazardgrid.operators import clusters, drift, parties, quality, repairs
 from hazardgrid.operators.amendments import compare_grids
+from hazardgrid.operators.cell_index import CellIndex
 from hazardgrid.operators.cleaning import is_first_party
+from hazardgrid.operators.proximity import changed_answers
 from hazardgrid.plans import inputs
 from hazardgrid.runtime import output_folder
 from hazardgrid.sources.deliveries import parse_delivery
@@ -37,6 +39,11 @@ def field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.field_quality(inputs.records(spark, data_dir))
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source file's accidents differ from all earlier ones, field by field."""
+    return drift.delivery_drift(inputs.accidents(spark, data_dir))
+
+
 def repeated_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents delivered more than once, and how much they inflate their cell."""
     return quality.repeated_accidents(inputs.records(spark, data_dir))
@@ -80,6 +87,18 @@ def amend_risk_grid(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return compare_grids(delivered, read_grid(spark, store.folder))
 
 
+def revised_risk_answers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the results in ``out_dir``, correct them, and list the answers that changed."""
+    store = RecordStore(inputs.records(spark, data_dir), output_folder(spark, out_dir))
+    store.publish()
+    store.merge(read_table(spark, data_dir, "record_amendments"))
+    store.publish()
+    old, new = CellIndex.of(store.grid(version=0)), CellIndex.of(read_grid(spark, store.folder))
+    return changed_answers(inputs.circles(spark, data_dir), old, new)
+
+
 def _amended_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> RecordStore:
     store = RecordStore(inputs.records(spark, data_dir), output_folder(spark, out_dir))
     store.merge(read_table(spark, data_dir, "record_amendments"))

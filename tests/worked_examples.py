@@ -54,6 +54,10 @@ def policy(at, start, end=None, premium=None, insurer="a"):
     return {**position(at), **terms, "insurer": insurer}
 
 
+def requests(*places):
+    return numbered(map(position, places), "point_id")
+
+
 # These score 100 (HIGH), exactly 40 (MEDIUM) and 10 (LOW).
 THREE_LEVELS = [crash(A, injuries=3), crash(B, injuries=1), crash(C)]
 
@@ -542,3 +546,105 @@ example(
     ],
     [*[crash(A, injuries=3)] * 2, crash(B[::-1], injuries=1), crash(D)],
 )
+
+STEADY_FIELDS = ("road_type", "cause", "city", "hour")
+
+# File b arrives with its first accident, so b and c arrive together and are compared with a alone.
+example(
+    "delivery_drift",
+    [
+        *(("a", name, 500, 0, 500, None, False) for name in ("weather", *STEADY_FIELDS)),
+        ("b", "weather", 500, 500, 76, 0.152, True),
+        ("c", "weather", 500, 500, 0, 0.15, False),
+        *((file, name, 500, 500, 0, 0.0, False) for file in "bc" for name in STEADY_FIELDS),
+    ],
+    [
+        crash(A, source_file=file, received_at=after(arrival), weather=weather)
+        for file, arrival, weather, count in (
+            ("a", 0, "雨", 100),
+            ("a", 0, None, 400),
+            ("b", 1, "雨 ", 76),
+            ("b", 9, "雨", 24),
+            ("b", 9, None, 400),
+            ("c", 1, "雨", 25),
+            ("c", 1, None, 475),
+        )
+        for _ in range(count)
+    ],
+)
+
+# Two cells side by side share six accidents in three days, of 100 in all. Their sites tie. Four
+# accidents on one day elsewhere are too few, and 90 in one place on one day are hardly unexpected.
+example(
+    "passing_hazards",
+    [(*A, day(3, 9), day(3, 11), 6, 0.36, 6 * math.log(6 / 0.36) - 6 + 0.36)],
+    [
+        *(crash(at, when=after(days * DAY)) for at in (A, (25.0, 121.001)) for days in range(3)),
+        *[crash(D, when=after(50 * DAY))] * 4,
+        *[crash(E, when=after(100 * DAY))] * 90,
+        crash(A, time_text="noon"),
+    ],
+)
+
+example(
+    "street_risk",
+    [
+        (1, "a", 0.5, 0.0, 2, 2, 10.0),
+        (2, "a", 0.5, 0.111, 2, 2, 10.0),
+        (3, "b", 0.0, 0.101, 3, 12, 60.0),
+        (4, None, None, None, None, None, None),
+        (5, None, None, None, None, None, None),
+        (6, "a", 1.0, 0.0, 1, 1, 5.0),
+    ],
+    [
+        crash(A, road_name="b", road_km="0", injuries=3),
+        crash(E, road_name="b", road_km="0.499999"),
+        crash((25.0, 121.008), road_name="b", road_km="0.499999"),
+        crash(A, road_name="a", road_km="0.5"),
+        crash((25.0, 121.004), road_name="a", road_km="0.9"),
+        crash(C, road_name="a", road_km="1"),
+        *(crash(at, injuries=3, road_name="too long", road_km="2") for at in (D, (24.01, 121.0))),
+    ],
+    query_points=requests(
+        (25.0, 121.002), (25.001, 121.002), (25.0, 121.009), (25.002, 121.0), D, C, (0.0, 0.0)
+    ),
+)
+
+# Vehicle 1 starts in a row of places 167 m apart, so each of the middle two has three in reach.
+YARD = [(25.0045, 121.0), (25.003, 121.0), (25.0015, 121.0), A]
+
+example(
+    "vehicle_bases",
+    [
+        (1, 4, 3, 25.003, 121.0, 70.0, "HIGH"),
+        (2, 3, 3, *D, 0.0, "NO_DATA"),
+        (3, 2, 2, None, None, None, None),
+    ],
+    THREE_LEVELS,
+    fleet_pings=[
+        *(ping(number, 1, number * DAY, at) for number, at in enumerate(YARD)),
+        *(ping(10 + number, 2, number * 601, D) for number in range(3)),
+        *(ping(20 + second, 3, second, A) for second in (0, 600, 1201, 1201)),
+    ],
+)
+
+# Half of the worst cell is withdrawn, which doubles the scores of the cells far away.
+example(
+    "revised_risk_answers",
+    [
+        (1, 100.0, 100.0, "HIGH", "HIGH", 2, 1, 0, 0, 6, 3, "totals"),
+        (2, 20.0, 40.0, "LOW", "MEDIUM", 1, 1, 0, 0, 1, 1, "level"),
+        (3, 5.0, 10.0, "LOW", "LOW", 1, 1, 0, 0, 0, 0, "score"),
+        (4, 5.0, 10.0, "LOW", "LOW", 1, 1, 0, 0, 0, 0, "score"),
+        (5, 0.0, 10.0, "NO_DATA", "LOW", 0, 1, 0, 0, 0, 0, "level"),
+    ],
+    [crash(A, injuries=3), *THREE_LEVELS],
+    record_amendments=numbered(
+        [
+            {"record_id": 1, "change_kind": "delete", "issued_at": after(0)},
+            {**crash(D), "record_id": 9, "change_kind": "upsert", "issued_at": after(0)},
+        ],
+        "amendment_id",
+    ),
+    query_points=requests(A, B, C, C, D, E, (None, 121.0)),
+)
