@@ -1,6 +1,7 @@
 """Accuracy on held-out rows, and that held-out outcomes never leak into a prediction."""
 
 import datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,16 @@ from hazardgrid.models.evaluation import calibration
 from hazardgrid.models.forecast import cell_accident_forecast
 from hazardgrid.models.segments import PROFILE
 from hazardgrid.plans import insurers, learning
-from tests.support import assert_same_rows, data_folder, numbered, record, sql_rows, tuples
+from hazardgrid.runtime import concurrently
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    kilometres,
+    numbered,
+    record,
+    sql_rows,
+    tuples,
+)
 
 CELL = ["grid_lat", "grid_lng"]
 
@@ -272,6 +282,20 @@ def test_territories_tile_the_area_and_group_similar_risk(spark, large_sample_di
     assert np.hypot(offsets.grid_lat, offsets.grid_lng).median() < 0.1
 
 
+def test_the_minimum_is_honoured_and_the_widest_territory_is_compact(spark, large_sample_dir):
+    draw = partial(insurers.rating_territories, spark, large_sample_dir)
+    maps = concurrently(spark, [partial(draw, min_policies) for min_policies in (50, 150)])
+    fine, coarse = (cells.where("policies > 0").toPandas() for cells in maps)
+    assert 50 <= fine.territory_policies.min() < 150 <= coarse.territory_policies.min()
+    assert fine.territory_id.nunique() > max(100, 2 * coarse.territory_id.nunique())
+
+    for _, cells in fine.groupby("territory_id"):
+        centre = np.average(cells[CELL], axis=0, weights=cells.policies)
+        squares = [kilometres(centre, cell) ** 2 for cell in cells[CELL].to_numpy()]
+        spread = np.sqrt(np.average(squares, weights=cells.policies))
+        assert cells.territory_spread_km.max() == pytest.approx(spread, abs=0.05) and spread <= 20
+
+
 def test_every_located_policy_gets_its_territory(spark, awkward_dir, awkward_rows):
     cells = insurers.rating_territories(spark, awkward_dir, min_policies=20)
     drawn = dict(tuples(cells.select("territory_id", "territory_policies").distinct()))
