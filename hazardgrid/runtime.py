@@ -1,7 +1,9 @@
 """Sessions, the shared working folder, and the intermediate results that are kept in it."""
 
+import atexit
 import posixpath
 import queue
+import shutil
 import tempfile
 import threading
 import uuid
@@ -59,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
     Without that setting, a checkpoint folder set in code will do. Only a local session may have
-    neither; it then gets a temporary folder.
+    neither; it then gets a temporary folder, which is removed when the program ends.
     """
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _choosing_folder:
@@ -67,9 +69,11 @@ def shared_folder(spark: SparkSession) -> str:
         if named and f"{posixpath.normpath(urlsplit(named).path)}/" not in (current or ""):
             context.setCheckpointDir(named)
         elif current is None:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="hazardgrid-"))
+            temporary = tempfile.mkdtemp(prefix="hazardgrid-")
+            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+            context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

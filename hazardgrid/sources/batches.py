@@ -48,10 +48,6 @@ class BatchTable:
         """The rows of all complete batches from ``first`` to ``last``, both included."""
         return self._scan([number for number in self.numbers() if first <= number <= last])
 
-    def latest(self) -> DataFrame:
-        """The newest complete batch, for tables in which each batch is a whole version."""
-        return self._scan(self.numbers()[-1:])
-
     def _scan(self, numbers: list[int]) -> DataFrame:
         if not numbers:
             return small_table(self.spark, [], self.schema)

@@ -1,11 +1,13 @@
 """Partitioned Parquet tables that change by numbered batches, at a cost that follows the batch.
 
-A batch writes new ``batch=<number>/part=<partition>`` folders, and then a manifest that names the
-current folders of every partition. Readers go by the manifest, so they see a batch whole or not at
-all, and they open only the partitions that they ask for.
+A batch writes new ``batch=<number>-<attempt>/part=<partition>`` folders, and then a manifest that
+names the current folders of every partition. Readers go by the manifest, so they see a batch whole
+or not at all, and they open only the partitions that they ask for. Nothing is ever overwritten.
 """
 
 import json
+import re
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +20,8 @@ from hazardgrid.sources import files
 # that took n batches then has about 3 log4(n) folders, and its rows were rewritten log4(n) times.
 _MERGE_AT = 4
 
-# Per partition, its folders from old to new: the batch that wrote each, and its number of merges.
-_Manifest = dict[int, list[tuple[int, int]]]
+# Per partition, its folders from old to new: the name of each, and its number of merges.
+_Manifest = dict[int, list[tuple[str, int]]]
 
 
 class PartitionedTable:
@@ -42,11 +44,11 @@ class PartitionedTable:
     ) -> None:
         self.spark, self.path, self.schema = spark, path, schema
         self._part, self._arrange = part, arrange
-        self._written: dict[int, set[int]] = {}
+        self._own: set[str] = set()
 
     def last_batch(self, before: int | None = None) -> int | None:
         """The number of the last committed batch, or of the last one ``before`` a given batch."""
-        if before is not None and files.exists(self.spark, self._manifest_path(before - 1)):
+        if before is not None and self._is_committed(before - 1):
             return before - 1
         earlier = [each for each in self._batches() if before is None or each < before]
         return max(earlier, default=None)
@@ -73,74 +75,80 @@ class PartitionedTable:
         self._write(rows, batch, {part: manifest[part] for part in untouched}, {})
 
     def obsolete(self) -> list[str]:
-        """The folders and manifests of committed batches that may be deleted."""
-        batches = self._batches()
-        needed, paths = self._needed_by(batches[-2:]), []
-        for batch in batches[:-2]:
-            paths += self._unneeded(batch, self._parts_in(batch), needed)
-        return paths
+        """The folders and manifests that may be deleted, those of failed attempts included."""
+        current = self._batches()[-2:]
+        if not current:
+            return []
+        entries = [*self._entries("batch=*/part=*"), *self._entries("manifests/*.json")]
+        older = {entry for entry in entries if _batch_of(entry) < current[-1]}
+        unneeded = _unneeded(older, self._needed_by(current))
+        return sorted(f"{self.path}/{entry}" for entry in unneeded)
 
     def _write(self, rows: DataFrame, batch: int, kept: _Manifest, merges: dict[int, int]) -> None:
-        if files.exists(self.spark, self._manifest_path(batch)):
+        if self._is_committed(batch):
             # A stream stores its own state only while its rows are being read.
             rows.write.format("noop").mode("append").save()
             return
+        attempt = f"batch={batch}-{uuid.uuid4().hex[:12]}"
         arranged = self._arrange(rows.select(*self.schema.names, self._part.alias("part")))
-        arranged.write.parquet(self._folder(batch), mode="overwrite", partitionBy="part")
-        parts = self._parts_in(batch)
-        added = {part: [*kept.get(part, []), (batch, merges.get(part, 0))] for part in parts}
-        self._commit(batch, {part: folders for part, folders in (kept | added).items() if folders})
-        self._written[batch] = parts
-        self._remove_own_leftovers(batch)
+        arranged.write.parquet(f"{self.path}/{attempt}", partitionBy="part")
+        manifest, added = dict(kept), self._entries(f"{attempt}/part=*")
+        for folder in added:
+            part = int(folder.rpartition("=")[2])
+            manifest[part] = [*kept.get(part, []), (folder, merges.get(part, 0))]
+        self._commit(batch, {part: folders for part, folders in manifest.items() if folders})
+
+        self._own |= {*(added or [attempt]), _manifest_of(batch)}
+        needed = self._needed_by([self.last_batch(batch), batch])
+        for entry in _unneeded(self._own, needed):
+            files.remove(self.spark, f"{self.path}/{entry}")
+        self._own &= needed
 
     def _commit(self, batch: int, manifest: _Manifest) -> None:
-        files.create_text(self.spark, self._manifest_path(batch), json.dumps(manifest))
-
-    def _remove_own_leftovers(self, batch: int) -> None:
-        current = [self.last_batch(batch), batch]
-        needed = self._needed_by(current)
-        for old in self._written.keys() - current:
-            parts = self._written.pop(old)
-            for path in self._unneeded(old, parts, needed):
-                files.remove(self.spark, path)
-            if alive := {part for part in parts if (old, part) in needed}:
-                self._written[old] = alive
-
-    def _unneeded(self, batch: int, parts: set[int], needed: set[tuple[int, int]]) -> list[str]:
-        dead = [part for part in parts if (batch, part) not in needed]
-        if len(dead) == len(parts):
-            return [self._folder(batch), self._manifest_path(batch)]
-        return [f"{self._folder(batch)}/part={part}" for part in dead]
-
-    def _needed_by(self, batches: Iterable[int | None]) -> set[tuple[int, int]]:
-        return {folder for batch in batches for folder in _folders(self._manifest(batch))}
+        files.create_text(self.spark, f"{self.path}/{_manifest_of(batch)}", json.dumps(manifest))
 
-    def _batches(self) -> list[int]:
-        found = files.find_files(self.spark, f"{self.path}/manifests/*.json")
-        return sorted(int(path.rpartition("/")[2].removesuffix(".json")) for path in found)
+    def _is_committed(self, batch: int) -> bool:
+        return files.exists(self.spark, f"{self.path}/{_manifest_of(batch)}")
 
-    def _parts_in(self, batch: int) -> set[int]:
-        found = files.find_files(self.spark, f"{self._folder(batch)}/part=*")
-        return {int(path.rpartition("=")[2]) for path in found}
+    def _batches(self) -> list[int]:
+        return sorted(map(_batch_of, self._entries("manifests/*.json")))
 
     def _manifest(self, batch: int | None) -> _Manifest:
         if batch is None:
             return {}
-        stored = json.loads(files.read_text(self.spark, self._manifest_path(batch)))
+        stored = json.loads(files.read_text(self.spark, f"{self.path}/{_manifest_of(batch)}"))
         return {int(part): folders for part, folders in stored.items()}
 
+    def _needed_by(self, batches: list[int | None]) -> set[str]:
+        folders = (folder for batch in batches for folder in _folders(self._manifest(batch)))
+        return {*folders, *map(_manifest_of, batches)}
+
+    def _entries(self, pattern: str) -> list[str]:
+        """The matches of a pattern of two levels, relative to the table."""
+        found = files.find_files(self.spark, f"{self.path}/{pattern}")
+        return ["/".join(path.split("/")[-2:]) for path in found]
+
     def _scan(self, manifest: _Manifest) -> DataFrame:
-        paths = [f"{self._folder(batch)}/part={part}" for batch, part in _folders(manifest)]
+        paths = [f"{self.path}/{folder}" for folder in _folders(manifest)]
         if not paths:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
 
-    def _manifest_path(self, batch: int) -> str:
-        return f"{self.path}/manifests/{batch}.json"
+def _manifest_of(batch: int | None) -> str:
+    return f"manifests/{batch}.json"
+
+
+def _batch_of(entry: str) -> int:
+    return int(re.search(r"\d+", entry)[0])
+
+
+def _folders(manifest: _Manifest) -> list[str]:
+    return [folder for folders in manifest.values() for folder, _ in folders]
 
 
-def _folders(manifest: _Manifest) -> list[tuple[int, int]]:
-    return [(batch, part) for part, folders in manifest.items() for batch, _ in folders]
+def _unneeded(entries: set[str], needed: set[str]) -> set[str]:
+    """The entries that are not needed; or their parent, if nothing else in that is needed."""
+    in_use = {entry.split("/")[0] for entry in needed}
+    parents = {entry: entry.split("/")[0] for entry in entries - needed}
+    return {entry if parent in in_use else parent for entry, parent in parents.items()}

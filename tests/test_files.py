@@ -138,4 +138,4 @@ def test_batches_appear_whole_and_only_once(spark, tmp_path):
     write_files(Path(table.path) / "batch=11", {"part-0.parquet": ["cut off while writing"]})
     assert table.numbers() == [0, 1, 10]
     assert sorted(row["count"] for row in table.read(first=1).collect()) == [1, 10]
-    assert tuples(table.latest()) == [("x", 10, 0)]
+    assert tuples(table.batch(10)) == [("x", 10, 0)]

@@ -25,7 +25,7 @@ def entries(spark):
 
 def test_a_batch_appears_whole_and_only_once(open_table, entries, tmp_path):
     open_table().append(entries((1, 10), (-2, 20)), 0)
-    write_files(tmp_path / "batch=1" / "part=1", {"part-0.parquet": ["cut off while writing"]})
+    write_files(tmp_path / "batch=1-stopped" / "part=1", {"part-0.parquet": ["cut off"]})
     assert open_table().read().count() == 2
     for _ in range(2):
         open_table().append(entries((1, 11)), 1)
@@ -48,6 +48,7 @@ def test_a_run_removes_its_own_old_versions_and_only_lists_others(open_table, en
     table = open_table()
     for batch in range(1, 6):
         table.replace(entries((0, batch)), batch)
-    assert {path.name for path in tmp_path.glob("batch=*")} == {"batch=0", "batch=4", "batch=5"}
-    assert [Path(path).name for path in table.obsolete()] == ["batch=0", "0.json"]
+    left = sorted(path.name for path in tmp_path.glob("batch=*"))
+    assert [name.split("-")[0] for name in left] == ["batch=0", "batch=4", "batch=5"]
+    assert [Path(path).name for path in table.obsolete()] == [left[0], "0.json"]
     assert tuples(table.read(before=5)) == [(0, 4)]
