@@ -38,12 +38,19 @@ class Calibration:
     """The ``usual`` cross-entropy of a language's texts, and how far a text may lie above it.
 
     The spread around the usual has a ``steady`` part, and a part that is ``fading`` with length.
+    A misfit lies beyond both the ``limit`` in spreads and the ``leeway`` in bits.
     """
 
     usual: float = 0.0
     steady: float = 0.0
     fading: float = 0.0
     limit: float = inf
+    leeway: float = 0.0
+
+    def is_misfit(self, entropies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Which texts are too costly to be in this language."""
+        is_unusual = self.excess(entropies, lengths) > self.limit
+        return is_unusual & (entropies > self.usual + self.leeway)
 
     def excess(self, entropies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How many spreads the cross-entropies lie above the usual."""
@@ -72,13 +79,15 @@ def train_identifier(
     examples_per_language: int = 1_000,
     max_ngrams: int = 2_000_000,
     false_rejections: float = 0.001,
+    quoted_share: float = 0.2,
 ) -> LanguageIdentifier:
     """Learn the languages of the rows that have both a ``lang`` and a letter.
 
     Each language is fitted on at most ``examples_per_language`` distinct whole texts, drawn by
     hash. Their n-grams are counted in Spark, and all models together keep the ``max_ngrams`` most
     frequent. At most the share ``false_rejections`` of the held-out texts lies beyond the limit for
-    rejection. With no such rows, the identifier knows no language.
+    rejection. Nor is a text rejected for what it would cost with a ``quoted_share`` of it in one of
+    the other languages. With no such rows, the identifier knows no language.
     """
     examples = _examples(documents, key, text, lang, examples_per_language)
     is_held_out = F.col("rank") % _CALIBRATE_EVERY == 0
@@ -102,7 +111,7 @@ def train_identifier(
     costs = np.array([cost for _, cost in rows]).reshape(-1, len(models) + 1).T
     lengths, entropies = costs[0].clip(min=1), costs[1:]
     calibrations = [
-        _calibrate(own[truth == number], lengths[truth == number], false_rejections)
+        _calibrate(own, lengths, truth == number, false_rejections, quoted_share)
         for number, own in enumerate(entropies)
     ]
     temperature = _best_temperature(entropies, lengths, truth)
@@ -133,8 +142,7 @@ def identify_languages(
             score = np.where(lengths > 0, chances.max(axis=0), 0.0)
         for number, calibration in enumerate(identifier.calibrations):
             own = best == number
-            is_misfit = calibration.excess(lowest[own], lengths[own]) > calibration.limit
-            rejected[own] = is_misfit | (score[own] < 0.5)
+            rejected[own] = calibration.is_misfit(lowest[own], lengths[own]) | (score[own] < 0.5)
         return pa.StructArray.from_arrays(
             [names[best].tolist(), score, pa.array(lowest, mask=best < 0), rejected],
             ["lang_pred", "score", "cross_entropy", "rejected"],
@@ -225,8 +233,15 @@ def _best_temperature(entropies: np.ndarray, lengths: np.ndarray, truth: np.ndar
     return float(min(np.geomspace(1, 64, 13), key=error))
 
 
-def _calibrate(entropies: np.ndarray, lengths: np.ndarray, false_rejections: float) -> Calibration:
-    """Fit the spread to the bulk of the texts, and put the limit at a quantile of all of them."""
+def _calibrate(
+    entropies: np.ndarray,
+    lengths: np.ndarray,
+    is_own: np.ndarray,
+    false_rejections: float,
+    quoted_share: float,
+) -> Calibration:
+    """Fit the spread to the bulk of a language's own texts, and put the limit at their quantile."""
+    entropies, lengths, foreign = entropies[is_own], lengths[is_own], entropies[~is_own]
     if len(entropies) < _FEWEST_TO_CALIBRATE:
         return Calibration()
     usual = float(np.median(entropies))
@@ -238,4 +253,5 @@ def _calibrate(entropies: np.ndarray, lengths: np.ndarray, false_rejections: flo
     fading = max(fading, float(np.median(deviations * np.sqrt(lengths))))
     excesses = np.sort(Calibration(usual, steady, fading).excess(entropies, lengths))
     quantile = excesses[ceil(len(excesses) * (1 - false_rejections)) - 1]
-    return Calibration(usual, steady, fading, max(float(quantile), _LEAST_LIMIT))
+    leeway = quoted_share * (float(np.median(foreign)) - usual) if len(foreign) else 0.0
+    return Calibration(usual, steady, fading, max(float(quantile), _LEAST_LIMIT), leeway)

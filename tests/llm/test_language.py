@@ -78,6 +78,7 @@ def test_known_languages_are_named_and_others_rejected(spark, identifier):
     sizes = (4, 10, 50, 300)
     known = [(prose(500 + size, size, name), name) for name in SYLLABLES for size in sizes]
     known.append((prose(7, 2_000) * 200, "aa"))
+    known.append((f"{prose(8, 300)} {prose(9, 20, 'bb')}", "aa"))
     texts = [*(text for text, _ in known), "the quick brown fox jumps over the lazy dog", "漢字かな"]
     judged = language.identify_languages(documents_of(spark, texts), identifier)
     rows = judged.drop("text").collect()
