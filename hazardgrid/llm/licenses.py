@@ -3,7 +3,8 @@
 Texts are read in lower case and without punctuation, and cut into sentences and lines. Any run of
 those that begins and ends with license-like wording is compared with the templates. Sets of sizes
 ``a`` and ``b`` cannot reach a coefficient above ``2 * min(a, b) / (a + b)``, so only the templates
-within a band of sizes are candidates, and a run stops growing once it outgrows them all.
+within a band of sizes are candidates. A run stops growing once it outgrows them all, or once it
+only repeats itself.
 """
 
 from collections.abc import Iterator, Sequence
@@ -96,15 +97,16 @@ class _Scanner:
         # Repeated bigrams count once, so a match may be longer than its template, but not twice.
         most_words = 2 * self._sizes.max(initial=0) / self._least_ratio
         for at, first in enumerate(edges):
+            size = -1
             for last in edges[at : at + int(most_words)]:
                 start, end = bounds[first], bounds[last + 1] - 1
                 if text_of[last] != text_of[first] or end - start > most_words:
                     break
-                distinct = set(bigrams[start:end].tolist())
-                if len(distinct) * self._least_ratio > self._sizes[-1]:
+                size, size_before = len(set(bigrams[start:end].tolist())), size
+                if size == size_before or size * self._least_ratio > self._sizes[-1]:
                     break
                 known = set(bigrams[start:end][is_known[start:end]].tolist())
-                found[text_of[first]] += self._compare(len(distinct), known, first, last)
+                found[text_of[first]] += self._compare(size, known, first, last)
         return pa.array(map(_without_overlaps, found, firsts), pa.list_(_MATCH))
 
     def _compare(self, size: int, known: set[int], first: int, last: int) -> Iterator[_Match]:

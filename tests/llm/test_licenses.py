@@ -56,6 +56,11 @@ def test_rewrapped_respelled_and_several_notices(spark):
     assert tuples(found) == [(["MIT", "LicenseRef-All-Rights-Reserved"],), (["CC-BY-SA-4.0"],)]
 
 
+def test_a_notice_that_is_repeated_throughout_a_long_text(spark):
+    found = scan_licenses(documents_of(spark, ["Released under the MIT License.\n" * 5_000]))
+    assert [match.sentence for match in found.first().license_matches] == list(range(5_000))
+
+
 @pytest.mark.parametrize("templates", [None, [], [Template("short", "a")]])
 def test_texts_without_a_license(spark, templates):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1), "My license was under the car.", "Of the.\n" * 300]
