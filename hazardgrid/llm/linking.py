@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardgrid.joins import join_large, join_summary, lookup_table, spread
+from hazardgrid.joins import join_large, join_summary, lookup_table
 from hazardgrid.operators.components import connected_components
-from hazardgrid.runtime import materialize, materialize_with
+from hazardgrid.runtime import materialize_with
 
 # Given the payloads of a tile, makes the test of one member against an array of others.
 Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
@@ -28,31 +28,65 @@ def connect_within_groups(members: DataFrame, payloads: DataFrame, compare: Comp
     ``members`` has the longs ``group`` and ``node``, and the ``load``: the share of a tile that the
     node fills, at most 1. ``payloads`` has each ``node`` with the ``payload`` that is compared.
     """
+    components, split = connect_roughly(members, payloads, compare)
+    if split is None:
+        return components
+    return connect_the_rest(split.join(components, "node", "left"), payloads, compare, components)
+
+
+def connect_roughly(
+    members: DataFrame, payloads: DataFrame, compare: Comparer
+) -> tuple[DataFrame, DataFrame | None]:
+    """The components after one tile per member, and the members of any groups that were split.
+
+    The lowest node of a split group joins each of its parts, which mostly connects them already.
+    """
+    unknown = F.lit(None).cast("long")
+    mixed, most_parts = _in_mixed_groups(members.withColumn("component", unknown))
+    parts = _in_parts(mixed, _dealt("parts"))
+    if most_parts <= 1:
+        return connected_components(_links(parts, payloads, compare)), None
+    split = mixed.where("parts > 1")
+    anchor = F.expr("array(struct(min(node) AS node, min(node) AS label)) AS anchor")
+    anchored = parts.join(lookup_table(split.groupBy("group").agg(anchor)), "group", "left")
+    tiles = anchored.selectExpr("coalesce(array_union(anchor, seats), seats) AS seats")
+    return connected_components(_links(tiles, payloads, compare)), split.select(members.columns)
+
+
+def connect_the_rest(
+    members: DataFrame, payloads: DataFrame, compare: Comparer, components: DataFrame
+) -> DataFrame:
+    """Complete the ``components``, given members with their ``component`` in them, if any.
+
+    A group that lies within one component is not looked at again, however large it is.
+    """
+    mixed, most_parts = _in_mixed_groups(members)
+    if most_parts == 0:
+        return components
+    tiles = _in_parts(mixed.where("parts = 1"), F.lit(0)).select("seats")
+    if most_parts > 1:
+        tiles = tiles.union(_tiles_for_strays(mixed.where("parts > 1")))
+    links = _links(tiles, payloads, compare)
+    return connected_components(links.union(components.toDF("src", "dst")))
+
+
+def _in_mixed_groups(members: DataFrame) -> tuple[DataFrame, int]:
+    """The members of groups not yet connected, with the ``parts`` that each needs; and the most."""
+    is_connected = "count(*) = 1 OR count(component) = count(*) AND min(component) = max(component)"
     groups = (
         members.groupBy("group")
-        .agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("parts"))
-        .where("size > 1")
-        .drop("size")
+        .agg(F.expr(is_connected).alias("is_connected"), F.ceil(F.sum("load")).alias("parts"))
+        .where("NOT is_connected")
+        .select("group", "parts")
     )
-    parts, figures = materialize_with(
-        _in_parts(join_summary(members, groups.hint("merge"), ["group"]), _dealt("parts"), "parts"),
-        most="coalesce(max(parts), 0)",
+    mixed, figures = materialize_with(
+        join_summary(members, groups.hint("merge"), ["group"]), parts="coalesce(max(parts), 0)"
     )
-    if figures["most"] <= 1:
-        return connected_components(_links(parts, payloads, compare))
-
-    # The lowest node of a large group joins each of its parts, which mostly connects them already.
-    large = parts.where("parts > 1")
-    anchors = large.groupBy("group").agg(F.min(F.col("seats")[0]).alias("anchor"))
-    anchored = large.join(anchors, "group").selectExpr("array_union(array(anchor), seats) AS seats")
-    tiles = parts.where("parts <= 1").select("seats").union(anchored)
-    components = connected_components(_links(tiles, payloads, compare))
-
-    tiles, figures = materialize_with(_tiles_for_strays(large, components), tiles="count(*)")
-    if figures["tiles"] == 0:
-        return components
-    links = _links(tiles, payloads, compare, components)
-    return connected_components(links.union(components.toDF("src", "dst")))
+    return mixed, figures["parts"]
+
+
+def _label() -> Column:
+    return F.coalesce("component", "node").alias("label")
 
 
 def _dealt(parts: str) -> Column:
@@ -61,38 +95,32 @@ def _dealt(parts: str) -> Column:
 
 def _in_parts(members: DataFrame, part: Column, *carried: str) -> DataFrame:
     """One row per ``part`` of a group, with its members as sorted ``seats``."""
-    seats = F.sort_array(F.collect_list(F.struct("node", "load")))
-    return members.groupBy("group", part.alias("part"), *carried).agg(seats.alias("seats"))
-
+    seats = F.sort_array(F.collect_list(F.struct("node", _label())))
+    # The rows may still lie by group from the join before, which would put a large one in one task.
+    dealt = members.withColumn("part", part).repartition("group", "part")
+    return dealt.groupBy("group", "part", *carried).agg(seats.alias("seats"))
 
-def _labelled(rows: DataFrame, components: DataFrame | None) -> DataFrame:
-    """Add each node's ``label``: its component, or the node itself if it is in none."""
-    if components is None:
-        return rows.withColumn("label", F.col("node"))
-    known = rows.join(components, "node", "left")
-    return known.withColumn("label", F.coalesce("component", "node")).drop("component")
 
-
-def _tiles_for_strays(parts: DataFrame, components: DataFrame) -> DataFrame:
+def _tiles_for_strays(members: DataFrame) -> DataFrame:
     """Tiles in which each member outside its group's largest component meets every other one.
 
     The strays fill a group's first parts and the rest its later ones. Each part then shares a tile
     with each part of strays up to itself.
     """
-    members = materialize(_labelled(parts.select("group", F.inline("seats")), components))
     groups = (
-        members.groupBy("group", "label")
-        .agg(F.sum(F.col("load").cast("decimal(20, 9)")).alias("load"))
+        members.select("group", _label(), "load")
+        .hint("rebalance")
+        .groupBy("group", "label")
+        .agg(F.sum("load").alias("load"))
         .groupBy("group")
         .agg(
-            F.expr("max_by(label, struct(load, label)) AS largest"),
-            F.expr("cast(ceil(max(load)) AS long) AS settled_parts"),
-            F.expr("cast(ceil(sum(load) - max(load)) AS long) AS stray_parts"),
+            F.expr("max_by(label, load) AS largest"),
+            F.expr("ceil(max(load)) AS settled_parts"),
+            F.expr("greatest(ceil(sum(load) - max(load)), 1) AS stray_parts"),
         )
-        .where("stray_parts > 0")
     )
     settled_part = F.col("stray_parts") + _dealt("settled_parts")
-    part = F.when(F.col("label") == F.col("largest"), settled_part).otherwise(_dealt("stray_parts"))
+    part = F.when(_label() == F.col("largest"), settled_part).otherwise(_dealt("stray_parts"))
     parts = _in_parts(members.join(lookup_table(groups), "group"), part, "stray_parts")
     strays = parts.selectExpr("group", "part AS partner", "seats AS stray_seats")
     partner = F.expr("explode(sequence(0, least(part, stray_parts - 1))) AS partner")
@@ -100,15 +128,14 @@ def _tiles_for_strays(parts: DataFrame, components: DataFrame) -> DataFrame:
     return meetings.selectExpr("array_union(stray_seats, seats) AS seats")
 
 
-def _links(
-    tiles: DataFrame, payloads: DataFrame, compare: Comparer, components: DataFrame | None = None
-) -> DataFrame:
+def _links(tiles: DataFrame, payloads: DataFrame, compare: Comparer) -> DataFrame:
     """Links ``src``, ``dst`` that span the similar members of each tile. Equal tiles count once."""
     seats = (
-        tiles.select(F.col("seats.node").alias("nodes"))
+        tiles.select("seats")
         .distinct()
-        .select(F.xxhash64("nodes").alias("tile"), "nodes")
-        .select("tile", F.posexplode("nodes").alias("seat", "node"))
+        .withColumn("tile", F.xxhash64("seats"))
+        .select("tile", F.posexplode("seats").alias("seat", "member"))
+        .select("tile", "seat", "member.*")
     )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,8 +149,8 @@ def _links(
             yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 2).T), ["src", "dst"])
 
     return (
-        payloads.join(lookup_table(_labelled(seats, components)), "node")
-        .transform(spread, "tile")
+        payloads.join(lookup_table(seats), "node")
+        .repartition("tile")
         .sortWithinPartitions("tile", "seat")
         .select("tile", "label", "payload")
         .mapInArrow(link, "src long, dst long")

@@ -79,18 +79,19 @@ def test_signatures_within_the_pigeonhole_bound_always_meet(spark):
     assert near_duplicates.hamming_components(signatures, 2 * chunks - 2).isEmpty()
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    tiles, for_strays = [], linking._tiles_for_strays
+def test_a_crowd_of_near_copies_takes_a_few_seats_per_document(spark, monkeypatch):
+    seats, links = [], linking._links
 
-    def counting(*tables):
-        tiles.append(for_strays(*tables))
-        return tiles[-1]
+    def counting(tiles, *others):
+        seats.append(tiles.selectExpr("sum(size(seats))", "max(size(seats))").first())
+        return links(tiles, *others)
 
-    monkeypatch.setattr(linking, "_tiles_for_strays", counting)
+    monkeypatch.setattr(linking, "_links", counting)
     crowd = documents_of(spark, [f"{numbered_words(0, 200)} {key}" for key in range(1_500)])
     found = find_near_duplicates(crowd, tile_rows=100)
     assert tuples(found.groupBy("component_id").count()) == [(0, 1_500)]
-    assert [each.count() for each in tiles] == [0, 0]
+    (by_signature, _), (by_text, fullest) = seats
+    assert by_signature < near_duplicates.CHUNKS * 1_500 and by_text < 1_600 and fullest < 150
 
 
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
