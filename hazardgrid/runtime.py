@@ -57,6 +57,11 @@ def session_copy(spark: SparkSession) -> SparkSession:
     return copy
 
 
+def run_by(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, such that whatever is built on them runs with the settings of ``session``."""
+    return small_table(session, [], rows.schema).union(rows)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

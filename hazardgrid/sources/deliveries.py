@@ -17,7 +17,7 @@ from hazardgrid.config import DELIVERY_HEADERS, DELIVERY_PREFIX, DELIVERY_SUFFIX
 from hazardgrid.functions.csv import csv_fields, unquoted
 from hazardgrid.functions.text import is_blank
 from hazardgrid.joins import broadcast_if_small
-from hazardgrid.runtime import materialize_with, session_copy, small_table, with_costly_columns
+from hazardgrid.runtime import materialize_with, run_by, session_copy, with_costly_columns
 from hazardgrid.sources.files import file_stream
 
 logger = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     if fixed.conf.get(_MIN_SPLITS, None) is None:
         fixed.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
     lines = number_lines(_with_origin(fixed.read.text(folder, pathGlobFilter=pattern)))
-    return small_table(spark, [], lines.schema).union(lines)
+    return run_by(spark, lines)
 
 
 def stream_lines(spark: SparkSession, folder: str, pattern: str, **options: str) -> DataFrame:
