@@ -18,7 +18,7 @@ WINDOW = 320
 MARGIN = 24
 
 # The network's state for so many windows stays in the processor's cache.
-_WINDOWS_AT_ONCE = 500
+_WINDOWS_AT_ONCE = 900
 
 # Scores become whole numbers, with room in their lowest bits for the tag that they came from.
 _RESOLUTION = 256
@@ -91,29 +91,36 @@ def _forward(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each tag's best predecessor at each position, and each window's final scores.
 
-    A text starts outside any span, and that is also the first guess for the windows within it.
+    A text starts outside any span. Paths soon forget how they began, so the last few positions of a
+    window nearly always tell the state in which the next one will be entered.
     """
-    pointers = np.empty(scores.shape, np.uint8)
-    entering, finals = np.zeros((2, *scores.shape[1:]), np.int32)
-    entering[1:] = -(2**28)
-    if continues[0]:
-        entering[:, 0] = before
+    pointers, finals = np.empty(scores.shape, np.uint8), np.empty(scores.shape[1:], np.int32)
+    outside = np.zeros_like(finals)
+    outside[1:] = -(2**28)
+    _, guesses = _viterbi(scores[-MARGIN:], moves, outside)
+    entering = np.where(continues, np.column_stack([before, guesses[:, :-1]]), outside)
 
     def advance(chosen: np.ndarray, state: np.ndarray) -> np.ndarray:
-        own = scores.take(chosen, axis=2)
-        came_from = np.empty(own.shape, np.uint8)
-        for position, score in enumerate(own):
-            best = (state[:, None] + moves).max(axis=0)
-            came_from[position] = best & (MAX_TAGS - 1)
-            state = (best & -MAX_TAGS) + score
-        pointers[:, :, chosen] = came_from
-        finals[:, chosen] = state = state - state.max(axis=0)
-        return state
+        chosen = slice(None) if len(chosen) == len(continues) else chosen
+        pointers[:, :, chosen], finals[:, chosen] = _viterbi(scores[:, :, chosen], moves, state)
+        return finals[:, chosen]
 
     _reconcile(advance, entering, continues)
     return pointers, finals
 
 
+def _viterbi(
+    scores: np.ndarray, moves: np.ndarray, state: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    pointers = np.empty(scores.shape, np.uint8)
+    for position, score in enumerate(scores):
+        state = (state[:, None] + moves).max(axis=0)
+        pointers[position] = state
+        state &= -MAX_TAGS
+        state += score
+    return pointers & (MAX_TAGS - 1), state - state.max(axis=0)
+
+
 def _reconcile(
     run: Callable[[np.ndarray, np.ndarray], np.ndarray], entering: np.ndarray, continues: np.ndarray
 ) -> None:
@@ -127,4 +134,6 @@ def _reconcile(
 
 
 def _whole(scores: np.ndarray) -> np.ndarray:
-    return np.rint(scores * _RESOLUTION).astype(np.int32) * MAX_TAGS
+    whole = np.multiply(scores, _RESOLUTION, out=np.empty(scores.shape, np.int32), casting="unsafe")
+    whole *= MAX_TAGS
+    return whole

@@ -47,8 +47,9 @@ def tag_scores(network: Network, symbols: np.ndarray) -> np.ndarray:
     """The score of every tag at every position of sequences of equal length."""
     scores = np.empty((len(symbols), len(network.bias), symbols.shape[1]), network.bias.dtype)
     scores[:] = network.bias[:, None]
+    ahead, back = both = np.empty((2, *scores.shape[1:]), scores.dtype)
     for position, (_, _, _, hidden) in enumerate(_run(network, symbols)):
-        ahead, back = network.outputs @ hidden
+        np.matmul(network.outputs, hidden, out=both)
         scores[position] += ahead
         scores[-1 - position] += back
     return scores
@@ -100,6 +101,8 @@ def loss_and_gradient(
     """The negative log-likelihood of the tags per sequence, and its slope along every weight."""
     trace = [[array.copy() for array in state] for state in _run(network, symbols)]
     inputs, gates, cells, hiddens = map(np.stack, zip(*trace))
+    size = hiddens.shape[2]
+    inputs[0, :, :size], inputs[1:, :, :size] = 0, hiddens[:-1]
     both = network.outputs @ hiddens
     scores = both[:, 0] + both[::-1, 1] + network.bias[:, None]
     loss, by_score, by_transition = _crf_loss(scores, network.transitions, tags)
@@ -107,7 +110,6 @@ def loss_and_gradient(
     by_output = np.stack([by_score, by_score[::-1]], axis=1)
     by_hidden = network.outputs.transpose(0, 2, 1) @ by_output
     by_gate = _back_through_time(network, gates, cells, by_hidden)
-    size = hiddens.shape[2]
     by_input = network.gates[:, :, size:-1].transpose(0, 2, 1) @ by_gate
     by_character = (by_input[:, 0] + by_input[::-1, 1]).transpose(1, 0, 2)
     return loss, Network(
@@ -122,16 +124,17 @@ def loss_and_gradient(
 def _run(network: Network, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """The inputs, gates, cell and hidden state after each step, in arrays that are reused.
 
-    Their first axis is the direction: one reads from the first position and one from the last.
+    Their first axis is the direction: one reads from the first position and one from the last. The
+    hidden state is kept in the inputs, where the next step reads it.
     """
     size, width, kind = network.outputs.shape[2], symbols.shape[1], network.gates.dtype
     inputs = np.ones((2, network.gates.shape[2], width), kind)
     gates = np.empty((2, 4 * size, width), kind)
-    cell, hidden = np.zeros((2, 2, size, width), kind)
+    cell, hidden = np.zeros((2, size, width), kind), inputs[:, :size]
+    hidden[:] = 0
     opening, (admit, keep, show, candidate) = gates[:, : 3 * size], np.split(gates, 4, axis=1)
     zero, one = kind.type(0), kind.type(1)
     for ahead, back in zip(symbols, symbols[::-1]):
-        inputs[:, :size] = hidden
         network.embeddings.take(ahead, axis=1, out=inputs[0, size:-1], mode="wrap")
         network.embeddings.take(back, axis=1, out=inputs[1, size:-1], mode="wrap")
         np.matmul(network.gates, inputs, out=gates)
