@@ -30,7 +30,7 @@ _SUPPORTED_NORMALIZERS = (
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 # Besides marks, these are normalised by their neighbours: capital sigma and conjoining Hangul.
-_DEPENDS_ON_NEIGHBOURS = re.compile("[Σᄀ-ᇿ]")
+_DEPENDS_ON_NEIGHBOURS = re.compile("[Σ\u1100-\u11ff]")
 
 
 class Splitter(Protocol):

@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "  two  spaces   and\ttabs\n\n",
     "It's 12345, isn't it?!... WE'LL see",
     "é Å ΟΔΟΣ İstanbul ǅ ﬁ 각 ß",
-    "漢字かな 😀👩‍👩‍👧 \U0010fffd \U0001e4d0",
-    "\x00nul\x1c\x85\xa0 　 ﻿�￿",
+    "漢字かな 😀👩\u200d👩\u200d👧 \U0010fffd \U0001e4d0",
+    "\x00nul\x1c\x85\xa0\u2028\u3000 \ufeff\ufffd\uffff",
     "<|endoftext|>x<|startoftext|> <|ENDOFTEXT|> <s></s><unk> <0x41> ▁mark▁",
     " " * 70 + "x" + "=" * 300,
     "again\nagain\nagain\n \n \nagain",

@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, documents_of, prose, table_of, with_clas
 from tests.support import assert_same_rows, tuples
 
 TOKENIZERS = [queries.WORD_TOKENIZER, "byte_bpe_50k.json", queries.PIECE_MODEL]
-FRAGMENTS = st.sampled_from([*"aZ1 '\n.Σİ́\xa0\x1f", "'s", "'LL", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*"aZ1 '\n.Σİ\u0301\xa0\x1f", "'s", "'LL", "<|endoftext|>"])
 
 
 def library_count(name):
