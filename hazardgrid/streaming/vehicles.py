@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hazardgrid.functions import clock
+from hazardgrid.joins import lookup_table
 from hazardgrid.operators.cleaning import assign_cells, clean_accidents, filter_bounds, timed
 from hazardgrid.operators.fleet import VISITS, risky_area_visits
 from hazardgrid.operators.spacetime import FRESH_ACCIDENT_SECONDS, vehicles_near_accidents
@@ -65,10 +66,12 @@ class RiskyAreaVisits(StreamingJob):
         entered = _place("entered_at", "first_ping_id")
         left = _place("last_seen_at", "last_ping_id")
         close_days = days_of(new_fixes, "pinged_at", margin=TRIP_GAP_SECONDS)
-        reached = _meeting(self._visits.rows(close_days, before=batch_id), entered, left, touched)
-        stretches = materialize(_merged(touched.union(reached.select("vehicle_id", entered, left))))
+        close_visits = self._visits.rows(close_days, before=batch_id)
+        reached = _meeting(close_visits, entered, left, _by_day(touched))
+        stretches = _by_day(_merged(touched.union(reached.select("vehicle_id", entered, left))))
 
-        days, pinged = days_of(stretches, "start.time", "end.time"), _place("pinged_at", "ping_id")
+        days = {day for (day,) in stretches.select("day").distinct().collect()}
+        pinged = _place("pinged_at", "ping_id")
         outdated = _meeting(self._visits.rows(days, before=batch_id), entered, entered, stretches)
         fixes = _meeting(self._fixes.rows(days, before=batch_id + 1), pinged, pinged, stretches)
         self._visits.replace(outdated, risky_area_visits(assign_cells(fixes), self._grid), batch_id)
@@ -120,14 +123,19 @@ def _store_new_fixes(fixes: History, pings: DataFrame, batch_id: int) -> DataFra
     return new_fixes
 
 
+def _by_day(stretches: DataFrame) -> DataFrame:
+    """Stretches, ready to be looked up by their ``vehicle`` and any ``day`` that they touch."""
+    day = F.explode(day_numbers("start.time", "end.time")).alias("day")
+    return lookup_table(stretches.withColumnRenamed("vehicle_id", "vehicle").select("*", day))
+
+
 def _meeting(rows: DataFrame, first: Column, last: Column, stretches: DataFrame) -> DataFrame:
     """The rows whose places overlap a stretch of their vehicle, once for each day that they do."""
-    daily = stretches.withColumn("day", F.explode(day_numbers("start.time", "end.time")))
     overlaps = "vehicle_id = vehicle AND own_day = day AND last >= start AND first <= end"
     return (
         rows.withColumns({"first": first, "last": last})
         .withColumn("own_day", F.explode(day_numbers("first.time", "last.time")))
-        .join(daily.withColumnRenamed("vehicle_id", "vehicle"), F.expr(overlaps), "left_semi")
+        .join(stretches, F.expr(overlaps), "left_semi")
         .select(rows.columns)
     )
 

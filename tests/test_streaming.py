@@ -4,11 +4,13 @@ import os
 import random
 import re
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hazardgrid.plans import publishing, streams
+from hazardgrid.operators.fleet import risky_area_visits
+from hazardgrid.plans import inputs, publishing, streams
 from hazardgrid.schemas import TEXT_FIELDS
 from hazardgrid.sources.partitions import PartitionedTable
 from hazardgrid.sources.tables import stream_table
@@ -208,3 +210,19 @@ def test_late_pings_join_and_split_visits(spark, tmp_path):
     assert visits_after(inside, *track) == [(0, 25), (15_600, 24)]
     assert visits_after(inside, 15_000, 600) == [(0, 50)]
     assert visits_after(outside, 6001) == [(0, 11), (6600, 39)]
+
+
+def test_visits_across_midnights_and_weeks_from_pings_in_any_order(spark, tmp_path):
+    draw, grid = random.Random(6), grid_of(spark, {(2500, 12100): 1})
+    seconds = accumulate(draw.choices([0, 300, 600, 601, 90_000], [9, 50, 200, 1, 0.5], k=3_000))
+    pings = [
+        {"vehicle_id": 1, "pinged_at": after(at), "lat": 25.0 - (draw.random() < 0.004), "lng": 121}
+        for at in seconds
+    ]
+    pings = draw.sample(numbered(pings, "ping_id"), k=len(pings))
+    for delivery in (pings[40:], pings[3:50], pings[:5]):
+        add_file(tmp_path, "fleet_pings", delivery)
+        stream = stream_table(spark, str(tmp_path), "fleet_pings")
+        visits = RiskyAreaVisits(stream, grid, f"{tmp_path}/job").catch_up()
+    at_once = risky_area_visits(inputs.fixes(spark, str(tmp_path)), grid)
+    assert_same_rows(tuples(visits), tuples(at_once.select(visits.columns)))
