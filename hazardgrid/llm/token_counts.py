@@ -86,7 +86,7 @@ def count_tokens(
 
 
 def _stored(rows: DataFrame) -> DataFrame:
-    """Keep short rows in the shared folder as Parquet, at a sixth of a checkpoint's size."""
+    """Keep short rows in the shared folder as Parquet, which is far smaller than a checkpoint."""
     folder = output_folder(rows.sparkSession, None)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
