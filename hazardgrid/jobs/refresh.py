@@ -80,16 +80,17 @@ def publish_grid(accidents: DataFrame, results_dir: str) -> DataFrame:
     return grid
 
 
-def report_run(records: DataFrame, report_dir: str) -> DataFrame:
+def report_run(records: DataFrame, folder: str) -> DataFrame:
     """Store a run's totals and its 25 busiest cities, and return ``summaries.run_report``."""
     spark = records.sparkSession
     count_cells = partial(summaries.cells_and_tally, clean_accidents(records), ["city"])
     (cells, tally), raw_records = concurrently(spark, [count_cells, records.count])
-    busiest = tally.cities().limit(_CITIES_IN_REPORT)
-    store_cities = partial(results.BUSIEST_CITIES_CSV.write, busiest, report_dir)
-    grid, _ = concurrently(spark, [partial(score_cells, cells), store_cities])
-    stored = results.RUN_TOTALS_CSV.write(summaries.run_totals(grid, raw_records), report_dir)
-    return summaries.run_report(grid, stored)
+    report = {
+        results.RUN_TOTALS_CSV: summaries.run_totals(cells, raw_records),
+        results.BUSIEST_CITIES_CSV: tally.cities().limit(_CITIES_IN_REPORT),
+    }
+    grid, totals, _ = concurrently(spark, [partial(score_cells, cells), *_writes(report, folder)])
+    return summaries.run_report(grid, totals)
 
 
 def log_top_lists(grid: DataFrame, cities: DataFrame) -> None:
