@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardgrid.llm import language, mixing, near_duplicates, personal_data, pieces, queries
+from hazardgrid.llm.batches import in_small_batches
 from hazardgrid.llm.columns import or_empty, with_fields, word_count
 from hazardgrid.llm.weak_labels import planted_examples
 from hazardgrid.runtime import output_folder
@@ -22,7 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the labelled documents. Null texts and texts without a letter are
     rejected, and so is everything if no document is labelled. Repeated rows stay or go together.
     """
-    judged = language.identify_languages(docs, language.train_identifier(docs))
+    documents = _documents(docs)
+    judged = language.identify_languages(documents, language.train_identifier(documents))
     known = judged.where("NOT rejected").withColumn("lang", F.coalesce("lang", "lang_pred"))
     return known.select(COLUMNS)
 
@@ -32,8 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A repeated row stays once. Documents without a word or without an id all stay.
     """
-    documents = docs.select(COLUMNS)
-    return near_duplicates.drop_near_duplicates(documents, shingle_words=5, similarity=0.8)
+    return near_duplicates.drop_near_duplicates(_documents(docs), shingle_words=5, similarity=0.8)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Every row stays. One without such data, or with a null or empty text, stays exactly as it is.
     """
     model = personal_data.train_span_tagger(planted_examples(docs))
-    measured = docs.select(*COLUMNS, F.length("text").alias("length_before"))
+    measured = _documents(docs).withColumn("length_before", F.length("text"))
     n_chars = F.expr("if(length(text) <=> length_before, n_chars, length(text))")
     redacted = personal_data.redact_personal_data(measured, model)
     return redacted.withColumn("n_chars", n_chars).select(COLUMNS)
@@ -65,7 +66,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null or empty text has no ids, and counts as ``lossless``.
     """
     model = pieces.load_model(queries.tokenizer_path(queries.PIECE_MODEL))
-    return with_fields(docs, pieces.round_trip("text", model)).select(
+    return with_fields(_documents(docs), pieces.round_trip("text", model)).select(
         "doc_id",
         "lang",
         "source",
@@ -96,3 +97,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def _documents(docs: DataFrame) -> DataFrame:
+    return in_small_batches(docs.select(COLUMNS))

@@ -6,17 +6,30 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardgrid.llm.columns import or_empty
+from hazardgrid.runtime import run_by, session_copy
 
 # Working arrays take some tens of bytes per byte of text, so a slice needs under 100 MB.
 SLICE_SIZE = 1 << 20
+_BATCH_BYTES = 3_000_000
 
 SliceFunction = Callable[[pa.Array], pa.Array]
 
 
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """The same rows, in a session of their own that hands Python a few megabytes at a time.
+
+    By default Spark hands over 10,000 rows, and keeps several copies of them outside the heap. With
+    documents, that is hundreds of megabytes per task. The caller's session is not changed.
+    """
+    session = session_copy(documents.sparkSession)
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+    return run_by(session, documents)
+
+
 def over_slices(prepare: Callable[[], SliceFunction], values: Column, returns: str) -> Column:
     """A column computed from texts or lists by the function that ``prepare`` makes once per task.
 
@@ -28,7 +41,10 @@ def over_slices(prepare: Callable[[], SliceFunction], values: Column, returns: s
         function = None
         for batch in batches:
             function = function or prepare()
-            yield from map(function, slices(batch))
+            for part in slices(batch):
+                yield function(part)
+                # Arrow would hold on to its freed working memory for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
 

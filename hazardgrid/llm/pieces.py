@@ -27,12 +27,12 @@ from hazardgrid.llm.batches import cut, from_raw_bytes, over_slices, over_texts,
 # How a model writes a space.
 _SPACE_MARK = "▁"
 
-# Each task remembers this many encoded fragments of up to this length, and as many checked pairs.
-_REMEMBERED = 1 << 18
-_REMEMBERED_LENGTH = 64
+# Each task remembers the ids of so many bytes of distinct fragments, and so many checked pairs.
+_REMEMBERED_BYTES = 4 << 20
+_REMEMBERED_PAIRS = 1 << 17
 
 # A model that normalises, trims or segments in another way encodes this text differently.
-_PROBE = "  Unmistakably  ﬁne Ｗords,\té 1234\n\U0010fffd "
+_PROBE = "  Unmistakably  ﬁne Ｗords,\te\u0301 1234\n\U0010fffd "
 
 
 @dataclass(frozen=True)
@@ -120,17 +120,20 @@ class Encoder:
         self._never_joined[spelled[:-1], spelled[1:]] = False
         self._never_joined[:, 0x80:0xC0] = False
 
-        self._are_compatible = lru_cache(_REMEMBERED)(self._merge_to_themselves)
-        self._remembered_ids = lru_cache(_REMEMBERED)(self._packed_ids)
+        self._are_compatible = lru_cache(_REMEMBERED_PAIRS)(self._merge_to_themselves)
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         fragments = self.fragments(texts)
-        distinct = fragments.flatten().dictionary_encode()
-        packed = [
-            self._packed_ids(part) if len(part) > _REMEMBERED_LENGTH else self._remembered_ids(part)
-            for part in strings(distinct.dictionary)
-        ]
-        ids, offsets = raw_bytes(pa.array(packed, pa.binary()).take(distinct.indices))
+        known = len(self._known)
+        numbered = pa.concat_arrays([self._known, fragments.flatten()]).dictionary_encode()
+        new_ids = map(self._packed_ids, strings(numbered.dictionary[known:]))
+        packed = pa.concat_arrays([self._known_ids, pa.array(new_ids, pa.binary())])
+        # Frequent fragments turn up early, so it is the later half that makes room.
+        kept = len(packed) if numbered.dictionary.nbytes <= _REMEMBERED_BYTES else known // 2
+        self._known, self._known_ids = numbered.dictionary[:kept], packed[:kept]
+
+        ids, offsets = raw_bytes(packed.take(numbered.indices[known:]))
         return pa.ListArray.from_arrays(offsets[fragments.offsets] // 4, ids.view(np.int32))
 
     def fragments(self, texts: pa.Array) -> pa.ListArray:
@@ -218,4 +221,4 @@ class Decoder:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped])
+            return pa.array([re.sub("[\udc80-\udcff]", "\ufffd", text) for text in escaped])
