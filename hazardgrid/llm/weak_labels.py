@@ -17,7 +17,7 @@ from hazardgrid.llm.batches import over_texts, strings
 from hazardgrid.llm.span_patterns import Span
 
 # Formats of made-up values. In them # is a digit, {n} a number up to 255, {w} a word, {d} a domain,
-# {h} a run of hexadecimal digits and {k} a run of letters and digits.
+# {h} a run of hexadecimal digits, {k} one of letters and digits, and {K} that in capitals.
 _FORMATS = {
     "email": (
         "{w}@{d}",
@@ -45,7 +45,7 @@ _FORMATS = {
         "(###) ###-####",
         "###-###-####",
     ),
-    "secret": ("{h}", "{h}", "{k}", "{w}_{k}"),
+    "secret": ("{h}", "{h}", "{k}", "{K}", "{w}_{k}"),
 }
 _LOOK_ALIKES = (
     "{n}",
@@ -151,9 +151,10 @@ def _fill(form: str, words: list[str], generator: random.Random) -> str:
                 host = generator.choice(["{w}", "{w}", "{w}.{w}", "{w}#.{w}", "{w}-{w}"])
                 return f"{_fill(host, words, generator)}.{generator.choice(_ENDINGS)}"
             case "{h}":
-                return generator.randbytes(generator.randint(12, 22)).hex()
+                return generator.randbytes(generator.randint(8, 22)).hex()
         alphabet = string.ascii_letters + 2 * string.digits
-        return "".join(generator.choices(alphabet, k=generator.randint(20, 36)))
+        key = "".join(generator.choices(alphabet, k=generator.randint(18, 36)))
+        return key.upper() if field[0] == "{K}" else key
 
     return re.sub(r"#|\{\w\}", value_of, form)
 
