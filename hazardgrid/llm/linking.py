@@ -16,58 +16,48 @@ from pyspark.sql import functions as F
 
 from hazardgrid.joins import join_large, join_summary, lookup_table
 from hazardgrid.operators.components import connected_components
-from hazardgrid.runtime import materialize_with
+from hazardgrid.runtime import materialize, materialize_with
 
 # Given the payloads of a tile, makes the test of one member against an array of others.
 Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def connect_within_groups(members: DataFrame, payloads: DataFrame, compare: Comparer) -> DataFrame:
+def connect_within_groups(
+    members: DataFrame, payloads: DataFrame, compare: Comparer, known: DataFrame | None = None
+) -> DataFrame:
     """The ``component`` of each ``node`` that is similar to another member of one of its groups.
 
     ``members`` has the longs ``group`` and ``node``, and the ``load``: the share of a tile that the
     node fills, at most 1. ``payloads`` has each ``node`` with the ``payload`` that is compared.
+
+    To build on ``known`` components, give the members their ``component`` too, or null. A group
+    that lies within one component is not looked at again, however large it is.
     """
-    components, split = connect_roughly(members, payloads, compare)
+    known, split = connect_roughly(members, payloads, compare, known)
     if split is None:
-        return components
-    return connect_the_rest(split.join(components, "node", "left"), payloads, compare, components)
+        return known
+    mixed, most_parts = _in_mixed_groups(split.join(known, "node", "left"))
+    if most_parts == 0:
+        return known
+    return _connected(_links(_tiles_for_strays(mixed), payloads, compare), known)
 
 
 def connect_roughly(
-    members: DataFrame, payloads: DataFrame, compare: Comparer
+    members: DataFrame, payloads: DataFrame, compare: Comparer, known: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The components after one tile per member, and the members of any groups that were split.
-
-    The lowest node of a split group joins each of its parts, which mostly connects them already.
-    """
-    unknown = F.lit(None).cast("long")
-    mixed, most_parts = _in_mixed_groups(members.withColumn("component", unknown))
-    parts = _in_parts(mixed, _dealt("parts"))
-    if most_parts <= 1:
-        return connected_components(_links(parts, payloads, compare)), None
-    split = mixed.where("parts > 1")
-    anchor = F.expr("array(struct(min(node) AS node, min(node) AS label)) AS anchor")
-    anchored = parts.join(lookup_table(split.groupBy("group").agg(anchor)), "group", "left")
-    tiles = anchored.selectExpr("coalesce(array_union(anchor, seats), seats) AS seats")
-    return connected_components(_links(tiles, payloads, compare)), split.select(members.columns)
-
-
-def connect_the_rest(
-    members: DataFrame, payloads: DataFrame, compare: Comparer, components: DataFrame
-) -> DataFrame:
-    """Complete the ``components``, given members with their ``component`` in them, if any.
-
-    A group that lies within one component is not looked at again, however large it is.
-    """
+    """The components after at most one tile per member, and the members of any split groups."""
+    if known is None:
+        members = members.withColumn("component", F.lit(None).cast("long"))
     mixed, most_parts = _in_mixed_groups(members)
-    if most_parts == 0:
-        return components
-    tiles = _in_parts(mixed.where("parts = 1"), F.lit(0)).select("seats")
+    tiles, split = _in_parts(mixed.where("parts = 1"), F.lit(0)).select("seats"), None
     if most_parts > 1:
-        tiles = tiles.union(_tiles_for_strays(mixed.where("parts > 1")))
-    links = _links(tiles, payloads, compare)
-    return connected_components(links.union(components.toDF("src", "dst")))
+        tiles = tiles.union(_anchored_tiles(mixed.where("parts > 1")))
+        split = mixed.where("parts > 1").select("group", "node", "load")
+    return _connected(_links(tiles, payloads, compare), known), split
+
+
+def _connected(links: DataFrame, known: DataFrame | None) -> DataFrame:
+    return connected_components(links if known is None else links.union(known))
 
 
 def _in_mixed_groups(members: DataFrame) -> tuple[DataFrame, int]:
@@ -101,6 +91,21 @@ def _in_parts(members: DataFrame, part: Column, *carried: str) -> DataFrame:
     return dealt.groupBy("group", "part", *carried).agg(seats.alias("seats"))
 
 
+def _anchored_tiles(members: DataFrame) -> DataFrame:
+    """Tiles with one member of each of a group's components. That of the largest is in them all."""
+    envoys = materialize(
+        members.groupBy("group", _label().alias("component")).agg(
+            F.min("node").alias("node"), F.max("load").alias("load"), F.count("*").alias("size")
+        )
+    )
+    groups = envoys.groupBy("group").agg(
+        F.expr("min_by(struct(node, component AS label), struct(-size, node)) AS anchor"),
+        F.expr("ceil(sum(load)) AS parts"),
+    )
+    parts = _in_parts(envoys.join(lookup_table(groups), "group"), _dealt("parts"), "anchor")
+    return parts.selectExpr("array_union(array(anchor), seats) AS seats")
+
+
 def _tiles_for_strays(members: DataFrame) -> DataFrame:
     """Tiles in which each member outside its group's largest component meets every other one.
 
@@ -108,9 +113,7 @@ def _tiles_for_strays(members: DataFrame) -> DataFrame:
     with each part of strays up to itself.
     """
     groups = (
-        members.select("group", _label(), "load")
-        .hint("rebalance")
-        .groupBy("group", "label")
+        members.groupBy("group", _label())
         .agg(F.sum("load").alias("load"))
         .groupBy("group")
         .agg(

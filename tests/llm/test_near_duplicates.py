@@ -90,7 +90,8 @@ def test_a_crowd_of_near_copies_takes_a_few_seats_per_document(spark, monkeypatc
     crowd = documents_of(spark, [f"{numbered_words(0, 200)} {key}" for key in range(1_500)])
     found = find_near_duplicates(crowd, tile_rows=100)
     assert tuples(found.groupBy("component_id").count()) == [(0, 1_500)]
-    (by_signature, _), (by_text, fullest) = seats
+    (by_signature, _), (with_an_error, _), (by_text, fullest) = seats
+    assert with_an_error is None
     assert by_signature < near_duplicates.CHUNKS * 1_500 and by_text < 1_600 and fullest < 150
 
 
