@@ -14,46 +14,68 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardgrid.joins import join_large, join_summary, lookup_table
+from hazardgrid.joins import broadcast_if_small, join_large, join_summary, lookup_table
 from hazardgrid.operators.components import connected_components
 from hazardgrid.runtime import materialize, materialize_with
 
 # Given the payloads of a tile, makes the test of one member against an array of others.
 Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
+# Given members and the known components, makes smaller groups that part no two similar members.
+Regrouper = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def connect_within_groups(
-    members: DataFrame, payloads: DataFrame, compare: Comparer, known: DataFrame | None = None
+    members: DataFrame,
+    payloads: DataFrame,
+    compare: Comparer,
+    known: DataFrame | None = None,
+    regroup: Regrouper | None = None,
 ) -> DataFrame:
     """The ``component`` of each ``node`` that is similar to another member of one of its groups.
 
     ``members`` has the longs ``group`` and ``node``, and the ``load``: the share of a tile that the
-    node fills, at most 1. ``payloads`` has each ``node`` with the ``payload`` that is compared.
+    node fills, at most 1. It may have a ``rank``, lowest for the nodes likeliest to be similar to
+    the others. ``payloads`` has each ``node`` with the ``payload`` that is compared.
 
     To build on ``known`` components, give the members their ``component`` too, or null. A group
     that lies within one component is not looked at again, however large it is.
+
+    A group with more than a tile of strays costs the square of their number, so it is handed to
+    ``regroup`` first.
     """
-    known, split = connect_roughly(members, payloads, compare, known)
-    if split is None:
-        return known
-    mixed, most_parts = _in_mixed_groups(split.join(known, "node", "left"))
+    mixed, most_parts = _in_mixed_groups(members)
+    tiles, large = _tiles_for_small_groups(mixed), mixed.where("parts > 1")
+    if most_parts <= 1:
+        return _connected(_links(tiles, payloads, compare), known)
+    known = _connected(_links(tiles.union(_anchored_tiles(large)), payloads, compare), known)
+
+    relabelled = large.select("group", "node", "load").join(known, "node", "left")
+    mixed, most_parts = _in_mixed_groups(relabelled)
     if most_parts == 0:
         return known
+    mixed, most_stray_parts = _with_stray_layout(mixed)
+    if regroup is not None and most_stray_parts > 1:
+        smaller = regroup(mixed.where("stray_parts > 1"), known)
+        known = connect_within_groups(smaller, payloads, compare, known)
+        mixed = mixed.where("stray_parts = 1")
     return _connected(_links(_tiles_for_strays(mixed), payloads, compare), known)
 
 
-def connect_roughly(
+def connect_loosely(
     members: DataFrame, payloads: DataFrame, compare: Comparer, known: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The components after at most one tile per member, and the members of any split groups."""
-    if known is None:
-        members = members.withColumn("component", F.lit(None).cast("long"))
+) -> DataFrame:
+    """``connect_within_groups``, except that a group too large for one tile is connected unseen.
+
+    Similar members still share a component, and no member is seated in more than one tile.
+    """
     mixed, most_parts = _in_mixed_groups(members)
-    tiles, split = _in_parts(mixed.where("parts = 1"), F.lit(0)).select("seats"), None
+    links = _links(_tiles_for_small_groups(mixed), payloads, compare)
     if most_parts > 1:
-        tiles = tiles.union(_anchored_tiles(mixed.where("parts > 1")))
-        split = mixed.where("parts > 1").select("group", "node", "load")
-    return _connected(_links(tiles, payloads, compare), known), split
+        large = mixed.where("parts > 1").select("group", _label())
+        hubs = lookup_table(large.groupBy("group").agg(F.min("label").alias("hub")))
+        links = links.union(large.join(hubs, "group").select("label", "hub").distinct())
+    return _connected(links, known)
 
 
 def _connected(links: DataFrame, known: DataFrame | None) -> DataFrame:
@@ -62,6 +84,8 @@ def _connected(links: DataFrame, known: DataFrame | None) -> DataFrame:
 
 def _in_mixed_groups(members: DataFrame) -> tuple[DataFrame, int]:
     """The members of groups not yet connected, with the ``parts`` that each needs; and the most."""
+    if "component" not in members.columns:
+        members = members.withColumn("component", F.lit(None).cast("long"))
     is_connected = "count(*) = 1 OR count(component) = count(*) AND min(component) = max(component)"
     groups = (
         members.groupBy("group")
@@ -91,11 +115,16 @@ def _in_parts(members: DataFrame, part: Column, *carried: str) -> DataFrame:
     return dealt.groupBy("group", "part", *carried).agg(seats.alias("seats"))
 
 
+def _tiles_for_small_groups(members: DataFrame) -> DataFrame:
+    return _in_parts(members.where("parts = 1"), F.lit(0)).select("seats")
+
+
 def _anchored_tiles(members: DataFrame) -> DataFrame:
     """Tiles with one member of each of a group's components. That of the largest is in them all."""
+    envoy = "min_by(node, struct(rank, node))" if "rank" in members.columns else "min(node)"
     envoys = materialize(
         members.groupBy("group", _label().alias("component")).agg(
-            F.min("node").alias("node"), F.max("load").alias("load"), F.count("*").alias("size")
+            F.expr(envoy).alias("node"), F.max("load").alias("load"), F.count("*").alias("size")
         )
     )
     groups = envoys.groupBy("group").agg(
@@ -106,13 +135,12 @@ def _anchored_tiles(members: DataFrame) -> DataFrame:
     return parts.selectExpr("array_union(array(anchor), seats) AS seats")
 
 
-def _tiles_for_strays(members: DataFrame) -> DataFrame:
-    """Tiles in which each member outside its group's largest component meets every other one.
+def _with_stray_layout(members: DataFrame) -> tuple[DataFrame, int]:
+    """Add each group's ``largest`` component, its ``settled_parts`` and the ``stray_parts``.
 
-    The strays fill a group's first parts and the rest its later ones. Each part then shares a tile
-    with each part of strays up to itself.
+    The strays are the members outside the largest component. Also returns their most parts.
     """
-    groups = (
+    groups, figures = materialize_with(
         members.groupBy("group", _label())
         .agg(F.sum("load").alias("load"))
         .groupBy("group")
@@ -120,11 +148,22 @@ def _tiles_for_strays(members: DataFrame) -> DataFrame:
             F.expr("max_by(label, load) AS largest"),
             F.expr("ceil(max(load)) AS settled_parts"),
             F.expr("greatest(ceil(sum(load) - max(load)), 1) AS stray_parts"),
-        )
+        ),
+        groups="count(*)",
+        most="max(stray_parts)",
     )
+    return members.join(broadcast_if_small(groups, figures["groups"]), "group"), figures["most"]
+
+
+def _tiles_for_strays(members: DataFrame) -> DataFrame:
+    """Tiles in which each stray meets every other member of its group.
+
+    The strays fill a group's first parts and the rest its later ones. Each part then shares a tile
+    with each part of strays up to itself.
+    """
     settled_part = F.col("stray_parts") + _dealt("settled_parts")
     part = F.when(_label() == F.col("largest"), settled_part).otherwise(_dealt("stray_parts"))
-    parts = _in_parts(members.join(lookup_table(groups), "group"), part, "stray_parts")
+    parts = _in_parts(members, part, "stray_parts")
     strays = parts.selectExpr("group", "part AS partner", "seats AS stray_seats")
     partner = F.expr("explode(sequence(0, least(part, stray_parts - 1))) AS partner")
     meetings = join_large(parts.select("group", "seats", partner), strays, ["group", "partner"])

@@ -1,6 +1,7 @@
 """Groups of near duplicates equal those found by comparing all pairs."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import duckdb
@@ -9,7 +10,12 @@ import pytest
 
 from hazardgrid import joins
 from hazardgrid.llm import linking, near_duplicates, queries
-from hazardgrid.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from hazardgrid.llm.crowds import rare_shingle_groups
+from hazardgrid.llm.near_duplicates import (
+    drop_near_duplicates,
+    find_near_duplicates,
+    hamming_components,
+)
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, table_of, with_clashes
 from tests.support import assert_same_rows, groups_of, tuples
 
@@ -63,30 +69,65 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, tile_rows):
     assert_same_rows(tuples(found), by_all_pairs(texts, width))
 
 
-def test_signatures_within_the_pigeonhole_bound_always_meet(spark):
+@pytest.mark.parametrize("allowed", [0, 1, 2])
+def test_signatures_within_the_pigeonhole_bound_always_meet(spark, allowed):
     generator, chunks, rows = np.random.default_rng(0), near_duplicates.CHUNKS, []
     for pair in range(60):
         one = generator.integers(256, size=(chunks, 8), dtype=np.uint8)
-        # Two errors in every chunk but one is the worst case that the bound still covers.
-        errors = generator.permuted(np.tile(np.arange(8) < 2, (chunks, 1)), axis=1)
-        errors[pair % chunks] = np.arange(8) == pair % 7 + pair % 2
+        # One error too many in every chunk but one is the worst case that the bound still covers.
+        counts = allowed + (np.arange(chunks) != pair % chunks)
+        errors = generator.permuted(np.arange(8) < counts[:, None], axis=1)
         for node, symbols in enumerate((one, one ^ errors), start=2 * pair):
             rows.append((node, symbols.view(np.int64).ravel().tolist()))
     signatures = table_of(spark, rows, "node long, signature array<long>")
-    found = dict(tuples(near_duplicates.hamming_components(signatures, 2 * chunks - 1)))
+    bound = (allowed + 1) * chunks - 1
+    found = dict(tuples(hamming_components(signatures, bound, chunk_errors=allowed)))
     assert all(found[node] == found[node ^ 1] for node in range(120))
     assert len(set(found.values())) == 60
-    assert near_duplicates.hamming_components(signatures, 2 * chunks - 2).isEmpty()
+    assert hamming_components(signatures, bound - 1, chunk_errors=allowed).isEmpty()
 
 
-def test_a_crowd_of_near_copies_takes_a_few_seats_per_document(spark, monkeypatch):
-    seats, links = [], linking._links
+@pytest.fixture
+def seats(monkeypatch):
+    """For each pass over tiles, the seats in all of them and in the fullest."""
+    counted, links = [], linking._links
 
     def counting(tiles, *others):
-        seats.append(tiles.selectExpr("sum(size(seats))", "max(size(seats))").first())
+        counted.append(tiles.selectExpr("sum(size(seats))", "max(size(seats))").first())
         return links(tiles, *others)
 
     monkeypatch.setattr(linking, "_links", counting)
+    return counted
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_similar_sets_always_share_a_rare_shingle(spark, percent):
+    generator = random.Random(percent)
+    sets = [set(generator.sample(range(12), generator.randint(1, 12))) for _ in range(200)]
+    rows = [(0, node % 190, sorted(shingles)) for node, shingles in enumerate(sets)]
+    table = table_of(spark, rows + rows[:20], "crowd long, node long, shingles array<long>")
+    groups = defaultdict(set)
+    for group, node, _ in tuples(rare_shingle_groups(table, percent / 100)):
+        groups[node].add(group)
+    pairs = combinations(enumerate(sets), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if 100 * len(x & y) >= percent * len(x | y)]
+    assert links and all(groups[a % 190] & groups[b % 190] for a, b in links)
+
+
+def test_a_crowd_that_shares_boilerplate_is_not_compared_pair_by_pair(spark, seats):
+    def page(key, own_words):
+        return f"{numbered_words(0, 100)} {numbered_words(100 * key, 100 * key + own_words)}"
+
+    # Pages with up to 22 words of their own are linked only through the one that has two.
+    texts = [page(key, 13 + key % 25) for key in range(1, 800)]
+    texts += [page(800, 2), texts[20], page(24, 36), page(49, 35)]
+    found = find_near_duplicates(documents_of(spark, texts), tile_rows=20)
+    assert_same_rows(tuples(found), by_all_pairs(texts, 5))
+    # Each page would take 40 seats to meet all the others.
+    assert sum(taken or 0 for taken, _ in seats[2:]) < 5 * len(texts)
+
+
+def test_a_crowd_of_near_copies_takes_a_few_seats_per_document(spark, seats):
     crowd = documents_of(spark, [f"{numbered_words(0, 200)} {key}" for key in range(1_500)])
     found = find_near_duplicates(crowd, tile_rows=100)
     assert tuples(found.groupBy("component_id").count()) == [(0, 1_500)]
