@@ -145,6 +145,20 @@ def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     assert_same_rows(tuples(kept.select("doc_id", "text")), [rows[0], *rows[4:]])
 
 
+def test_a_row_repeated_very_often_is_compared_once(spark, monkeypatch):
+    offered, links = [], linking._links
+
+    def counting(tiles, payloads, compare):
+        offered.append(payloads.count())
+        return links(tiles, payloads, compare)
+
+    monkeypatch.setattr(linking, "_links", counting)
+    rows = [(1, edited(prose(1), 0, 1)), (3, prose(2)), *[(2, prose(1))] * 2_000]
+    found = find_near_duplicates(table_of(spark, rows)).groupBy("doc_id", "component_id").count()
+    assert_same_rows(tuples(found), [(1, 1, 1), (2, 1, 2_000), (3, 3, 1)])
+    assert max(offered) == 3
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents_of(spark, [])).count() == 0
 
