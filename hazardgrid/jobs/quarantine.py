@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardgrid.operators.quality import with_defect
-from hazardgrid.sources.results import write_parquet
 
 
 def quarantine_records(records: DataFrame, out_dir: str) -> DataFrame:
-    """Replace the ``accepted`` and ``quarantine`` tables of a folder, and return the latter.
+    """Replace the accepted and the quarantine table of a folder, and return the latter.
 
-    Both keep every raw field; the quarantine table adds the ``reason``.
+    One pass writes both, as ``checked/status=accepted`` and ``checked/status=quarantine``; a table
+    without rows has no folder. Both keep every raw field, and ``reason`` is null where accepted.
     """
-    checked, sound = with_defect(records), F.col("reason").isNull()
-    write_parquet(checked.where(sound).drop("reason"), f"{out_dir}/accepted")
-    return write_parquet(checked.where(~sound), f"{out_dir}/quarantine")
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
+    checked, path = with_defect(records).withColumn("status", status), f"{out_dir}/checked"
+    writer = checked.write.option("partitionOverwriteMode", "static").partitionBy("status")
+    writer.parquet(path, mode="overwrite")
+    stored = records.sparkSession.read.schema(checked.schema).parquet(path)
+    return stored.where("status = 'quarantine'").drop("status")

@@ -6,6 +6,7 @@ import pytest
 
 from hazardgrid.jobs.corrections import RecordStore
 from hazardgrid.jobs.monthly import MonthlyGrids
+from hazardgrid.jobs.quarantine import quarantine_records
 from hazardgrid.plans import inputs
 from hazardgrid.plans import records as record_queries
 from hazardgrid.plans.catalog import QUERIES
@@ -18,6 +19,7 @@ from tests.support import (
     numbered,
     record,
     records,
+    settings,
     sql_rows,
     table,
     tuples,
@@ -145,7 +147,13 @@ def test_a_late_report_rewrites_only_its_month_and_the_next(spark, tmp_path):
 
 def test_quarantine_loses_no_record(spark, awkward_dir, tmp_path):
     record_queries.quarantine_records(spark, awkward_dir, str(tmp_path))
-    accepted = spark.read.parquet(f"{tmp_path}/accepted")
-    set_aside = spark.read.parquet(f"{tmp_path}/quarantine").drop("reason")
+    accepted = spark.read.parquet(f"{tmp_path}/checked/status=accepted").drop("reason")
+    set_aside = spark.read.parquet(f"{tmp_path}/checked/status=quarantine").drop("reason")
     assert_same_rows(tuples(accepted.union(set_aside)), tuples(inputs.records(spark, awkward_dir)))
     assert accepted.where("party_order = '1'").count() == len(sql_rows(awkward_dir, "accidents"))
+
+
+def test_a_sound_delivery_empties_the_quarantine(spark, tmp_path):
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        assert quarantine_records(records(spark, [record(lat="")]), str(tmp_path)).count() == 1
+        assert quarantine_records(records(spark, [record()]), str(tmp_path)).count() == 0
