@@ -42,7 +42,7 @@ def test_pre_tokens_add_up_to_the_library_count_for_any_text(name):
     agrees()
 
 
-@pytest.mark.parametrize(("name", "common"), zip(TOKENIZERS, (30, 0, 10_000)))
+@pytest.mark.parametrize(("name", "common"), list(zip(TOKENIZERS, (30, 0, 10_000))))
 def test_every_row_is_counted_whichever_join_its_pre_tokens_take(spark, name, common):
     texts = [*ODD_TEXTS, prose(1), prose(2, words=30_000), "x" * 50_000]
     rows = [*enumerate(texts), (0, None), (20, "one"), (20, "one"), (20, "two b"), (None, "no id")]
