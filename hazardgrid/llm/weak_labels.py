@@ -18,6 +18,7 @@ from hazardgrid.llm.span_patterns import Span
 
 # Formats of made-up values. In them # is a digit, {n} a number up to 255, {w} a word, {d} a domain,
 # {h} a run of hexadecimal digits, {k} one of letters and digits, and {K} that in capitals.
+# {B} is the body of a cloud access key id: 16 base-32 characters, which may hold no digit at all.
 _FORMATS = {
     "email": (
         "{w}@{d}",
@@ -45,7 +46,7 @@ _FORMATS = {
         "(###) ###-####",
         "###-###-####",
     ),
-    "secret": ("{h}", "{h}", "{k}", "{K}", "{w}_{k}"),
+    "secret": ("{h}", "{h}", "{k}", "{K}", "{w}_{k}", "AKIA{B}", "ASIA{B}"),
 }
 _LOOK_ALIKES = (
     "{n}",
@@ -152,6 +153,9 @@ def _fill(form: str, words: list[str], generator: random.Random) -> str:
                 return f"{_fill(host, words, generator)}.{generator.choice(_ENDINGS)}"
             case "{h}":
                 return generator.randbytes(generator.randint(8, 22)).hex()
+            case "{B}":
+                digits = generator.choice(["234567", ""])
+                return "".join(generator.choices(string.ascii_uppercase + digits, k=16))
         alphabet = string.ascii_letters + 2 * string.digits
         key = "".join(generator.choices(alphabet, k=generator.randint(18, 36)))
         return key.upper() if field[0] == "{K}" else key

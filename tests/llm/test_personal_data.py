@@ -1,6 +1,8 @@
 """Patterns, tagger and decoder. All addresses, numbers and keys here are made up for the tests."""
 
+import random
 import re
+import string
 from hashlib import sha256
 
 import numpy as np
@@ -116,6 +118,17 @@ def test_a_secret_is_redacted_whole_wherever_a_window_ends(spark, model):
     assert tuples(redacted.select("text")) == [(f'{lead} key = "[SECRET]" mine',) for lead in leads]
 
 
+def test_access_keys_without_a_digit_are_told_from_words_in_capitals(spark, model):
+    generator = random.Random(0)
+    keys = ["AKIA" + "".join(generator.choices(string.ascii_uppercase, k=16)) for _ in range(200)]
+    texts = [f"{prose(seed, 9)} {key} {prose(-seed, 9)}" for seed, key in enumerate(keys)]
+    shouted = prose(998).upper()
+    redacted = personal_data.redact_personal_data(documents_of(spark, [*texts, shouted]), model)
+    found = [row.text for row in redacted.collect()]
+    wanted = [text.replace(key, "[SECRET]") for text, key in zip(texts, keys)]
+    assert len(set(found) & set(wanted)) >= 0.95 * len(keys) and found[-1] == shouted
+
+
 def test_odd_and_clean_texts_are_left_alone(spark, model):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(999), "Version 2.0. Since 1999, 12 of them cost $4.50."]
     documents = with_clashes(documents_of(spark, texts), "personal_data")
