@@ -1,13 +1,15 @@
 """Finding license notices and license texts, by the Dice coefficient of word bigrams.
 
 Texts are read in lower case and without punctuation, and cut into sentences and lines. Any run of
-those that begins and ends with license-like wording is compared with the templates. Sets of sizes
-``a`` and ``b`` cannot reach a coefficient above ``2 * min(a, b) / (a + b)``, so only the templates
-within a band of sizes are candidates. A run stops growing once it outgrows them all, or once it
-only repeats itself.
+those is compared with the templates. Sets of sizes ``a`` and ``b`` cannot reach a coefficient above
+``2 * min(a, b) / (a + b)``, so a run stops growing once its distinct bigrams outgrow all templates.
+Words that add no new bigram change no coefficient, and are stepped over however many they are.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from heapq import heappop, heappush
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,8 +42,11 @@ def scan_licenses(
     ``license_matches`` lists passages that do not overlap, each with its ``license``, its ``dice``
     coefficient and the number of its first ``sentence``. The match that clears ``min_dice`` by the
     most bigrams comes first, and gives ``license`` and ``license_dice``; ties go to the earlier
-    passage, then to the license by code point. A text without a match, such as a null or empty one,
-    has an empty list and nulls. Each row is scanned alone, so repeated rows agree.
+    passage, then to the license by code point. A matching license that adds a clause to another, as
+    BSD-3-Clause does to BSD-2-Clause, takes its place if most of that clause is there.
+
+    A text without a match, such as a null or empty one, has an empty list and nulls. Each row is
+    scanned alone, so repeated rows agree.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must lie in (0, 1]")
@@ -54,12 +59,11 @@ def scan_licenses(
 
 
 class _Match(NamedTuple):
-    """Matches sort from the best to the worst."""
+    """Matches that begin at the same word sort from the best to the worst."""
 
     shortfall: float
-    first: int
     license: str
-    last: int
+    words: int
     dice: float
 
 
@@ -70,57 +74,83 @@ class _Scanner:
         words, owners = _normal_words(pa.array([each.text for each in templates], pa.string()))
         self._vocabulary = words.dictionary.unique()
         bigrams, within = self._bigrams(words), owners[1:] == owners[:-1]
-        self._known, columns = np.unique(bigrams[within], return_inverse=True)
-        holds = np.zeros((len(templates), len(self._known)), bool)
-        holds[owners[1:][within], columns] = True
-
-        by_size = holds.sum(axis=1).argsort(kind="stable")
-        self._holds, self._sizes = holds[by_size], holds[by_size].sum(axis=1)
-        self._licenses = [templates[number].license for number in by_size]
-        self._min_dice, self._least_ratio = min_dice, min_dice / (2 - min_dice) * (1 - 1e-9)
+        self._known, rows = np.unique(bigrams[within], return_inverse=True)
+        owners = owners[1:][within]
+        # The last row, -1, stands for the bigrams that no template holds.
+        self._holds = np.zeros((len(self._known) + 1, len(templates)), bool)
+        self._holds[rows, owners] = True
+        self._sizes, self._min_dice = self._holds.sum(axis=0), min_dice
+        self._licenses = [each.license for each in templates]
+
+        # How many template bigrams a run of 1, 2, ... bigrams needs. The last size is too large.
+        least_ratio = min_dice / (2 - min_dice) * (1 - 1e-9)
+        sizes = np.arange(1, int(self._sizes.max(initial=0) / least_ratio) + 2)
+        self._needed = sizes.clip(min=min(self._sizes, default=0)) * least_ratio
+        self._matches = lru_cache(4_096)(self._compare)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         sentences = pc.split_pattern_regex(texts, _SENTENCE_END)
-        text_of, firsts = sentences.value_parent_indices().to_numpy(), sentences.offsets.to_numpy()
+        firsts = sentences.offsets.to_numpy()
         words, sentence_of = _normal_words(sentences.flatten())
         bigrams = self._bigrams(words)
-        bounds = sentence_of.searchsorted(np.arange(len(text_of) + 1))
-
-        # A sentence is license-like if half its words stand in a bigram of some template.
-        is_known = pc.is_in(bigrams, pa.array(self._known)).to_numpy(zero_copy_only=False)
-        is_known &= np.diff(text_of[sentence_of]) == 0
-        telling = np.union1d(np.flatnonzero(is_known), np.flatnonzero(is_known) + 1)
-        edges, counts = np.unique(sentence_of[telling], return_counts=True)
-        edges = edges[2 * counts >= np.diff(bounds)[edges]].tolist()
-
-        found = [[] for _ in range(len(texts))]
-        # Repeated bigrams count once, so a match may be longer than its template, but not twice.
-        most_words = 2 * self._sizes.max(initial=0) / self._least_ratio
-        for at, first in enumerate(edges):
-            size = -1
-            for last in edges[at : at + int(most_words)]:
-                start, end = bounds[first], bounds[last + 1] - 1
-                if text_of[last] != text_of[first] or end - start > most_words:
-                    break
-                size, size_before = len(set(bigrams[start:end].tolist())), size
-                if size == size_before or size * self._least_ratio > self._sizes[-1]:
-                    break
-                known = set(bigrams[start:end][is_known[start:end]].tolist())
-                found[text_of[first]] += self._compare(size, known, first, last)
-        return pa.array(map(_without_overlaps, found, firsts), pa.list_(_MATCH))
-
-    def _compare(self, size: int, known: set[int], first: int, last: int) -> Iterator[_Match]:
-        """The templates that match a run of ``size`` bigrams, of which ``known`` are in any."""
-        if not known or len(known) < size * self._least_ratio:
+        rows = pc.index_in(bigrams, pa.array(self._known)).fill_null(-1).to_numpy()
+
+        found = []
+        for first, (start, end) in zip(firsts, pairwise(sentence_of.searchsorted(firsts))):
+            own, numbers = slice(start, max(start, end - 1)), sentence_of[start:end] - first
+            matches = dict(self._scan(bigrams[own], rows[own], numbers))
+            found.append(_without_overlaps(matches, numbers))
+        return pa.array(found, pa.list_(_MATCH))
+
+    def _scan(
+        self, bigrams: np.ndarray, rows: np.ndarray, sentence_of: np.ndarray
+    ) -> Iterator[tuple[int, list[_Match]]]:
+        """The words of one text at which matches begin, each with its matches."""
+        is_known = rows >= 0
+        known = np.flatnonzero(is_known)
+        if len(known) < self._needed[0]:
             return
-        low = self._sizes.searchsorted(size * self._least_ratio)
-        high = self._sizes.searchsorted(size / self._least_ratio, "right")
-        shared = self._holds[low:high, self._known.searchsorted(list(known))].sum(axis=1)
-        totals = size + self._sizes[low:high]
-        for at in np.flatnonzero(2 * shared / totals >= self._min_dice):
-            shortfall = self._min_dice * totals[at] - 2 * shared[at]
-            dice = 2 * shared[at] / totals[at]
-            yield _Match(shortfall, first, self._licenses[low + at], last, dice)
+        starts = np.unique(sentence_of.searchsorted(sentence_of[known]))
+        # One more sentence stands both before the first word and after the last.
+        sentence_of = np.append(sentence_of, -1)
+        for start, fresh in _first_occurrences(bigrams, starts, len(self._needed)):
+            possible = np.flatnonzero(is_known[fresh].cumsum() >= self._needed[: len(fresh)])
+            if not len(possible):
+                continue
+            # A run can be whole sentences if one ends before the next new bigram does.
+            is_whole = sentence_of[fresh + 1] != sentence_of[np.append(fresh[1:] + 1, -1)]
+            is_whole &= sentence_of[start - 1] != sentence_of[start]
+            runs = np.array([rows[fresh], fresh + 2 - start, is_whole], np.int64)
+            if matches := self._matches(runs[:, : possible[-1] + 1].tobytes()):
+                yield start, matches
+
+    def _compare(self, runs: bytes) -> list[_Match]:
+        """The matches among runs that each add one bigram, from the best to ever shorter ones."""
+        rows, words, is_whole = np.frombuffer(runs, np.int64).reshape(3, -1)
+        shared = self._holds[rows].cumsum(axis=0)
+        totals = np.arange(1, len(rows) + 1)[:, None] + self._sizes
+        dice = 2 * shared / totals
+        is_match = (dice >= self._min_dice) & (is_whole[:, None] > 0)
+        run, template = np.nonzero(is_match)
+        shortfalls = self._min_dice * totals[is_match] - 2 * shared[is_match]
+        licenses = [self._licenses[number] for number in template]
+        fields = shortfalls.tolist(), licenses, words[run].tolist(), dice[is_match].tolist()
+        ranked = sorted(zip(map(_Match, *fields), run, template))
+        if not ranked:
+            return []
+        best, _, base = ranked[0]
+        matches = [best]
+        for match, _, _ in ranked:
+            if match.words < matches[-1].words:
+                matches.append(match)
+
+        # A license that adds a clause to the best one goes first if most of that clause is there.
+        is_fuller = 2 * (shared - shared[:, [base]]) > self._sizes - self._sizes[base]
+        is_fuller &= self._holds[self._holds[:, base]].all(axis=0)
+        for match, at, number in ranked:
+            if is_fuller[at, number] and match.license != best.license:
+                return [match._replace(shortfall=best.shortfall), *matches]
+        return matches
 
     def _bigrams(self, words: pa.DictionaryArray) -> np.ndarray:
         """A number for each two neighbouring words, the same in every slice for template words."""
@@ -142,10 +172,29 @@ def _normal_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pa.DictionaryArray.from_arrays(words.indices, spellings), owners
 
 
-def _without_overlaps(matches: list[_Match], first_sentence: int) -> list[tuple]:
-    chosen, taken = [], set()
-    for match in sorted(matches):
-        if taken.isdisjoint(covered := range(match.first, match.last + 1)):
-            taken.update(covered)
-            chosen.append((match.license, match.dice, match.first - first_sentence))
+def _first_occurrences(
+    values: np.ndarray, starts: np.ndarray, count: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each start, from last to first, where the next ``count`` distinct values first occur."""
+    order = values.argsort(kind="stable")
+    previous = np.full(len(values), -1)
+    previous[order[1:]] = np.where(np.diff(values[order]) == 0, order[:-1], -1)
+    fresh = np.zeros(0, np.int64)
+    for end, start in pairwise([len(values), *starts[::-1].tolist()]):
+        fresh = np.concatenate([np.arange(start, end), fresh])
+        fresh = fresh[previous[fresh] < start][:count]
+        yield start, fresh
+
+
+def _without_overlaps(matches: dict[int, list[_Match]], sentence_of: np.ndarray) -> list[tuple]:
+    chosen, taken = [], np.zeros(len(sentence_of), bool)
+    queue = sorted((own[0].shortfall, start, 0) for start, own in matches.items())
+    while queue:
+        _, start, rank = heappop(queue)
+        match, *shorter = matches[start][rank : rank + 2]
+        if not taken[start : start + match.words].any():
+            taken[start : start + match.words] = True
+            chosen.append((match.license, match.dice, sentence_of[start]))
+        elif shorter and not taken[start]:
+            heappush(queue, (shorter[0].shortfall, start, rank + 1))
     return chosen

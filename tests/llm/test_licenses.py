@@ -13,6 +13,29 @@ from hazardgrid.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, documents_of, prose, with_clashes
 from tests.support import tuples
 
+# The BSD conditions as protobuf and numpy wrap them. The seventh line adds no new bigram.
+BSD_LINES = """\
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:
+    * Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer.
+    * Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the
+distribution.
+"""
+PROTOBUF_LINES = f"""{BSD_LINES}\
+    * Neither the name of Google Inc. nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+"""
+NUMPY_LINES = f"""{BSD_LINES}\
+    * Neither the name of the NumPy Developers nor the names of any
+contributors may be used to endorse or promote products derived
+from this software without specific prior written permission.
+""".replace(" disclaimer\nin", "\ndisclaimer in").replace(" with the\n", "\nwith the ")
+
 
 def bigrams(text):
     return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
@@ -61,6 +84,18 @@ def test_a_notice_that_is_repeated_throughout_a_long_text(spark):
     assert [match.sentence for match in found.first().license_matches] == list(range(5_000))
 
 
+def test_a_passage_grows_past_lines_that_add_no_bigram(spark):
+    repeated = BSD_LINES.splitlines(keepends=True)[6]
+    # Made up for the test: a copy that is corrupted by one line coming 500 times.
+    stuttering = PROTOBUF_LINES.replace(repeated, repeated * 500)
+    texts = [BSD_LINES, PROTOBUF_LINES, NUMPY_LINES, stuttering]
+    three_clauses = [each for each in standard_templates() if each.license == "BSD-3-Clause"]
+    found = scan_licenses(documents_of(spark, texts[1:]), three_clauses)
+    assert tuples(found.select("license")) == [("BSD-3-Clause",)] * 3
+    found = scan_licenses(documents_of(spark, texts)).select("license_matches.license")
+    assert tuples(found) == [(["BSD-2-Clause"],), *[(["BSD-3-Clause"],)] * 3]
+
+
 @pytest.mark.parametrize("templates", [None, [], [Template("short", "a")]])
 def test_texts_without_a_license(spark, templates):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1), "My license was under the car.", "Of the.\n" * 300]
