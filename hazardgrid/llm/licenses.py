@@ -1,9 +1,13 @@
 """Finding license notices and license texts, by the Dice coefficient of word bigrams.
 
 Texts are read in lower case and without punctuation, and cut into sentences and lines. Any run of
-those is compared with the templates. Sets of sizes ``a`` and ``b`` cannot reach a coefficient above
-``2 * min(a, b) / (a + b)``, so a run stops growing once its distinct bigrams outgrow all templates.
-Words that add no new bigram change no coefficient, and are stepped over however many they are.
+those is compared with the templates. So is any run of words that begins or ends within a sentence,
+if it holds the template's last bigram: a notice names its license there, and without the name
+"this work is licensed under" would match whatever followed it.
+
+Sets of sizes ``a`` and ``b`` cannot reach a coefficient above ``2 * min(a, b) / (a + b)``, so a run
+stops growing once its distinct bigrams outgrow all templates. Words that add no new bigram change
+no coefficient, and are stepped over however many they are.
 """
 
 from collections.abc import Iterator, Sequence
@@ -79,6 +83,9 @@ class _Scanner:
         # The last row, -1, stands for the bigrams that no template holds.
         self._holds = np.zeros((len(self._known) + 1, len(templates)), bool)
         self._holds[rows, owners] = True
+        is_last = np.diff(owners, append=-1) != 0
+        self._ends_with = np.zeros_like(self._holds)
+        self._ends_with[rows[is_last], owners[is_last]] = True
         self._sizes, self._min_dice = self._holds.sum(axis=0), min_dice
         self._licenses = [each.license for each in templates]
 
@@ -110,7 +117,7 @@ class _Scanner:
         known = np.flatnonzero(is_known)
         if len(known) < self._needed[0]:
             return
-        starts = np.unique(sentence_of.searchsorted(sentence_of[known]))
+        starts = np.union1d(known, sentence_of.searchsorted(sentence_of[known]))
         # One more sentence stands both before the first word and after the last.
         sentence_of = np.append(sentence_of, -1)
         for start, fresh in _first_occurrences(bigrams, starts, len(self._needed)):
@@ -130,7 +137,8 @@ class _Scanner:
         shared = self._holds[rows].cumsum(axis=0)
         totals = np.arange(1, len(rows) + 1)[:, None] + self._sizes
         dice = 2 * shared / totals
-        is_match = (dice >= self._min_dice) & (is_whole[:, None] > 0)
+        is_named = np.logical_or.accumulate(self._ends_with[rows])
+        is_match = (dice >= self._min_dice) & (is_named | (is_whole[:, None] > 0))
         run, template = np.nonzero(is_match)
         shortfalls = self._min_dice * totals[is_match] - 2 * shared[is_match]
         licenses = [self._licenses[number] for number in template]

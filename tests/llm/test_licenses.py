@@ -3,7 +3,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -59,13 +59,18 @@ def test_size_bounds_lose_no_match(spark):
     ]
 
     def best(text):
-        pairs = [(bigrams(text), bigrams(each.text), each.license) for each in templates]
-        counts = [(2 * len(own & other), len(own) + len(other), name) for own, other, name in pairs]
-        close = [(0.7 * total - both, name) for both, total, name in counts if both / total >= 0.7]
-        return min(close, default=(0, None))[1:]
+        pairs, close = list(pairwise(text.split())), []
+        runs = {span: set(pairs[slice(*span)]) for span in combinations(range(len(pairs) + 1), 2)}
+        for words, each in zip(wordings, templates):
+            other = bigrams(each.text)
+            for (start, end), own in runs.items():
+                both, total = 2 * len(own & other), len(own) + len(other)
+                if both / total >= 0.7 and (end - start == len(pairs) or tuple(words[-2:]) in own):
+                    close.append((0.7 * total - both, start, each.license, both / total))
+        return min(close, default=(0, 0, None, None))[2:]
 
     found = scan_licenses(documents_of(spark, texts), templates, min_dice=0.7)
-    assert tuples(found.select("license")) == list(map(best, texts))
+    assert tuples(found.select("license", "license_dice")) == list(map(best, texts))
 
 
 def test_rewrapped_respelled_and_several_notices(spark):
@@ -96,6 +101,21 @@ def test_a_passage_grows_past_lines_that_add_no_bigram(spark):
     assert tuples(found) == [(["BSD-2-Clause"],), *[(["BSD-3-Clause"],)] * 3]
 
 
+def test_notices_within_longer_sentences(spark):
+    reserved, filler = "LicenseRef-All-Rights-Reserved", "kalo mine suta " * 40
+    wanted = {
+        "This software is released under the MIT License.": ["MIT"],
+        "Copyright 2020 Acme, all rights reserved.": [reserved],
+        f"Part of the {filler} is released under the MIT License {filler} of the rest": ["MIT"],
+        "Art: all rights reserved, code: released under the ISC License": ["ISC", reserved],
+        "This work is licensed under an agreement with Acme.": [],
+        "The money was distributed under the terms of the will.": [],
+    }
+    found = scan_licenses(documents_of(spark, wanted))
+    rows = tuples(found.select("license_matches.license", "license_matches.dice"))
+    assert rows == [(licenses, [1.0] * len(licenses)) for licenses in wanted.values()]
+
+
 @pytest.mark.parametrize("templates", [None, [], [Template("short", "a")]])
 def test_texts_without_a_license(spark, templates):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1), "My license was under the car.", "Of the.\n" * 300]
