@@ -4,6 +4,7 @@ A text gets the language whose model spends the fewest bits per character on it.
 that choice is unsure, or if even this model spends far more than it did on held-out texts.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil, inf
@@ -25,7 +26,7 @@ UNDETERMINED = "und"
 # Every fifth example of a language is held out of its model, to calibrate on.
 _CALIBRATE_EVERY = 5
 
-# With fewer held-out examples than this, a language's usual cost is unknown and never exceeded.
+# With fewer held-out examples than this, a language's other examples are left out in turn as well.
 _FEWEST_TO_CALIBRATE = 10
 
 # However alike the held-out examples are, a text within this many spreads is not rejected.
@@ -88,6 +89,10 @@ def train_identifier(
     frequent. At most the share ``false_rejections`` of the held-out texts lies beyond the limit for
     rejection. Nor is a text rejected for what it would cost with a ``quoted_share`` of it in one of
     the other languages. With no such rows, the identifier knows no language.
+
+    A language with under 50 texts has too few held out, so each of its other texts is also scored
+    by the model without that text, and a lone text a tenth at a time. Only if even that gives no
+    score, as with a single labelled letter, has a language no limit.
     """
     examples = _examples(documents, key, text, lang, examples_per_language)
     is_held_out = F.col("rank") % _CALIBRATE_EVERY == 0
@@ -100,21 +105,29 @@ def train_identifier(
     languages, models = sorted(counts["lang"].unique().to_pylist()), []
     for language in languages:
         own = counts.filter(pc.field("lang") == language)
-        grams = strings(own["gram"]).astype(f"U{order}").view(np.uint32).reshape(-1, order).T
-        models.append(estimate(grams, own["count"].to_numpy()))
+        models.append(_model(strings(own["gram"]), own["count"].to_numpy(), order))
     if not languages:
         return LanguageIdentifier([], [], order, [], 1.0)
 
     held_out = examples.where(is_held_out & F.col("lang").isin(languages))
     rows = sorted(held_out.select("lang", _costs("text", models, order)).collect())
-    truth = np.array([languages.index(language) for language, _ in rows], int)
-    costs = np.array([cost for _, cost in rows]).reshape(-1, len(models) + 1).T
-    lengths, entropies = costs[0].clip(min=1), costs[1:]
+    truth, lengths, entropies = _as_arrays(rows, languages)
     calibrations = [
         _calibrate(own, lengths, truth == number, false_rejections, quoted_share)
         for number, own in enumerate(entropies)
     ]
     temperature = _best_temperature(entropies, lengths, truth)
+
+    n_held_out = Counter(language for language, _ in rows)
+    if rare := [language for language in languages if n_held_out[language] < _FEWEST_TO_CALIBRATE]:
+        fitted = examples.where(~is_held_out & F.col("lang").isin(rare))
+        rare_counts = counts.filter(pc.field("lang").isin(rare))
+        rows += sorted(_left_out_costs(fitted, rare_counts, languages, models, order).collect())
+        truth, lengths, entropies = _as_arrays(rows, languages)
+        for number in map(languages.index, rare):
+            calibrations[number] = _calibrate(
+                entropies[number], lengths, truth == number, false_rejections, quoted_share
+            )
     return LanguageIdentifier(languages, models, order, calibrations, temperature)
 
 
@@ -181,10 +194,8 @@ def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
         for batch in batches:
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                blocks = (block for part in slices(texts) for block in letter_grams(part, order))
-                for grams, which, _ in blocks:
-                    spelled = np.ascontiguousarray(grams.T).view(f"U{order}").ravel().tolist()
-                    fields = [pa.repeat(language, len(spelled)), spelled, np.bincount(which)]
+                for spelled, counts in _spelled_grams(texts, order):
+                    fields = [pa.repeat(language, len(spelled)), spelled, counts]
                     yield pa.record_batch(fields, ["lang", "gram", "count"])
 
     return (
@@ -195,6 +206,19 @@ def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
     )
 
 
+def _spelled_grams(texts: pa.Array, order: int) -> Iterator[tuple[list[str], np.ndarray]]:
+    """The distinct n-grams of the texts and their counts, a bounded block at a time."""
+    for part in slices(texts):
+        for grams, which, _ in letter_grams(part, order):
+            spelled = np.ascontiguousarray(grams.T).view(f"U{order}").ravel().tolist()
+            yield spelled, np.bincount(which)
+
+
+def _model(spelled: Sequence[str], counts: Sequence[int], order: int) -> CharacterModel:
+    grams = np.array(spelled, f"U{order}").view(np.uint32).reshape(-1, order).T
+    return estimate(grams, np.asarray(counts))
+
+
 def _cross_entropies(
     texts: pa.Array, models: Sequence[CharacterModel], order: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -218,6 +242,52 @@ def _costs(text: str, models: Sequence[CharacterModel], order: int) -> Column:
     return over_texts(lambda: measure, text, "array<double>")
 
 
+def _left_out_costs(
+    fitted: DataFrame,
+    counts: pa.Table,
+    languages: list[str],
+    models: Sequence[CharacterModel],
+    order: int,
+) -> DataFrame:
+    """The ``lang`` and ``_costs`` of the texts behind ``counts``, each left out of its own model.
+
+    Very few texts are scored in pieces, so that there are enough costs to show a spread.
+    """
+
+    def measure(examples: pa.Table) -> pa.Table:
+        language, texts = examples["lang"][0].as_py(), strings(examples["text"])
+        own = counts.filter(pc.field("lang") == language)
+        seen = dict(zip(strings(own["gram"]), own["count"].to_pylist()))
+        cuts = ceil(_FEWEST_TO_CALIBRATE / len(texts))
+        folds = [
+            [text[len(text) * at // cuts : len(text) * (at + 1) // cuts] for at in range(cuts)]
+            for text in texts
+        ]
+        if len(folds) == 1:
+            folds = [[piece] for piece in folds[0]]
+        costs, judges = [], list(models)
+        for pieces in map(pa.array, folds):
+            rest = Counter(seen)
+            for spelled, times in _spelled_grams(pieces, order):
+                rest -= dict(zip(spelled, times.tolist()))
+            if rest:
+                judges[languages.index(language)] = _model(list(rest), list(rest.values()), order)
+                measured = np.vstack(_cross_entropies(pieces, judges, order)).T
+                costs += measured[measured[:, 0] > 0].tolist()
+        costs = pa.array(costs, pa.list_(pa.float64()))
+        return pa.table({"lang": pa.repeat(language, len(costs)), "costs": costs})
+
+    by_language = fitted.select("lang", "text").groupBy("lang")
+    return by_language.applyInArrow(measure, "lang string, costs array<double>")
+
+
+def _as_arrays(rows: Sequence[tuple], languages: list[str]) -> tuple[np.ndarray, ...]:
+    """Rows of a language and ``_costs`` as the numbers of languages, lengths and entropies."""
+    truth = np.array([languages.index(language) for language, _ in rows], int)
+    costs = np.array([cost for _, cost in rows]).reshape(-1, len(languages) + 1).T
+    return truth, costs[0].clip(min=1), costs[1:]
+
+
 def _posteriors(entropies: np.ndarray, lengths: np.ndarray, temperature: float) -> np.ndarray:
     odds = np.exp2((entropies.min(axis=0) - entropies) * lengths / temperature)
     return odds / odds.sum(axis=0)
@@ -242,13 +312,15 @@ def _calibrate(
 ) -> Calibration:
     """Fit the spread to the bulk of a language's own texts, and put the limit at their quantile."""
     entropies, lengths, foreign = entropies[is_own], lengths[is_own], entropies[~is_own]
-    if len(entropies) < _FEWEST_TO_CALIBRATE:
+    if not len(entropies):
         return Calibration()
     usual = float(np.median(entropies))
     deviations = np.abs(entropies - usual)
     deviations = deviations.clip(max=np.quantile(deviations, 0.9))
     terms = np.column_stack([np.ones(len(lengths)), 1 / np.sqrt(lengths)])
-    steady, fading = np.linalg.lstsq(terms, deviations, rcond=None)[0].clip(min=0).tolist()
+    # Texts of like lengths cannot tell the two parts apart, and their fit can blow either one up.
+    most = (deviations[:, None] / terms).max(axis=0)
+    steady, fading = np.linalg.lstsq(terms, deviations, rcond=None)[0].clip(0, most).tolist()
     # A short text is allowed the spread that the length alone would explain.
     fading = max(fading, float(np.median(deviations * np.sqrt(lengths))))
     excesses = np.sort(Calibration(usual, steady, fading).excess(entropies, lengths))

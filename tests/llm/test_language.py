@@ -87,6 +87,25 @@ def test_known_languages_are_named_and_others_rejected(spark, identifier):
     assert all(row.score > 0.99 for row in rows[:-2])
 
 
+@pytest.mark.parametrize("n_common, n_rare", [(60, 49), (60, 1), (3, 3), (0, 12)])
+def test_a_language_with_few_examples_rejects_misfits_too(spark, n_common, n_rare):
+    sizes = {"aa": n_common, "cc": n_rare}
+    rows = [(key, prose(key, 120, name), name) for name in sizes for key in range(sizes[name])]
+    identifier = language.train_identifier(table_of(spark, rows))
+    clean = [prose(seed, size, "cc") for seed in range(500, 520) for size in (5, 40, 400)]
+    # Junk in the script of the rare language, made up for the test.
+    junk = "жщюц дъфх пэяб чйго нжзщ " * 20
+    judged = language.identify_languages(documents_of(spark, [*clean, junk]), identifier)
+    wanted = [("cc", False)] * len(clean) + [("cc", True)]
+    assert tuples(judged.select("lang_pred", "rejected")) == wanted
+
+
+def test_a_language_with_a_single_labelled_letter(spark):
+    lone = table_of(spark, [(1, "a", "aa")])
+    judged = language.identify_languages(lone, language.train_identifier(lone))
+    assert tuples(judged.select("lang_pred", "rejected")) == [("aa", False)]
+
+
 def test_odd_texts(spark, identifier):
     documents = with_clashes(documents_of(spark, ODD_TEXTS * 2), "score", "rejected")
     rows = language.identify_languages(documents, identifier).drop("doc_id").collect()
