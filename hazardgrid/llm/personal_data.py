@@ -1,7 +1,7 @@
 """Finding and redacting personal data, by strict patterns and by a learned character tagger."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +16,22 @@ from hazardgrid.llm.span_patterns import PATTERN_KINDS, pattern_spans
 # The tagger learns from windows of so many characters, which overlap by half.
 _TRAINING_WINDOW = 64
 
-# Nothing shorter identifies anyone.
-_SHORTEST_SPAN = 6
+# A tagged run this long counts however long the labelled spans are: it may be part of a secret.
+_TELLING_LENGTH = 6
 
 _SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "learned": pa.bool_()}
 
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """A network whose tags, from 1, stand for these kinds. Without kinds there is no network."""
+    """A network whose tags, from 1, stand for these kinds. Without kinds there is no network.
+
+    ``shortest`` has the length of each kind's shortest labelled span.
+    """
 
     kinds: Sequence[str] = ()
     network: tagger.Network | None = None
+    shortest: Mapping[str, int] = field(default_factory=dict)
 
 
 def train_span_tagger(labelled: DataFrame, *, max_windows: int = 10_000, **training) -> SpanTagger:
@@ -35,6 +39,7 @@ def train_span_tagger(labelled: DataFrame, *, max_windows: int = 10_000, **train
 
     Spark cuts the texts into windows, and the network is fitted on at most ``max_windows`` distinct
     ones, drawn by hash. Null texts and spans are skipped. ``training`` goes to ``tagger.train``.
+    The shortest span of each kind is taken from all rows.
     """
     size, stride = _TRAINING_WINDOW, _TRAINING_WINDOW // 2
     padding = F.lit(chr(tagger.PADDING) * stride)
@@ -70,7 +75,8 @@ def train_span_tagger(labelled: DataFrame, *, max_windows: int = 10_000, **train
     for number, row in enumerate(rows):
         for kind, start, end in row.spans or ():
             tags[start:end, number] = kinds.index(kind) + 1
-    return SpanTagger(kinds, tagger.train(symbols, tags, len(kinds) + 1, **training))
+    network = tagger.train(symbols, tags, len(kinds) + 1, **training)
+    return SpanTagger(kinds, network, _shortest_spans(labelled, kinds))
 
 
 def find_personal_data(documents: DataFrame, model: SpanTagger, *, text: str = "text") -> DataFrame:
@@ -78,8 +84,9 @@ def find_personal_data(documents: DataFrame, model: SpanTagger, *, text: str = "
 
     It is an array of ``kind``, ``start``, ``end`` and ``learned``, in code points, by kind and then
     by start. All matches of the patterns are there. The tagger adds the spans marked ``learned``,
-    unless the patterns cover them already. A null or empty text has none. Only the text decides, so
-    repeated rows agree.
+    unless the patterns cover them already. A tagged run is dropped as noise only if it is both
+    under six characters and shorter than every labelled span of its kind. A null or empty text has
+    none. Only the text decides, so repeated rows agree.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -121,12 +128,27 @@ def spans_in(texts: pa.Array, model: SpanTagger) -> list[list[tuple[str, int, in
         for tag, start, end in runs:
             end = start + len(text[start:end].rstrip())
             start = end - len(text[start:end].lstrip())
-            if end - start >= _SHORTEST_SPAN and not is_matched[start:end].all():
-                spans.append((model.kinds[tag - 1], start, end, True))
+            kind = model.kinds[tag - 1]
+            least = min(model.shortest.get(kind, 1), _TELLING_LENGTH)
+            if end - start >= least and not is_matched[start:end].all():
+                spans.append((kind, start, end, True))
         found.append(sorted(spans, key=lambda span: (_kind_order(span[0]), span[1:])))
     return found
 
 
+def _shortest_spans(labelled: DataFrame, kinds: list[str]) -> dict[str, int]:
+    """The least length of each kind's spans, without the white space around them."""
+    value = F.substring(readable("text"), F.col("start") + 1, F.col("end") - F.col("start"))
+    length = F.length(F.regexp_replace(value, r"(?U)^\s+|\s+$", ""))
+    return dict(
+        labelled.select("text", F.inline("spans"))
+        .where(F.col("kind").isin(kinds) & (length > 0))
+        .groupBy("kind")
+        .agg(F.min(length))
+        .collect()
+    )
+
+
 def _kind_order(kind: str) -> tuple[int, str]:
     """The kinds of the patterns come first, in their own order."""
     return (*PATTERN_KINDS, kind).index(kind), kind

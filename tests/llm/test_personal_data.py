@@ -129,6 +129,21 @@ def test_access_keys_without_a_digit_are_told_from_words_in_capitals(spark, mode
     assert len(set(found) & set(wanted)) >= 0.95 * len(keys) and found[-1] == shouted
 
 
+def test_spans_as_short_as_the_labelled_ones_are_redacted(spark):
+    generator, rows, wanted = random.Random(0), [], []
+    for seed in range(340):
+        name, code = generator.choice(["Al", "Eve", "Jude"]), generator.randrange(10_000, 100_000)
+        before, between = prose(seed, 6).lower(), prose(-seed, 4).lower()
+        text = f"{before} {name} {between} {code} mine"
+        places = [("name", name), ("postcode", str(code))]
+        rows.append((text, [(kind, *re.search(value, text).span()) for kind, value in places]))
+        wanted.append((f"{before} [NAME] {between} [POSTCODE] mine",))
+    model = personal_data.train_span_tagger(table_of(spark, rows[:300], LABELLED))
+    redacted = personal_data.redact_personal_data(table_of(spark, rows[300:], LABELLED), model)
+    assert tuples(redacted.select("text")) == wanted[300:]
+    assert model.shortest == {"name": 2, "postcode": 5}
+
+
 def test_odd_and_clean_texts_are_left_alone(spark, model):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(999), "Version 2.0. Since 1999, 12 of them cost $4.50."]
     documents = with_clashes(documents_of(spark, texts), "personal_data")
