@@ -4,6 +4,8 @@ This is a space-time permutation scan (Kulldorff et al., 2005). A site's acciden
 set against what its own total and the whole map's calendar lead one to expect.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,13 @@ from hazardgrid.operators.cleaning import timed
 from hazardgrid.runtime import materialize_with
 
 _SITE = ["row", "column"]
+_TILE = ["tile_row", "tile_column"]
 _FIGURES = ["accidents", "expected", "strength"]
 
+# Sites go to the tasks in square tiles. A task gets about so many rows, however large the input.
+_TILE_CELLS = 8
+_ROWS_PER_TASK = 250_000
+
 
 def passing_hazards(
     accidents: DataFrame,
@@ -29,17 +36,19 @@ def passing_hazards(
     its accidents. ``strength`` is the log likelihood ratio of the ``accidents`` in it against those
     ``expected``. Among equals the earlier period wins, then the site to the south, then the west.
 
-    Accidents are first summed per cell and day, so the calendar bounds what any site costs.
+    Accidents are first summed per cell and day, so the calendar bounds what any site costs. More
+    such sums make more tasks, not larger ones.
     """
     row, column = (geo.cell_number(name, resolution) for name in geo.HERE)
     day = F.unix_date(clock.day_of("occurred_at")).alias("day")
     daily, whole = materialize_with(
         timed(accidents).groupBy(row.alias("row"), column.alias("column"), day).count(),
         accidents="coalesce(sum(count), 1)",
+        rows="count(*)",
     )
     expected = f"site_total * double(in_period_anywhere) / {whole['accidents']} AS expected"
     candidates = (
-        _periods(daily, max_days, min_accidents)
+        _periods(daily, whole["rows"], max_days, min_accidents)
         .selectExpr("*", expected)
         .selectExpr("*", "accidents * ln(accidents / expected) - accidents + expected AS strength")
         .where(f"accidents > expected AND strength >= {double(min_strength)}")
@@ -52,26 +61,37 @@ def passing_hazards(
     )
 
 
-def _around(rows: DataFrame, cells: int) -> DataFrame:
-    """Repeat each row for the sites up to so many cells away, and mark its ``is_own`` one."""
+def _around(rows: DataFrame, size: int, cells: int) -> DataFrame:
+    """Repeat ``size`` rows for the sites up to so many cells away, and mark the ``is_own`` ones.
+
+    A row is sent to the tiles that it reaches and repeated only there. Grouping by tile and site
+    then needs no further shuffle.
+    """
+    for tile, name in zip(_TILE, _SITE):
+        ends = (F.floor((F.col(name) + step) / _TILE_CELLS) for step in (-cells, cells))
+        rows = rows.withColumn(tile, F.explode(F.sequence(*ends)))
+    tasks = ceil(size * (2 * cells + 1) ** 2 / _ROWS_PER_TASK)
+    in_tile = (f"floor({name} / {_TILE_CELLS}) = {tile}" for tile, name in zip(_TILE, _SITE))
     steps = F.explode(F.sequence(F.lit(-cells), F.lit(cells)))
     moved = {"row": "row + north", "column": "column + east", "is_own": "north = 0 AND east = 0"}
     return (
-        rows.withColumn("north", steps)
+        rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *_TILE)
+        .withColumn("north", steps)
         .withColumn("east", steps)
         .withColumns({name: F.expr(value) for name, value in moved.items()})
+        .where(" AND ".join(in_tile))
     )
 
 
-def _periods(daily: DataFrame, max_days: int, min_accidents: int) -> DataFrame:
+def _periods(daily: DataFrame, size: int, max_days: int, min_accidents: int) -> DataFrame:
     """Each site's periods with enough accidents, counted as differences of running totals."""
     calendar = daily.groupBy("day").agg(F.sum("count").alias("anywhere"))
     calendar = calendar.withColumn("anywhere_so_far", F.sum("anywhere").over(Window.orderBy("day")))
-    site = Window.partitionBy(*_SITE)
+    site = Window.partitionBy(*_TILE, *_SITE)
     ahead = site.orderBy("day").rangeBetween(0, max_days - 1)
     return (
-        _around(daily, 1)
-        .groupBy(*_SITE, "day")
+        _around(daily, size, 1)
+        .groupBy(*_TILE, *_SITE, "day")
         .agg(*measures.sums("count"), F.max("is_own").alias("is_own"))
         .join(lookup_table(calendar), "day")
         .withColumn("so_far", F.sum("count").over(site.orderBy("day")))
@@ -81,6 +101,7 @@ def _periods(daily: DataFrame, max_days: int, min_accidents: int) -> DataFrame:
         .withColumn("ends", F.expr("collect_list((day, so_far, anywhere_so_far))").over(ahead))
         .withColumn("end", F.explode("ends"))
         .selectExpr(
+            *_TILE,
             *_SITE,
             "site_total",
             "day AS first_day",
@@ -95,18 +116,29 @@ def _periods(daily: DataFrame, max_days: int, min_accidents: int) -> DataFrame:
 def _unbeaten(candidates: DataFrame) -> DataFrame:
     """The candidates that are, on each of their days, the best of all that share a cell with them.
 
-    Going day by day, no two candidates are ever paired.
+    Going day by day, no two candidates are ever paired. Of a site's candidates that begin together,
+    each is listed only for the days that no better one reaches.
     """
     weakness = (-F.round("strength", 6)).alias("weakness")
-    ranked = F.struct(weakness, "first_day", "last_day", *_SITE, *_FIGURES)
+    ranked = F.struct("weakness", "first_day", "last_day", *_SITE, *_FIGURES)
 
     def best_per_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_SITE, "day").agg(F.min("best").alias("best"))
-
-    days = F.explode(F.sequence("first_day", "last_day")).alias("day")
+        return rows.groupBy(*_TILE, *_SITE, "day").agg(F.min("best").alias("best"))
+
+    same_start = Window.partitionBy(*_TILE, *_SITE, "first_day")
+    better = same_start.orderBy("weakness", "last_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = F.explode(F.sequence("leads_from", "last_day")).alias("day")
+    leaders, counted = materialize_with(
+        candidates.select("*", weakness)
+        .withColumn("leads_from", F.coalesce(F.max("last_day").over(better) + 1, "first_day"))
+        .where("leads_from <= last_day")
+        .select(*_TILE, *_SITE, ranked.alias("best"), days)
+        .transform(best_per_day)
+        .drop(*_TILE),
+        rows="count(*)",
+    )
     return (
-        best_per_day(candidates.select(*_SITE, ranked.alias("best"), days))
-        .transform(_around, 2)
+        _around(leaders, counted["rows"], 2)
         .transform(best_per_day)
         .where("best.row = row AND best.column = column")
         .groupBy("best")
