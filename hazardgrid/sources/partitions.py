@@ -8,7 +8,7 @@ or not at all, and they open only the partitions that they ask for. Nothing is e
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,8 +27,9 @@ _Manifest = dict[int, list[tuple[str, int]]]
 class PartitionedTable:
     """A table in the partitions that the integer expression ``part`` gives its rows.
 
-    ``arrange`` is applied to the rows of each write, which then have their ``part``. A batch that
-    is already committed is left as it is, so a job may repeat its last batch after a stop.
+    ``arrange`` is applied to the rows of each write, which then have their ``part``, and each file
+    is sorted by the ``order`` columns. A batch that is already committed is left as it is, so a job
+    may repeat its last batch after a stop.
 
     Folders that neither of the last two batches needs are removed, if this object wrote them. Those
     of earlier runs are never touched; ``obsolete`` lists them for whoever owns the folder.
@@ -41,9 +42,10 @@ class PartitionedTable:
         schema: StructType,
         part: Column,
         arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        order: Sequence[str] = (),
     ) -> None:
         self.spark, self.path, self.schema = spark, path, schema
-        self._part, self._arrange = part, arrange
+        self._part, self._arrange, self._order = part, arrange, order
         self._own: set[str] = set()
 
     def last_batch(self, before: int | None = None) -> int | None:
@@ -59,19 +61,25 @@ class PartitionedTable:
         wanted = manifest.keys() if parts is None else manifest.keys() & set(parts)
         return self._scan({part: manifest[part] for part in wanted})
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add rows, and in the same write merge the folders that are due."""
+    def append(self, rows: DataFrame, batch: int, arranged: bool = False) -> None:
+        """Add rows, and in the same write merge the folders that are due.
+
+        Rows that are ``arranged`` already are written by the tasks that hold them.
+        """
         kept, due = self._manifest(self.last_batch(batch)), {}
         for part, folders in kept.items():
             if len(folders) >= _MERGE_AT and folders[-_MERGE_AT][1] == folders[-1][1]:
                 kept[part], due[part] = folders[:-_MERGE_AT], folders[-_MERGE_AT:]
         merges = {part: folders[0][1] + 1 for part, folders in due.items()}
-        self._write(rows.select(*self.schema.names).union(self._scan(due)), batch, kept, merges)
+        new, earlier = self._with_part(rows), self._with_part(self._scan(due))
+        rows = new.union(self._arrange(earlier)) if arranged else self._arrange(new.union(earlier))
+        self._write(rows, batch, kept, merges)
 
     def replace(self, rows: DataFrame, batch: int, parts: Iterable[int] | None = None) -> None:
         """Put ``rows`` in the place of some or all partitions."""
         manifest = self._manifest(self.last_batch(batch))
         untouched = set() if parts is None else manifest.keys() - set(parts)
+        rows = self._arrange(self._with_part(rows))
         self._write(rows, batch, {part: manifest[part] for part in untouched}, {})
 
     def obsolete(self) -> list[str]:
@@ -84,14 +92,18 @@ class PartitionedTable:
         unneeded = _unneeded(older, self._needed_by(current))
         return sorted(f"{self.path}/{entry}" for entry in unneeded)
 
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self._part.alias("part"))
+
     def _write(self, rows: DataFrame, batch: int, kept: _Manifest, merges: dict[int, int]) -> None:
         if self._is_committed(batch):
             # A stream stores its own state only while its rows are being read.
             rows.write.format("noop").mode("append").save()
             return
         attempt = f"batch={batch}-{uuid.uuid4().hex[:12]}"
-        arranged = self._arrange(rows.select(*self.schema.names, self._part.alias("part")))
-        arranged.write.parquet(f"{self.path}/{attempt}", partitionBy="part")
+        if self._order:
+            rows = rows.sortWithinPartitions("part", *self._order)
+        rows.write.parquet(f"{self.path}/{attempt}", partitionBy="part")
         manifest, added = dict(kept), self._entries(f"{attempt}/part=*")
         for folder in added:
             part = int(folder.rpartition("=")[2])

@@ -5,15 +5,17 @@ those, and none of the days in between.
 """
 
 from collections.abc import Collection
-from itertools import groupby
+from itertools import accumulate, groupby
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazardgrid.functions import clock
-from hazardgrid.joins import join_large
-from hazardgrid.schemas import INT
+from hazardgrid.joins import broadcast_if_small, join_large, lookup_table
+from hazardgrid.runtime import materialize, small_table
+from hazardgrid.schemas import INT, LONG, schema_of
 from hazardgrid.sources.partitions import PartitionedTable
 
 _DAYS_PER_PART = 7
@@ -21,6 +23,12 @@ _DAYS_PER_PART = 7
 # The few rows that last beyond the day after their start share this partition.
 _LASTING = -(2**31)
 
+# A task sorts and writes about so many new rows, however large the batch.
+_ROWS_PER_TASK = 200_000
+
+# One key in so many is counted, to notice those whose copies would fill a tenth of a task.
+_SAMPLED_ONE_IN = 1_000
+
 
 def day_numbers(start: str, end: str | None = None, margin: int = 0) -> Column:
     """The days, counted from 1970, that come within ``margin`` seconds of a time or a period."""
@@ -43,7 +51,7 @@ class History:
         self._start, self._end = start, end or start
         is_brief = _day(self._end) - _day(start) <= 1
         part = F.when(is_brief, F.floor(_day(start) / _DAYS_PER_PART)).otherwise(_LASTING)
-        self.table = PartitionedTable(spark, path, schema, part, self._arrange)
+        self.table = PartitionedTable(spark, path, schema, part, self._arrange, [start])
 
     def rows(self, days: Collection[int] | None = None, before: int | None = None) -> DataFrame:
         """The rows that touch the ``days``, or all, as they stand or stood ``before`` a batch."""
@@ -53,20 +61,36 @@ class History:
         parts = {_LASTING, *(day // _DAYS_PER_PART for day in starts)}
         return self.table.read(parts, before).where(self._touches(days))
 
-    def unseen(self, rows: DataFrame, key: str, batch: int) -> DataFrame:
-        """The rows whose ``key`` no earlier batch had, each once. Copies must share their time."""
-        once = rows.dropDuplicates([key])
-        if self.table.last_batch(batch) is None:
-            return once
-        seen = self.rows(days_of(rows, self._start), before=batch)
-        return join_large(once, seen.select(key), [key], "left_anti")
-
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows of a batch."""
-        self.table.append(rows, batch)
+    def unseen(self, rows: DataFrame, key: str, batch: int, timed_key: bool = False) -> DataFrame:
+        """The rows whose ``key`` no earlier batch had, each once. Copies must share their time.
+
+        They come ``arranged`` for ``append``: by day, in tasks of bounded size. A ``timed_key`` is
+        one that is made from the row's time among other things. Its copies cannot but meet in that
+        arrangement, so the rows need no other shuffle.
+        """
+        day = F.coalesce(_day(self._start), F.lit(_LASTING)).alias("_day")
+        sizes, frequent = _census(rows, day, key)
+        if self.table.last_batch(batch) is not None:
+            seen = self.rows(sizes.keys() - {_LASTING}, before=batch)
+            resent = join_large(seen.select(key), rows.select(key).distinct(), [key], "left_semi")
+            rows = rows.join(lookup_table(resent), key, "left_anti")
+        if not timed_key:
+            return _in_tasks(rows.dropDuplicates([key]), day, key, sizes).drop("_task")
+
+        frequent = lookup_table(frequent)
+        if not frequent.isEmpty():
+            thinned = rows.join(frequent, key, "left_semi").dropDuplicates([key])
+            rows = rows.join(frequent, key, "left_anti").union(thinned)
+        copy = F.row_number().over(Window.partitionBy("_task", key).orderBy(self._start))
+        numbered = _in_tasks(rows, day, key, sizes).withColumn("_copy", copy)
+        return numbered.where("_copy = 1").drop("_task", "_copy")
+
+    def append(self, rows: DataFrame, batch: int, arranged: bool = False) -> None:
+        """Store the rows of a batch, without a shuffle if they are ``arranged`` by day already."""
+        self.table.append(rows, batch, arranged)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", "part").sortWithinPartitions("part", self._start)
+        return rows.hint("rebalance", "part")
 
     def _touches(self, days: Collection[int]) -> str:
         """SQL with one range of constants for each run of days."""
@@ -102,6 +126,30 @@ class RevisedHistory(History):
         return super()._arrange(_net(rows))
 
 
+def _census(rows: DataFrame, day: Column, key: str) -> tuple[dict[int, int], DataFrame]:
+    """In one pass, the number of rows of each day in order, and the keys that are very frequent."""
+    sampled = F.when(F.rand(0) * _SAMPLED_ONE_IN < 1, F.col(key)).alias(key)
+    counts = materialize(rows.select(day, sampled).groupBy("_day", key).count())
+    sizes = dict(sorted(counts.groupBy("_day").sum("count").collect()))
+    is_frequent = F.col("count") * _SAMPLED_ONE_IN > _ROWS_PER_TASK / 10
+    return sizes, counts.where(F.col(key).isNotNull() & is_frequent).select(key)
+
+
+def _in_tasks(rows: DataFrame, day: Column, key: str, sizes: dict[int, int]) -> DataFrame:
+    """Lay the days end to end, each in the order of its keys' hashes, and cut equal ``_task``s."""
+    spark, total = rows.sparkSession, max(sum(sizes.values()), 1)
+    tasks = ceil(total / _ROWS_PER_TASK)
+    stretches = zip(sizes, accumulate(sizes.values(), initial=0), sizes.values())
+    days = small_table(spark, stretches, schema_of(_day=INT, _first=LONG, _size=LONG))
+    task = F.expr(f"int((_first + pmod(xxhash64({key}), _size)) * {tasks} div {total}) AS _task")
+    return (
+        rows.select("*", day)
+        .join(broadcast_if_small(days, len(sizes)), "_day", "left")
+        .select(*rows.columns, task)
+        .repartitionById(tasks, "_task")
+    )
+
+
 def _net(changes: DataFrame) -> DataFrame:
     same_row = changes.groupBy(*changes.drop("change").columns)
     return same_row.agg(F.sum("change").cast(INT).alias("change")).where("change != 0")

@@ -70,10 +70,10 @@ class RecordDedupe(StreamingJob):
         super().__init__(records.sparkSession, folder)
         stated = timestamp_of("date_text", "'000000'")
         dated_at = F.coalesce(stated, clock.from_epoch_second("0"))
-        self._records = records.withColumns(
-            {"digest": fingerprint(TEXT_FIELDS), "dated_at": dated_at}
-        )
-        self._stored = History(self.spark, f"{folder}/records", self._records.schema, "dated_at")
+        self._records = records
+        self._keys = {"digest": fingerprint(TEXT_FIELDS), "dated_at": dated_at}
+        schema = records.withColumns(self._keys).schema
+        self._stored = History(self.spark, f"{folder}/records", schema, "dated_at")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"records": self._records.writeStream.foreachBatch(self._store)}
@@ -82,4 +82,6 @@ class RecordDedupe(StreamingJob):
         return self._stored.rows().drop("digest", "dated_at")
 
     def _store(self, records: DataFrame, batch_id: int) -> None:
-        self._stored.append(self._stored.unseen(records, "digest", batch_id), batch_id)
+        keyed = records.withColumns(self._keys)
+        new_records = self._stored.unseen(keyed, "digest", batch_id, timed_key=True)
+        self._stored.append(new_records, batch_id, arranged=True)

@@ -119,7 +119,7 @@ class VehiclesNearAccidents(StreamingJob):
 def _store_new_fixes(fixes: History, pings: DataFrame, batch_id: int) -> DataFrame:
     """Store and return the pings of a batch that no earlier batch had, each once."""
     new_fixes = materialize(fixes.unseen(pings.select(*_FIXES.names), "ping_id", batch_id))
-    fixes.append(new_fixes, batch_id)
+    fixes.append(new_fixes, batch_id, arranged=True)
     return new_fixes
 
 
