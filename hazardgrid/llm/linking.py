@@ -24,6 +24,9 @@ Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 # Given members and the known components, makes smaller groups that part no two similar members.
 Regrouper = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Groups are marked in a bitmap of so many longs, which can be broadcast however many they are.
+_BITMAP_WORDS = 500_000
+
 
 def connect_within_groups(
     members: DataFrame,
@@ -78,6 +81,27 @@ def connect_loosely(
     return _connected(links, known)
 
 
+def across_components(members: DataFrame) -> DataFrame:
+    """The members of all hashed groups that hold more than one ``component``, and of a few others.
+
+    The members are read twice, so that those of the remaining groups are shuffled only once.
+    """
+    word = F.expr(f"pmod(shiftright(group, 6), {_BITMAP_WORDS}) AS word")
+    bit = "shiftleft(1L, int(group & 63))"
+    bitmap = lookup_table(
+        members.select("group", _label())
+        .groupBy("group")
+        .agg(F.expr("min(label) != max(label) AS is_mixed"))
+        .where("is_mixed")
+        .groupBy(word)
+        .agg(F.expr(f"bit_or({bit}) AS bits"))
+    )
+    if bitmap.isEmpty():
+        return members.limit(0)
+    marked = members.select("*", word).join(bitmap, "word").where(f"(bits & {bit}) != 0")
+    return materialize(marked.select(members.columns))
+
+
 def _connected(links: DataFrame, known: DataFrame | None) -> DataFrame:
     return connected_components(links if known is None else links.union(known))
 

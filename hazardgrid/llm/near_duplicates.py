@@ -6,9 +6,10 @@ most 31 symbols have a chunk that differs in at most one (Norouzi, Punjani and F
 chunk is therefore indexed 8 times, with each symbol blanked in turn, and all those pairs share a
 key. So do most that differ in somewhat more, and they are accepted as well.
 
-Signatures that share a key and are close enough are connected into clusters of candidates. Within a
-cluster, documents are linked by the similarity of their full shingle sets. Two documents right at a
-similarity of 0.8 fail to meet about once in 70,000 times, and at 0.85 once in 30 million.
+Signatures that share a key and are close enough are connected into clusters of candidates. By
+chance, a few similar documents have signatures that do not meet. An exact check by ``set_filters``
+therefore follows, and joins any two clusters that could hold a similar pair between them. Within a
+cluster, documents are linked by the similarity of their full shingle sets.
 
 Boilerplate makes many different documents share a key. A key with more than a tile of them joins
 their cluster without any comparison, and a cluster that proves not to be one crowd of near copies
@@ -21,17 +22,18 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from hazardgrid.joins import join_summary, lookup_table, spread
-from hazardgrid.llm.batches import offsets_of, over_slices, strings
+from hazardgrid.llm import set_filters
+from hazardgrid.llm.batches import SliceFunction, offsets_of, over_slices, strings
 from hazardgrid.llm.columns import or_empty, spare_names
 from hazardgrid.llm.crowds import rare_shingle_groups
-from hazardgrid.llm.linking import connect_loosely, connect_within_groups
-from hazardgrid.operators.components import relabel
-from hazardgrid.runtime import materialize
+from hazardgrid.llm.linking import across_components, connect_loosely, connect_within_groups
+from hazardgrid.operators.components import connected_components, relabel
+from hazardgrid.runtime import materialize, materialize_with
 
 CHUNKS = 16
 _CHUNK_SYMBOLS = 8
@@ -43,6 +45,9 @@ _TILE_BYTES = 8 << 20
 # Signatures are close up to so many standard deviations beyond the mean at the least similarity.
 _TOLERATED_DEVIATIONS = 4.5
 
+# Common shingles are told from a sample of about so many. It affects the cost, never the result.
+_SAMPLED_SHINGLES = 1_000_000
+
 _SHINGLES_AT_ONCE = 512
 _MIX_64, _MIX_32 = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
 
@@ -63,7 +68,8 @@ def find_near_duplicates(
     A text's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case; a
     shorter text is one shingle. Documents are linked if the Jaccard ``similarity`` of their sets is
     reached, ties included. ``component_id`` is the lowest key that links lead to, and that document
-    is ``kept``. A lower similarity needs more ``chunks`` or ``chunk_errors`` for the same recall.
+    is ``kept``. No link is lost: ``chunks`` and ``chunk_errors`` only decide how many are left for
+    the exact check to find.
 
     A text that is null or has no word is linked with nothing. Nor is a row with a null key, which
     is kept and has a null component. Rows that repeat a key are one document, linked through any of
@@ -77,13 +83,14 @@ def find_near_duplicates(
     sketch = over_slices(
         lambda: partial(_sketches, shingle_words=shingle_words, chunks=chunks),
         F.col("payload"),
-        "n_shingles long, signature array<long>",
+        "n_shingles long, signature array<long>, parities array<long>",
     )
     load = F.least(F.greatest(F.length("payload") / _TILE_BYTES, F.lit(1 / tile_rows)), F.lit(1.0))
-    sketched = materialize(
+    sketched, figures = materialize_with(
         texts.select("node", load.alias("load"), sketch.alias("sketch")).select(
             "node", "load", "sketch.*"
-        )
+        ),
+        shingles="coalesce(sum(n_shingles), 0)",
     )
     comparable = sketched.where("n_shingles > 0 AND node IS NOT NULL")
 
@@ -94,16 +101,26 @@ def find_near_duplicates(
 
     classes = signatures.selectExpr("xxhash64(signature) AS digest", "node AS group")
     members = comparable.selectExpr("xxhash64(signature) AS digest", "node", "load").distinct()
-    members = relabel(join_summary(members, classes, ["digest"]).drop("digest"), "group", clusters)
+    members = materialize(join_summary(members, classes, ["digest"]).drop("digest"))
+    copies = members.where("node != group").selectExpr("node AS src", "group AS dst")
+    clusters = connected_components(copies.union(clusters))
+
     texts = _without_repeats(texts, comparable)
+    parities = comparable.selectExpr("node", "parities AS payload").distinct()
+    may_be_similar = partial(set_filters.parity_test, similarity=similarity)
+    blocks = _in_blocks(texts, clusters, figures["shingles"], shingle_words, similarity)
+    blocks = across_components(blocks).withColumn("load", F.lit(1 / tile_rows))
+    if not blocks.isEmpty():
+        clusters = connect_loosely(blocks, parities, may_be_similar, clusters)
+    members = relabel(members, "group", clusters)
+
     confirm = partial(_jaccard_test, shingle_words=shingle_words, similarity=similarity)
     take_apart = partial(
         _taken_apart,
         texts=texts,
-        signatures=comparable.selectExpr("node", "signature AS payload").distinct(),
+        parities=parities,
         shingle_words=shingle_words,
         similarity=similarity,
-        distance=distance,
         tile_rows=tile_rows,
     )
     components = connect_within_groups(members, texts, confirm, regroup=take_apart)
@@ -173,7 +190,8 @@ def hamming_components(
     if chunk_errors == 0:
         return components
     labelled = materialize(spread(signatures.join(components, "node", "left"), "node"))
-    return connect_loosely(indexed(labelled, _masks(chunk_errors)), payloads, compare, components)
+    members = across_components(indexed(labelled, _masks(chunk_errors)))
+    return connect_loosely(members, payloads, compare, components)
 
 
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
@@ -211,54 +229,85 @@ def _without_repeats(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return single.union(texts.join(repeated, "node", "left_semi").distinct())
 
 
+def _in_blocks(
+    texts: DataFrame, clusters: DataFrame, all_shingles: int, shingle_words: int, similarity: float
+) -> DataFrame:
+    """Rows of ``group``, ``node`` and its ``component``, such that similar texts share a group."""
+    sample = texts.sample(_SAMPLED_SHINGLES / max(all_shingles, _SAMPLED_SHINGLES), seed=0)
+    common = set_filters.common_shingles(sample.select(_shingles(shingle_words)))
+
+    def prepare() -> SliceFunction:
+        rarity = set_filters.rarity_table(common)
+        return partial(_keys, shingle_words=shingle_words, similarity=similarity, rarity=rarity)
+
+    return (
+        texts.where("node IS NOT NULL")
+        .select("node", over_slices(prepare, F.col("payload"), "array<long>").alias("keys"))
+        .join(clusters, "node", "left")
+        .select(F.explode("keys").alias("group"), "node", "component")
+    )
+
+
 def _taken_apart(
     crowds: DataFrame,
     known: DataFrame,
     *,
     texts: DataFrame,
-    signatures: DataFrame,
+    parities: DataFrame,
     shingle_words: int,
     similarity: float,
-    distance: int,
     tile_rows: int,
 ) -> DataFrame:
-    """The members of crowds in new groups, which close signatures and a rare shingle connect."""
-    shingles = over_slices(
-        lambda: partial(_shingle_sets, shingle_words=shingle_words), F.col("payload"), "array<long>"
-    )
+    """The members of crowds in new groups, which close parity maps and a rare shingle connect."""
     sets = texts.join(lookup_table(crowds.selectExpr("group AS crowd", "node")), "node").select(
-        "crowd", "node", shingles.alias("shingles")
+        "crowd", "node", _shingles(shingle_words)
     )
     keys = materialize(rare_shingle_groups(sets, similarity).join(known, "node", "left"))
     seated = keys.withColumn("load", F.lit(1 / tile_rows))
-    are_close = partial(_hamming_test, distance=distance)
-    clusters = connect_within_groups(seated, signatures, are_close, known)
+    may_be_similar = partial(set_filters.parity_test, similarity=similarity)
+    clusters = connect_within_groups(seated, parities, may_be_similar, known)
 
     ranks = lookup_table(keys.groupBy("node").agg(F.min("rank").alias("rank")))
     members = crowds.selectExpr("node AS group", "node", "load", "component").join(ranks, "node")
     return relabel(members, "group", clusters)
 
 
+def _shingles(shingle_words: int) -> Column:
+    return over_slices(
+        lambda: partial(_shingle_sets, shingle_words=shingle_words), F.col("payload"), "array<long>"
+    ).alias("shingles")
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> pa.Array:
     sets = [shingle_set(text, shingle_words).view(np.int64) for text in strings(texts)]
     return pa.array(sets, pa.list_(pa.int64()))
 
 
+def _keys(texts: pa.Array, shingle_words: int, similarity: float, rarity: np.ndarray) -> pa.Array:
+    sets = (shingle_set(text, shingle_words) for text in strings(texts))
+    keys = [set_filters.block_keys(shingles, similarity, rarity) for shingles in sets]
+    return pa.array(keys, pa.list_(pa.int64()))
+
+
 def _sketches(texts: pa.Array, shingle_words: int, chunks: int) -> pa.Array:
-    """The size of each text's set, and its signature. Odd factors permute the 32-bit hashes."""
+    """The size, signature and parity map of each text's set. Odd factors permute 32-bit hashes."""
     seeds = range(chunks * _CHUNK_SYMBOLS)
     factors = np.array([xxh3_64_intdigest(b"", seed) >> 32 | 1 for seed in seeds], np.uint32)
     sizes = np.zeros(len(texts), np.int64)
     minima = np.full((len(texts), len(factors)), np.iinfo(np.uint32).max, np.uint32)
+    maps = []
     for row, text in enumerate(strings(texts)):
-        shingles = shingle_set(text, shingle_words).astype(np.uint32)
+        hashes = shingle_set(text, shingle_words)
+        maps.append(set_filters.parity_map(hashes))
+        shingles = hashes.astype(np.uint32)
         sizes[row] = len(shingles)
         for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
             permuted = factors[:, None] * shingles[first : first + _SHINGLES_AT_ONCE]
             np.minimum(minima[row], permuted.min(axis=1), out=minima[row])
     packed = (minima * _MIX_32 >> 24).astype(np.uint8).view(np.int64).ravel()
     signatures = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * chunks, packed)
-    return pa.StructArray.from_arrays([sizes, signatures], ["n_shingles", "signature"])
+    fields = [sizes, signatures, pa.array(maps, pa.list_(pa.int64()))]
+    return pa.StructArray.from_arrays(fields, ["n_shingles", "signature", "parities"])
 
 
 def _hamming_test(signatures: pa.Array, distance: int):

@@ -6,10 +6,11 @@ from itertools import combinations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hazardgrid import joins
-from hazardgrid.llm import linking, near_duplicates, queries
+from hazardgrid.llm import linking, near_duplicates, queries, set_filters
 from hazardgrid.llm.crowds import rare_shingle_groups
 from hazardgrid.llm.near_duplicates import (
     drop_near_duplicates,
@@ -69,6 +70,42 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, tile_rows):
     assert_same_rows(tuples(found), by_all_pairs(texts, width))
 
 
+def test_pairs_whose_signatures_do_not_meet_are_linked(spark):
+    # Each pair shares 80 of 100 shingles. The signatures of the first and last have no key in
+    # common, and those of the second differ in too many symbols.
+    firsts = (28_370, 50_642, 110_493)
+    texts = [numbered_words(first, first + words) for first in firsts for words in (81, 101)]
+    found = tuples(find_near_duplicates(documents_of(spark, texts * 2), shingle_words=2))
+    assert {row[2] for row in found} == {0, 2, 4}
+    assert_same_rows(found, by_all_pairs(texts * 2, 2))
+
+
+def test_crowds_lose_no_link_however_far_apart_the_signatures(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_TOLERATED_DEVIATIONS", -5)
+    texts = tangled_texts()
+    found = find_near_duplicates(documents_of(spark, texts), shingle_words=2, tile_rows=6)
+    assert_same_rows(tuples(found), by_all_pairs(texts, 2))
+
+
+@pytest.mark.parametrize("percent", [10, 50, 80, 100])
+def test_similar_sets_always_share_a_block_and_pass_the_parity_test(percent):
+    generator, arrays = np.random.default_rng(percent), []
+    for size in [*range(1, 42), 255, 256, 300, 320, 640]:
+        hashes = generator.integers(2**64, size=size, dtype=np.uint64)
+        fewest = -(-size * percent // 100)
+        for taken in (size, fewest, *generator.integers(fewest, size + 1, 6)):
+            arrays.append(np.sort(generator.choice(hashes, taken, replace=False)))
+    rarity = generator.integers(1, 4, set_filters._RARITY_SLOTS, np.uint8)
+    keys = [set(set_filters.block_keys(each, percent / 100, rarity).tolist()) for each in arrays]
+    maps = pa.array([set_filters.parity_map(each) for each in arrays])
+    may_be_similar = set_filters.parity_test(maps, percent / 100)
+    sets = [set(each.tolist()) for each in arrays]
+    for a, x in enumerate(sets):
+        similar = [b for b, y in enumerate(sets) if 100 * len(x & y) >= percent * len(x | y)]
+        assert all(keys[a] & keys[b] for b in similar)
+        assert len(similar) > 1 and may_be_similar(a, np.array(similar)).all()
+
+
 @pytest.mark.parametrize("allowed", [0, 1, 2])
 def test_signatures_within_the_pigeonhole_bound_always_meet(spark, allowed):
     generator, chunks, rows = np.random.default_rng(0), near_duplicates.CHUNKS, []
