@@ -1,8 +1,9 @@
 """Totals of the events around a place at a moment, without meeting every such event.
 
-Events are grouped in boxes. A circle takes a box that lies wholly inside it from the box's running
-totals over time. Only the boxes on its rim are split further, and single events are compared last,
-in boxes that hold few. Among n events in reach, a search thus costs about the root of n.
+Events are grouped in boxes. A circle takes a well-filled box that lies wholly inside it from the
+box's running totals over time. Only the crowded boxes on its rim are split further, and the events
+of the remaining boxes are compared one by one, which moves no further rows between tasks. Among n
+events in reach, a search in a crowd thus costs about the root of n.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from hazardgrid.runtime import materialize, materialize_with
 
 WATCH = geo.position("watch_")
 
-# Comparing this many events one by one costs about as much as splitting their box.
+# Comparing this many events one by one costs about as much as sending a search to one more box.
 EVENTS_PER_LEAF = 512
 
 # A box is split into this many rows and as many columns.
@@ -58,18 +59,20 @@ def totals_in_reach(
     )
     searched_box = F.xxhash64("tile", own, *same).alias("box")
     probes = tiling.probes(searches, WATCH).select(*_SEARCH, searched_box)
-    crowds, found = materialize_with(_boxes(events).where("is_crowded"), boxes="count(*)")
+    # Only crowds need their edges, so all other boxes are merely counted.
+    crowds = _boxes(events).where("is_crowded").select("box")
+    crowds, found = materialize_with(crowds, boxes="count(*)")
 
     parts = []
     if found["boxes"]:
         crowds = broadcast_if_small(crowds, found["boxes"])
-        met, boxed = _descend(probes, events, crowds, reach_km)
-        whole = met.where("is_whole").select(probes.columns)
-        parts.append(_read_totals(whole, boxed, period_seconds, sums, details))
-        on_rim = met.where("NOT is_whole AND NOT is_crowded")
+        met, boxed = _descend(probes, events.join(crowds, "box", "left_semi"), reach_km)
+        summed = met.where("is_summed").select(probes.columns)
+        parts.append(_read_totals(summed, _met_by(summed, boxed), period_seconds, sums, details))
+        compared = met.where("NOT is_summed AND NOT is_crowded")
         probes, events = (
             top.join(crowds, "box", "left_anti").unionByName(leaves.select(top.columns))
-            for top, leaves in ((probes, on_rim), (events, boxed.where("NOT is_crowded")))
+            for top, leaves in ((probes, compared), (events, boxed.where("NOT is_crowded")))
         )
     parts.append(
         join_salted(probes, events, "box")
@@ -84,9 +87,14 @@ def totals_in_reach(
 
 
 def _boxes(events: DataFrame) -> DataFrame:
-    """Each ``box`` with the edges of the smallest rectangle around its events."""
+    """Each ``box`` with its size and the edges of the smallest rectangle around its events.
+
+    A split sends a search to about ``_SPLITS`` boxes in place of one, so a box counts as crowded
+    only if it holds more events than that many leaves.
+    """
     return events.groupBy("box").agg(
-        (F.count("*") > EVENTS_PER_LEAF).alias("is_crowded"),
+        F.count("*").alias("box_size"),
+        (F.count("*") > EVENTS_PER_LEAF * _SPLITS).alias("is_crowded"),
         F.min("lat").alias("south"),
         F.max("lat").alias("north"),
         F.min("lng").alias("west"),
@@ -94,9 +102,12 @@ def _boxes(events: DataFrame) -> DataFrame:
     )
 
 
-def _descend(
-    probes: DataFrame, events: DataFrame, boxes: DataFrame, reach_km: float
-) -> tuple[DataFrame, DataFrame]:
+def _met_by(probes: DataFrame, events: DataFrame) -> DataFrame:
+    """The events of those boxes that any of the probes goes to."""
+    return events.join(lookup_table(probes.select("box").distinct()), "box", "left_semi")
+
+
+def _descend(probes: DataFrame, events: DataFrame, reach_km: float) -> tuple[DataFrame, DataFrame]:
     """The probes with each box that they meet, and the events with each box that holds them.
 
     Splitting ends when no rim cuts a crowded box. Each split parts a box's outermost events, and a
@@ -110,21 +121,23 @@ def _descend(
     child = F.expr(f"{share('lat', 'south', 'north')} * {_SPLITS} + {share('lng', 'west', 'east')}")
     every_child = F.explode(F.sequence(F.lit(0), F.lit(_SPLITS**2 - 1)))
     is_whole, is_touched = _box_tests(reach_km)
-    is_split = "is_crowded AND NOT is_whole"
+    is_summed = is_whole & (F.col("box_size") > EVENTS_PER_LEAF)
+    is_split = "is_crowded AND NOT is_summed"
     all_met, all_boxed = [], []
     while True:
+        events = materialize(events)
+        boxes = lookup_table(_boxes(events))
         touching = probes.join(boxes, "box").where(is_touched)
         met, figures = materialize_with(
-            touching.select(*_SEARCH, "box", "is_crowded", is_whole.alias("is_whole")),
+            touching.select(*_SEARCH, "box", "is_crowded", is_summed.alias("is_summed")),
             splits=f"count_if({is_split})",
         )
         all_met.append(met)
         all_boxed.append(events.join(boxes, "box"))
         if not figures["splits"]:
             return _union(all_met), _union(all_boxed)
-        crowded = all_boxed[-1].where("is_crowded").withColumn("box", F.xxhash64("box", child))
-        events = materialize(crowded.select(events.columns))
-        boxes = lookup_table(_boxes(events))
+        cut = _met_by(met.where(is_split), all_boxed[-1])
+        events = cut.withColumn("box", F.xxhash64("box", child)).select(events.columns)
         probes = (
             met.where(is_split)
             .withColumn("child", every_child)

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from hazardgrid import joins, runtime
 from hazardgrid.jobs import refresh
-from hazardgrid.operators import components, estimates, linkage, proximity, tracks
+from hazardgrid.operators import components, estimates, linkage, nearby, proximity, tracks
 from hazardgrid.plans import inputs, publishing
 from hazardgrid.plans.catalog import QUERIES
 from hazardgrid.sources.results import read_grid
 from tests.awkward import csv_lines
 from tests.support import (
+    after,
     assert_matches_sql,
     data_folder,
     numbered,
@@ -136,6 +137,39 @@ def test_repairs_store_only_the_lost_records_and_their_evidence(spark, tmp_path,
     assert max(each.rows for each in stored) <= 2
 
 
+def district(size):
+    """Made-up accidents of one moment, spread evenly over a square of about 300 metres."""
+    places = [(25.0466 + n * 0.7549 % 1 * 0.003, 121.5155 + n / size * 0.003) for n in range(size)]
+    return [record((round(y, 6), round(x, 6)), after(0), received_at=after(0)) for y, x in places]
+
+
+def test_stored_rows_keep_in_proportion_as_a_district_gets_busier(spark, tmp_path_factory, stored):
+    def rows_stored_for(size):
+        stored.clear()
+        asked = [{"lat": 25.0466, "lng": 121.517, "asked_at": after(60)}] * (size // 4)
+        tables = {"party_records": numbered(district(size))}
+        tables["query_points"] = numbered(asked, "point_id")
+        folder = data_folder(tmp_path_factory.mktemp("district"), **tables)
+        name = "recent_accidents_near_points"
+        assert_matches_sql(QUERIES[name](spark, folder), name, folder)
+        return sum(each.rows for each in stored)
+
+    assert rows_stored_for(2_000) <= 10 * rows_stored_for(200)
+
+
+def test_a_crowd_that_nobody_asks_about_is_neither_split_nor_summed(
+    spark, tmp_path, monkeypatch, stored
+):
+    monkeypatch.setattr(nearby, "EVENTS_PER_LEAF", 2)
+    places = [(24.0 + step * 0.0004, 121.0) for step in range(6)]
+    busy = [record(at, after(n), received_at=after(0)) for at in places for n in range(10)]
+    asked = numbered([{"lat": 24.0, "lng": 121.0, "asked_at": after(60)}], "point_id")
+    folder = data_folder(tmp_path, party_records=numbered(busy + district(900)), query_points=asked)
+    assert QUERIES["recent_accidents_near_points"](spark, folder).first().accidents == 50
+    # The district is stored among all events, and once more among the crowded ones.
+    assert sum(each.rows > 300 for each in stored) == 2
+
+
 def test_the_corrected_grid_reads_the_records_once(spark, awkward_dir, plan_of, stored):
     result = QUERIES["corrected_risk_grid"](spark, awkward_dir)
     assert "".join([plan_of(result), *(each.plan for each in stored)]).count("FileScan") == 1

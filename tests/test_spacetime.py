@@ -1,6 +1,7 @@
 """The exact edges of "soon after" and "recently", alone and in crowds, on made-up records."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,11 +45,36 @@ def test_an_accident_is_in_view_from_its_report_until_it_is_thirty_days_old(spar
     assert [row.accidents for row in sorted(found.collect())] == [0, 1, 1, 2, 2, 0, 0]
 
 
+@pytest.mark.parametrize("leaf", [512, 1])
+def test_requests_with_odd_ids_times_and_positions(spark, monkeypatch, leaf):
+    monkeypatch.setattr(nearby, "EVENTS_PER_LEAF", leaf)
+    lat, lng = JUNCTION.values()
+    places = [(lat + step * 0.0004, lng) for step in range(6)] * 3
+    rows = [record(place, after(0), received_at=after(0)) for place in places]
+    rows += [rows[0] | {"time_text": None}, rows[0] | {"lat": None}]
+    asked = {**JUNCTION, "asked_at": after(60)}
+    requests = [
+        asked | {"point_id": 1},
+        *[asked | {"point_id": 2}] * 2,
+        asked | {"point_id": None},
+        asked | {"point_id": 3, "asked_at": None},
+        asked | {"point_id": 4, "lat": None},
+    ]
+    found = spacetime.recent_accidents_near_points(
+        table(spark, "query_points", requests), accidents(spark, rows)
+    )
+    answers = Counter(tuples(found.select("point_id", "accidents")))
+    assert answers == {(1, 15): 1, (2, 30): 2, (None, 0): 1, (3, 0): 1}
+
+
+@pytest.mark.parametrize("leaf", [12, 3])
 @pytest.mark.parametrize(
     ("name", "side", "seconds"),
     [("secondary_accidents", 0.012, 15_000), ("recent_accidents_near_points", 0.005, 6_000_000)],
 )
-def test_box_totals_equal_those_of_all_pairs(spark, tmp_path, monkeypatch, name, side, seconds):
+def test_box_totals_equal_those_of_all_pairs(
+    spark, tmp_path, monkeypatch, name, side, seconds, leaf
+):
     draw = random.Random(5)
 
     def somewhere():
@@ -63,7 +89,7 @@ def test_box_totals_equal_those_of_all_pairs(spark, tmp_path, monkeypatch, name,
     asked = [dict(zip(JUNCTION, somewhere()), asked_at=sometime()) for _ in range(300)]
     requests = numbered(asked, "point_id")
     folder = data_folder(tmp_path, party_records=numbered(rows + rows[:50]), query_points=requests)
-    monkeypatch.setattr(nearby, "EVENTS_PER_LEAF", 12)
+    monkeypatch.setattr(nearby, "EVENTS_PER_LEAF", leaf)
     assert_matches_sql(QUERIES[name](spark, folder), name, folder)
 
 
