secondary_accidents: shuffle fewer and narrower copies of each accident

Symptom: The query shuffled about four times as many bytes as its input holds.
Evidence: On 0.05 GB it wrote and read 189 MB: 128 MB for 2.97 million copies of accidents made at the borders of small boxes, and 23 MB to group the few exact repeats beforehand.
Fix: Size the boxes from the measured density so that few rows lie at a border, count repeats in the join itself, and derive the predecessor's time and position from columns that travel anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 376 -> 339 s, shuffle 2.17 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 222 -> 243 MB; at 6 GB of input CPU 1933 -> 1695 s, shuffle 15.23 -> 9.65 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 235 -> 319 MB; with hot keys, at 1 GB of input CPU 385 -> 341 s, shuffle 2.17 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 222 -> 243 MB.

@@ -27,9 +27,39 @@ _SPLITS = 4
 # A box's timeline is summed in this many separate stretches, so no task sorts all of a busy one.
 _STRETCHES = 1_024
 
+# The sizes that a box may have, smallest first: its width in reaches and its length in periods.
+_BOX_SIZES = ((3, 1), (6, 1), (12, 2), (24, 4))
+
+# Testing this many pairs costs about as much as shuffling one more copy of a row.
+_PAIRS_PER_COPY = 64
+
 _SEARCH = ["search_id", *WATCH, "at"]
 
 
+def fitting_box(
+    events: DataFrame, reach_km: float, period_seconds: int, periods: int
+) -> tuple[int, int]:
+    """A tile width and a period for events that search each other, spread over so many ``periods``.
+
+    Rows near the border of a box are copied to the next one, so larger boxes mean fewer copies and
+    more pairs to test. The largest size that adds few pairs per event is taken. Only the counts of
+    tiles are shuffled for this, and the area bounds their number.
+    """
+    tiles = F.array(*(geo.Tiling(reach_km, width).tile() for width, _ in _BOX_SIZES))
+    tile_mates = dict(
+        events.select(F.posexplode(tiles).alias("size", "tile"))
+        .groupBy("size", "tile")
+        .count()
+        .groupBy("size")
+        .agg(F.expr("sum(pow(count, 2)) / sum(count)"))
+        .collect()
+    )
+    pairs = {size: mates * _BOX_SIZES[size][1] / periods for size, mates in tile_mates.items()}
+    cheap = [size for size in pairs if pairs[size] - pairs[0] <= _PAIRS_PER_COPY]
+    width, length = _BOX_SIZES[max(cheap, default=0)]
+    return width, length * period_seconds
+
+
 def totals_in_reach(
     searches: DataFrame,
     events: DataFrame,
@@ -38,6 +68,7 @@ def totals_in_reach(
     sums: Sequence[str],
     details: Sequence[str] = (),
     same: Sequence[str] = (),
+    tile_width: int = 3,
 ) -> DataFrame:
     """For each search that finds events: their ``sums``, and the ``details`` of the most recent.
 
@@ -47,15 +78,16 @@ def totals_in_reach(
     must be positive. A search finds only events that agree with it in the ``same`` columns.
     Searches are read twice.
 
-    Boxes also span ``period_seconds``, which is best about as long as an event is in view.
+    Boxes are ``tile_width`` reaches wide and span ``period_seconds``, which among dense events is
+    best about as long as one is in view. Neither changes the result.
     """
-    tiling = geo.Tiling(reach_km, 3)
+    tiling = geo.Tiling(reach_km, tile_width)
     first, last, own = (clock.period_of(at, period_seconds) for at in ("enters", "leaves", "at"))
     events = materialize(
         events.where("enters < leaves")
         .withColumn("period", F.explode(F.sequence(first, last)))
         .withColumn("box", F.xxhash64(tiling.tile(), "period", *same))
-        .select("box", *geo.HERE, "enters", "leaves", "recency", *sums, *details)
+        .select(*dict.fromkeys(["box", *geo.HERE, "enters", "leaves", "recency", *sums, *details]))
     )
     searched_box = F.xxhash64("tile", own, *same).alias("box")
     probes = tiling.probes(searches, WATCH).select(*_SEARCH, searched_box)

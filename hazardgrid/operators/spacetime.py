@@ -7,7 +7,7 @@ from hazardgrid.functions import clock, geo, measures
 from hazardgrid.functions.clock import interval
 from hazardgrid.joins import join_large, join_salted
 from hazardgrid.operators.cleaning import timed
-from hazardgrid.operators.nearby import WATCH, totals_in_reach
+from hazardgrid.operators.nearby import WATCH, fitting_box, totals_in_reach
 from hazardgrid.runtime import materialize_with
 
 # For this long after it happened, an accident may still block or endanger the road.
@@ -55,6 +55,7 @@ def secondary_accidents(
     The smallest gap keeps second reports of one accident from counting as its consequence. In a
     crowd, predecessors are counted by the box and not one by one.
     """
+    shortest_period = 2 * max_gap_seconds
     reports, ranges = materialize_with(
         timed(accidents)
         .select("record_id", "occurred_at", *geo.HERE)
@@ -63,32 +64,32 @@ def secondary_accidents(
         last_id="max(record_id)",
         first_second="min(second)",
         last_second="max(second)",
+        periods=f"approx_count_distinct(floor(second / {shortest_period}))",
     )
-    primary = geo.position("primary_")
-    predecessors = (
-        reports.groupBy("occurred_at", "second", *geo.HERE)
-        .agg(
-            F.expr("count(*) AS predecessors"),
-            F.expr("min(record_id) AS primary_record_id"),
-            F.expr(f"occurred_at + {interval(min_gap_seconds)} AS enters"),
-            F.expr(f"occurred_at + {interval(max_gap_seconds + _INSTANT)} AS leaves"),
-        )
-        .withColumns(dict(zip(primary, map(F.col, geo.HERE))))
-        .withColumn("recency", _recency(**{name: ranges[name] or 0 for name in ranges}))
+    tile_width, period = fitting_box(reports, reach_km, shortest_period, ranges.pop("periods"))
+    predecessors = reports.select(
+        *geo.HERE,
+        F.expr("1L AS predecessors"),
+        F.expr("record_id AS primary_record_id"),
+        F.expr(f"occurred_at + {interval(min_gap_seconds)} AS enters"),
+        F.expr(f"occurred_at + {interval(max_gap_seconds + _INSTANT)} AS leaves"),
+        _recency(**{name: ranges[name] or 0 for name in ranges}).alias("recency"),
     )
     found = totals_in_reach(
         reports.drop("second").toDF("search_id", "at", *WATCH),
         predecessors,
         reach_km,
-        2 * max_gap_seconds,
+        period,
         sums=["predecessors"],
-        details=["primary_record_id", "second", *primary],
+        details=["primary_record_id", "enters", *geo.HERE],
+        tile_width=tile_width,
     )
-    return found.select(
+    primary, primary_at = geo.position("primary_"), f"(enters - {interval(min_gap_seconds)})"
+    return found.withColumnsRenamed(dict(zip(geo.HERE, primary))).select(
         F.col("search_id").alias("record_id"),
         "predecessors",
         "primary_record_id",
-        (clock.epoch_second("at") - F.col("second")).alias("gap_seconds"),
+        (clock.epoch_second("at") - clock.epoch_second(primary_at)).alias("gap_seconds"),
         geo.distance_km(WATCH, primary).alias("distance_km"),
     )
 

@@ -170,6 +170,18 @@ def test_a_crowd_that_nobody_asks_about_is_neither_split_nor_summed(
     assert sum(each.rows > 300 for each in stored) == 2
 
 
+def test_scattered_accidents_reach_their_join_in_few_and_narrow_copies(
+    spark, sample_dir, monkeypatch, stored
+):
+    joining = Mock(wraps=joins.join_salted)
+    monkeypatch.setattr(nearby, "join_salted", joining)
+    QUERIES["secondary_accidents"](spark, sample_dir)
+    searches, events, _ = joining.call_args.args
+    assert searches.count() + events.count() < 2.5 * inputs.accidents(spark, sample_dir).count()
+    assert len(events.columns) <= 8
+    assert not any(re.search(r"hashpartitioning\(occurred_at", each.plan) for each in stored)
+
+
 def test_the_corrected_grid_reads_the_records_once(spark, awkward_dir, plan_of, stored):
     result = QUERIES["corrected_risk_grid"](spark, awkward_dir)
     assert "".join([plan_of(result), *(each.plan for each in stored)]).count("FileScan") == 1

@@ -34,6 +34,24 @@ def test_the_latest_predecessor_with_the_lowest_id(spark, ids):
     assert tuples(tied.drop("distance_km")) == [(ids[4], 2, ids[1], 3600)]
 
 
+@pytest.mark.parametrize("leaf", [512, 1])
+def test_predecessors_with_copies_and_odd_ids(spark, monkeypatch, leaf):
+    monkeypatch.setattr(nearby, "EVENTS_PER_LEAF", leaf)
+    earlier = [record(when=after(0), record_id=number) for number in (None, 7, 7, 5, 6)]
+    later = [record(when=after(600), record_id=number) for number in (None, 8, 9, 9)]
+    unusable = [earlier[1] | {"time_text": None}, earlier[1] | {"lng": ""}]
+    found = spacetime.secondary_accidents(accidents(spark, earlier + later + unusable))
+    wanted = [(None, 5, 5, 600, 0), (8, 5, 5, 600, 0), (9, 10, 5, 600, 0)]
+    assert Counter(tuples(found)) == Counter(wanted)
+    assert spacetime.secondary_accidents(accidents(spark, unusable)).isEmpty()
+
+
+def test_boxes_shrink_as_accidents_get_denser(spark):
+    town = spark.range(40_000).selectExpr("25 + id % 200 / 1e3 lat", "121 + id DIV 200 / 1e3 lng")
+    boxes = [nearby.fitting_box(town, 0.5, 7200, periods) for periods in (5_000, 150, 20, 1)]
+    assert boxes == [(24, 28_800), (12, 14_400), (6, 7_200), (3, 7_200)]
+
+
 def test_an_accident_is_in_view_from_its_report_until_it_is_thirty_days_old(spark):
     month, instant = 30 * 86400, 1e-6
     rows = [record(when=after(0), received_at=after(delay)) for delay in (-5, 60, month + 1)]
