@@ -1,9 +1,10 @@
 """Tagging texts of any length in overlapping windows, with one best path per text.
 
 The network reads each window with a margin of its neighbours on both sides, and scores its middle.
-All windows are then decoded side by side. Wherever a window began from another state than the one
+The windows are then decoded side by side. Wherever a window began from another state than the one
 its neighbour ended in, it is decoded again, until all agree. The outcome is the exact Viterbi path
 through the whole text (Maleki, Musuvathi and Mytkowicz, 2014), so no span is cut at a window's end.
+Most windows need no search for that path, as a bound on their scores proves it outside any span.
 """
 
 from collections.abc import Callable
@@ -39,12 +40,12 @@ def tag_spans(
     starts = (np.arange(len(owners)) - offsets_of(counts)[owners]) * WINDOW
     tape = np.pad(symbols, (MARGIN, WINDOW + MARGIN))
     windows = sliding_window_view(tape, WINDOW + 2 * MARGIN)
+    places, remaining = np.arange(-MARGIN, WINDOW + MARGIN), lengths[owners] - starts
 
     def scores_of(chosen: slice) -> np.ndarray:
-        places = starts[chosen, None] + np.arange(-MARGIN, WINDOW + MARGIN)
         read = windows[offsets[owners[chosen]] + starts[chosen]]
-        read[(places < 0) | (places >= lengths[owners[chosen], None])] = PADDING
-        return tag_scores(network, read.T.astype(np.intp, order="C"))[MARGIN:-MARGIN]
+        read[(places < -starts[chosen, None]) | (places >= remaining[chosen, None])] = PADDING
+        return tag_scores(network, np.ascontiguousarray(read.T), MARGIN)
 
     tags = best_paths(scores_of, network.transitions, starts > 0)
     firsts = offsets_of(counts)
@@ -66,26 +67,53 @@ def best_paths(
     moves = (_whole(transitions) + np.arange(len(transitions), dtype=np.int32)[:, None])[..., None]
     groups, last = [], np.zeros(len(transitions), np.int32)
     for first in range(0, len(continues), _WINDOWS_AT_ONCE):
-        chosen = slice(first, first + _WINDOWS_AT_ONCE)
-        groups.append(_forward(_whole(scores_of(chosen)), moves, continues[chosen], last))
-        last = groups[-1][1][:, -1]
-    pointers, finals = (np.concatenate(arrays, axis=-1) for arrays in zip(*groups))
-    tags = np.empty((len(continues), len(pointers)), np.uint8)
+        scores = scores_of(slice(first, first + _WINDOWS_AT_ONCE))
+        doubtful = _doubtful_windows(scores, transitions)
+        follows = continues[first + doubtful] & (np.diff(doubtful, prepend=-1) == 1)
+        scores = scores.take(doubtful, axis=2)
+        scores = _whole(scores)
+        pointers, finals = _forward(scores, moves, follows, last)
+        groups.append((first + doubtful, follows, pointers, finals))
+        last = finals[:, -1]
+        del scores
+    searched, follows, pointers, finals = (np.concatenate(each, axis=-1) for each in zip(*groups))
+    tags = np.zeros((len(continues), len(pointers)), np.uint8)
 
     def trace_back(from_end: np.ndarray, ending: np.ndarray) -> np.ndarray:
-        chosen, tag = len(continues) - 1 - from_end, ending[0]
+        chosen, tag = len(searched) - 1 - from_end, ending[0]
         path = np.empty((len(pointers), len(chosen)), np.uint8)
         for position in reversed(range(len(pointers))):
             path[position] = tag
             tag = pointers[position, tag, chosen]
-        tags[chosen] = path.T
+        tags[searched[chosen]] = path.T
         return tag[None]
 
-    is_continued = np.append(continues[1:], False)
+    is_continued = np.append(follows[1:], False)
     _reconcile(trace_back, finals.argmax(axis=0)[None, ::-1].copy(), is_continued[::-1])
     return tags
 
 
+def _doubtful_windows(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The windows in which the best path may be in a span. The first and last always count.
+
+    A window is quiet if, even with the best tag at every position, a span across all of it loses
+    more than a break in that span could cost, and no stretch of it earns half the cost of opening
+    and closing a span, or that of just opening one. A span that touched the middle one of three
+    quiet windows would lie within two of them, and so be worse than no span.
+    """
+    moves = _whole(transitions)
+    outside, inside = moves[0, 0], moves[1:, 1:].max()
+    opening, closing = inside - moves[0, 1:].max(), outside - moves[1:, 0].max()
+    gains = _whole(scores[:, 1:].max(axis=1)) - _whole(scores[:, 0]) + (inside - outside)
+    stretch, best = np.zeros((2, gains.shape[1]), gains.dtype)
+    for gain in gains:
+        stretch = np.maximum(stretch + gain, gain)
+        best = np.maximum(best, stretch)
+    is_broken = gains.sum(axis=0) < -3 * np.ptp(moves)
+    is_quiet = np.pad(is_broken & (2 * best < opening + closing) & (best < opening), 1)
+    return np.flatnonzero(~(is_quiet[:-2] & is_quiet[1:-1] & is_quiet[2:]))
+
+
 def _forward(
     scores: np.ndarray, moves: np.ndarray, continues: np.ndarray, before: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ from hazardgrid.llm import tagger
 from hazardgrid.llm.batches import code_points, over_texts, readable, strings
 from hazardgrid.llm.decoding import MAX_TAGS, tag_spans
 from hazardgrid.llm.span_patterns import PATTERN_KINDS, pattern_spans
+from hazardgrid.runtime import materialize
 
 # The tagger learns from windows of so many characters, which overlap by half.
 _TRAINING_WINDOW = 64
@@ -41,6 +42,8 @@ def train_span_tagger(labelled: DataFrame, *, max_windows: int = 10_000, **train
     ones, drawn by hash. Null texts and spans are skipped. ``training`` goes to ``tagger.train``.
     The shortest span of each kind is taken from all rows.
     """
+    # The examples are read twice, and making them may take a scan of a whole corpus.
+    labelled = materialize(labelled.select("text", "spans"))
     size, stride = _TRAINING_WINDOW, _TRAINING_WINDOW // 2
     padding = F.lit(chr(tagger.PADDING) * stride)
     padded = F.concat(padding, readable("text"), padding, padding)

@@ -6,6 +6,7 @@ gates and lets the network read every character of a corpus. Arrays are laid out
 """
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -43,12 +44,17 @@ def symbols_of(points: np.ndarray) -> np.ndarray:
     return table[points]
 
 
-def tag_scores(network: Network, symbols: np.ndarray) -> np.ndarray:
-    """The score of every tag at every position of sequences of equal length."""
-    scores = np.empty((len(symbols), len(network.bias), symbols.shape[1]), network.bias.dtype)
+def tag_scores(network: Network, symbols: np.ndarray, margin: int = 0) -> np.ndarray:
+    """The score of every tag at every position of sequences of equal length.
+
+    The first and last ``margin`` positions are only read as context, and get no scores.
+    """
+    length = len(symbols) - 2 * margin
+    scores = np.empty((length, len(network.bias), symbols.shape[1]), network.bias.dtype)
     scores[:] = network.bias[:, None]
     ahead, back = both = np.empty((2, *scores.shape[1:]), scores.dtype)
-    for position, (_, _, _, hidden) in enumerate(_run(network, symbols)):
+    states = islice(_run(network, symbols), margin, margin + length)
+    for position, (_, _, _, hidden) in enumerate(states):
         np.matmul(network.outputs, hidden, out=both)
         scores[position] += ahead
         scores[-1 - position] += back
@@ -125,26 +131,35 @@ def _run(network: Network, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ..
     """The inputs, gates, cell and hidden state after each step, in arrays that are reused.
 
     Their first axis is the direction: one reads from the first position and one from the last. The
-    hidden state is kept in the inputs, where the next step reads it.
+    hidden state is kept in the inputs, where the next step reads it. In memory the directions lie
+    side by side, so that each gate is one unbroken block, which NumPy works through fastest.
     """
     size, width, kind = network.outputs.shape[2], symbols.shape[1], network.gates.dtype
-    inputs = np.ones((2, network.gates.shape[2], width), kind)
-    gates = np.empty((2, 4 * size, width), kind)
-    cell, hidden = np.zeros((2, size, width), kind), inputs[:, :size]
+    inputs = np.ones((network.gates.shape[2], 2, width), kind)
+    gates = np.empty((4 * size, 2, width), kind)
+    cell, hidden = np.zeros((size, 2, width), kind), inputs[:size]
     hidden[:] = 0
-    opening, (admit, keep, show, candidate) = gates[:, : 3 * size], np.split(gates, 4, axis=1)
-    zero, one = kind.type(0), kind.type(1)
-    for ahead, back in zip(symbols, symbols[::-1]):
-        network.embeddings.take(ahead, axis=1, out=inputs[0, size:-1], mode="wrap")
-        network.embeddings.take(back, axis=1, out=inputs[1, size:-1], mode="wrap")
-        np.matmul(network.gates, inputs, out=gates)
-        opening.clip(zero, one, out=opening)
-        candidate.clip(-one, one, out=candidate)
+    admit, keep, show, candidate = np.split(gates, 4)
+    minus_one, zero, one = (np.full_like(cell, bound) for bound in (-1, 0, 1))
+    state = tuple(array.swapaxes(0, 1) for array in (inputs, gates, cell, hidden))
+    inputs_by_direction, gates_by_direction, _, _ = state
+    for read in np.stack([symbols, symbols[::-1]], axis=1):
+        network.embeddings.take(read, axis=1, out=inputs[size:-1], mode="wrap")
+        np.matmul(network.gates, inputs_by_direction, out=gates_by_direction)
+        for gate in (admit, keep, show):
+            _clip(gate, zero, one)
+        _clip(candidate, minus_one, one)
         cell *= keep
         cell += np.multiply(admit, candidate, out=hidden)
-        cell.clip(-one, one, out=cell)
+        _clip(cell, minus_one, one)
         np.multiply(show, cell, out=hidden)
-        yield inputs, gates, cell, hidden
+        yield state
+
+
+def _clip(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+    """Clip in place. With whole arrays as bounds, these two passes are faster than ``np.clip``."""
+    np.maximum(values, low, out=values)
+    np.minimum(values, high, out=values)
 
 
 def _back_through_time(

@@ -4,8 +4,10 @@ import random
 import re
 import string
 from hashlib import sha256
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -95,6 +97,61 @@ def test_windows_are_reconciled_to_the_best_path_of_the_whole_text(monkeypatch,
         assert earned == best_total(own, transitions)
 
 
+@pytest.mark.parametrize("n_tags", [2, 4])
+def test_leaving_out_quiet_windows_changes_no_path(monkeypatch, n_tags):
+    """Whole scores make ties, and weak evidence makes spans that need several windows to pay."""
+    monkeypatch.setattr(decoding, "_WINDOWS_AT_ONCE", 50)
+    forward = Mock(wraps=decoding._forward)
+    monkeypatch.setattr(decoding, "_forward", forward)
+
+    def paths(seed):
+        generator = np.random.default_rng(seed)
+        scores = generator.integers(-2, 3, (12, n_tags, 200))
+        scores[:, 0] += generator.choice([0, 1, 3, 5, 7, 9], (3, 200)).repeat(4, axis=0)
+        scores[:, 0] -= 9 * (generator.random((12, 200)) < 0.03)
+        transitions = generator.integers(-2, 3, (n_tags, n_tags)) + seed % 6 * np.eye(n_tags)
+        continues = np.append(False, generator.random(199) < 0.85)
+        return decoding.best_paths(lambda chosen: scores[:, :, chosen], transitions, continues)
+
+    found = [paths(seed) for seed in range(120)]
+    assert min(len(each.args[2]) for each in forward.call_args_list) < 40
+    monkeypatch.setattr(decoding, "_doubtful_windows", lambda scores, _: np.arange(scores.shape[2]))
+    assert np.array_equal(found, [paths(seed) for seed in range(120)])
+
+
+def test_margins_are_context_and_change_no_score():
+    generator = np.random.default_rng(0)
+    network, symbols = tagger.initial_network(3, 4, generator), generator.integers(130, size=(9, 5))
+    whole = tagger.tag_scores(network, symbols)
+    assert np.array_equal(tagger.tag_scores(network, symbols, margin=2), whole[2:-2])
+
+
+def test_the_path_is_searched_only_around_possible_spans(monkeypatch, model):
+    forward = Mock(wraps=decoding._forward)
+    monkeypatch.setattr(decoding, "_forward", forward)
+    secret, filler = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", prose(1, 2_000) * 3
+    text = f'{filler} key = "{secret}" {filler}'
+    found = personal_data.spans_in(pa.array([text, "", text]), model)
+    wanted = [("secret", *re.search(secret, text).span(), True)]
+    assert found == [wanted, [], wanted]
+    searched = sum(len(each.args[2]) for each in forward.call_args_list)
+    assert searched * decoding.WINDOW < len(text) / 2
+
+
+def test_the_examples_are_made_only_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows = [*[("ask Eve", [("name", 4, 7)])] * 2, (None, [("name", 0, 1)]), ("", None)]
+    labelled = table_of(spark, rows, LABELLED).mapInArrow(counting, LABELLED)
+    assert personal_data.train_span_tagger(labelled, steps=1).shortest == {"name": 3}
+    assert made.value == len(rows)
+
+
 def test_accuracy_on_held_out_texts(spark, model):
     examples = [plant(prose(seed)) for seed in range(1_000, 1_040)]
     found = personal_data.find_personal_data(documents_of(spark, dict(examples)), model).collect()
